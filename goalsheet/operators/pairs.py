@@ -12,14 +12,14 @@ def unordered_pairs(rows: DataFrame, key: str) -> DataFrame:
     Every row asks for the positions before its own and finds them by an equi-join, so no pair is
     formed that is not returned and the work spreads over the cluster.
     """
+    at = F.row_number().over(Window.orderBy(F.asc_nulls_last(key)))
     numbered = (
-        rows.where(F.col(key).isNotNull())
-        .select(F.struct("*").alias("row"), F.row_number().over(Window.orderBy(key)).alias("at"))
+        rows.select(F.struct("*").alias("row"), F.when(F.col(key).isNotNull(), at).alias("at"))
+        .where(F.col("at").isNotNull())
         .repartition("at")
     )
-    partners = numbered.where(F.col("at") > 1).select(
-        F.col("row").alias("higher"), F.explode(F.sequence(F.lit(1), F.col("at") - 1)).alias("at")
-    )
+    earlier = F.when(F.col("at") > 1, F.sequence(F.lit(1), F.col("at") - 1))
+    partners = numbered.select(F.col("row").alias("higher"), F.explode(earlier).alias("at"))
     return partners.join(numbered, "at").select(F.col("row").alias("lower"), "higher")
 
 

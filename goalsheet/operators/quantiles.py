@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.operators.sequences import PIECE_ROWS, split_sequences, with_running_total
+from goalsheet.operators.sequences import split_sequences, with_running_total
+from goalsheet.operators.skew import PIECE_ROWS
 
 
 def distribution(

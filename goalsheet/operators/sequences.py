@@ -5,7 +5,6 @@ per key and cuts the long sequences into consecutive pieces. Work then runs per
 only a small summary crosses from one piece to the next.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,11 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
+from goalsheet.operators.skew import PIECE_ROWS, hot_keys
 from goalsheet.sources.scratch import materialize
 
-# About 100 MB of narrow rows.
-PIECE_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -56,17 +53,15 @@ def split_sequences(
     def gather(short: DataFrame) -> DataFrame:
         return short.repartition(*keys).distinct().withColumn("piece", F.lit(0))
 
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > piece_rows)
-    long_rows = sizes.agg(F.sum("_rows")).first()[0]
-    if long_rows is None:
+    long_keys = hot_keys(rows, keys, piece_rows)
+    if long_keys is None:
         return Sequences(keys, order, gather(rows), None)
 
-    long_keys = materialize(sizes.drop("_rows"))
     # Range bounds come from a sample, so the outcome is stored for all readers to agree on it.
     ranges = materialize(
         lookup(rows, long_keys, keys, "semi")
         .distinct()
-        .repartitionByRange(math.ceil(long_rows / piece_rows), *keys, *order)
+        .repartitionByRange(long_keys.agg(F.sum("pieces")).first()[0], *keys, *order)
         .withColumn("_range", F.spark_partition_id())
     )
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_range"))

@@ -29,7 +29,7 @@ def season_totals(matches: DataFrame) -> DataFrame:
 
 def all_time_totals(matches: DataFrame) -> DataFrame:
     """``total_goal`` per ``team_id`` over all seasons."""
-    return team_match_goals(matches).groupBy("team_id").agg(F.sum("goal").alias("total_goal"))
+    return sides(matches).groupBy("team_id").agg(F.sum("goal").alias("total_goal"))
 
 
 def season_recency(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The Spark session for command-line runs."""
+"""Spark session settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and partitioning are left to the deployment."""
     builder = SparkSession.builder.appName("goalsheet")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,6 +14,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.isFile(path)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     filesystem, path = _resolve(spark, location)

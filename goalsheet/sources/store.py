@@ -82,4 +82,20 @@ class TableStore:
 
     def register(self, name: str, catalog_name: str) -> DataFrame:
         """Make the current version available to SQL as a new external table."""
-        return self.spark.catalog.createTable(catalog_name, self.location(name), "parquet")
+        catalog = self.spark.catalog
+        catalog.createTable(catalog_name, self.location(name), "parquet")
+        if any(column.isPartition for column in catalog.listColumns(catalog_name)):
+            catalog.recoverPartitions(catalog_name)
+        return self.spark.table(catalog_name)
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows whose ``key`` a plain Parquet table lacks, and return the whole table.
+
+    Running it again adds nothing, and a rerun after a stop adds just what is missing.
+    """
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if find(rows.sparkSession, path):
+        rows = rows.join(reader.parquet(path), list(key), "anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return reader.parquet(path)

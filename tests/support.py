@@ -1,13 +1,12 @@
 """Comparing results, and looking at plans."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame
 
 from goalsheet.sources.schemas import TABLES
 
@@ -69,22 +68,15 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+def assert_close(result: DataFrame, expected: list[tuple]) -> None:
+    """The expected rows in any order, with floats equal to eleven digits."""
+    assert rows(result) == [
+        tuple(pytest.approx(v, rel=1e-11) if isinstance(v, float) else v for v in row)
+        for row in sorted(expected)
+    ]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that was really run, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
