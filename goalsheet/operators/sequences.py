@@ -18,7 +18,10 @@ from goalsheet.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows with a ``piece`` number: 0 in ``whole``, and 1, 2, ... along each key in ``split``."""
+    """The rows of short sequences in ``whole``, and of long ones, if any, in ``split``.
+
+    ``split`` has a ``piece`` column that counts 1, 2, ... along each key.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -26,12 +29,11 @@ class Sequences:
     split: DataFrame | None
 
     @property
-    def rows(self) -> DataFrame:
-        return self.whole if self.split is None else self.whole.unionByName(self.split)
+    def within_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     @property
     def within_piece(self) -> WindowSpec:
-        """The window over the rows of one piece."""
         return Window.partitionBy(*self.keys, "piece").orderBy(*self.order)
 
     @property
@@ -47,15 +49,17 @@ def split_sequences(
 
     ``order`` must tell the distinct rows of a key apart. Counting runs a job, so pass ``rows``
     with their copies still in: the count is then a light scan, and short sequences lose their
-    copies in the shuffle that brings them together anyway.
+    copies in the sort that they need anyway.
     """
 
-    def gather(short: DataFrame) -> DataFrame:
-        return short.repartition(*keys).distinct().withColumn("piece", F.lit(0))
+    def without_copies(short: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+        return short.withColumn("_first", is_first).where("_first").drop("_first")
 
     long_keys = hot_keys(rows, keys, piece_rows)
     if long_keys is None:
-        return Sequences(keys, order, gather(rows), None)
+        return Sequences(keys, order, without_copies(rows), None)
 
     # Range bounds come from a sample, so the outcome is stored for all readers to agree on it.
     ranges = materialize(
@@ -67,28 +71,32 @@ def split_sequences(
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_range"))
     pieces = materialize(ranges.select(*keys, "_range").distinct().withColumn("piece", number))
     split = lookup(ranges, pieces, [*keys, "_range"]).drop("_range")
-    return Sequences(keys, order, gather(lookup(rows, long_keys, keys, "anti")), split)
+    return Sequences(keys, order, without_copies(lookup(rows, long_keys, keys, "anti")), split)
 
 
 def look_back(
-    sequences: Sequences, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    sequences: Sequences, depth: int, columns: Callable[[WindowSpec], dict[str, Column]]
 ) -> DataFrame:
     """Add window ``columns`` that read at most ``depth`` rows before the current one.
 
     Each piece borrows the last rows of the pieces before it and drops them again afterwards.
     """
-    rows = sequences.rows.withColumn("_borrowed", F.lit(False))
-    if sequences.split is not None:
-        last_first = sequences.within_piece.orderBy(*map(F.desc, sequences.order))
-        borrowed = (
-            sequences.split.withColumn("_from_end", F.row_number().over(last_first))
-            .where(F.col("_from_end") <= depth)
-            .withColumn("piece", F.explode(F.sequence(F.col("piece") + 1, F.col("piece") + depth)))
-            .withColumn("_borrowed", F.lit(True))
-        )
-        rows = rows.unionByName(borrowed.drop("_from_end"))
-    computed = rows.withColumns(dict(columns(sequences.within_piece)))
-    return computed.where(~F.col("_borrowed")).drop("_borrowed", "piece")
+    whole = sequences.whole.withColumns(columns(sequences.within_key))
+    if sequences.split is None:
+        return whole
+
+    last_first = sequences.within_piece.orderBy(*map(F.desc, sequences.order))
+    borrowed = (
+        sequences.split.withColumn("_from_end", F.row_number().over(last_first))
+        .where(F.col("_from_end") <= depth)
+        .withColumn("piece", F.explode(F.sequence(F.col("piece") + 1, F.col("piece") + depth)))
+    )
+    split = (
+        sequences.split.unionByName(borrowed, allowMissingColumns=True)
+        .withColumns(columns(sequences.within_piece))
+        .where(F.col("_from_end").isNull())
+    )
+    return whole.unionByName(split.drop("_from_end", "piece"))
 
 
 def with_running_total(sequences: Sequences, value: str) -> DataFrame:
@@ -101,22 +109,20 @@ def with_running_total(sequences: Sequences, value: str) -> DataFrame:
             "total": F.sum(value).over(window.rowsBetween(*unbounded)),
         }
 
-    rows = sequences.rows.withColumns(sums(sequences.within_piece))
+    whole = sequences.whole.withColumns(sums(sequences.within_key))
     if sequences.split is None:
-        return rows.drop("piece")
+        return whole
 
     piece = [*sequences.keys, "piece"]
     offsets = (
-        sequences.rows.groupBy(*piece)
+        sequences.split.groupBy(*piece)
         .agg(F.sum(value).alias(value))
         .withColumns(sums(sequences.across_pieces))
         .select(*piece, (F.col("running_total") - F.col(value)).alias("_before"), "total")
     )
-    return (
-        lookup(rows.drop("total"), offsets, piece)
-        .withColumn("running_total", F.col("running_total") + F.col("_before"))
-        .drop("piece", "_before")
-    )
+    running_total = F.col("_before") + F.sum(value).over(sequences.within_piece)
+    split = lookup(sequences.split, offsets, piece).withColumn("running_total", running_total)
+    return whole.unionByName(split.drop("piece", "_before"))
 
 
 def longest_runs(sequences: Sequences, conditions: Mapping[str, Column]) -> DataFrame:
@@ -124,36 +130,43 @@ def longest_runs(sequences: Sequences, conditions: Mapping[str, Column]) -> Data
 
     ``longest_<name>`` is the longest run and ``current_<name>`` the one open at the last row.
     """
-    keys, within, across = sequences.keys, sequences.within_piece, sequences.across_pieces
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    at, size, offset = F.col("_at"), F.col("_size"), F.col("_offset")
+    keys = sequences.keys
+    lengths = [f"{kind}_{name}" for name in conditions for kind in ("longest", "current")]
+    whole = _runs(sequences.whole, keys, sequences.within_key, conditions).select(*keys, *lengths)
+    if sequences.split is None:
+        return whole
+
+    pieces = _runs(sequences.split, [*keys, "piece"], sequences.within_piece, conditions)
+    pieces = pieces.withColumn("_end", F.sum("_size").over(sequences.across_pieces))
+    earlier = sequences.across_pieces.rowsBetween(Window.unboundedPreceding, -1)
+    size, end = F.col("_size"), F.col("_end")
+    bridged, per_key = {}, []
+    for name in conditions:
+        longest, current = f"longest_{name}", f"current_{name}"
+        last_break = F.max(F.when(F.col(current) < size, end - F.col(current)))
+        # The run that opens a piece began after the last break in any piece before it.
+        carried_in = end - size - F.coalesce(last_break.over(earlier), F.lit(0))
+        bridged[longest] = F.greatest(longest, carried_in + F.col(f"opening_{name}"))
+        per_key += [
+            F.max(longest).alias(longest),
+            (F.max(end) - F.coalesce(last_break, F.lit(0))).alias(current),
+        ]
+    return whole.unionByName(pieces.withColumns(bridged).groupBy(*keys).agg(*per_key))
 
-    row_runs, piece_runs, bridged_runs, key_runs = {}, [], {}, []
+
+def _runs(
+    rows: DataFrame, group: Sequence[str], in_order: WindowSpec, conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Per group: its ``_size`` and each condition's longest, opening and current run."""
+    at, size = F.col("_at"), F.count("*")
+    run_so_far, summaries = {}, []
     for name, holds in conditions.items():
-        run, head, last_break = f"_run_{name}", f"_head_{name}", f"_break_{name}"
         break_at = F.when(~holds, at)
-        row_runs[run] = at - F.coalesce(F.max(break_at).over(within), F.lit(0))
-        piece_runs += [
-            F.max(run).alias(run),
-            F.coalesce(F.min(break_at) - 1, F.count("*")).alias(head),
-            F.max(break_at).alias(last_break),
+        run_so_far[f"_run_{name}"] = at - F.coalesce(F.max(break_at).over(in_order), F.lit(0))
+        summaries += [
+            F.max(f"_run_{name}").alias(f"longest_{name}"),
+            F.coalesce(F.min(break_at) - 1, size).alias(f"opening_{name}"),
+            (size - F.coalesce(F.max(break_at), F.lit(0))).alias(f"current_{name}"),
         ]
-        # The run that opens a piece began after the last break in any piece before it.
-        latest_break = F.max(offset + F.col(last_break))
-        opening_run = offset + F.col(head) - F.coalesce(latest_break.over(earlier), F.lit(0))
-        bridged_runs[run] = F.greatest(run, opening_run)
-        key_runs += [
-            F.max(run).alias(f"longest_{name}"),
-            (F.sum(size) - F.coalesce(latest_break, F.lit(0))).alias(f"current_{name}"),
-        ]
-
-    return (
-        sequences.rows.withColumn("_at", F.row_number().over(within))
-        .withColumns(row_runs)
-        .groupBy(*keys, "piece")
-        .agg(F.count("*").alias("_size"), *piece_runs)
-        .withColumn("_offset", F.sum(size).over(across) - size)
-        .withColumns(bridged_runs)
-        .groupBy(*keys)
-        .agg(*key_runs)
-    )
+    numbered = rows.withColumn("_at", F.row_number().over(in_order).cast("long"))
+    return numbered.withColumns(run_so_far).groupBy(*group).agg(size.alias("_size"), *summaries)

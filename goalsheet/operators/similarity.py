@@ -41,19 +41,20 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
         .where(F.col("text") != "")
         .distinct()
         .withColumn("text_id", F.unhex(F.md5("text")))
-        .repartition("text_id")
+        # A fixed number of partitions, as the texts are small only until they are exploded.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_id")
     )
     signatures = _signatures(texts)
     probes = signatures.select(
         F.col("text_id").alias("id_a"), F.explode(F.array("blanked", "removed")).alias("signature")
     )
+    whole_once = F.when(F.col("position") == 0, F.col("whole"))
     targets = signatures.select(
-        F.col("text_id").alias("id_b"),
-        F.explode(F.array("blanked", F.when(F.col("position") == 0, F.col("whole")))).alias(
-            "signature"
-        ),
+        F.col("text_id").alias("id_b"), F.explode(F.array("blanked", whole_once)).alias("signature")
     )
-    candidates = probes.join(targets, "signature").where(F.col("id_a") != F.col("id_b"))
+    # Spark's size estimate misses the explosion, so it must not be left to choose a broadcast.
+    meetings = probes.join(targets.hint("merge"), "signature")
+    candidates = meetings.where(F.col("id_a") != F.col("id_b"))
     ids = ("id_a", "id_b")
     return (
         candidates.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))

@@ -1,23 +1,47 @@
-"""Finding the keys that have too many rows for one task."""
+"""Telling ordinary groups from those that have too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goalsheet.operators.joins import lookup
 from goalsheet.sources.scratch import materialize
 
 # How many rows of one key a task is given: some 50 MB of narrow rows.
 PIECE_ROWS = 1_000_000
 
+Report = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS
 ) -> DataFrame | None:
     """The keys with more than ``piece_rows`` rows and the number of ``pieces`` each one needs.
 
-    This runs a counting job, and returns None in the usual case that there is no such key.
+    This runs a counting job, and returns None if there is no such key.
     """
     pieces = F.ceil(F.count("*") / piece_rows).alias("pieces")
     hot = rows.groupBy(*keys).agg(pieces).where(F.col("pieces") > 1)
-    return materialize(hot) if hot.count() else None
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    gathered: Report,
+    spread: Report,
+    piece_rows: int = PIECE_ROWS,
+) -> DataFrame:
+    """Run a report whose groups are independent, with a single shuffle for the ordinary ones.
+
+    Groups counted at ``piece_rows`` rows or fewer are partitioned by ``keys`` and passed to
+    ``gathered``, where no aggregate or window within a group needs another shuffle. Larger groups
+    are passed to ``spread`` as they are, which must give the same result without gathering one.
+    """
+    hot = hot_keys(rows, keys, piece_rows)
+    if hot is None:
+        return gathered(rows.repartition(*keys))
+    ordinary = lookup(rows, hot, keys, "anti").repartition(*keys)
+    return gathered(ordinary).unionByName(spread(lookup(rows, hot, keys, "semi")))

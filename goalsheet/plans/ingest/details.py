@@ -28,5 +28,5 @@ def store_by_season(rows: DataFrame, store: TableStore, name: str, overwrite: bo
     foldered = rows.withColumns(
         {"season": F.when(is_safe, season), "odd_season": F.when(~is_safe, season)}
     )
-    stored = store.write(name, foldered, overwrite=overwrite, partition_by=["season"])
+    stored = store.write(name, foldered, overwrite=overwrite, partitionBy="season")
     return stored.withColumn("season", F.coalesce(season, "odd_season")).select(*rows.columns)

@@ -1,7 +1,7 @@
 """How teams compare within a league season.
 
-An open cup holds most teams in a single league, so nothing here sorts a league season's teams or
-matches in one task. The windows run over distinct totals or over days.
+An open cup holds most teams in a single league, so a league season goes to one task only after
+its rows have been counted. For larger ones, the windows run over distinct totals or over days.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,38 +11,54 @@ from goalsheet.functions.seasons import season_label, start_year
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.ranking import with_rank
 from goalsheet.operators.reshape import stack_roles
+from goalsheet.operators.skew import PIECE_ROWS, per_group
 from goalsheet.plans.matches import (
     LEAGUE_SEASON,
     filled,
     match_day,
     played_matches,
+    played_rows,
     side_points,
     sides,
 )
 from goalsheet.plans.names import with_league_name, with_team_name
 
+_RECORD = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "points")
+_TABLE_ORDER = ("points", "difference", "goals_for")
 
-def league_standings(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every league table. Position goes by points, goal difference and goals scored."""
+
+def _records(results: DataFrame) -> DataFrame:
     goal, conceded = F.col("goal"), F.col("conceded")
-    figures = {
-        "played": F.count("*"),
-        "won": F.count_if(goal > conceded),
-        "drawn": F.count_if(goal == conceded),
-        "lost": F.count_if(goal < conceded),
-        "goals_for": F.sum(goal),
-        "goals_against": F.sum(conceded),
-        "points": F.sum(side_points()),
-    }
-    records = (
-        sides(played_matches(matches, *LEAGUE_SEASON), *LEAGUE_SEASON)
+    return (
+        sides(results.distinct(), *LEAGUE_SEASON)
         .groupBy(*LEAGUE_SEASON, "team_id")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .withColumn("difference", F.col("goals_for") - F.col("goals_against"))
+        .agg(
+            F.count("*").alias("played"),
+            F.count_if(goal > conceded).alias("won"),
+            F.count_if(goal == conceded).alias("drawn"),
+            F.count_if(goal < conceded).alias("lost"),
+            F.sum(goal).alias("goals_for"),
+            F.sum(conceded).alias("goals_against"),
+            F.sum(side_points()).alias("points"),
+            (F.sum(goal) - F.sum(conceded)).alias("difference"),
+        )
+    )
+
+
+def league_standings(
+    matches: DataFrame, teams: DataFrame, piece_rows: int = PIECE_ROWS
+) -> DataFrame:
+    """Every league table. Position goes by points, goal difference and goals scored."""
+    rank = F.rank().over(Window.partitionBy(*LEAGUE_SEASON).orderBy(*map(F.desc, _TABLE_ORDER)))
+    ranked = per_group(
+        played_rows(matches, *LEAGUE_SEASON),
+        LEAGUE_SEASON,
+        gathered=lambda results: _records(results).withColumn("rank", rank.cast("long")),
+        spread=lambda results: with_rank(_records(results), _TABLE_ORDER, LEAGUE_SEASON),
+        piece_rows=piece_rows,
     )
-    ranked = with_rank(records, ["points", "difference", "goals_for"], LEAGUE_SEASON)
     return with_team_name(ranked, teams).select(
-        *LEAGUE_SEASON, "team_id", "team", *figures, F.col("rank").alias("position")
+        *LEAGUE_SEASON, "team_id", "team", *_RECORD, F.col("rank").alias("position")
     )
 
 
@@ -67,34 +83,40 @@ def league_scoring_leaders(matches: DataFrame, leagues: DataFrame, teams: DataFr
     )
 
 
-def scoring_race(matches: DataFrame) -> DataFrame:
+def scoring_race(matches: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Who leads each league season's scoring chart after every match day.
 
     Totals never fall, so the leaders are the teams that have reached the current top total. Each
     day thus only contributes its best newly reached total, and idle teams need no rows.
     """
+    results = played_rows(matches, *LEAGUE_SEASON, "date")
+    return per_group(results, LEAGUE_SEASON, gathered=_race, spread=_race, piece_rows=piece_rows)
+
+
+def _race(results: DataFrame) -> DataFrame:
     match_days = [*LEAGUE_SEASON, "match_day"]
-    by_day = Window.partitionBy(*LEAGUE_SEASON).orderBy("match_day")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy(*LEAGUE_SEASON).orderBy("match_day").rowsBetween(*so_far)
     team_by_day = by_day.partitionBy(*LEAGUE_SEASON, "team_id")
     reign_by_day = by_day.partitionBy(*LEAGUE_SEASON, "top_goals")
 
     is_new_total = (F.col("goals") > 0) | (F.row_number().over(team_by_day) == 1)
     arrivals = (
-        sides(played_matches(matches, *LEAGUE_SEASON, "date"), *LEAGUE_SEASON, "date")
+        sides(results.distinct(), *LEAGUE_SEASON, "date")
         .groupBy(*LEAGUE_SEASON, "team_id", match_day().alias("match_day"))
         .agg(F.sum("goal").alias("goals"))
         .withColumn("total", F.when(is_new_total, F.sum("goals").over(team_by_day)))
         .groupBy(*match_days, "total")
         .agg(F.count("*").alias("teams"), F.min("team_id").alias("first_team"))
         .groupBy(*match_days)
-        .agg(F.max(F.struct("total", "teams", "first_team")).alias("best"))
+        .agg(*(F.max_by(name, "total").alias(name) for name in ("total", "teams", "first_team")))
     )
-    new_leaders = F.when(F.col("best.total") == F.col("top_goals"), F.col("best"))
-    return arrivals.withColumn("top_goals", F.max("best.total").over(by_day)).select(
+    at_top = F.col("total") == F.col("top_goals")
+    return arrivals.withColumn("top_goals", F.max("total").over(by_day)).select(
         *match_days,
         "top_goals",
-        F.sum(new_leaders["teams"]).over(reign_by_day).alias("nr_leaders"),
-        F.min(new_leaders["first_team"]).over(reign_by_day).alias("leader_id"),
+        F.sum(F.when(at_top, F.col("teams"))).over(reign_by_day).alias("nr_leaders"),
+        F.min(F.when(at_top, F.col("first_team"))).over(reign_by_day).alias("leader_id"),
     )
 
 

@@ -38,10 +38,14 @@ def each_match_once(matches: DataFrame, *columns: Column | str) -> DataFrame:
     return matches.select("id", *columns).distinct()
 
 
+def played_rows(matches: DataFrame, *required: str) -> DataFrame:
+    """The id, teams, score and ``required`` columns of played matches, none null, copies kept."""
+    return matches.where(is_played() & filled(*required)).select("id", *required, *TEAMS, *SCORE)
+
+
 def played_matches(matches: DataFrame, *required: str) -> DataFrame:
-    """Each played match once, with its teams, score and ``required`` columns, none of them null."""
-    played = matches.where(is_played() & filled(*required))
-    return each_match_once(played, *required, *TEAMS, *SCORE)
+    """``played_rows`` with each match once."""
+    return played_rows(matches, *required).distinct()
 
 
 def sides(matches: DataFrame, *keep: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalsheet.operators.skew import PIECE_ROWS, per_group
 from goalsheet.plans.matches import LEAGUE_SEASON, TEAMS, each_match_once, filled
 from goalsheet.plans.names import with_league_name
 
@@ -25,13 +26,18 @@ def thin_league_seasons(
     )
 
 
-def fixture_completeness(matches: DataFrame) -> DataFrame:
+def fixture_completeness(matches: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """How far each league season is from every team hosting every other team once.
 
     The full schedule is only counted, never built, as it is quadratic in the teams of a cup.
     """
     home, away = map(F.col, TEAMS)
     fixtures = matches.where(filled(*LEAGUE_SEASON) & (home != away))
+    return per_group(fixtures, LEAGUE_SEASON, gathered=_gaps, spread=_gaps, piece_rows=piece_rows)
+
+
+def _gaps(fixtures: DataFrame) -> DataFrame:
+    home, away = map(F.col, TEAMS)
     legs = F.bool_or(home < away).cast("long") + F.bool_or(home > away).cast("long")
     ties = (
         each_match_once(fixtures, *LEAGUE_SEASON, *TEAMS)

@@ -8,17 +8,17 @@ Every pass settles at least one more piece, and since a wrong start fades with e
 passes needed do not grow with the number of teams.
 """
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.sequences import split_sequences
 from goalsheet.operators.skew import PIECE_ROWS
-from goalsheet.plans.matches import TEAMS, filled, home_margin, is_played
+from goalsheet.plans.matches import TEAMS, home_margin, played_rows
 from goalsheet.sources.scratch import materialize
 
 # A new team's rating, the most that one match can move it, and the gap that means odds of 10 to 1.
@@ -38,43 +38,44 @@ _REPLAYED = (
 )
 
 
-def _replayer(k_factor: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task that replays one piece. It is a closure so that executors need not import us."""
+def _replay(matches: GroupedData, k_factor: float, starts: GroupedData | None = None) -> DataFrame:
+    """One row per piece and team, replayed from ``starts`` or else from the initial rating."""
 
-    def replay(matches: pa.Table, starts: pa.Table) -> pa.Table:
-        matches = matches.sort_by([("date", "ascending"), ("id", "ascending")])
-        both_sides = np.concatenate([matches[side].to_numpy() for side in TEAMS])
+    def replay(piece: pa.Table, known: dict[int, float]) -> pa.Table:
+        piece = piece.sort_by([("date", "ascending"), ("id", "ascending")])
+        both_sides = np.concatenate([piece[side].to_numpy() for side in TEAMS])
         teams, slots, counts = np.unique(both_sides, return_inverse=True, return_counts=True)
-        known = dict(zip(starts["team_id"].to_pylist(), starts["start"].to_pylist()))
+        homes, aways = slots.reshape(2, -1).tolist()
         start = [known.get(team, INITIAL_RATING) for team in teams.tolist()]
 
         # ``memory`` is the share of a change in a team's own start that reaches its final rating.
         rating, peak, memory = start.copy(), start.copy(), [1.0] * len(start)
-        steepness = k_factor * float(np.log(10)) / SCALE
-        for home, away, score in zip(*slots.reshape(2, -1).tolist(), matches["score"].to_numpy().tolist()):
-            expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / SCALE))
+        steepness = k_factor * math.log(10) / SCALE
+        for home, away, score in zip(homes, aways, piece["score"].to_numpy().tolist()):
+            expected = 1.0 / (1.0 + 10.0 ** ((rating[away] - rating[home]) / SCALE))
             gain = k_factor * (score - expected)
             rating[home] += gain
             rating[away] -= gain
-            gainer = home if gain > 0 else away
-            peak[gainer] = max(peak[gainer], rating[gainer])
-            kept = 1 - steepness * expected * (1 - expected)
+            gainer = home if gain > 0.0 else away
+            if rating[gainer] > peak[gainer]:
+                peak[gainer] = rating[gainer]
+            kept = 1.0 - steepness * expected * (1.0 - expected)
             memory[home] *= kept
             memory[away] *= kept
 
-        piece = {key: pa.repeat(matches[key][0], len(teams)) for key in _PIECE}
+        labels = {key: pa.repeat(piece[key][0], len(teams)) for key in _PIECE}
         figures = {"start": start, "rating": rating, "peak": peak, "memory": memory}
-        return pa.table({**piece, "team_id": teams, "nr_matches": counts, **figures})
+        return pa.table({**labels, "team_id": teams, "nr_matches": counts, **figures})
 
-    return replay
+    def resume(piece: pa.Table, known: pa.Table) -> pa.Table:
+        return replay(piece, dict(zip(known["team_id"].to_pylist(), known["start"].to_pylist())))
 
+    def begin(piece: pa.Table) -> pa.Table:
+        return replay(piece, {})
 
-def _replay(matches: DataFrame, k_factor: float, starts: DataFrame | None = None) -> DataFrame:
-    """One row per piece and team, replayed from ``starts`` or else from the initial rating."""
     if starts is None:
-        starts = matches.sparkSession.createDataFrame([], _REPLAYED).limit(0)
-    pieces = matches.groupBy(*_PIECE).cogroup(starts.groupBy(*_PIECE))
-    return pieces.applyInArrow(_replayer(k_factor), _REPLAYED)
+        return matches.applyInArrow(begin, _REPLAYED)
+    return matches.cogroup(starts).applyInArrow(resume, _REPLAYED)
 
 
 def _handed_over_start() -> Column:
@@ -93,7 +94,7 @@ def _handed_over_start() -> Column:
 
 
 def _replay_until_settled(matches: DataFrame, k_factor: float) -> DataFrame:
-    replayed = materialize(_replay(matches, k_factor))
+    replayed = materialize(_replay(matches.groupBy(*_PIECE), k_factor))
     while True:
         handed_over = replayed.withColumn("new_start", _handed_over_start())
         moved = handed_over.where(F.abs(F.col("new_start") - F.col("start")) > _SETTLED)
@@ -101,9 +102,10 @@ def _replay_until_settled(matches: DataFrame, k_factor: float) -> DataFrame:
         if stale.isEmpty():
             return replayed
         starts = handed_over.select(*_PIECE, "team_id", F.col("new_start").alias("start"))
-        again = _replay(
-            lookup(matches, stale, _PIECE, "semi"), k_factor, lookup(starts, stale, _PIECE, "semi")
+        stale_matches, stale_starts = (
+            lookup(rows, stale, _PIECE, "semi").groupBy(*_PIECE) for rows in (matches, starts)
         )
+        again = _replay(stale_matches, k_factor, stale_starts)
         replayed = materialize(lookup(replayed, stale, _PIECE, "anti").unionByName(again))
 
 
@@ -111,11 +113,11 @@ def elo_ratings(
     matches: DataFrame, k_factor: float = K_FACTOR, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Each team's final and peak rating per league, from its played matches by date and id."""
-    results = matches.where(is_played() & filled("league_id", "date")).select(
+    results = played_rows(matches, "league_id", "date").select(
         "league_id", "date", "id", *TEAMS, ((F.signum(home_margin()) + 1) / 2).alias("score")
     )
     leagues = split_sequences(results, ["league_id"], ["date", "id"], piece_rows)
-    replayed = _replay(leagues.whole, k_factor)
+    replayed = _replay(leagues.whole.withColumn("piece", F.lit(0)).groupBy("league_id"), k_factor)
     if leagues.split is not None:
         replayed = replayed.unionByName(_replay_until_settled(leagues.split, k_factor))
     return replayed.groupBy("league_id", "team_id").agg(

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.operators.joins import with_scalars
-from goalsheet.plans.matches import SCORE, each_match_once, home_margin, is_played, played_matches
+from goalsheet.plans.matches import SCORE, home_margin, played_matches
 from goalsheet.plans.ratings.goal_model import GoalModel, outcome_probabilities
 
 # A season weighs this much of the one after it, but never less than the floor.
@@ -14,10 +13,6 @@ _WEIGHT_FLOOR = 0.2
 _OUTCOMES = ("home", "draw", "away")
 
 
-def _training(matches: DataFrame, season: str) -> DataFrame:
-    return matches.where(is_played() & (F.col("season") < season))
-
-
 def _recency_weight(season: str) -> Column:
     def year(label: Column) -> Column:
         return F.substring(label, 1, 4).try_cast("int")
@@ -26,64 +21,59 @@ def _recency_weight(season: str) -> Column:
     return F.greatest(F.pow(_YEARLY_DECAY, seasons_between), F.lit(_WEIGHT_FLOOR))
 
 
-def _outcome() -> Column:
-    return F.when(home_margin() > 0, "home").when(home_margin() == 0, "draw").otherwise("away")
+def _errors(forecasts: DataFrame, metric: str, model: Column, baseline: Column) -> DataFrame:
+    return forecasts.agg(
+        F.lit(metric).alias("metric"),
+        F.count("*").alias("nr_matches"),
+        F.avg(model).alias("model_error"),
+        F.avg(baseline).alias("baseline_error"),
+    ).withColumn("improvement", 1 - F.try_divide("model_error", "baseline_error"))
 
 
-def goal_forecasts(matches: DataFrame, season: str) -> DataFrame:
-    """The score and the expected goals of each played match of ``season``.
+class Backtest:
+    """A goal model that learns from the seasons labelled below ``season`` and forecasts that one.
 
-    Only seasons with a lower label are learnt from; without any, there are no forecasts.
+    There are no forecasts if there is nothing to learn from.
     """
-    training = _training(matches, season)
-    held_out = played_matches(matches.where(F.col("season") == season))
-    if training.isEmpty():
-        held_out = held_out.limit(0)
-    model = GoalModel.fit(training, _recency_weight(season))
-    return model.predict(held_out).select("id", *SCORE, "expected_home", "expected_away")
 
+    def __init__(self, matches: DataFrame, season: str):
+        self.model = GoalModel.fit(matches.where(F.col("season") < season), _recency_weight(season))
+        is_held_out = (F.col("season") == season) & F.lit(self.model.seen.matches > 0)
+        self._held_out = played_matches(matches.where(is_held_out))
 
-def outcome_forecasts(matches: DataFrame, season: str) -> DataFrame:
-    """The ``outcome`` and its three probabilities for the matches of ``goal_forecasts``."""
-    chances = [chance.alias(name) for name, chance in outcome_probabilities().items()]
-    return goal_forecasts(matches, season).select("id", _outcome().alias("outcome"), *chances)
-
-
-def _errors(rows: DataFrame, metric: str, model: Column, baseline: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(metric).alias("metric"),
-        F.count("*").alias("nr_matches"),
-        F.avg(model).alias("model_error"),
-        F.avg(baseline).alias("baseline_error"),
-    ).withColumn("improvement", 1 - F.try_divide("model_error", "baseline_error"))
+    def _training_mean(self, tally: str) -> Column:
+        seen = self.model.seen
+        return F.lit(seen[tally] / max(seen.matches, 1))
 
+    def goal_forecasts(self) -> DataFrame:
+        """The score and the expected goals of each played match of the season."""
+        predicted = self.model.predict(self._held_out)
+        return predicted.select("id", *SCORE, "expected_home", "expected_away")
 
-def goal_errors(forecasts: DataFrame, matches: DataFrame, season: str) -> DataFrame:
-    """The mean squared error of goal forecasts, and that of always guessing the training means."""
+    def outcome_forecasts(self) -> DataFrame:
+        """The ``outcome`` and its three probabilities for each played match of the season."""
+        margin = home_margin()
+        outcome = F.when(margin > 0, "home").when(margin == 0, "draw").otherwise("away")
+        return self.goal_forecasts().select("id", outcome.alias("outcome"), *outcome_probabilities())
 
-    def squared_error(home: str, away: str) -> Column:
-        misses = [F.col(goal) - F.col(guess) for goal, guess in zip(SCORE, (home, away))]
-        return (misses[0] ** 2 + misses[1] ** 2) / 2
+    def goal_errors(self, forecasts: DataFrame) -> DataFrame:
+        """The mean squared error of goal forecasts, and of always guessing the training means."""
 
-    scores = each_match_once(_training(matches, season), *SCORE)
-    means = scores.agg(*map(F.avg, SCORE)).toDF("mean_home", "mean_away")
-    return _errors(
-        with_scalars(forecasts, means),
-        "mean_squared_error",
-        model=squared_error("expected_home", "expected_away"),
-        baseline=squared_error("mean_home", "mean_away"),
-    )
+        def squared_error(home: Column, away: Column) -> Column:
+            home_goal, away_goal = map(F.col, SCORE)
+            return ((home_goal - home) ** 2 + (away_goal - away) ** 2) / 2
 
+        model = squared_error(F.col("expected_home"), F.col("expected_away"))
+        baseline = squared_error(*map(self._training_mean, ("home_goals", "away_goals")))
+        return _errors(forecasts, "mean_squared_error", model, baseline)
 
-def outcome_errors(forecasts: DataFrame, matches: DataFrame, season: str) -> DataFrame:
-    """The mean log loss of outcome forecasts, and that of always guessing the training shares."""
+    def outcome_errors(self, forecasts: DataFrame) -> DataFrame:
+        """The mean log loss of outcome forecasts, and of always guessing the training shares."""
 
-    def log_loss(prefix: str) -> Column:
-        given = [F.when(F.col("outcome") == name, F.col(prefix + name)) for name in _OUTCOMES]
-        return F.coalesce(-F.ln(F.coalesce(*given)), F.lit(float("inf")))
+        def log_loss(chances: list[Column]) -> Column:
+            given = [F.when(F.col("outcome") == name, p) for name, p in zip(_OUTCOMES, chances)]
+            return F.coalesce(-F.ln(F.coalesce(*given)), F.lit(float("inf")))
 
-    outcomes = each_match_once(_training(matches, season), *SCORE)
-    shares = outcomes.agg(
-        *(F.avg((_outcome() == name).cast("int")).alias(f"share_{name}") for name in _OUTCOMES)
-    )
-    return _errors(with_scalars(forecasts, shares), "log_loss", log_loss("p_"), log_loss("share_"))
+        model = log_loss([F.col(f"p_{name}") for name in _OUTCOMES])
+        baseline = log_loss([self._training_mean(name) for name in _OUTCOMES])
+        return _errors(forecasts, "log_loss", model, baseline)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from goalsheet.functions.arithmetic import sum_or_zero
@@ -20,33 +20,46 @@ _LEAST_PROBABILITY = 1e-4
 
 @dataclass(frozen=True)
 class GoalModel:
-    """The teams' attack and defence strengths, and the goals of an average home and away side."""
+    """The teams' attack and defence strengths, and the goals of an average home and away side.
+
+    ``seen`` totals the training data: its ``matches``, ``home_goals`` and ``away_goals``, and the
+    outcomes ``home``, ``draw`` and ``away``.
+    """
 
     strengths: DataFrame
     home_par: float
     away_par: float
+    seen: Row
 
     @classmethod
-    def fit(cls, matches: DataFrame, weight: Column | None = None) -> "GoalModel":
-        """Learn from the played matches, each counted once and with an optional ``weight``."""
-        weight = F.lit(1.0) if weight is None else weight
-        played = each_match_once(matches.where(is_played()), *TEAMS, *SCORE, weight.alias("weight"))
-        weight, at_home = F.col("weight"), F.col("side") == "home"
+    def fit(cls, matches: DataFrame, weight: Column | float = 1.0) -> "GoalModel":
+        """Learn from the played matches, each counted once and with its ``weight``."""
+        played = matches.where(is_played()).withColumn("weight", F.lit(weight))
+        goal, conceded, weight = F.col("goal"), F.col("conceded"), F.col("weight")
+        at_home = F.col("side") == "home"
+        tallies = {
+            "matches": F.count_if(at_home),
+            "home_goals": F.sum(F.when(at_home, goal)),
+            "away_goals": F.sum(F.when(at_home, conceded)),
+            "home": F.count_if(at_home & (goal > conceded)),
+            "draw": F.count_if(at_home & (goal == conceded)),
+            "away": F.count_if(at_home & (goal < conceded)),
+        }
         network = Network(
-            sides(played, "weight")
+            sides(each_match_once(played, *TEAMS, *SCORE, "weight"), "weight")
             .groupBy(*opponent_to_team())
             .agg(
-                F.sum(weight * F.col("goal")).alias("scored"),
-                F.sum(weight * F.col("conceded")).alias("conceded"),
-                sum_or_zero(F.when(at_home, weight * F.col("goal"))).alias("scored_at_home"),
+                F.sum(weight * goal).alias("scored"),
+                F.sum(weight * conceded).alias("conceded"),
                 sum_or_zero(F.when(at_home, weight)).alias("hosted"),
                 sum_or_zero(F.when(~at_home, weight)).alias("visited"),
+                *(tally.alias(name) for name, tally in tallies.items()),
             )
         )
-        totals = network.edges.agg(*map(sum_or_zero, ("scored", "scored_at_home", "hosted")))
-        goals, home_goals, count = totals.first()
+        seen = network.edges.agg(*(sum_or_zero(name).alias(name) for name in tallies)).first()
         # One imagined 1-1 keeps both means above 0.
-        home_par, away_par = (home_goals + 1) / (count + 1), (goals - home_goals + 1) / (count + 1)
+        home_par = (seen.home_goals + 1) / (seen.matches + 1)
+        away_par = (seen.away_goals + 1) / (seen.matches + 1)
 
         hosted, visited = F.col("hosted"), F.col("visited")
         strengths = fit_strengths(
@@ -56,7 +69,7 @@ class GoalModel:
             prior=_PRIOR_GOALS,
             iterations=_ITERATIONS,
         )
-        return cls(strengths, home_par, away_par)
+        return cls(strengths, home_par, away_par, seen)
 
     def predict(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home`` and ``expected_away``. A team never seen counts as average."""
@@ -71,7 +84,7 @@ class GoalModel:
         )
 
 
-def outcome_probabilities() -> dict[str, Column]:
+def outcome_probabilities() -> list[Column]:
     """``p_home``, ``p_draw`` and ``p_away`` for rows with expected goals.
 
     The margin is a difference of two Poisson counts, so its mean is the difference of the expected
@@ -84,7 +97,7 @@ def outcome_probabilities() -> dict[str, Column]:
 
     home_wins, away_wins = wins(home - away), wins(away - home)
     chances = {"p_home": home_wins, "p_draw": 1 - home_wins - away_wins, "p_away": away_wins}
-    return {
-        name: _LEAST_PROBABILITY + (1 - len(chances) * _LEAST_PROBABILITY) * chance
+    return [
+        (_LEAST_PROBABILITY + (1 - len(chances) * _LEAST_PROBABILITY) * chance).alias(name)
         for name, chance in chances.items()
-    }
+    ]

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.functions.seasons import DEFAULT_SEASON
-from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, wins
+from goalsheet.plans.ratings import elo, plausibility, strength, wins
+from goalsheet.plans.ratings.forecasts import Backtest
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_matches
 
@@ -47,9 +48,9 @@ def expected_goals_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a held-out season's ``goal_forecasts`` and their ``goal_forecast_errors``."""
-    matches, store = read_matches(spark, data_dir), TableStore(spark, output_dir)
-    stored = store.write("goal_forecasts", forecasts.goal_forecasts(matches, season), overwrite=True)
-    _report_errors(store, "goal_forecast_errors", forecasts.goal_errors(stored, matches, season))
+    test, store = Backtest(read_matches(spark, data_dir), season), TableStore(spark, output_dir)
+    stored = store.write("goal_forecasts", test.goal_forecasts(), overwrite=True)
+    _report_errors(store, "goal_forecast_errors", test.goal_errors(stored))
     return stored
 
 
@@ -61,11 +62,9 @@ def match_outcome_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a held-out season's ``outcome_forecasts`` and their ``outcome_forecast_errors``."""
-    matches, store = read_matches(spark, data_dir), TableStore(spark, output_dir)
-    predicted = forecasts.outcome_forecasts(matches, season)
-    stored = store.write("outcome_forecasts", predicted, overwrite=True)
-    errors = forecasts.outcome_errors(stored, matches, season)
-    _report_errors(store, "outcome_forecast_errors", errors)
+    test, store = Backtest(read_matches(spark, data_dir), season), TableStore(spark, output_dir)
+    stored = store.write("outcome_forecasts", test.outcome_forecasts(), overwrite=True)
+    _report_errors(store, "outcome_forecast_errors", test.outcome_errors(stored))
     return stored
 
 

@@ -4,17 +4,23 @@ A team is expected to score par goals times its attack times its opponent's defe
 average, and a high attack and a low defence are good. The two are fitted in turn.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import STEPS_PER_PLAN, Network
-from goalsheet.operators.skew import PIECE_ROWS
-from goalsheet.plans.matches import played_matches, sides
+from goalsheet.operators.skew import PIECE_ROWS, per_group
+from goalsheet.plans.matches import SCORE, TEAMS, played_rows, sides
 from goalsheet.sources.scratch import materialize
 
 ITERATIONS = 10
 
+_SEASON_PRIOR = 1
+
 
 def opponent_to_team() -> list[Column]:
     """The ends of the edge along which a row of ``sides`` learns its opponent's strength."""
@@ -30,8 +36,6 @@ def fit_strengths(
     par expressions say what an average team would have. ``prior`` goals at par are added for every
     team, which holds teams with few matches near the average.
     """
-    if iterations < 1:
-        raise ValueError("Fitting strengths needs at least one iteration")
     team = [*network.by, "target"]
 
     def rate(goals: str, par: Column, opponents: DataFrame | None) -> DataFrame:
@@ -54,9 +58,25 @@ def fit_strengths(
 def attack_defence_ratings(
     matches: DataFrame, iterations: int = ITERATIONS, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
-    """Strengths per season over all leagues, par being the season's goals per team and match."""
+    """Strengths per season over all leagues, par being the season's goals per team and match.
+
+    Seasons are independent. One that is counted at ``piece_rows`` matches or fewer is fitted
+    within a task, and larger ones take a shuffle per step.
+    """
+    if iterations < 1:
+        raise ValueError("Fitting strengths needs at least one iteration")
+    return per_group(
+        played_rows(matches, "season"),
+        ["season"],
+        gathered=partial(_fit_small_seasons, iterations=iterations),
+        spread=partial(_fit_large_seasons, iterations=iterations, piece_rows=piece_rows),
+        piece_rows=piece_rows,
+    )
+
+
+def _fit_large_seasons(results: DataFrame, iterations: int, piece_rows: int) -> DataFrame:
     meetings = (
-        sides(played_matches(matches, "season"), "season")
+        sides(results.distinct(), "season")
         .groupBy("season", *opponent_to_team())
         .agg(
             F.count("*").alias("matches"),
@@ -68,4 +88,28 @@ def attack_defence_ratings(
     means = meetings.groupBy("season").agg(mean_goals.alias("mean"))
     edges = lookup(meetings, means, ["season"]).withColumn("par", F.col("matches") * F.col("mean"))
     network = Network(edges.drop("matches", "mean"), ["season"], piece_rows)
-    return fit_strengths(network, F.col("par"), F.col("par"), prior=1, iterations=iterations)
+    return fit_strengths(network, F.col("par"), F.col("par"), _SEASON_PRIOR, iterations)
+
+
+def _fit_small_seasons(results: DataFrame, iterations: int) -> DataFrame:
+    def fit(season: pa.Table) -> pa.Table:
+        def both_sides(columns: tuple[str, str]) -> np.ndarray:
+            return np.concatenate([season[column].to_numpy() for column in columns])
+
+        team_ids, team = np.unique(both_sides(TEAMS), return_inverse=True)
+        opponent, goals = np.roll(team, season.num_rows), both_sides(SCORE)
+        scored, conceded, par = np.bincount(team, goals), np.bincount(opponent, goals), goals.mean()
+
+        def rate(totals: np.ndarray, opponents: np.ndarray) -> np.ndarray:
+            faced = np.bincount(team, opponents[opponent])
+            return (totals + _SEASON_PRIOR) / (par * faced + _SEASON_PRIOR)
+
+        defence = np.ones(len(team_ids))
+        for _ in range(iterations):
+            attack = rate(scored, defence)
+            defence = rate(conceded, attack)
+        label = pa.repeat(season["season"][0], len(team_ids))
+        return pa.table([label, team_ids, attack, defence], ["season", "team_id", "attack", "defence"])
+
+    schema = "season string, team_id long, attack double, defence double"
+    return results.distinct().groupBy("season").applyInArrow(fit, schema)

@@ -9,9 +9,9 @@ from goalsheet.plans.matches import (
     SCORE,
     TEAMS,
     each_match_once,
-    filled,
     is_played,
     match_day,
+    played_rows,
     side_points,
     sides,
 )
@@ -41,7 +41,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def _histories(matches: DataFrame, piece_rows: int) -> Sequences:
-    appearances = sides(matches.where(is_played() & filled("date")), "id", "date")
+    appearances = sides(played_rows(matches, "date"), "id", "date")
     appearances = appearances.select("team_id", "date", "id", "goal", "conceded")
     return split_sequences(appearances, ["team_id"], ["date", "id"], piece_rows)
 

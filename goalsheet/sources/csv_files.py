@@ -62,11 +62,15 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Blank and header lines are dropped. A line is accepted if, less one trailing carriage return,
     it has one valid field per column; the others keep their raw text and have null values.
     """
-    text = F.regexp_replace("line", r"\r\z", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     fields, accepted = F.col("_fields"), F.col("accepted")
     values = typed_fields(fields, schema)
+    # Parsing costs more than shuffling, so a delivery in only a few files is spread out first.
+    if len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
+        lines = lines.hint("rebalance")
     return (
-        lines.where(~F.col("line").isin(_blank_and_header_lines(schema)))
+        lines.where(~line.isin(_blank_and_header_lines(schema)))
         # Exploding one element keeps a later filter from splitting the line a second time.
         .withColumn("_fields", F.explode(F.array(split_fields(text, schema))))
         .withColumn("accepted", is_well_formed(fields, schema))

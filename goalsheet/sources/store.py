@@ -52,27 +52,21 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.location(name))
 
-    def write(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        overwrite: bool = False,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Store ``rows`` as the table and return the stored rows."""
+    def write(self, name: str, rows: DataFrame, *, overwrite: bool = False, **options) -> DataFrame:
+        """Store ``rows`` as the table and return the stored rows.
+
+        ``options`` go to Spark's writer, for example ``partitionBy``.
+        """
         versions = self.versions(name)
         if versions and not overwrite:
             raise TableExistsError(f"{self.path(name)} exists and overwriting was not requested")
-        return self.write_version(name, max(versions, default=-1) + 1, rows, partition_by)
+        return self.write_version(name, max(versions, default=-1) + 1, rows, **options)
 
-    def write_version(
-        self, name: str, number: int, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def write_version(self, name: str, number: int, rows: DataFrame, **options) -> DataFrame:
         """Store one numbered version. If a number is written twice, readers use one of the two."""
         folder = f"{self.path(name)}/{number:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        writer.save(folder, "parquet", **options)
         log.info("Stored %s at %s", name, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

@@ -15,6 +15,7 @@ from goalsheet.sources.tables import read_table, table_path
 BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 2000
+_MIN_ROWS_PER_TASK = 50_000
 
 
 def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
@@ -25,14 +26,22 @@ def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BAT
     """
     spark, path, schema = store.spark, table_path(data_dir, name), TABLES[name]
     if is_file(spark, path):
-        split = f"{name}_deliveries"
-        store.ensure(split, lambda: read_table(spark, data_dir, name).repartition(batches))
-        path = store.location(split)
+        path = _split_into_files(store, read_table(spark, data_dir, name), name, batches)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
+def _split_into_files(store: TableStore, rows: DataFrame, name: str, batches: int) -> str:
+    """The folder of a split copy, made only once so that a resumed stream finds the same files."""
+    deliveries = f"{name}_deliveries"
+    if not store.exists(deliveries):
+        per_batch = math.ceil(rows.count() / batches)
+        tasks = min(per_batch // _MIN_ROWS_PER_TASK + 1, store.spark.sparkContext.defaultParallelism)
+        store.write(deliveries, rows, maxRecordsPerFile=math.ceil(per_batch / tasks))
+    return store.location(deliveries)
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once by its non-null integer ``key``, however late its copies come.
 

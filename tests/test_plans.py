@@ -56,8 +56,11 @@ def test_rank_cuts_are_applied_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(leagues.biggest_wins(spark, sample_dir)))
 
 
-@pytest.mark.parametrize("job", [teams.team_form, teams.team_streaks])
-def test_ordinary_histories_take_one_shuffle(spark, sample_dir, job):
+@pytest.mark.parametrize(
+    "job",
+    [teams.team_form, teams.team_streaks, leagues.scoring_race, quality.fixture_completeness],
+)
+def test_ordinary_groups_take_one_shuffle(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("Exchange") == 1
 
 

@@ -8,7 +8,8 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from goalsheet.plans.ratings import elo, forecasts, jobs, strength, wins
+from goalsheet.plans.ratings import elo, jobs, strength, wins
+from goalsheet.plans.ratings.forecasts import Backtest
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_matches
 from tests.datasets import match
@@ -176,9 +177,9 @@ def test_held_out_and_later_scores_do_not_reach_the_forecasts(spark, awkward_dir
     altered = matches.withColumn("home_team_goal", F.when(is_hidden, goal + 5).otherwise(goal))
 
     columns = ("id", "expected_home", "expected_away")
-    original = rows(forecasts.goal_forecasts(matches, SEASON), *columns)
+    original = rows(Backtest(matches, SEASON).goal_forecasts(), *columns)
     assert original
-    assert_close(forecasts.goal_forecasts(altered, SEASON).select(*columns), original)
+    assert_close(Backtest(altered, SEASON).goal_forecasts().select(*columns), original)
 
 
 def test_unseen_teams_get_a_forecast_even_after_goalless_training(spark, data_dir):

@@ -30,7 +30,7 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, output_dir):
 def test_a_registered_table_can_be_queried_with_sql(spark, output_dir):
     store = TableStore(spark, output_dir)
     table = spark.range(4).withColumn("season", F.lit("2015/2016"))
-    store.write("numbers", table, partition_by=["season"])
+    store.write("numbers", table, partitionBy="season")
     store.register("numbers", "registered_numbers")
     assert rows(spark.sql("SELECT season, sum(id) FROM registered_numbers GROUP BY 1")) == [
         ("2015/2016", 6)

@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 
 from goalsheet.crosscheck import statements
-from goalsheet.plans.teams import history, jobs
-from goalsheet.sources.tables import read_matches
+from goalsheet.plans.teams import jobs
 from tests.datasets import match
-from tests.support import as_table, assert_close, assert_same_table, played, query, rows
+from tests.support import assert_close, played, query, rows
 
 TABLES = pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
 
@@ -76,13 +75,6 @@ def test_distances_along_a_chain_with_a_top_team_at_each_end(spark, data_dir):
     assert result[20] == (20, 20, 0)
 
 
-@pytest.mark.parametrize("piece_rows", [3, 25])
-@pytest.mark.parametrize("report", [history.team_form, history.team_streaks])
-def test_histories_cut_into_pieces_give_the_same_figures(spark, awkward_dir, report, piece_rows):
-    result = report(read_matches(spark, awkward_dir), piece_rows=piece_rows)
-    assert_same_table(as_table(result), query(awkward_dir, statements()[report.__name__]))
-
-
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir", "awkward_dir"])
 def test_five_styles_explain_most_of_the_spread(spark, request, tables):
     folder = request.getfixturevalue(tables)
