@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.registry import all_jobs
 from goalsheet.session import build_session
-from goalsheet.sources.csv_files import stage_files, write_csv
+from goalsheet.sources.csv_files import read_csv, stage_files, write_csv
+from goalsheet.sources.filesystem import find
 from goalsheet.sources.schemas import CSV_LINES, TABLES
-from goalsheet.sources.tables import table_path
+from goalsheet.sources.tables import read_table, schema_problems, table_path
+
+log = logging.getLogger(__name__)
 
 
 def _option_settings(default: object) -> dict:
@@ -46,14 +49,33 @@ def _stage_csv(spark: SparkSession, data_dir: str, table: str, files: str) -> Da
     return stage_files(spark, files, table_path(data_dir, table))
 
 
+def _import_csv(spark: SparkSession, data_dir: str, table: str, files: str) -> DataFrame:
+    """Create an input table from trusted CSV files; any broken line fails the import."""
+    read_csv(spark, files, TABLES[table]).write.parquet(table_path(data_dir, table))
+    return read_table(spark, data_dir, table)
+
+
+def _warn_of_schema_problems(spark: SparkSession, data_dir: str) -> None:
+    """A column that a table lacks is read as nulls, which would otherwise go unnoticed."""
+    for name in TABLES:
+        if find(spark, table_path(data_dir, name)):
+            for problem in schema_problems(spark, data_dir, name):
+                log.warning(problem)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("goalsheet", description="Football results analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         _add_command(commands, name, job)
-    staging = _add_command(commands, "stage_csv", _stage_csv)
-    staging.add_argument("table", choices=[name for name in TABLES if TABLES[name] is CSV_LINES])
-    staging.add_argument("files", help="a file, folder or glob pattern")
+    line_tables = [name for name, schema in TABLES.items() if schema is CSV_LINES]
+    for name, job, tables in (
+        ("stage_csv", _stage_csv, line_tables),
+        ("import_csv", _import_csv, sorted(TABLES.keys() - line_tables)),
+    ):
+        command = _add_command(commands, name, job)
+        command.add_argument("table", choices=tables)
+        command.add_argument("files", help="a file, folder or glob pattern")
     return parser
 
 
@@ -63,7 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("goalsheet").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
+    spark = build_session()
+    _warn_of_schema_problems(spark, options["data_dir"])
+    result = job(spark, **options)
     if parquet_path:
         result.write.parquet(parquet_path)
     elif csv_path:

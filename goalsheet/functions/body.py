@@ -8,6 +8,9 @@ POUNDS_PER_KILOGRAM = 2.205
 OPTIMAL_BMI_LOW = 18.5
 OPTIMAL_BMI_HIGH = 24.9
 
+# Heights outside this range are in another unit, or stand for an unknown height.
+PLAUSIBLE_CENTIMETRES = (140, 220)
+
 
 def kilograms(pounds: Column) -> Column:
     return pounds / POUNDS_PER_KILOGRAM

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from goalsheet.plans.names import with_league_name, with_team_name
 from goalsheet.sources.store import TableStore
 
-# Labels that come back unchanged from a folder name: short, printable ASCII and not empty.
-_FOLDER_SAFE_LABEL = r"\A[0-9A-Za-z][ -~]{0,39}\z"
+# Labels that are sure to come back unchanged from a folder name.
+_FOLDER_SAFE_LABEL = r"\A[0-9A-Za-z][0-9A-Za-z /-]{0,39}\z"
 
 
 def with_names(matches: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:

@@ -78,9 +78,8 @@ def merge_match_feed(
         versions = store.read(table)
     else:
         versions = updates.first_versions(read_matches(spark, data_dir))
-    versions = versions.unionByName(updates.feed_versions(read_feed(spark, data_dir)))
-    stored = store.write(table, updates.latest_versions(versions), overwrite=True)
-    return stored.where(~F.col("withdrawn")).drop("withdrawn")
+    merged = updates.with_feed_applied(versions, read_feed(spark, data_dir))
+    return updates.standing_matches(store.write(table, merged, overwrite=True))
 
 
 def refresh_season_totals(

@@ -37,6 +37,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["id"], "last_message_id")
 
 
+def standing_matches(latest: DataFrame) -> DataFrame:
+    """The rows of ``latest_versions`` whose match has not been withdrawn."""
+    return latest.where(~F.col("withdrawn")).drop("withdrawn")
+
+
+def with_feed_applied(versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """``latest_versions`` after adding the messages of ``feed``."""
+    return latest_versions(versions.unionByName(feed_versions(feed)))
+
+
 def upsert_teams(teams: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Each team once, replaced by its last accepted line, with a ``status`` for what happened."""
     values = F.struct(*TEAM.names[1:])
@@ -76,7 +86,7 @@ def refreshed_totals(totals: DataFrame, matches: DataFrame, changes: DataFrame)
     added. ``previous_total`` keeps the total from before this refresh.
     """
     replaced = each_match_once(matches.join(changes, "id", "semi"), "season", *TEAMS, *SCORE)
-    corrections = _credited_goals(changes.where(~F.col("withdrawn"))).unionByName(
+    corrections = _credited_goals(standing_matches(changes)).unionByName(
         _credited_goals(replaced).withColumn("goal", -F.col("goal"))
     )
     return (

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.functions.body import body_mass_index
+from goalsheet.functions.body import PLAUSIBLE_CENTIMETRES, body_mass_index
 from goalsheet.operators.joins import with_scalars
 
-# Heights outside this range are in another unit, or stand for an unknown height.
-_PLAUSIBLE_CENTIMETRES = (140, 220)
-
 
 def impute_weight(players: DataFrame) -> DataFrame:
     """Predict the weights that are null or not above 0 by a least-squares line on height.
@@ -17,7 +14,7 @@ def impute_weight(players: DataFrame) -> DataFrame:
     """
     height = F.col("height")
     has_weight = F.coalesce(F.col("weight") > 0, F.lit(False))
-    plausible = players.where(height.between(*_PLAUSIBLE_CENTIMETRES))
+    plausible = players.where(height.between(*PLAUSIBLE_CENTIMETRES))
     measured = plausible.select("id", "height", "weight").distinct()
 
     has_line = F.min(height) < F.max(height)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalsheet.operators.profile import column_profile
-from goalsheet.plans.quality import completeness, keys, spelling, validation
+from goalsheet.plans.quality import completeness, keys, repairs, spelling, validation
 from goalsheet.sources.store import TableStore
-from goalsheet.sources.tables import read_leagues, read_matches, read_teams
+from goalsheet.sources.tables import read_leagues, read_matches, read_players, read_teams
 
 
 def validate_matches(
@@ -25,6 +25,16 @@ def reentered_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.reentered_matches(read_matches(spark, data_dir))
 
 
+def match_season_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a season label or a date for the matches in which the two do not agree."""
+    return repairs.match_season_repairs(read_matches(spark, data_dir))
+
+
+def player_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose centimetres and pounds for the players entered in metres or kilograms."""
+    return repairs.player_unit_repairs(read_players(spark, data_dir))
+
+
 def match_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls, distinct values and commonest value of each match column."""
     return column_profile(read_matches(spark, data_dir))

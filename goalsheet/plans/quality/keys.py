@@ -21,7 +21,7 @@ def team_key_conflicts(teams: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("nr_rows"),
             F.sort_array(F.collect_set("id")).alias("ids"),
-            F.size(F.collect_set("team_long_name")).cast("long").alias("nr_names"),
+            F.count_distinct("team_long_name").alias("nr_names"),
         )
         .where(F.col("nr_rows") > 1)
     )

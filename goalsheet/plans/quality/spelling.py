@@ -20,7 +20,7 @@ def shared_team_names(teams: DataFrame) -> DataFrame:
         .agg(
             F.size(F.collect_set("team_api_id")).cast("long").alias("nr_teams"),
             F.sort_array(F.collect_set("team_api_id")).alias("team_api_ids"),
-            F.size(F.collect_set("team_long_name")).cast("long").alias("nr_spellings"),
+            F.count_distinct("team_long_name").alias("nr_spellings"),
         )
         .where(F.col("nr_teams") > 1)
     )

@@ -1,9 +1,18 @@
-"""Forecasts for a season from the seasons before it, and how they compare with a naive guess."""
+"""Forecasts for matches still to be played, and tests of them on a past season."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.plans.matches import SCORE, home_margin, played_matches
+from goalsheet.plans.matches import (
+    LEAGUE_SEASON,
+    SCORE,
+    TEAMS,
+    each_match_once,
+    filled,
+    home_margin,
+    is_played,
+    played_matches,
+)
 from goalsheet.plans.ratings.goal_model import GoalModel, outcome_probabilities
 
 # A season weighs this much of the one after it, but never less than the floor.
@@ -13,7 +22,7 @@ _WEIGHT_FLOOR = 0.2
 _OUTCOMES = ("home", "draw", "away")
 
 
-def _recency_weight(season: str) -> Column:
+def _recency_weight(season: str | None) -> Column:
     def year(label: Column) -> Column:
         return F.substring(label, 1, 4).try_cast("int")
 
@@ -30,6 +39,20 @@ def _errors(forecasts: DataFrame, metric: str, model: Column, baseline: Column)
     ).withColumn("improvement", 1 - F.try_divide("model_error", "baseline_error"))
 
 
+def fixture_forecasts(matches: DataFrame) -> DataFrame:
+    """Expected goals and outcome probabilities for the fixtures that have no score yet.
+
+    These are the scoreless matches of the latest season with a result, and of later seasons.
+    """
+    season = F.col("season")
+    (latest,) = matches.where(is_played()).agg(F.max(season)).first()
+    home, away = map(F.col, TEAMS)
+    is_open = (season >= latest) & (home != away) & F.coalesce(*SCORE).isNull()
+    fixtures = each_match_once(matches.where(is_open), *LEAGUE_SEASON, "date", *TEAMS)
+    model = GoalModel.fit(matches.where(filled("season")), _recency_weight(latest))
+    return model.predict(fixtures).select("*", *outcome_probabilities())
+
+
 class Backtest:
     """A goal model that learns from the seasons labelled below ``season`` and forecasts that one.
 
@@ -54,7 +77,8 @@ class Backtest:
         """The ``outcome`` and its three probabilities for each played match of the season."""
         margin = home_margin()
         outcome = F.when(margin > 0, "home").when(margin == 0, "draw").otherwise("away")
-        return self.goal_forecasts().select("id", outcome.alias("outcome"), *outcome_probabilities())
+        columns = ["id", outcome.alias("outcome"), *outcome_probabilities()]
+        return self.goal_forecasts().select(*columns)
 
     def goal_errors(self, forecasts: DataFrame) -> DataFrame:
         """The mean squared error of goal forecasts, and of always guessing the training means."""

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.functions.seasons import DEFAULT_SEASON
-from goalsheet.plans.ratings import elo, plausibility, strength, wins
+from goalsheet.plans.ingest import updates
+from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, wins
 from goalsheet.plans.ratings.forecasts import Backtest
+from goalsheet.sources.scratch import materialize
 from goalsheet.sources.store import TableStore
-from goalsheet.sources.tables import read_matches
+from goalsheet.sources.tables import read_feed, read_matches
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,13 @@ def match_outcome_model(
     return stored
 
 
+def fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the matches that are announced but, after the feed, still have no score."""
+    versions = updates.first_versions(read_matches(spark, data_dir))
+    merged = updates.with_feed_applied(versions, read_feed(spark, data_dir))
+    return forecasts.fixture_forecasts(materialize(updates.standing_matches(merged)))
+
+
 def suspicious_results(
     spark: SparkSession, data_dir: str, *, min_surprise: float = plausibility.MIN_SURPRISE
 ) -> DataFrame:

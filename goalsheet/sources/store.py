@@ -63,7 +63,7 @@ class TableStore:
         return self.write_version(name, max(versions, default=-1) + 1, rows, **options)
 
     def write_version(self, name: str, number: int, rows: DataFrame, **options) -> DataFrame:
-        """Store one numbered version. If a number is written twice, readers use one of the two."""
+        """Store ``rows`` as the version with the given number and return the stored rows."""
         folder = f"{self.path(name)}/{number:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, "parquet", **options)

@@ -42,12 +42,13 @@ def read_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise one ``SchemaError`` that lists every absent table and missing or mistyped column."""
-    problems = [problem for name in names for problem in _schema_problems(spark, data_dir, name)]
+    problems = [problem for name in names for problem in schema_problems(spark, data_dir, name)]
     if problems:
         raise SchemaError("; ".join(problems))
 
 
-def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """How a stored table differs from its declared schema. Further columns are no problem."""
     try:
         found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     except AnalysisException as error:

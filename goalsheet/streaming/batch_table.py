@@ -8,15 +8,16 @@ from pyspark.sql.types import StructType
 
 from goalsheet.sources.store import TableStore
 
-SNAPSHOT_EVERY = 16
+COMPACT_EVERY = 16
 
 
 class BatchTable:
-    """A table made of what each batch contributed, stored in ``store`` under the batch's number.
+    """A table made of what each batch contributed, kept as ``<name>_batches`` by batch number.
 
     Without ``merge`` the contributions are simply appended. With it they are partial figures that
     ``merge`` combines into rows of the same schema, so a batch writes only what it changes. Every
-    ``snapshot_every`` batches the merged table is stored, which bounds what a reader has to merge.
+    ``compact_every`` batches the merged rows are stored as the plain table ``name``, which bounds
+    what a reader has to merge.
     """
 
     def __init__(
@@ -25,31 +26,45 @@ class BatchTable:
         name: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        compact_every: int = COMPACT_EVERY,
     ):
-        self._store, self._name, self._snapshots = store, name, f"{name}_snapshots"
-        self._schema, self._merge, self._snapshot_every = schema, merge, snapshot_every
+        self._store, self._merged, self._batches = store, name, f"{name}_batches"
+        self._schema, self._merge, self._compact_every = schema, merge, compact_every
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and return a batch's contribution. Adding the same batch again changes nothing."""
-        stored = self._store.write_version(self._name, batch_id, rows)
-        if self._merge and (batch_id + 1) % self._snapshot_every == 0:
-            self._store.write_version(self._snapshots, batch_id, self.read(before=batch_id + 1))
+        if earlier_attempt := self._store.versions(self._batches).get(batch_id):
+            # The batch still has to run for Spark to commit the stream's state.
+            rows.write.format("noop").mode("append").save()
+            return self._scan([earlier_attempt])
+        stored = self._store.write_version(self._batches, batch_id, rows)
+        if (batch_id + 1) % self._compact_every == 0:
+            self.compact()
         return stored
 
+    def compact(self) -> None:
+        """Fold the batches since the last compaction into the plain table."""
+        _, batches = self._parts(math.inf)
+        if self._merge and batches:
+            self._store.write_version(self._merged, max(batches), self.read())
+
     def contributions(self, before: float = math.inf) -> DataFrame:
-        """The rows that the batches before number ``before`` have added, not yet merged."""
-        snapshots = self._store.versions(self._snapshots)
-        covered = max((number for number in snapshots if number < before), default=-1)
-        folders = [snapshots[covered]] if covered in snapshots else []
-        folders += [
-            folder
-            for number, folder in self._store.versions(self._name).items()
-            if covered < number < before
-        ]
-        return self._store.spark.read.schema(self._schema).parquet(*folders)
+        """The rows that the batches before number ``before`` have added, not all merged yet."""
+        merged, batches = self._parts(before)
+        return self._scan([*merged, *batches.values()])
+
+    def read(self) -> DataFrame:
+        """The table as of the last stored batch."""
+        merged, batches = self._parts(math.inf)
+        rows = self._scan([*merged, *batches.values()])
+        return self._merge(rows) if self._merge and batches else rows
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before batch number ``before``."""
-        rows = self.contributions(before)
-        return self._merge(rows) if self._merge else rows
+    def _parts(self, before: float) -> tuple[list[str], dict[int, str]]:
+        """The folder of the newest compaction, if there is one, and those of the later batches."""
+        merged, batches = self._store.versions(self._merged), self._store.versions(self._batches)
+        covered = max((number for number in merged if number < before), default=-1)
+        later = {number: folder for number, folder in batches.items() if covered < number < before}
+        return [merged[covered]] if covered in merged else [], later
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._store.spark.read.schema(self._schema).parquet(*folders)

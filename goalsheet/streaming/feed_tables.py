@@ -25,17 +25,14 @@ class CorrectedTotals(LiveTable):
     When a message supersedes another, the batch takes the old result back and adds the new one.
     """
 
-    name = "corrected_totals"
-
     def __init__(self, store: TableStore):
-        super().__init__(store)
         messages = (
             "match_id long, message_id long, stands boolean, season string, home_team_api_id long,"
             " away_team_api_id long, home_team_goal long, away_team_goal long"
         )
         totals = "season string, team_id long, nr_matches long, total_goal long"
+        super().__init__(store, "corrected_totals", totals, self._merge)
         self._messages = BatchTable(store, "latest_messages", messages, self._latest)
-        self._totals = BatchTable(store, self.name, totals, self._merge)
 
     @staticmethod
     def _latest(messages: DataFrame) -> DataFrame:
@@ -67,20 +64,13 @@ class CorrectedTotals(LiveTable):
         arrived = self._messages.add(batch_id, self._latest(batch))
         known = self._messages.contributions(before=batch_id).join(arrived, "match_id", "semi")
         changes = self._credit(known, -1).union(self._credit(known.unionByName(arrived), 1))
-        self._totals.add(batch_id, self._merge(changes))
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
+        self._table.add(batch_id, self._merge(changes))
 
 
 class ScoreCorrections(LiveTable):
     """An alert for each two messages of which the newer gives another score within ``hours``."""
 
-    name = "score_corrections"
-
     def __init__(self, store: TableStore, hours: int = CORRECTION_HOURS):
-        super().__init__(store)
-        self._hours = hours
         scores = (
             "match_id long, message_id long, sent_at timestamp_ntz,"
             " home_team_goal long, away_team_goal long"
@@ -89,8 +79,9 @@ class ScoreCorrections(LiveTable):
             "match_id long, old_message_id long, new_message_id long,"
             " home_goal_change long, away_goal_change long"
         )
+        super().__init__(store, "score_corrections", alerts)
         self._scores = BatchTable(store, "reported_scores", scores)
-        self._alerts = BatchTable(store, self.name, alerts)
+        self._hours = hours
 
     def _disagreements(self, arrived: DataFrame, all_scores: DataFrame) -> DataFrame:
         """Each arrived message, ``one``, with each ``other`` of a different score sent near it.
@@ -98,9 +89,8 @@ class ScoreCorrections(LiveTable):
         Messages are grouped into cells by match, period and score, and a message visits only the
         cells around it that hold another score. Repeating a score thus forms no pairs at all.
         """
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        seconds = F.timestamp_diff("second", epoch, F.col("sent_at"))
-        period = F.floor(seconds / (self._hours * 3600 + 1))
+        day = F.unix_date(F.col("sent_at").cast("date"))
+        period = F.floor(day / (self._hours // 24 + 1))
         message = F.struct("message_id", "sent_at", *SCORE)
         others = all_scores.select(
             "match_id", period.alias("period"), *SCORE, message.alias("other"), "is_known"
@@ -144,7 +134,4 @@ class ScoreCorrections(LiveTable):
                 (new["away_team_goal"] - old["away_team_goal"]).alias("away_goal_change"),
             )
         )
-        self._alerts.add(batch_id, alerts)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+        self._table.add(batch_id, alerts)

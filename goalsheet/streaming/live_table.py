@@ -1,12 +1,15 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from goalsheet.session import temporary_settings
 from goalsheet.sources.store import TableStore
+from goalsheet.streaming.batch_table import BatchTable
 
 # State without a watermark grows with the data, so it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -23,22 +26,27 @@ _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 class LiveTable(ABC):
     """A table in ``store`` that one stream keeps current, with that stream's checkpoint."""
 
-    name: str
-
-    def __init__(self, store: TableStore):
-        self.store = store
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._table = BatchTable(store, name, schema, merge)
+        self._checkpoint = store.path(f"{name}_checkpoint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the work, which Spark's state store backs."""
+        """The steps that run on the stream itself, before it is cut into batches."""
         return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the effect of one prepared batch. Spark may repeat the call after a stop."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The stored table."""
+        """The stored table as of the last batch, also while the stream is running."""
+        return self._table.read()
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume following ``stream``, for example with ``processingTime="1 minute"``."""
@@ -49,7 +57,7 @@ class LiveTable(ABC):
 
         writer = self.prepare(stream).writeStream.foreachBatch(apply).trigger(**trigger)
         with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=self.store.path(f"{self.name}_checkpoint"))
+            return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the stored table."""
@@ -58,4 +66,5 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        self._table.compact()
         return self.read()

@@ -31,62 +31,54 @@ def _sums(*columns: str) -> list[Column]:
 class IngestedMatches(LiveTable):
     """Each arriving match once, with its league's name."""
 
-    name = "ingested_matches"
-
     def __init__(self, store: TableStore, leagues: DataFrame):
-        super().__init__(store)
-        self._leagues = leagues
         schema = StructType([*MATCH_RESULTS, StructField("league_name", StringType())])
-        self._matches = BatchTable(store, self.name, schema)
+        super().__init__(store, "ingested_matches", schema)
+        self._leagues = leagues
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream, "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._matches.add(batch_id, with_league_name(batch, self._leagues))
-
-    def read(self) -> DataFrame:
-        return self._matches.read()
+        self._table.add(batch_id, with_league_name(batch, self._leagues))
 
 
 class LatestSeasonLeaders(LiveTable):
-    """The top-scoring teams of the latest season, published anew after every batch."""
+    """The top-scoring teams of the latest season, published from running totals after each batch."""
 
-    name = "live_season_leaders"
+    _PUBLISHED = "live_season_leaders"
 
     def __init__(self, store: TableStore, teams: DataFrame):
-        super().__init__(store)
-        self._teams = teams
         schema = "season string, team_id long, total_goal long"
-        self._totals = BatchTable(store, "live_season_totals", schema, self._merge)
+        super().__init__(store, "live_season_totals", schema, self._merge)
+        self._store, self._teams = store, teams
 
     @staticmethod
     def _merge(totals: DataFrame) -> DataFrame:
         return totals.groupBy("season", "team_id").agg(*_sums("total_goal"))
 
     def _leaders(self) -> DataFrame:
-        return latest_season_leaders(self._totals.read(), self._teams)
+        return latest_season_leaders(self._table.read(), self._teams)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.add(batch_id, season_totals(batch))
-        self.store.write_version(self.name, batch_id, self._leaders())
+        self._table.add(batch_id, season_totals(batch))
+        self._store.write(self._PUBLISHED, self._leaders(), overwrite=True)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name) if self.store.exists(self.name) else self._leaders()
+        if self._store.exists(self._PUBLISHED):
+            return self._store.read(self._PUBLISHED)
+        return self._leaders()
 
 
 class WeeklyLeagueGoals(LiveTable):
     """Played matches and goals per league and week, a week starting on Monday."""
 
-    name = "weekly_league_goals"
-
     def __init__(self, store: TableStore):
-        super().__init__(store)
         schema = (
             "league_id long, week_start date, nr_matches long,"
             " home_goals long, away_goals long, max_match_goals long"
         )
-        self._weeks = BatchTable(store, self.name, schema, self._merge)
+        super().__init__(store, "weekly_league_goals", schema, self._merge)
 
     @staticmethod
     def _merge(weeks: DataFrame) -> DataFrame:
@@ -106,10 +98,7 @@ class WeeklyLeagueGoals(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._weeks.add(batch_id, self._merge(batch))
-
-    def read(self) -> DataFrame:
-        return self._weeks.read()
+        self._table.add(batch_id, self._merge(batch))
 
 
 class LeagueRounds(LiveTable):
@@ -119,16 +108,13 @@ class LeagueRounds(LiveTable):
     merge, which is how a late match unites two of them.
     """
 
-    name = "league_rounds"
-
     def __init__(self, store: TableStore, quiet_hours: int = QUIET_HOURS):
-        super().__init__(store)
-        self._quiet_hours = quiet_hours
         schema = (
             "league_id long, first_kickoff timestamp_ntz, last_kickoff timestamp_ntz,"
             " nr_matches long, total_goal long"
         )
-        self._rounds = BatchTable(store, self.name, schema, self._merge)
+        super().__init__(store, "league_rounds", schema, self._merge)
+        self._quiet_hours = quiet_hours
 
     @staticmethod
     def _unite(spans: DataFrame, group: Column) -> DataFrame:
@@ -165,7 +151,4 @@ class LeagueRounds(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._rounds.add(batch_id, self._merge(batch))
-
-    def read(self) -> DataFrame:
-        return self._rounds.read()
+        self._table.add(batch_id, self._merge(batch))

@@ -29,3 +29,21 @@ def test_from_a_csv_file_to_a_report(spark, tmp_path, output_dir, capsys):
     main(["team_key_audit", output_dir])
 
     assert "|2|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_trusted_csv_file_becomes_an_input_table(spark, tmp_path, output_dir, capsys):
+    # A made-up player.
+    delivery = tmp_path / "player.csv"
+    delivery.write_text("id,player_name,birthday,height,weight\n1,Ann Other,1990-01-31,180,165\n")
+
+    main(["import_csv", output_dir, "player", str(delivery)])
+    capsys.readouterr()
+    main(["optimal_bmi_count", output_dir])
+
+    assert "|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_missing_column_is_pointed_out(spark, output_dir, caplog):
+    spark.range(2).write.parquet(f"{output_dir}/team.parquet")
+    main(["team_key_audit", output_dir])
+    assert "team.team_api_id should be bigint but is missing" in caplog.text

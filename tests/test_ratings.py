@@ -12,7 +12,7 @@ from goalsheet.plans.ratings import elo, jobs, strength, wins
 from goalsheet.plans.ratings.forecasts import Backtest
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_matches
-from tests.datasets import match
+from tests.datasets import delete, match, upsert
 from tests.support import assert_close, played, rows
 
 TABLES = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -124,7 +124,13 @@ def test_pagerank_when_every_team_has_lost(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.elo_ratings, jobs.win_pagerank, jobs.attack_defence_ratings, jobs.suspicious_results],
+    [
+        jobs.elo_ratings,
+        jobs.win_pagerank,
+        jobs.attack_defence_ratings,
+        jobs.fixture_forecasts,
+        jobs.suspicious_results,
+    ],
 )
 def test_no_matches_give_no_ratings(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
@@ -195,6 +201,20 @@ def test_there_are_no_forecasts_without_training_matches(spark, data_dir):
     assert jobs.expected_goals_model(spark, folder).collect() == []
 
 
+def test_only_open_fixtures_of_the_current_season_are_forecast(spark, data_dir):
+    history = [match(n, *pair) for n, pair in enumerate([(1, 2, 4, 0), (2, 1, 0, 3)] * 20)]
+    abandoned = match(50, 1, 2, None, None, season="2014/2015")
+    announced = [upsert(n, match(n, 2, 1, None, None)) for n in (60, 61, 62)]
+    feed = [*announced, upsert(70, match(61, 2, 1, 0, 2)), delete(71, 62)]
+
+    folder = data_dir(match_results=[*history, abandoned], match_feed=feed)
+    (forecast,) = jobs.fixture_forecasts(spark, folder).collect()
+
+    assert forecast.id == 60
+    assert forecast.p_away > 0.6
+    assert forecast.p_home + forecast.p_draw + forecast.p_away == pytest.approx(1)
+
+
 def test_suspicious_results_depend_on_the_teams_history(spark, data_dir):
     # A made-up league in which team 1 always wins 7-0, with mistyped scores planted after it.
     usual = [match(n, 1, 2 + n % 6, 7, 0) for n in range(60)]

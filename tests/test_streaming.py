@@ -54,7 +54,7 @@ def test_a_stop_between_writing_and_committing_loses_and_doubles_nothing(
 
     def stop_in_second_batch(store, name, number, *arguments):
         stored = write_version(store, name, number, *arguments)
-        if (name, number) == (last_table, 1):
+        if (name, number) == (f"{last_table}_batches", 1):
             raise InterruptedError("stopped for the test")
         return stored
 
@@ -114,13 +114,21 @@ def test_a_score_repeated_very_often_is_not_compared_with_itself(spark, data_dir
     assert jobs.stream_score_corrections(spark, folder).count() == 100_000
 
 
-def test_snapshots_replace_the_batches_before_them(spark, output_dir):
+def test_a_finished_run_leaves_a_plain_table(spark, awkward_dir, output_dir):
+    jobs.stream_league_rounds(spark, awkward_dir, output_dir=output_dir)
+    stored = TableStore(spark, output_dir).read("league_rounds")
+    assert_same_table(as_table(stored), query(awkward_dir, statements()["stream_league_rounds"]))
+
+
+def test_a_compaction_replaces_the_batches_before_it(spark, output_dir):
     def merge(parts):
         return parts.agg(F.sum("id").alias("id"))
 
-    table = BatchTable(TableStore(spark, output_dir), "total", "id long", merge, snapshot_every=2)
+    table = BatchTable(TableStore(spark, output_dir), "total", "id long", merge, compact_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
         table.add(batch_id, spark.range(10**batch_id, 10**batch_id + 1))
 
+    assert rows(table.read()) == [(11111,)]
     assert rows(table.contributions()) == [(1111,), (10000,)]
-    assert [table.read(before).first().id for before in (0, 1, 3, 5)] == [None, 1, 111, 11111]
+    assert rows(table.contributions(before=3)) == [(11,), (100,)]
+    assert rows(table.contributions(before=0)) == []
