@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
-from goalsheet.operators.reshape import stack_roles
 from goalsheet.operators.skew import PIECE_ROWS, hot_keys
 from goalsheet.sources.scratch import materialize
 
@@ -42,45 +41,3 @@ class Network:
             values = lookup(values, self._hubs, keys).withColumn("pieces", every_piece)
             keys.append("pieces")
         return edges.join(values.hint("shuffle_hash"), keys).drop("pieces")
-
-
-def pagerank(
-    links: DataFrame, iterations: int, damping: float, piece_rows: int = PIECE_ROWS
-) -> DataFrame:
-    """Each ``node``'s ``score`` after a fixed number of steps from the uniform start.
-
-    ``links`` has a ``source``, a ``target`` and a ``weight``; weight 0 only makes the nodes known.
-    A sink, a node without outgoing weight, spreads its score over all nodes. All sinks thus act
-    alike, so until the last step they are lumped into one (Ipsen and Selee, 2007) that has an edge
-    to every node. No step then needs a global sum.
-    """
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration")
-    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    ends = stack_roles(
-        links, [], {"node": "source", "out": "weight"}, {"node": "target", "out": F.lit(0)}
-    )
-    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"))
-    is_sink = F.col("out") == 0
-    count, sink = nodes.agg(F.count("*"), F.min(F.when(is_sink, F.col("node")))).first()
-    uniform = 1 / max(count, 1)
-
-    passed_on = lookup(links.where(F.col("weight") > 0), nodes.toDF("source", "out"), ["source"])
-    passed_on = passed_on.select("source", "target", F.col("weight") / F.col("out"), F.lit(0.0))
-    spread = nodes.select(
-        F.coalesce(F.lit(sink), "node"), "node", F.lit(uniform * (sink is not None)), F.lit(uniform)
-    )
-    edges = passed_on.union(spread).toDF("source", "target", "share", "start")
-    lumped = F.when(is_sink, sink).otherwise(F.col("target"))
-    network = Network(
-        lookup(edges, nodes.toDF("target", "out"), ["target"]).withColumn("lump", lumped).drop("out"),
-        piece_rows=piece_rows,
-    )
-
-    score = (1 - damping) * F.sum("start") + damping * F.sum(F.col("share") * F.col("value"))
-    scores = network.edges.groupBy("lump").agg(F.sum("start"))
-    for step in range(1, iterations):
-        scores = network.send(scores).groupBy("lump").agg(score.alias("score"))
-        if step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return network.send(scores).groupBy("target").agg(score).toDF("node", "score")

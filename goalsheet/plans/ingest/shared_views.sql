@@ -5,7 +5,8 @@ WITH delivered AS (
           UNION ALL SELECT 'team', * FROM team_csv
           UNION ALL SELECT 'match', * FROM match_csv)
 ), fields AS (
-    SELECT *, list_transform(f, lambda v: coalesce(regexp_full_match(v, '-?\d{1,18}'), true)) AS whole
+    SELECT *,
+           list_transform(f, lambda v: coalesce(regexp_full_match(v, '-?\d{1,18}'), true)) AS whole
     FROM (
         SELECT *, CASE WHEN regexp_full_match(text || ',', '(("([^"]|"")*"|[^",]*),)*') THEN
             list_transform(
@@ -27,7 +28,8 @@ WITH delivered AS (
 ), match_rows AS (
     SELECT line_id, try_cast(f[1] AS BIGINT) AS id, try_cast(f[2] AS BIGINT) AS league_id,
            f[3] AS season, try_cast(f[4] AS TIMESTAMP) AS date,
-           try_cast(f[5] AS BIGINT) AS home_team_api_id, try_cast(f[6] AS BIGINT) AS away_team_api_id,
+           try_cast(f[5] AS BIGINT) AS home_team_api_id,
+           try_cast(f[6] AS BIGINT) AS away_team_api_id,
            try_cast(f[7] AS BIGINT) AS home_team_goal, try_cast(f[8] AS BIGINT) AS away_team_goal
     FROM fields
     WHERE kind = 'match' AND len(f) = 8 AND f[1] IS NOT NULL

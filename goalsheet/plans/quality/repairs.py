@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from goalsheet.functions.body import PLAUSIBLE_CENTIMETRES, POUNDS_PER_KILOGRAM, body_mass_index
 from goalsheet.functions.seasons import season_label, start_year, start_year_at
 
-# The BMI that an adult player can have. It spans less than the factor between the weight units.
-_PLAUSIBLE_BMI = (15, 33)
+# The BMI of nearly all players. Reading their kilograms as pounds gives an impossible 8 to 13.
+_PLAUSIBLE_BMI = (17, 29)
 
 
 def match_season_repairs(matches: DataFrame) -> DataFrame:

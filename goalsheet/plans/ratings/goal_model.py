@@ -10,6 +10,7 @@ from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import Network
 from goalsheet.plans.matches import SCORE, TEAMS, each_match_once, is_played, sides
 from goalsheet.plans.ratings.strength import fit_strengths, opponent_to_team
+from goalsheet.sources.scratch import materialize
 
 _PRIOR_GOALS = 8
 _ITERATIONS = 2
@@ -69,7 +70,7 @@ class GoalModel:
             prior=_PRIOR_GOALS,
             iterations=_ITERATIONS,
         )
-        return cls(strengths, home_par, away_par, seen)
+        return cls(materialize(strengths), home_par, away_par, seen)
 
     def predict(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home`` and ``expected_away``. A team never seen counts as average."""

@@ -14,7 +14,7 @@ MIN_SURPRISE = 4.0
 
 
 def _surprise(home_goal: Column, away_goal: Column) -> Column:
-    """How badly the expected goals explain a score: the Poisson likelihood ratio, in powers of 10."""
+    """How badly the expected goals explain a score, as a Poisson log-likelihood ratio."""
 
     def misfit(goal: Column, expected: Column) -> Column:
         return F.when(goal > 0, goal * F.ln(goal / expected)).otherwise(0) - goal + expected

@@ -49,7 +49,8 @@ def fit_strengths(
     defence = None
     for remaining in reversed(range(iterations)):
         attack = rate("scored", par_scored, defence)
-        if 2 * remaining % STEPS_PER_PLAN == 0 and defence is not None:
+        # Counting down makes the last attack, which is needed twice, one of those stored.
+        if remaining % (STEPS_PER_PLAN // 2) == 0:
             attack = materialize(attack)
         defence = rate("conceded", par_conceded, attack)
     return attack.join(defence, team).toDF(*network.by, "team_id", "attack", "defence")
@@ -108,8 +109,8 @@ def _fit_small_seasons(results: DataFrame, iterations: int) -> DataFrame:
         for _ in range(iterations):
             attack = rate(scored, defence)
             defence = rate(conceded, attack)
-        label = pa.repeat(season["season"][0], len(team_ids))
-        return pa.table([label, team_ids, attack, defence], ["season", "team_id", "attack", "defence"])
+        labels = {"season": pa.repeat(season["season"][0], len(team_ids)), "team_id": team_ids}
+        return pa.table({**labels, "attack": attack, "defence": defence})
 
     schema = "season string, team_id long, attack double, defence double"
     return results.distinct().groupBy("season").applyInArrow(fit, schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.operators.propagation import pagerank
+from goalsheet.operators.pagerank import pagerank
 from goalsheet.operators.skew import PIECE_ROWS
 from goalsheet.plans.matches import TEAMS, each_match_once, home_margin, is_played
 

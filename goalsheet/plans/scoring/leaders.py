@@ -39,7 +39,7 @@ def season_leaders(totals: DataFrame, teams: DataFrame, season: str) -> DataFram
 
 
 def leaders_by_sides(side_totals: DataFrame, teams: DataFrame) -> DataFrame:
-    """The best teams among ``side_totals``, where only teams that played both sides have a total."""
+    """The best teams among ``side_totals``, which takes both a home and an away score."""
     best = rows_at_max(side_totals, "total_goal")
     return with_team_name(best, teams, "team_name").select("team_id", "team_name", "total_goal")
 

@@ -49,7 +49,7 @@ def _histories(matches: DataFrame, piece_rows: int) -> Sequences:
 def team_form(
     matches: DataFrame, recent: int = FORM_MATCHES, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
-    """Per dated match and team: its figures over the ``recent`` matches before, and days of rest."""
+    """Per dated match and team: figures of the ``recent`` matches before, and days of rest."""
 
     def form(history: WindowSpec) -> dict[str, Column]:
         before = history.rowsBetween(-recent, -1)

@@ -1,6 +1,7 @@
 WITH spelled AS (
     SELECT team_id,
-           string_agg(['L', 'D', 'W'][sign(scored - conceded) + 2], '' ORDER BY date, id) AS results,
+           string_agg(['L', 'D', 'W'][sign(scored - conceded) + 2], '' ORDER BY date, id)
+               AS results,
            string_agg(if(scored > 0, 'G', '0'), '' ORDER BY date, id) AS scoring
     FROM played_sides
     WHERE date IS NOT NULL

@@ -12,7 +12,6 @@ from goalsheet.plans.scoring.leaders import latest_season_leaders
 from goalsheet.plans.scoring.totals import season_totals
 from goalsheet.sources.schemas import MATCH_RESULTS
 from goalsheet.sources.store import TableStore
-from goalsheet.streaming.batch_table import BatchTable
 from goalsheet.streaming.live_table import LiveTable
 from goalsheet.streaming.source import first_arrivals
 
@@ -44,7 +43,7 @@ class IngestedMatches(LiveTable):
 
 
 class LatestSeasonLeaders(LiveTable):
-    """The top-scoring teams of the latest season, published from running totals after each batch."""
+    """The latest season's top-scoring teams, published from running totals after each batch."""
 
     _PUBLISHED = "live_season_leaders"
 

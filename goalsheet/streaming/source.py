@@ -37,7 +37,8 @@ def _split_into_files(store: TableStore, rows: DataFrame, name: str, batches: in
     deliveries = f"{name}_deliveries"
     if not store.exists(deliveries):
         per_batch = math.ceil(rows.count() / batches)
-        tasks = min(per_batch // _MIN_ROWS_PER_TASK + 1, store.spark.sparkContext.defaultParallelism)
+        cores = store.spark.sparkContext.defaultParallelism
+        tasks = min(per_batch // _MIN_ROWS_PER_TASK + 1, cores)
         store.write(deliveries, rows, maxRecordsPerFile=math.ceil(per_batch / tasks))
     return store.location(deliveries)
 

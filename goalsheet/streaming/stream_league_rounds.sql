@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, date > lag(date) OVER (PARTITION BY league_id ORDER BY date) + INTERVAL 72 HOURS AS opens
+    SELECT *, date > lag(date) OVER (PARTITION BY league_id ORDER BY date) + INTERVAL 72 HOURS
+               AS opens
     FROM played
     WHERE league_id IS NOT NULL AND date IS NOT NULL
 ), numbered AS (

@@ -44,7 +44,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered_by: tuple =
         assert actual[name].equals(expected[name]), f"not in order of {name}"
 
     exact = [f.name for f in actual.schema if f.type != pa.float64() and f.type.num_fields == 0]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
         if field.type == pa.float64():

@@ -17,7 +17,8 @@ def test_loading_again_adds_only_new_lines(spark, data_dir, output_dir):
     # The second line is broken on purpose.
     delivered = ["1,7,2015/2016,,1,2,0,0", "2;7", "1,7,2015/2016,,1,2,0,0"]
     for texts in (delivered, delivered, [*delivered, "3,8,2015/2016,,1,2,0,0"]):
-        loaded = jobs.load_match_csv(spark, data_dir(match_csv=lines(*texts)), output_dir=output_dir)
+        folder = data_dir(match_csv=lines(*texts))
+        loaded = jobs.load_match_csv(spark, folder, output_dir=output_dir)
 
     assert rows(loaded, "line_id", "id") == [(1, 1), (2, None), (3, 1), (4, 3)]
     assert rows(spark.read.parquet(f"{output_dir}/match_results_rejected.parquet")) == [

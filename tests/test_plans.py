@@ -53,7 +53,8 @@ def test_joining_a_summary_back_does_not_scan_the_matches_again(spark, sample_di
 
 
 def test_rank_cuts_are_applied_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit.*Partial", final_plan(leagues.biggest_wins(spark, sample_dir)))
+    plan = final_plan(leagues.biggest_wins(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(

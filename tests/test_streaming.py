@@ -91,7 +91,8 @@ def test_a_late_match_unites_two_rounds(spark, deliver, output_dir):
     def rounds_after(*hours):
         start = datetime(2016, 3, 11)
         results = [match(h, 1, 2, when=start + timedelta(hours=h)) for h in hours]
-        found = jobs.stream_league_rounds(spark, deliver(match_results=results), output_dir=output_dir)
+        folder = deliver(match_results=results)
+        found = jobs.stream_league_rounds(spark, folder, output_dir=output_dir)
         return [row[3] for row in rows(found)]
 
     assert rounds_after(0, 144, 217) == [1, 1, 1]
@@ -103,7 +104,8 @@ def test_a_withdrawn_result_leaves_no_trace(spark, deliver, output_dir):
         folder = deliver(match_feed=[message])
         return rows(jobs.stream_corrected_totals(spark, folder, output_dir=output_dir))
 
-    assert totals_after(upsert(2, match(1, 1, 2))) == [("2015/2016", 1, 1, 1), ("2015/2016", 2, 1, 0)]
+    both_teams = [("2015/2016", 1, 1, 1), ("2015/2016", 2, 1, 0)]
+    assert totals_after(upsert(2, match(1, 1, 2))) == both_teams
     assert totals_after(delete(3, 1)) == []
     assert totals_after(upsert(1, match(1, 1, 2))) == []
 
