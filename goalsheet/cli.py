@@ -12,7 +12,8 @@ from goalsheet.session import build_session
 from goalsheet.sources.csv_files import read_csv, stage_files, write_csv
 from goalsheet.sources.filesystem import find
 from goalsheet.sources.schemas import CSV_LINES, TABLES
-from goalsheet.sources.tables import read_table, schema_problems, table_path
+from goalsheet.sources.store import TableExistsError
+from goalsheet.sources.tables import SchemaError, read_table, schema_problems, table_path
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     _warn_of_schema_problems(spark, options["data_dir"])
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (SchemaError, TableExistsError) as error:
+        raise SystemExit(f"goalsheet: {error}") from error
     if parquet_path:
         result.write.parquet(parquet_path)
     elif csv_path:

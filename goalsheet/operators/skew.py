@@ -11,6 +11,9 @@ from goalsheet.sources.scratch import materialize
 # How many rows of one key a task is given: some 50 MB of narrow rows.
 PIECE_ROWS = 1_000_000
 
+# Up to this many hot keys become part of the plan; a longer list is stored as a table.
+_INLINE_KEYS = 1000
+
 Report = Callable[[DataFrame], DataFrame]
 
 
@@ -23,7 +26,10 @@ def hot_keys(
     """
     pieces = F.ceil(F.count("*") / piece_rows).alias("pieces")
     hot = rows.groupBy(*keys).agg(pieces).where(F.col("pieces") > 1)
-    return None if hot.isEmpty() else materialize(hot)
+    found = hot.limit(_INLINE_KEYS + 1).toArrow()
+    if found.num_rows > _INLINE_KEYS:
+        return materialize(hot)
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def per_group(

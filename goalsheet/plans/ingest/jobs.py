@@ -74,11 +74,11 @@ def merge_match_feed(
 ) -> DataFrame:
     """Store the matches with the feed applied as ``merged_matches``, and list those standing."""
     store, table = TableStore(spark, output_dir), "merged_matches"
+    feed = read_feed(spark, data_dir)
     if store.exists(table):
-        versions = store.read(table)
+        merged = updates.later_merge(store.read(table), feed)
     else:
-        versions = updates.first_versions(read_matches(spark, data_dir))
-    merged = updates.with_feed_applied(versions, read_feed(spark, data_dir))
+        merged = updates.first_merge(read_matches(spark, data_dir), feed)
     return updates.standing_matches(store.write(table, merged, overwrite=True))
 
 

@@ -25,13 +25,6 @@ def feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def first_versions(matches: DataFrame) -> DataFrame:
-    """The match table's rows as versions that any message supersedes."""
-    return matches.withColumns(
-        {"last_message_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
-    )
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The version that counts for each match, withdrawn or not."""
     return latest_per_key(versions, ["id"], "last_message_id")
@@ -42,9 +35,18 @@ def standing_matches(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("withdrawn")).drop("withdrawn")
 
 
-def with_feed_applied(versions: DataFrame, feed: DataFrame) -> DataFrame:
-    """``latest_versions`` after adding the messages of ``feed``."""
-    return latest_versions(versions.unionByName(feed_versions(feed)))
+def first_merge(matches: DataFrame, feed: DataFrame) -> DataFrame:
+    """``latest_versions`` of the match table and a feed. The same shuffle drops the copies."""
+    unversioned = matches.withColumn("withdrawn", F.lit(False))
+    return latest_versions(feed_versions(feed).unionByName(unversioned, allowMissingColumns=True))
+
+
+def later_merge(latest: DataFrame, feed: DataFrame) -> DataFrame:
+    """``latest_versions`` after a further feed. Only the matches that it names are regrouped."""
+    arrived = feed_versions(feed)
+    named = arrived.select("id").distinct()
+    revised = latest_versions(latest.join(named, "id", "semi").unionByName(arrived))
+    return latest.join(named, "id", "anti").unionByName(revised)
 
 
 def upsert_teams(teams: DataFrame, parsed_lines: DataFrame) -> DataFrame:

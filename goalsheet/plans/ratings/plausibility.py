@@ -27,42 +27,48 @@ def _undoubled(goal: Column) -> Column:
     return F.when((goal % 11 == 0) & (goal < 100), goal % 10).otherwise(goal)
 
 
+def _likely_slip(ordinary: float) -> Column:
+    """The slip, if any, without which the score would surprise less than ``ordinary``."""
+
+    def undone(reason: str, home_goal: Column, away_goal: Column) -> Column:
+        suggestion = F.struct(
+            F.lit(reason).alias("reason"), home_goal.alias("home"), away_goal.alias("away")
+        )
+        return F.when(_surprise(home_goal, away_goal) < ordinary, suggestion)
+
+    home, away = map(F.col, SCORE)
+    return F.coalesce(
+        undone("doubled_digit", _undoubled(home), _undoubled(away)), undone("swapped", away, home)
+    )
+
+
 def suspicious_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
     """The matches with an impossible or very unlikely score, the worst first.
 
-    Scores are held against what both teams' other results suggest. A ``surprise`` of 4 is about
-    one match in 10,000. It is null for negative goals, which rank first. ``reason`` names a slip
-    of the keyboard where undoing it leaves an ordinary score, and that score is suggested.
+    Scores are held against what both teams' results suggest. A ``surprise`` of 4 is about one
+    match in 10,000, and half of ``min_surprise`` is enough for a score like 11 that looks like a
+    key pressed twice. Negative goals have no surprise and rank first. ``reason`` names a slip of
+    the keyboard where undoing it leaves an ordinary score, and that score is suggested.
     """
     home, away = map(F.col, SCORE)
     is_impossible = F.least(home, away) < 0
+    looks_doubled = (_undoubled(home) != home) | (_undoubled(away) != away)
+    threshold = F.when(looks_doubled, min_surprise / 2).otherwise(min_surprise)
     flagged = materialize(
         GoalModel.fit(matches)
         .predict(matches.where(filled(*SCORE) | is_impossible))
         .withColumn("surprise", F.when(~is_impossible, _surprise(home, away)))
-        .where(is_impossible | (F.col("surprise") >= min_surprise))
+        .where(is_impossible | (F.col("surprise") >= threshold))
         .withColumns({"surprise": F.round("surprise", 2), "impossible": is_impossible})
         .distinct()
     )
 
-    def slip(reason: str, home_goal: Column, away_goal: Column) -> Column:
-        suggestion = F.struct(
-            F.lit(reason).alias("reason"), home_goal.alias("home"), away_goal.alias("away")
-        )
-        return F.when(_surprise(home_goal, away_goal) < min_surprise / 2, suggestion)
-
-    slips = [slip("doubled_digit", _undoubled(home), _undoubled(away)), slip("swapped", away, home)]
-    likely = F.when(~is_impossible, F.coalesce(*slips))
-    otherwise = F.when(is_impossible, "negative_goals").otherwise("unlikely_score")
-    return (
-        with_rank(flagged, ["impossible", "surprise"])
-        .withColumns(
-            {
-                "reason": F.coalesce(likely["reason"], otherwise),
-                "suggested_home": likely["home"],
-                "suggested_away": likely["away"],
-            }
-        )
-        .drop("impossible")
-        .orderBy("rank", "id")
-    )
+    slip = F.when(~is_impossible, _likely_slip(ordinary=min_surprise / 2))
+    unexplained = F.when(is_impossible, "negative_goals").otherwise("unlikely_score")
+    explanation = {
+        "reason": F.coalesce(slip["reason"], unexplained),
+        "suggested_home": slip["home"],
+        "suggested_away": slip["away"],
+    }
+    ranked = with_rank(flagged, ["impossible", "surprise"]).drop("impossible")
+    return ranked.withColumns(explanation).orderBy("rank", "id")

@@ -91,7 +91,10 @@ def all_season_leader_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaders_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the teams of scoring rank 1 in every season."""
+    """List the teams of scoring rank 1 in every season.
+
+    ``all_season_leader_names`` gives the same teams without their goals.
+    """
     return leaders.leaders_by_rank(_per_season(spark, data_dir), read_teams(spark, data_dir))
 
 

@@ -3,6 +3,7 @@
 A name alone proves nothing, since rival teams share names. Names only propose candidates, and the
 matches decide:
 
+* Registrations with the same ``team_api_id`` are one team, whatever their names.
 * Teams with related names are one club if they mainly play in the same league and one starts soon
   after the other's last match. Teams that were active at the same time therefore stay apart.
 * An id that never played is a second registration of the team with the same name, provided that
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from goalsheet.functions.names import name_key
+from goalsheet.functions.seasons import start_year_at
 from goalsheet.operators.graph import connected_components
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.sequences import look_back, split_sequences
@@ -29,14 +31,16 @@ MAX_GAP_DAYS = 730
 
 def _careers(matches: DataFrame) -> DataFrame:
     """Per team that appears in a match: its main league, first and last day, and goals."""
+    # A mistyped year would stretch a career, so a date counts only if its season bears it out.
+    fits_season = F.col("season").startswith(start_year_at(F.col("date")).cast("string"))
     per_league = (
-        sides(matches, "league_id", "date")
+        sides(matches.withColumn("day", F.when(fits_season, match_day())), "league_id", "day")
         .where(filled("team_id"))
         .groupBy("team_id", "league_id")
         .agg(
             F.count("*").alias("rows"),
-            F.min(match_day()).alias("first_day"),
-            F.max(match_day()).alias("last_day"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
             F.sum("goal").alias("team_goals"),
         )
     )
@@ -102,11 +106,12 @@ def resolve_clubs(
 ) -> DataFrame:
     """One row per team id, registered or playing, with its club and the club's all-time goals.
 
-    A club takes the id and name of its lowest team id. ``decision`` is ``merged`` for the ids of a
-    club that has several, ``namesake`` for an id kept apart from a related name, else ``unique``.
+    A club takes the id and name of its lowest team id. ``decision`` is the first that applies of
+    ``merged`` (with other team ids), ``registered_again`` (under the same team id), ``namesake``
+    (kept apart from a related name) and ``unique``.
     """
     registered = teams.where(filled("team_api_id")).select(
-        F.col("team_api_id").alias("team_id"), name_key(F.col("team_long_name")).alias("name")
+        "id", F.col("team_api_id").alias("team_id"), name_key(F.col("team_long_name")).alias("name")
     )
     names = registered.where(filled("name"))
     careers = materialize(_careers(matches))
@@ -117,25 +122,32 @@ def resolve_clubs(
     clubs = connected_components(links.toDF("source", "target"))
 
     members = (
-        registered.select("team_id")
-        .distinct()
+        registered.groupBy("team_id")
+        .agg(F.count_distinct("id").alias("nr_registrations"))
         .join(careers, "team_id", "full")
         .join(families, "team_id", "left")
         .join(clubs.toDF("team_id", "component", "size"), "team_id", "left")
         .withColumn("club_id", F.coalesce("component", "team_id"))
+        .fillna({"nr_registrations": 0})
     )
     club_totals = members.groupBy("club_id").agg(
         F.count("*").alias("nr_team_ids"), F.sum("team_goals").alias("club_goals")
     )
-    decision = F.when(filled("component"), "merged").when(filled("family"), "namesake")
+    decision = (
+        F.when(filled("component"), "merged")
+        .when(F.col("nr_registrations") > 1, "registered_again")
+        .when(filled("family"), "namesake")
+        .otherwise("unique")
+    )
     named = with_team_name(with_team_name(members, teams), teams, "club", "club_id")
     return lookup(named, club_totals, ["club_id"]).select(
         "team_id",
         "team",
+        "nr_registrations",
         "first_day",
         "last_day",
         "team_goals",
-        decision.otherwise("unique").alias("decision"),
+        decision.alias("decision"),
         "club_id",
         "club",
         "nr_team_ids",

@@ -24,8 +24,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of files that ``read_csv`` reads back."""
-    rows.write.options(**_FORMAT).csv(path)
+    """Write a new folder of files in the format of ``read_csv``, with arrays as JSON text."""
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(arrays).write.options(**_FORMAT).csv(path)
 
 
 def stage_files(spark: SparkSession, files: str, lines_path: str) -> DataFrame:

@@ -80,7 +80,7 @@ class ScoreCorrections(LiveTable):
             " home_goal_change long, away_goal_change long"
         )
         super().__init__(store, "score_corrections", alerts)
-        self._scores = BatchTable(store, "reported_scores", scores)
+        self._scores = BatchTable(store, "reported_scores", scores, merge=lambda rows: rows)
         self._hours = hours
 
     def _disagreements(self, arrived: DataFrame, all_scores: DataFrame) -> DataFrame:

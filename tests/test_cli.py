@@ -47,3 +47,17 @@ def test_a_missing_column_is_pointed_out(spark, output_dir, caplog):
     spark.range(2).write.parquet(f"{output_dir}/team.parquet")
     main(["team_key_audit", output_dir])
     assert "team.team_api_id should be bigint but is missing" in caplog.text
+
+
+def test_lists_are_exported_to_csv_as_json(spark, data_dir, output_dir):
+    folder = data_dir(team=[(1, 10, "Twins", None), (2, 20, "twins", None)])
+    main(["shared_team_names", folder, "--to-csv", output_dir])
+    assert rows(spark.read.csv(output_dir, header=True)) == [("twins", "2", "[10,20]", "2")]
+
+
+def test_an_existing_table_ends_the_command_with_a_message(spark, empty_dir, output_dir):
+    command = ["player_bmi", empty_dir, "--output-dir", output_dir]
+    main(command)
+    with pytest.raises(SystemExit, match="player_bmi exists"):
+        main(command)
+    main([*command, "--overwrite"])

@@ -19,6 +19,7 @@ from goalsheet.operators.ranking import rows_at_max, with_rank
 from goalsheet.operators.reshape import stack_roles
 from goalsheet.operators.sequences import split_sequences
 from goalsheet.operators.similarity import one_edit_pairs
+from goalsheet.operators.skew import hot_keys
 from tests.support import rows
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -74,6 +75,13 @@ def test_quantiles_are_exact(spark, piece_rows):
     }
 
 
+@pytest.mark.parametrize("count", [3, 3000])
+def test_all_hot_keys_are_found_however_many_there_are(spark, count):
+    table = spark.range(5 * count + 2).select(F.floor(F.col("id") / 5).alias("key"))
+    assert rows(hot_keys(table, ["key"], piece_rows=2)) == [(key, 3) for key in range(count)]
+    assert hot_keys(table, ["key"], piece_rows=5) is None
+
+
 def test_a_hot_sequence_is_cut_into_even_consecutive_pieces(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
     table = spark.range(30_000).select(key.alias("key"), F.lit(0).alias("day"), "id")

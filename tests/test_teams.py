@@ -110,14 +110,15 @@ def test_ids_are_one_club_only_if_names_and_matches_agree(spark, data_dir):
         12: ("Forest", 2008, 2009, 1),
     }
     names = {team: career[0] for team, career in careers.items()} | {13: "forest", 14: "United"}
-    folder = data_dir(
-        team=[(team, team, name, None) for team, name in names.items()] * 2,
-        match_results=[
-            match(team * 10_000 + year, team, 99, league=league, when=datetime(year, 9, 1))
-            for team, (_, first, last, league) in careers.items()
-            for year in range(first, last + 1)
-        ],
-    )
+    registrations = [(team, team, name, None) for team, name in names.items()] * 2
+    registrations += [(15, 15, "Vale", None), (16, 15, "Renamed Entirely", None)]
+    results = [
+        (team * 10_000 + year, league, f"{year}/{year + 1}", datetime(year, 9, 1), team, 99, 1, 0)
+        for team, (_, first, last, league) in careers.items()
+        for year in range(first, last + 1)
+    ]
+    dated_a_year_early = (1, 1, "2011/2012", datetime(2010, 8, 1), 2, 99, 0, 0)
+    folder = data_dir(team=registrations, match_results=[*results, dated_a_year_early])
     result = jobs.club_identity_resolution(spark, folder)
     assert rows(result, "team_id", "club_id", "club_goals", "decision") == [
         (1, 1, 7, "merged"),
@@ -134,6 +135,7 @@ def test_ids_are_one_club_only_if_names_and_matches_agree(spark, data_dir):
         (12, 12, 2, "merged"),
         (13, 12, 2, "merged"),
         (14, 14, None, "namesake"),
+        (15, 15, None, "registered_again"),
         (99, 99, 0, "unique"),
     ]
 
