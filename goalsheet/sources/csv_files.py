@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from goalsheet.functions.csv_fields import is_well_formed, split_fields, typed_fields
 from goalsheet.sources.filesystem import find
 from goalsheet.sources.schemas import CSV_LINES
+from goalsheet.sources.store import append
 
 _FORMAT = {
     "header": True,
@@ -53,7 +54,7 @@ def stage_files(spark: SparkSession, files: str, lines_path: str) -> DataFrame:
     offsets = lines.groupBy(*block).count().withColumn("before", before)
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
     numbered = lines.join(offsets, block).withColumn("line_id", F.col("before") + in_block)
-    numbered.select(*CSV_LINES.names).write.mode("append").parquet(lines_path)
+    append(numbered.select(*CSV_LINES.names), lines_path)
     return spark.read.schema(CSV_LINES).parquet(lines_path)
 
 

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from goalsheet.sources.filesystem import find
 from goalsheet.sources.scratch import unused_path
@@ -48,9 +47,8 @@ class TableStore:
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
         return versions[max(versions)]
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.location(name))
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.location(name))
 
     def write(self, name: str, rows: DataFrame, *, overwrite: bool = False, **options) -> DataFrame:
         """Store ``rows`` as the table and return the stored rows.
@@ -83,6 +81,16 @@ class TableStore:
         return self.spark.table(catalog_name)
 
 
+def append(rows: DataFrame, path: str) -> None:
+    """Append to a plain Parquet table.
+
+    A killed job leaves task output behind, which the next job of the same attempt number would
+    commit along with its own. Each append therefore takes a number of its own.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    rows.write.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+
+
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Append the rows whose ``key`` a plain Parquet table lacks, and return the whole table.
 
@@ -91,5 +99,5 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     reader = rows.sparkSession.read.schema(rows.schema)
     if find(rows.sparkSession, path):
         rows = rows.join(reader.parquet(path), list(key), "anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+    append(rows, path)
     return reader.parquet(path)

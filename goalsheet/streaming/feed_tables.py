@@ -80,6 +80,7 @@ class ScoreCorrections(LiveTable):
             " home_goal_change long, away_goal_change long"
         )
         super().__init__(store, "score_corrections", alerts)
+        # Scores need no merging, but compacting them keeps the folders per lookup few.
         self._scores = BatchTable(store, "reported_scores", scores, merge=lambda rows: rows)
         self._hours = hours
 

@@ -42,6 +42,12 @@ def test_appending_adds_only_unseen_keys(spark, output_dir):
     assert rows(append_new(spark.range(2, 5), output_dir, ["id"])) == [(n,) for n in range(5)]
 
 
+def test_appending_ignores_the_uncommitted_files_of_a_killed_job(spark, output_dir):
+    finished_task = f"{output_dir}/_temporary/0/task_201701010000_0001_m_000000"
+    spark.range(2).coalesce(1).write.parquet(finished_task)
+    assert rows(append_new(spark.range(3), output_dir, ["id"])) == [(0,), (1,), (2,)]
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in name for name in materialize(spark.range(3)).inputFiles())
