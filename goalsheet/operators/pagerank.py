@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import STEPS_PER_PLAN, Network
 from goalsheet.operators.reshape import stack_roles
-from goalsheet.operators.skew import PIECE_ROWS
+from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS
 from goalsheet.sources.scratch import materialize
 
 
@@ -49,7 +49,7 @@ def _transitions(links: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    links: DataFrame, iterations: int, damping: float, piece_rows: int = PIECE_ROWS
+    links: DataFrame, iterations: int, damping: float, piece_rows: int = ITERATIVE_PIECE_ROWS
 ) -> DataFrame:
     """Each ``node``'s ``score`` after ``iterations`` steps from the uniform start.
 

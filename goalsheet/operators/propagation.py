@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
-from goalsheet.operators.skew import PIECE_ROWS, hot_keys
+from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS, hot_keys
 from goalsheet.sources.scratch import materialize
 
 # Steps in one plan share a single shuffle of the edges, but planning slows down as they add up.
@@ -20,7 +20,9 @@ class Network:
     its value is sent to each piece.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), piece_rows: int = PIECE_ROWS):
+    def __init__(
+        self, edges: DataFrame, by: Sequence[str] = (), piece_rows: int = ITERATIVE_PIECE_ROWS
+    ):
         self.edges = materialize(edges)
         self.by = tuple(by)
         self._hubs = hot_keys(self.edges, [*by, "source"], piece_rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.skew import PIECE_ROWS, hot_keys
+from goalsheet.session import shuffle_partitions
 from goalsheet.sources.scratch import materialize
 
 
@@ -45,7 +46,7 @@ class Sequences:
 def split_sequences(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int = PIECE_ROWS
 ) -> Sequences:
-    """Drop exact copies and cut each key's rows into pieces of about ``piece_rows`` or fewer.
+    """Drop exact copies and cut each key's rows into pieces of at most ``piece_rows``.
 
     ``order`` must tell the distinct rows of a key apart. Counting runs a job, so pass ``rows``
     with their copies still in: the count is then a light scan, and short sequences lose their
@@ -61,17 +62,28 @@ def split_sequences(
     if long_keys is None:
         return Sequences(keys, order, without_copies(rows), None)
 
+    (needed,) = long_keys.agg(F.sum("pieces")).first()
+    split = _cut(lookup(rows, long_keys, keys, "semi").distinct(), keys, order, needed, piece_rows)
+    return Sequences(keys, order, without_copies(lookup(rows, long_keys, keys, "anti")), split)
+
+
+def _cut(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], needed: int, piece_rows: int
+) -> DataFrame:
+    """Sort across the cluster, and start a piece with every task and every ``piece_rows`` rows."""
+    tasks = min(needed, shuffle_partitions(rows.sparkSession))
+    # The id is the task's number times 2 ** 33 plus the row's position in the task.
+    row_id = F.col("_row_id")
     # Range bounds come from a sample, so the outcome is stored for all readers to agree on it.
     ranges = materialize(
-        lookup(rows, long_keys, keys, "semi")
-        .distinct()
-        .repartitionByRange(long_keys.agg(F.sum("pieces")).first()[0], *keys, *order)
-        .withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(tasks, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .select(*rows.columns, (row_id - row_id % 2**33 % piece_rows).alias("_range"))
     )
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_range"))
     pieces = materialize(ranges.select(*keys, "_range").distinct().withColumn("piece", number))
-    split = lookup(ranges, pieces, [*keys, "_range"]).drop("_range")
-    return Sequences(keys, order, without_copies(lookup(rows, long_keys, keys, "anti")), split)
+    return lookup(ranges, pieces, [*keys, "_range"]).drop("_range")
 
 
 def look_back(

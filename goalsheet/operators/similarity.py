@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalsheet.session import shuffle_partitions
+
 
 def _signatures(texts: DataFrame) -> DataFrame:
     """Per character, a hash of the text with it ``blanked`` and one with it ``removed``.
@@ -42,7 +44,7 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
         .distinct()
         .withColumn("text_id", F.unhex(F.md5("text")))
         # A fixed number of partitions, as the texts are small only until they are exploded.
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_id")
+        .repartition(shuffle_partitions(rows.sparkSession), "text_id")
     )
     signatures = _signatures(texts)
     probes = signatures.select(

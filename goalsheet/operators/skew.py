@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from goalsheet.operators.joins import lookup
 from goalsheet.sources.scratch import materialize
 
-# How many rows of one key a task is given: some 50 MB of narrow rows.
-PIECE_ROWS = 1_000_000
+# How many rows of one key a task is given.
+PIECE_ROWS = 250_000
+# Splitting a key costs an iterative job more in every pass, so its tasks take some 50 MB of rows.
+ITERATIVE_PIECE_ROWS = 1_000_000
 
 # Up to this many hot keys become part of the plan; a longer list is stored as a table.
 _INLINE_KEYS = 1000

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.functions.arithmetic import sum_or_zero
 from goalsheet.operators.changes import latest_per_key
+from goalsheet.operators.joins import lookup
 from goalsheet.plans.matches import SCORE, TEAMS, each_match_once, filled, sides
 from goalsheet.sources.schemas import MATCH_VALUES, TEAM
 
@@ -87,7 +88,7 @@ def refreshed_totals(totals: DataFrame, matches: DataFrame, changes: DataFrame)
     Only those matches are recounted: their opening goals are taken off and their current goals
     added. ``previous_total`` keeps the total from before this refresh.
     """
-    replaced = each_match_once(matches.join(changes, "id", "semi"), "season", *TEAMS, *SCORE)
+    replaced = each_match_once(lookup(matches, changes, ["id"], "semi"), "season", *TEAMS, *SCORE)
     corrections = _credited_goals(standing_matches(changes)).unionByName(
         _credited_goals(replaced).withColumn("goal", -F.col("goal"))
     )

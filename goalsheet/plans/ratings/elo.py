@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.sequences import split_sequences
-from goalsheet.operators.skew import PIECE_ROWS
+from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS
 from goalsheet.plans.matches import TEAMS, home_margin, played_rows
 from goalsheet.sources.scratch import materialize
 
@@ -110,7 +110,7 @@ def _replay_until_settled(matches: DataFrame, k_factor: float) -> DataFrame:
 
 
 def elo_ratings(
-    matches: DataFrame, k_factor: float = K_FACTOR, piece_rows: int = PIECE_ROWS
+    matches: DataFrame, k_factor: float = K_FACTOR, piece_rows: int = ITERATIVE_PIECE_ROWS
 ) -> DataFrame:
     """Each team's final and peak rating per league, from its played matches by date and id."""
     results = played_rows(matches, "league_id", "date").select(

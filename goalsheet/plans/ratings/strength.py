@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import STEPS_PER_PLAN, Network
-from goalsheet.operators.skew import PIECE_ROWS, per_group
+from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS, per_group
 from goalsheet.plans.matches import SCORE, TEAMS, played_rows, sides
 from goalsheet.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def fit_strengths(
 
 
 def attack_defence_ratings(
-    matches: DataFrame, iterations: int = ITERATIONS, piece_rows: int = PIECE_ROWS
+    matches: DataFrame, iterations: int = ITERATIONS, piece_rows: int = ITERATIVE_PIECE_ROWS
 ) -> DataFrame:
     """Strengths per season over all leagues, par being the season's goals per team and match.
 

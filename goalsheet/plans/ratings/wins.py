@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.pagerank import pagerank
-from goalsheet.operators.skew import PIECE_ROWS
+from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS
 from goalsheet.plans.matches import TEAMS, each_match_once, home_margin, is_played
 
 ITERATIONS = 20
@@ -15,7 +15,7 @@ def win_pagerank(
     matches: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int = ITERATIVE_PIECE_ROWS,
 ) -> DataFrame:
     """PageRank over played matches, with a link from loser to winner for each. Scores sum to 1."""
     home, away = map(F.col, TEAMS)

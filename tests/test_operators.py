@@ -82,14 +82,17 @@ def test_all_hot_keys_are_found_however_many_there_are(spark, count):
     assert hot_keys(table, ["key"], piece_rows=5) is None
 
 
-def test_a_hot_sequence_is_cut_into_even_consecutive_pieces(spark):
+def test_a_hot_sequence_is_cut_into_bounded_consecutive_pieces(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
     table = spark.range(30_000).select(key.alias("key"), F.lit(0).alias("day"), "id")
     sequences = split_sequences(table, ["key"], ["day", "id"], piece_rows=1000)
 
     pieces = rows(sequences.split.groupBy("piece").agg(F.count("*"), F.min("id"), F.max("id")))
-    assert [piece[0] for piece in pieces] == list(range(1, 11))
-    assert max(piece[1] for piece in pieces) < 1500
+    numbers, sizes, _, _ = zip(*pieces)
+    assert numbers == tuple(range(1, len(pieces) + 1))
+    assert len(pieces) < 20
+    assert max(sizes) <= 1000
+    assert sum(sizes) == 10_000
     assert all(before[3] < after[2] for before, after in zip(pieces, pieces[1:]))
     assert sequences.whole.count() == 20_000
 
