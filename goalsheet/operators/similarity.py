@@ -27,7 +27,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
         "text_id",
         "position",
         whole.alias("whole"),
-        whole.bitwiseXOR(in_place).alias("blanked"),
+        whole.bitwiseXOR(in_place).bitwiseXOR(F.xxhash64(position)).alias("blanked"),
         before.bitwiseXOR(after).alias("removed"),
     )
 

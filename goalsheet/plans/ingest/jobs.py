@@ -85,7 +85,11 @@ def merge_match_feed(
 def refresh_season_totals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored ``current_season_totals`` from the feed, and list those that changed."""
+    """Update the stored ``current_season_totals`` from the feed, and list those that changed.
+
+    The first run counts the totals from the match table. Later runs must be given the same match
+    table, with all changes to it arriving through the feed.
+    """
     store, table, applied = TableStore(spark, output_dir), "current_season_totals", "applied_feed"
     matches = read_matches(spark, data_dir)
     totals = store.ensure(table, lambda: updates.opening_totals(matches))

@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalsheet.operators.ranking import with_rank
-from goalsheet.plans.matches import LEAGUE_SEASON, SCORE, TEAMS, home_margin, played_matches
+from goalsheet.plans.matches import (
+    LEAGUE_SEASON,
+    SCORE,
+    TEAMS,
+    each_match_once,
+    home_margin,
+    played_matches,
+    played_rows,
+)
 
 BIGGEST_WIN_PLACES = 3
 
 
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Outcomes and the home side's goal margin per league season."""
-    margin = home_margin()
+    results = played_rows(matches, *LEAGUE_SEASON).withColumn("margin", home_margin())
+    margin = F.col("margin")
     return (
-        played_matches(matches, *LEAGUE_SEASON)
+        each_match_once(results, *LEAGUE_SEASON, "margin")
         .groupBy(*LEAGUE_SEASON)
         .agg(
             F.count("*").alias("nr_matches"),
@@ -31,7 +40,7 @@ def scoreline_distribution(matches: DataFrame) -> DataFrame:
     """The count, share and rank of each final score in each season."""
     season = Window.partitionBy("season")
     return (
-        played_matches(matches, "season")
+        each_match_once(played_rows(matches, "season"), "season", *SCORE)
         .groupBy("season", *SCORE)
         .agg(F.count("*").alias("nr_matches"))
         .withColumns(

@@ -100,6 +100,7 @@ def _race(results: DataFrame) -> DataFrame:
     team_by_day = by_day.partitionBy(*LEAGUE_SEASON, "team_id")
     reign_by_day = by_day.partitionBy(*LEAGUE_SEASON, "top_goals")
 
+    # A total that a team already had is left null: it keeps the day but adds no leader.
     is_new_total = (F.col("goals") > 0) | (F.row_number().over(team_by_day) == 1)
     arrivals = (
         sides(results.distinct(), *LEAGUE_SEASON, "date")

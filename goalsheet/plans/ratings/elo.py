@@ -39,7 +39,10 @@ _REPLAYED = (
 
 
 def _replay(matches: GroupedData, k_factor: float, starts: GroupedData | None = None) -> DataFrame:
-    """One row per piece and team, replayed from ``starts`` or else from the initial rating."""
+    """One row per piece and team, replayed from ``starts`` or else from the initial rating.
+
+    The task functions are closures, so that executors need not have this package installed.
+    """
 
     def replay(piece: pa.Table, known: dict[int, float]) -> pa.Table:
         piece = piece.sort_by([("date", "ascending"), ("id", "ascending")])

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from goalsheet.functions.seasons import DEFAULT_SEASON
 from goalsheet.plans.ingest import updates
 from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, wins
-from goalsheet.plans.ratings.forecasts import Backtest
 from goalsheet.sources.scratch import materialize
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_feed, read_matches
@@ -50,9 +49,10 @@ def expected_goals_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a held-out season's ``goal_forecasts`` and their ``goal_forecast_errors``."""
-    test, store = Backtest(read_matches(spark, data_dir), season), TableStore(spark, output_dir)
-    stored = store.write("goal_forecasts", test.goal_forecasts(), overwrite=True)
-    _report_errors(store, "goal_forecast_errors", test.goal_errors(stored))
+    store = TableStore(spark, output_dir)
+    backtest = forecasts.Backtest(read_matches(spark, data_dir), season)
+    stored = store.write("goal_forecasts", backtest.goal_forecasts(), overwrite=True)
+    _report_errors(store, "goal_forecast_errors", backtest.goal_errors(stored))
     return stored
 
 
@@ -64,9 +64,10 @@ def match_outcome_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a held-out season's ``outcome_forecasts`` and their ``outcome_forecast_errors``."""
-    test, store = Backtest(read_matches(spark, data_dir), season), TableStore(spark, output_dir)
-    stored = store.write("outcome_forecasts", test.outcome_forecasts(), overwrite=True)
-    _report_errors(store, "outcome_forecast_errors", test.outcome_errors(stored))
+    store = TableStore(spark, output_dir)
+    backtest = forecasts.Backtest(read_matches(spark, data_dir), season)
+    stored = store.write("outcome_forecasts", backtest.outcome_forecasts(), overwrite=True)
+    _report_errors(store, "outcome_forecast_errors", backtest.outcome_errors(stored))
     return stored
 
 

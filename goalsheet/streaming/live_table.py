@@ -1,5 +1,6 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -19,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies its session's settings when it starts, so threads take turns in starting one.
+_STARTING = threading.Lock()
 # Spark turns adaptive execution off for a stateful stream, but a batch's own joins need it.
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
@@ -56,7 +59,7 @@ class LiveTable(ABC):
                 self.apply(batch, batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(apply).trigger(**trigger)
-        with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+        with _STARTING, temporary_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from goalsheet.crosscheck import statements
@@ -19,9 +21,27 @@ ORDERED_BY = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    actual = as_table(JOBS[name](spark, data_dir))
-    assert_same_table(actual, query(data_dir, STATEMENTS[name]), ORDERED_BY.get(name, ()))
+@pytest.fixture(scope="module", params=STATEMENTS)
+def name(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, name, folders):
+    """The job on each folder. Small runs mostly wait, so they are started together."""
+    with ThreadPoolExecutor() as pool:
+        return {
+            tables: pool.submit(lambda folder: as_table(JOBS[name](spark, folder)), folder)
+            for tables, folder in folders.items()
+        }
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_agrees_with_its_statement(name, folders, runs, tables):
+    expected = query(folders[tables], STATEMENTS[name])
+    assert_same_table(runs[tables].result(), expected, ORDERED_BY.get(name, ()))
