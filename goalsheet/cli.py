@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalsheet.registry import all_jobs
 from goalsheet.session import build_session
 from goalsheet.sources.csv_files import read_csv, stage_files, write_csv
-from goalsheet.sources.filesystem import find
+from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import CSV_LINES, TABLES
 from goalsheet.sources.store import TableExistsError
 from goalsheet.sources.tables import SchemaError, read_table, schema_problems, table_path
@@ -28,6 +28,11 @@ def _option_settings(default: object) -> dict:
     return {"type": type(default), "help": "default: %(default)s"}
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -38,6 +43,9 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse
             option = "--" + parameter.name.replace("_", "-")
             settings = _option_settings(parameter.default)
             command.add_argument(option, default=parameter.default, **settings)
+    command.add_argument(
+        "--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+    )
     result = command.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print the first rows")
     result.add_argument("--to-parquet", metavar="PATH", help="write the result to a new folder")
@@ -59,7 +67,7 @@ def _import_csv(spark: SparkSession, data_dir: str, table: str, files: str) -> D
 def _warn_of_schema_problems(spark: SparkSession, data_dir: str) -> None:
     """A column that a table lacks is read as nulls, which would otherwise go unnoticed."""
     for name in TABLES:
-        if find(spark, table_path(data_dir, name)):
+        if exists(spark, table_path(data_dir, name)):
             for problem in schema_problems(spark, data_dir, name):
                 log.warning(problem)
 
@@ -86,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("goalsheet").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(dict(options.pop("conf") or ()))
     _warn_of_schema_problems(spark, options["data_dir"])
     try:
         result = job(spark, **options)

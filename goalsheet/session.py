@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,13 +20,24 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master, memory and partitioning are left to the deployment."""
+    """Start or join a session. The master, memory and partitioning are left to the deployment.
+
+    Only a local session that was given no partitioning gets one shuffle partition per core.
+    """
     builder = SparkSession.builder.appName("goalsheet")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager

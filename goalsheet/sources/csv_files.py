@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalsheet.functions.csv_fields import is_well_formed, split_fields, typed_fields
-from goalsheet.sources.filesystem import find
+from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import CSV_LINES
 from goalsheet.sources.store import append
 
@@ -43,7 +43,7 @@ def stage_files(spark: SparkSession, files: str, lines_path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     last_id = 0
-    if find(spark, lines_path):
+    if exists(spark, lines_path):
         staged = spark.read.schema(CSV_LINES).parquet(lines_path)
         lines = lines.join(staged.select("file_name").distinct(), "file_name", "anti")
         last_id = staged.agg(F.max("line_id")).first()[0] or 0

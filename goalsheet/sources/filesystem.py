@@ -8,10 +8,17 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    filesystem, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def list_folder(spark: SparkSession, location: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -6,21 +6,31 @@ stops midway leaves the earlier version current, and a table can be rebuilt from
 """
 
 import logging
+import math
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalsheet.sources.filesystem import find
+from goalsheet.sources import filesystem
 from goalsheet.sources.scratch import unused_path
 
 log = logging.getLogger(__name__)
 
+_VERSION_FOLDER = re.compile(r"([0-9]+)-[0-9a-f]+")
+
 
 class TableExistsError(FileExistsError):
     """A table would be replaced although overwriting was not requested."""
 
 
+class Version(NamedTuple):
+    number: int
+    folder: str
+
+
 class TableStore:
     """Named Parquet tables under ``root``, or under a new path in the shared folder."""
 
@@ -31,21 +41,28 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> dict[int, str]:
-        """The folders of a table's complete versions, by number."""
-        markers = find(self.spark, f"{self.path(name)}/[0-9]*-*/_SUCCESS")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    def versions(self, name: str, after: int = -1, before: float = math.inf) -> Iterator[Version]:
+        """A table's complete versions with a number between the two given, newest first."""
+        entries = filesystem.list_folder(self.spark, self.path(name))
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, entries))
+        begun = [Version(int(match[1]), f"{self.path(name)}/{match[0]}") for match in matches]
+        for version in sorted(begun, reverse=True):
+            marker = f"{version.folder}/_SUCCESS"
+            if after < version.number < before and filesystem.exists(self.spark, marker):
+                yield version
+
+    def latest(self, name: str, before: float = math.inf) -> Version | None:
+        return next(self.versions(name, before=before), None)
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return self.latest(name) is not None
 
     def location(self, name: str) -> str:
         """The folder of the current version, which any Parquet reader can open."""
-        versions = self.versions(name)
-        if not versions:
+        current = self.latest(name)
+        if current is None:
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
-        return versions[max(versions)]
+        return current.folder
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
@@ -55,10 +72,10 @@ class TableStore:
 
         ``options`` go to Spark's writer, for example ``partitionBy``.
         """
-        versions = self.versions(name)
-        if versions and not overwrite:
+        current = self.latest(name)
+        if current and not overwrite:
             raise TableExistsError(f"{self.path(name)} exists and overwriting was not requested")
-        return self.write_version(name, max(versions, default=-1) + 1, rows, **options)
+        return self.write_version(name, current.number + 1 if current else 0, rows, **options)
 
     def write_version(self, name: str, number: int, rows: DataFrame, **options) -> DataFrame:
         """Store ``rows`` as the version with the given number and return the stored rows."""
@@ -97,7 +114,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     Running it again adds nothing, and a rerun after a stop adds just what is missing.
     """
     reader = rows.sparkSession.read.schema(rows.schema)
-    if find(rows.sparkSession, path):
+    if filesystem.exists(rows.sparkSession, path):
         rows = rows.join(reader.parquet(path), list(key), "anti").select(*rows.columns)
     append(rows, path)
     return reader.parquet(path)

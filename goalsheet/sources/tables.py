@@ -16,7 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table. No file is opened until the result is used."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:

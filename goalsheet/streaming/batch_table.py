@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from goalsheet.sources.store import TableStore
+from goalsheet.sources.store import TableStore, Version
 
 COMPACT_EVERY = 16
 
@@ -33,10 +33,13 @@ class BatchTable:
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and return a batch's contribution. Adding the same batch again changes nothing."""
-        if earlier_attempt := self._store.versions(self._batches).get(batch_id):
+        last = self._store.latest(self._batches)
+        if last and last.number > batch_id:
+            raise RuntimeError(f"{last.folder} is ahead of the stream's checkpoint")
+        if last and last.number == batch_id:
             # The batch still has to run for Spark to commit the stream's state.
             rows.write.format("noop").mode("append").save()
-            return self._scan([earlier_attempt])
+            return self._scan([last])
         stored = self._store.write_version(self._batches, batch_id, rows)
         if (batch_id + 1) % self._compact_every == 0:
             self.compact()
@@ -44,27 +47,28 @@ class BatchTable:
 
     def compact(self) -> None:
         """Fold the batches since the last compaction into the plain table."""
-        _, batches = self._parts(math.inf)
-        if self._merge and batches:
-            self._store.write_version(self._merged, max(batches), self.read())
+        if self._merge is None:
+            return
+        _, batches = self._parts()
+        if batches:
+            self._store.write_version(self._merged, max(batches).number, self.read())
 
     def contributions(self, before: float = math.inf) -> DataFrame:
         """The rows that the batches before number ``before`` have added, not all merged yet."""
         merged, batches = self._parts(before)
-        return self._scan([*merged, *batches.values()])
+        return self._scan(merged + batches)
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        merged, batches = self._parts(math.inf)
-        rows = self._scan([*merged, *batches.values()])
+        merged, batches = self._parts()
+        rows = self._scan(merged + batches)
         return self._merge(rows) if self._merge and batches else rows
 
-    def _parts(self, before: float) -> tuple[list[str], dict[int, str]]:
-        """The folder of the newest compaction, if there is one, and those of the later batches."""
-        merged, batches = self._store.versions(self._merged), self._store.versions(self._batches)
-        covered = max((number for number in merged if number < before), default=-1)
-        later = {number: folder for number, folder in batches.items() if covered < number < before}
-        return [merged[covered]] if covered in merged else [], later
+    def _parts(self, before: float = math.inf) -> tuple[list[Version], list[Version]]:
+        """The newest compaction, if there is one, and the batches after it."""
+        merged = self._store.latest(self._merged, before)
+        batches = self._store.versions(self._batches, merged.number if merged else -1, before)
+        return [merged] if merged else [], list(batches)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._store.spark.read.schema(self._schema).parquet(*folders)
+    def _scan(self, parts: list[Version]) -> DataFrame:
+        return self._store.spark.read.schema(self._schema).parquet(*(part.folder for part in parts))

@@ -29,7 +29,8 @@ def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BAT
         path = _split_into_files(store, read_table(spark, data_dir, name), name, batches)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(path).select(*schema.names)
 
 
 def _split_into_files(store: TableStore, rows: DataFrame, name: str, batches: int) -> str:

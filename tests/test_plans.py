@@ -13,7 +13,7 @@ from goalsheet.plans.scoring import jobs as scoring
 from goalsheet.plans.teams import jobs as teams
 from goalsheet.session import temporary_settings
 from goalsheet.sources.tables import read_leagues, read_matches, read_teams
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +32,16 @@ def test_both_sides_come_from_one_pruned_scan_with_the_season_pushed_down(spark,
     assert "date:" not in scan
 
 
+def test_a_table_partitioned_by_season_is_pruned_and_keeps_its_columns(spark, sample_dir, tmp_path):
+    matches = read_matches(spark, sample_dir)
+    matches.write.partitionBy("season").parquet(str(tmp_path / "match_results.parquet"))
+
+    assert read_matches(spark, str(tmp_path)).dtypes == matches.dtypes
+    totals = scoring.side_totals(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2015/2016", final_plan(totals))
+    assert rows(totals) == rows(scoring.side_totals(spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "job",
     [

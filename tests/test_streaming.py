@@ -12,6 +12,8 @@ from goalsheet.sources.schemas import TABLES
 from goalsheet.sources.store import TableStore
 from goalsheet.streaming import jobs
 from goalsheet.streaming.batch_table import BatchTable
+from goalsheet.streaming.match_tables import WeeklyLeagueGoals
+from goalsheet.streaming.source import stream_table
 from tests.datasets import awkward_tables, delete, match, upsert, write_table
 from tests.support import as_table, assert_same_table, query, rows
 
@@ -25,7 +27,10 @@ def deliver(tmp_path):
         number = len(list(folder.glob("leagues.parquet/*")))
         for name, schema in TABLES.items():
             path = folder / f"{name}.parquet" / f"{number}.parquet"
-            write_table(path, schema, tables.get(name, []))
+            # Spark ignores a hidden file, so a running stream never sees half of one.
+            hidden = path.with_name(f".{path.name}")
+            write_table(hidden, schema, tables.get(name, []))
+            hidden.rename(path)
         return str(folder)
 
     return add
@@ -116,6 +121,19 @@ def test_a_score_repeated_very_often_is_not_compared_with_itself(spark, data_dir
     assert jobs.stream_score_corrections(spark, folder).count() == 100_000
 
 
+def test_a_running_stream_can_be_read_after_every_delivery(spark, deliver, output_dir):
+    store, folder = TableStore(spark, output_dir), deliver()
+    weeks = WeeklyLeagueGoals(store)
+    running = weeks.start(stream_table(store, folder, "match_results"), processingTime="1 second")
+    try:
+        for number in (2, 3):
+            deliver(match_results=[match(2, 1, 2), match(number, 1, 2)])
+            running.processAllAvailable()
+            assert rows(weeks.read(), "nr_matches") == [(number - 1,)]
+    finally:
+        running.stop()
+
+
 def test_a_finished_run_leaves_a_plain_table(spark, awkward_dir, output_dir):
     jobs.stream_league_rounds(spark, awkward_dir, output_dir=output_dir)
     stored = TableStore(spark, output_dir).read("league_rounds")
@@ -134,3 +152,5 @@ def test_a_compaction_replaces_the_batches_before_it(spark, output_dir):
     assert rows(table.contributions()) == [(1111,), (10000,)]
     assert rows(table.contributions(before=3)) == [(11,), (100,)]
     assert rows(table.contributions(before=0)) == []
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        table.add(0, spark.range(1))
