@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.sources.schemas import TABLES
 
+# The stored types that Spark widens to a declared type as it reads.
+_WIDENED_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
+
 
 class SchemaError(ValueError):
     """An input table is absent or does not have its declared columns."""
@@ -58,5 +61,5 @@ def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [
         f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared.items()
-        if found.get(column) != kind
+        if kind not in (found.get(column), _WIDENED_TO.get(found.get(column)))
     ]

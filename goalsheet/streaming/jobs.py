@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_leagues, read_teams
-from goalsheet.streaming.feed_tables import CorrectedTotals, ScoreCorrections
+from goalsheet.streaming.feed_tables import CORRECTION_HOURS, CorrectedTotals, ScoreCorrections
 from goalsheet.streaming.match_tables import (
+    QUIET_HOURS,
     IngestedMatches,
     LatestSeasonLeaders,
     LeagueRounds,
@@ -46,11 +47,17 @@ def stream_weekly_league_goals(
 
 
 def stream_league_rounds(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    quiet_hours: int = QUIET_HOURS,
 ) -> DataFrame:
     """Fit new results into the playing rounds in ``league_rounds``."""
     store = TableStore(spark, output_dir)
-    return LeagueRounds(store).catch_up(stream_table(store, data_dir, "match_results", batches))
+    table = LeagueRounds(store, quiet_hours)
+    return table.catch_up(stream_table(store, data_dir, "match_results", batches))
 
 
 def stream_corrected_totals(
@@ -62,8 +69,14 @@ def stream_corrected_totals(
 
 
 def stream_score_corrections(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    hours: int = CORRECTION_HOURS,
 ) -> DataFrame:
     """Add an alert to ``score_corrections`` for each score that was changed within a week."""
     store = TableStore(spark, output_dir)
-    return ScoreCorrections(store).catch_up(stream_table(store, data_dir, "match_feed", batches))
+    table = ScoreCorrections(store, hours)
+    return table.catch_up(stream_table(store, data_dir, "match_feed", batches))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from goalsheet.cli import main
@@ -12,6 +14,11 @@ def test_the_help_lists_every_job(capsys):
     assert all(name in listed for name in all_jobs())
 
 
+def test_the_guide_has_a_section_for_every_job():
+    guide = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert {line[4:] for line in guide.splitlines() if line.startswith("### ")} == set(all_jobs())
+
+
 def test_job_parameters_are_options(spark, sample_dir, output_dir):
     options = ["--places", "1", "--season-numbers", "1", "2", "--to-parquet", output_dir]
     main(["season_leaderboard", sample_dir, *options])

@@ -71,6 +71,13 @@ def test_the_schema_check_names_every_problem(spark, tmp_path):
     ]
 
 
+def test_narrower_integers_pass_the_check_and_are_read_as_declared(spark, tmp_path):
+    narrow = spark.createDataFrame([(1, 2, "Liga")], "id int, country_id smallint, name string")
+    narrow.write.parquet(str(tmp_path / "leagues.parquet"))
+    check_tables(spark, str(tmp_path), "leagues")
+    assert rows(read_table(spark, str(tmp_path), "leagues")) == [(1, 2, "Liga")]
+
+
 @pytest.mark.parametrize("name", ["leagues", "team", "player", "match_results"])
 def test_tables_survive_a_trip_through_csv(spark, sample_dir, output_dir, name):
     table = read_table(spark, sample_dir, name)

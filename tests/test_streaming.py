@@ -104,6 +104,17 @@ def test_a_late_match_unites_two_rounds(spark, deliver, output_dir):
     assert rounds_after(72, 0) == [3, 1]
 
 
+def test_time_limits_of_less_than_a_day_are_kept(spark, data_dir):
+    times = [datetime(2016, 3, 11, 22) + timedelta(hours=hours) for hours in (0, 6, 13)]
+    results = [match(n, 1, 2, n, when=when) for n, when in enumerate(times)]
+    feed = [upsert(n, match(1, 1, 2, n), sent_at) for n, sent_at in enumerate(times)]
+    folder = data_dir(match_results=results, match_feed=feed)
+
+    playing_rounds = jobs.stream_league_rounds(spark, folder, quiet_hours=6)
+    assert rows(playing_rounds, "first_kickoff", "nr_matches") == [(times[0], 2), (times[2], 1)]
+    assert rows(jobs.stream_score_corrections(spark, folder, hours=6)) == [(1, 0, 1, 1, 0)]
+
+
 def test_a_withdrawn_result_leaves_no_trace(spark, deliver, output_dir):
     def totals_after(message):
         folder = deliver(match_feed=[message])
