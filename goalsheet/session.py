@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,14 +21,10 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master, memory and partitioning are left to the deployment.
-
-    Only a local session that was given no partitioning gets one shuffle partition per core.
-    """
+    """Start or join a session. A cluster's master, memory and partitioning are left to it."""
     builder = SparkSession.builder.appName("goalsheet")
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
@@ -37,7 +34,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    """The session's number, except that a local session without one gets a partition per core."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

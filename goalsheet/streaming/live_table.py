@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from goalsheet.session import temporary_settings
+from goalsheet.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from goalsheet.sources.store import TableStore
 from goalsheet.streaming.batch_table import BatchTable
 
@@ -59,7 +59,9 @@ class LiveTable(ABC):
                 self.apply(batch, batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(apply).trigger(**trigger)
-        with _STARTING, temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+        spark = stream.sparkSession
+        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        with _STARTING, temporary_settings(spark, settings):
             return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
