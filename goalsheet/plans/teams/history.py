@@ -66,9 +66,8 @@ def team_form(
         }
 
     with_form = look_back(_histories(matches, piece_rows), recent, form)
-    return with_form.select(F.col("id").alias("match_id"), "*").drop(
-        "id", "date", "goal", "conceded"
-    )
+    per_match = with_form.select(F.col("id").alias("match_id"), "*")
+    return per_match.drop("id", "date", "goal", "conceded")
 
 
 def team_streaks(matches: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:

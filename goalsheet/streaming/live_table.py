@@ -60,9 +60,10 @@ class LiveTable(ABC):
 
         writer = self.prepare(stream).writeStream.foreachBatch(apply).trigger(**trigger)
         spark = stream.sparkSession
-        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-        with _STARTING, temporary_settings(spark, settings):
-            return writer.start(checkpointLocation=self._checkpoint)
+        with _STARTING:
+            settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+            with temporary_settings(spark, settings):
+                return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the stored table."""

@@ -23,6 +23,7 @@ def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BAT
 
     A folder is read in place, and files that are added later arrive as further batches. A table
     that is a single file cannot be read in parts, so it is first split into files in ``store``.
+    That happens once: a table that grows has to be a folder.
     """
     spark, path, schema = store.spark, table_path(data_dir, name), TABLES[name]
     if is_file(spark, path):

@@ -82,6 +82,17 @@ def test_a_single_file_is_read_in_the_given_number_of_batches(
     assert len(list(Path(output_dir).glob("live_season_leaders/*/_SUCCESS"))) == batches
 
 
+@pytest.mark.parametrize("job", [jobs.stream_latest_season_leaders, jobs.stream_league_rounds])
+def test_a_run_before_any_delivery_is_empty_and_leaves_the_session_as_it_was(spark, tmp_path, job):
+    write_table(tmp_path / "team.parquet", TABLES["team"], [])
+    (tmp_path / "match_results.parquet").mkdir()
+    settings = spark.conf.getAll
+
+    assert job(spark, str(tmp_path)).collect() == []
+    assert spark.conf.getAll == settings
+    assert spark.streams.active == []
+
+
 def test_leaders_move_on_with_a_new_season(spark, deliver, output_dir):
     def leaders_after(*results):
         folder = deliver(match_results=list(results))
