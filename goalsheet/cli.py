@@ -3,11 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalsheet.registry import all_jobs
+from goalsheet.registry import Job, all_jobs
 from goalsheet.session import build_session
 from goalsheet.sources.csv_files import read_csv, stage_files, write_csv
 from goalsheet.sources.filesystem import exists
@@ -18,13 +18,15 @@ from goalsheet.sources.tables import SchemaError, read_table, schema_problems, t
 log = logging.getLogger(__name__)
 
 
-def _option_settings(default: object) -> dict:
+def _option_settings(name: str, default: object) -> dict:
     if isinstance(default, bool):
         return {"action": "store_true"}
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "*", "help": "default: %(default)s"}
-    if default is None:
+    if name == "output_dir":
         return {"help": "default: a new folder under spark.checkpoint.dir"}
+    if default is None:
+        return {}
     return {"type": type(default), "help": "default: %(default)s"}
 
 
@@ -33,7 +35,7 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, job: Job) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
@@ -41,7 +43,7 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse
     for parameter in inspect.signature(job).parameters.values():
         if parameter.default is not parameter.empty:
             option = "--" + parameter.name.replace("_", "-")
-            settings = _option_settings(parameter.default)
+            settings = _option_settings(parameter.name, parameter.default)
             command.add_argument(option, default=parameter.default, **settings)
     command.add_argument(
         "--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
@@ -88,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    options = vars(parser.parse_args(arguments))
     job, rows, parquet_path, csv_path = map(options.pop, ("job", "show", "to_parquet", "to_csv"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("goalsheet").setLevel(logging.INFO)
@@ -106,3 +108,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         write_csv(result, csv_path)
     else:
         result.show(rows, truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    _run(_parser(), arguments)
+
+
+def run_jobs(program: str, jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Give another set of jobs the same command line."""
+    parser = argparse.ArgumentParser(program)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        _add_command(commands, name, job)
+    _run(parser, arguments)

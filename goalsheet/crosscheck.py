@@ -12,7 +12,7 @@ def statements() -> dict[str, str]:
     Each ``<job>.sql`` is preceded by the shared views of ``plans`` and by those of its own folder.
     """
     found = {}
-    for path in sorted(_PACKAGE.rglob("*.sql")):
+    for path in sorted([*_PACKAGE.glob("plans/**/*.sql"), *_PACKAGE.glob("streaming/*.sql")]):
         if path.name == _SHARED_VIEWS:
             continue
         statement = path.read_text(encoding="utf-8")

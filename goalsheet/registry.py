@@ -1,22 +1,32 @@
-"""Finds the jobs: the public functions of every ``jobs`` module in the package."""
+"""Finds the jobs: the public functions of the ``jobs`` modules in ``plans`` and ``streaming``."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import goalsheet
+from goalsheet import plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. Each takes a session, a data folder and keyword options."""
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every football job by name. Each takes a session, a data folder and keyword options."""
     jobs = {}
-    for found in pkgutil.walk_packages(goalsheet.__path__, "goalsheet."):
-        if found.name.endswith(".jobs"):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if found.name.endswith(".jobs"):
+                jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

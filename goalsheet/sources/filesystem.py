@@ -26,10 +26,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def file_size(spark: SparkSession, location: str) -> int:
     filesystem, path = _resolve(spark, location)
-    if filesystem.exists(path):
-        raise FileExistsError(location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    return filesystem.getFileStatus(path).getLen()
+
+
+class TemporaryFolder:
+    """A new folder that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._filesystem, self._path = _resolve(spark, location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

@@ -1,24 +1,22 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.session import is_local
-from goalsheet.sources.filesystem import make_temporary_folder
+from goalsheet.sources.filesystem import TemporaryFolder
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+    """The session's checkpoint folder. Only a local session may fall back on its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="goalsheet-"))
-    return context.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def unused_path(spark: SparkSession, purpose: str) -> str:
@@ -29,11 +27,22 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
-    The rows are kept as Parquet until the application ends. Unlike a checkpoint, that leaves
-    readers with column pruning and the optimizer with a true size.
+    The rows are kept as Parquet until they are released or the application ends. Unlike a
+    checkpoint, that leaves readers with column pruning and the optimizer with a true size.
     """
     spark = rows.sparkSession
-    folder = unused_path(spark, "scratch")
-    make_temporary_folder(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
+    rows.write.parquet(f"{folder.location}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of ``materialize`` results that nothing will read again.
+
+    Any other DataFrame is left alone, so no input can be removed this way.
+    """
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.session import temporary_settings
 from goalsheet.sources.csv_files import parse_lines, read_csv, stage_files, write_csv
-from goalsheet.sources.filesystem import make_temporary_folder
+from goalsheet.sources.filesystem import TemporaryFolder
 from goalsheet.sources.schemas import CSV_LINES, LEAGUES, MATCH_RESULTS, TABLES
 from goalsheet.sources.scratch import materialize, shared_folder
 from goalsheet.sources.store import TableStore, append_new
@@ -63,7 +63,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+        TemporaryFolder(spark, str(tmp_path))
 
 
 def test_the_schema_check_names_every_problem(spark, tmp_path):
