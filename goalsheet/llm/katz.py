@@ -79,7 +79,7 @@ class _Chunk:
         return self._grams[order - 1]
 
     def contexts(self, order: int) -> _Grams:
-        """The ``order - 1`` tokens before each token, cut short by the start of the document."""
+        """The ``order - 1`` tokens before each token, padded with start marks."""
         shorter = self.grams(order - 1)
         of_token = np.roll(shorter.of_token, 1) + 1
         of_token[self.starts] = 0
