@@ -15,7 +15,13 @@ from goalsheet.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
-_REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a task pre-aggregates can depend on the order of its rows. If a retry after a lost
+    # executor gives other output, its readers must all start again rather than mix the two.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def share_library(spark: SparkSession) -> None:
@@ -32,7 +38,7 @@ def share_library(spark: SparkSession) -> None:
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and free the shuffle files at once: they can outweigh the corpus."""
-    with temporary_settings(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _STORE_SETTINGS):
         return materialize(rows)
 
 
