@@ -1,9 +1,10 @@
 """Connectivity in an undirected graph, given as links between a ``source`` and a ``target``.
 
 Both algorithms loop until they are done, however long the chains are. Every pass is stored, so
-plans stay short and a lost executor costs one pass at most.
+plans stay short and a lost executor costs one pass at most, and superseded passes are freed.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.reshape import stack_roles
-from goalsheet.sources.scratch import materialize
+from goalsheet.sources.scratch import Pile, materialize, release
 
 _ENDS = ("source", "target")
 
+# The search rewrites its links once this share of the nodes they had has been settled.
+_SHRINK_SHARE = 0.25
+
 
 def _each_link_once(links: DataFrame) -> DataFrame:
     return links.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
@@ -57,10 +61,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not levels or not links.isEmpty():
         leaders = materialize(_elect_leaders(links, F.lit(len(levels))))
         levels.append(leaders)
+        merged = superseded = links
         for end in _ENDS:
-            links = lookup(links, leaders.toDF(end, "leader"), [end], "inner")
-            links = links.drop(end).withColumnRenamed("leader", end)
-        links = materialize(_each_link_once(links.where(F.col("source") != F.col("target"))))
+            merged = lookup(merged, leaders.toDF(end, "leader"), [end], "inner")
+            merged = merged.drop(end).withColumnRenamed("leader", end)
+        links = materialize(_each_link_once(merged.where(F.col("source") != F.col("target"))))
+        release(superseded)
 
     roots = levels.pop()
     for leaders in reversed(levels):
@@ -73,27 +79,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, components, ["leader"]).drop("leader")
 
 
+def _without_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        links = lookup(links, nodes.select(F.col("node").alias(end)), [end], "anti")
+    return links
+
+
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Per linked ``node``, the ``hops`` to the nearest of the ``origins`` and which ``origin``.
 
     The lowest origin wins a tie, and both are null if none can be reached. This is a breadth-first
-    search from all origins at once, in which each pass stores only the newly reached nodes.
+    search from all origins at once. Each pass stores only the newly reached nodes, and the links
+    of the nodes that the search has left behind are dropped as it goes.
     """
-    neighbours = _neighbours(materialize(_each_link_once(links)))
-    frontier = materialize(origins.toDF("node").withColumn("origin", F.col("node")))
-    levels = [frontier]
-    while not frontier.isEmpty():
+    links = materialize(_each_link_once(links))
+    nodes = materialize(_neighbours(links).select("node").distinct())
+    at_origin = origins.toDF("node").select("node", F.lit(0).cast("long"), "node")
+    frontier = materialize(at_origin.toDF("node", "hops", "origin"))
+    older, recent = Pile(frontier), []
+    linked, settled = nodes.count(), 0
+    for hops in itertools.count(1):
+        recent.append(frontier)
+        if len(recent) > 2:
+            older.add(recent.pop(0))
+        if not (size := frontier.count()):
+            break
+        if settled > _SHRINK_SHARE * linked:
+            superseded = links
+            links = materialize(_without_nodes(links, older.rows().union(recent[0])))
+            release(superseded)
+            linked, settled = linked - settled, 0
         reached = (
-            lookup(neighbours, frontier, ["node"], "inner")
+            lookup(_neighbours(links), frontier, ["node"], "inner")
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("origin").alias("origin"))
+            .agg(F.lit(hops).cast("long").alias("hops"), F.min("origin").alias("origin"))
         )
         # Links are two-way, so a neighbour that is not new lies in one of the last two levels.
-        frontier = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "node", "anti"))
-        levels.append(frontier)
-
-    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    nodes = neighbours.select("node").distinct()
-    return nodes.join(reduce(DataFrame.union, numbered), "node", "left").select(
-        "node", F.col("hops").cast("long"), "origin"
-    )
+        frontier = materialize(reached.join(reduce(DataFrame.union, recent), "node", "anti"))
+        settled += size
+    release(links)
+    return nodes.join(reduce(DataFrame.union, recent, older.rows()), "node", "left")

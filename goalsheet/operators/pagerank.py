@@ -12,7 +12,7 @@ from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import STEPS_PER_PLAN, Network
 from goalsheet.operators.reshape import stack_roles
 from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS
-from goalsheet.sources.scratch import materialize
+from goalsheet.sources.scratch import materialize, release
 
 
 def _transitions(links: DataFrame) -> DataFrame:
@@ -21,7 +21,6 @@ def _transitions(links: DataFrame) -> DataFrame:
     ``share`` is the part of the source's score that the target gets, and ``lump`` is the target
     with all sinks counted as one. ``start`` holds each target's uniform score on one of its edges.
     """
-    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     ends = stack_roles(
         links, [], {"node": "source", "out": "weight"}, {"node": "target", "out": F.lit(0)}
     )
@@ -57,11 +56,15 @@ def pagerank(
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
+    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     network = Network(_transitions(links), piece_rows=piece_rows)
+    release(links)
     score = (1 - damping) * F.sum("start") + damping * F.sum(F.col("share") * F.col("value"))
-    scores = network.edges.groupBy("lump").agg(F.sum("start"))
+    stored = scores = network.edges.groupBy("lump").agg(F.sum("start"))
     for step in range(1, iterations):
         scores = network.send(scores).groupBy("lump").agg(score.alias("score"))
         if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return network.send(scores).groupBy("target").agg(score).toDF("node", "score")

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS, hot_keys
+from goalsheet.session import shuffle_partitions
 from goalsheet.sources.scratch import materialize
 
 # Steps in one plan share a single shuffle of the edges, but planning slows down as they add up.
 STEPS_PER_PLAN = 6
 
+# A hash join saves sorting the edges in every step, but cannot spill. It is used while a task has
+# at most this many edges, which bound the values that it has to hold.
+_HASH_JOIN_ROWS = 2_000_000
+
 
 class Network:
     """Stored edges from a ``source`` to a ``target`` node, optionally within groups ``by``.
@@ -26,6 +31,8 @@ class Network:
         self.edges = materialize(edges)
         self.by = tuple(by)
         self._hubs = hot_keys(self.edges, [*by, "source"], piece_rows)
+        edges_per_task = self.edges.count() / shuffle_partitions(edges.sparkSession)
+        self._join_hint = "shuffle_hash" if edges_per_task <= _HASH_JOIN_ROWS else "merge"
 
     def send(self, values: DataFrame) -> DataFrame:
         """The edges with their source's ``value``, from rows of the ``by`` columns, node and value.
@@ -42,4 +49,4 @@ class Network:
             edges = lookup(edges, self._hubs, keys).withColumn("pieces", one_piece)
             values = lookup(values, self._hubs, keys).withColumn("pieces", every_piece)
             keys.append("pieces")
-        return edges.join(values.hint("shuffle_hash"), keys).drop("pieces")
+        return edges.join(values.hint(self._join_hint), keys).drop("pieces")

@@ -42,6 +42,11 @@ class Sequences:
         """The window over a key's pieces, for a table with one summary row per piece."""
         return Window.partitionBy(*self.keys).orderBy("piece")
 
+    def all_pieces(self) -> DataFrame:
+        """All rows with their ``piece``; a short sequence is its own piece 1."""
+        whole = self.whole.withColumn("piece", F.lit(1))
+        return whole if self.split is None else whole.unionByName(self.split)
+
 
 def split_sequences(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int = PIECE_ROWS

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from goalsheet.session import is_local
 from goalsheet.sources.filesystem import TemporaryFolder
 
+_TABLES_PER_TIER = 8
+
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
@@ -24,7 +28,7 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/goalsheet-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
     The rows are kept as Parquet until they are released or the application ends. Unlike a
@@ -32,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
-    rows.write.parquet(f"{folder.location}/rows")
+    rows.write.parquet(f"{folder.location}/rows", partitionBy=partition_by or None)
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder
     return stored
@@ -46,3 +50,32 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if table in _folders:
             _folders.pop(table).remove()
+
+
+class Pile:
+    """The stored tables that a loop produces, folded in tiers so that few are left to read.
+
+    ``like`` gives the columns. Folded tables are sorted, so a filter on ``sorted_by`` skips most.
+    """
+
+    def __init__(self, like: DataFrame, sorted_by: Sequence[str] = ()):
+        self._empty, self._sorted_by = like.limit(0), sorted_by
+        self._tiers: dict[int, list[DataFrame]] = {}
+
+    def add(self, table: DataFrame, tier: int = 0) -> None:
+        """Take over a result of ``materialize``, which may be released from now on."""
+        self._tiers.setdefault(tier, []).append(table)
+        if len(self._tiers[tier]) == _TABLES_PER_TIER:
+            tables = self._tiers.pop(tier)
+            rows = self._union(tables)
+            rows = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+            self.add(materialize(rows), tier + 1)
+            release(*tables)
+
+    def rows(self) -> DataFrame:
+        """All rows so far. They can be read until the next ``add``."""
+        return self._union([table for tables in self._tiers.values() for table in tables])
+
+    def _union(self, tables: list[DataFrame]) -> DataFrame:
+        parts = [table.select(*self._empty.columns) for table in tables]
+        return reduce(DataFrame.union, parts) if parts else self._empty
