@@ -1,59 +1,48 @@
 """Elo ratings per league.
 
-Elo is sequential, but only through the ratings that teams carry from match to match. A league of
-ordinary size is replayed in one go. A league too large for one task, such as an open cup, is cut
-into consecutive pieces that are all replayed at once from guessed starting ratings. Each team's
-closing rating is then handed to its next piece, and the pieces whose start has moved are replayed.
-Every pass settles at least one more piece, and since a wrong start fades with each match, the
-passes needed do not grow with the number of teams.
+Elo is sequential within a league, but only through the ratings that teams carry from match to
+match. Each league is cut into consecutive pieces of bounded size, most into a single one. Wave n
+replays the n-th piece of every league, once, and addresses each team's exact figures to the next
+piece in which it plays.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalsheet.operators.joins import lookup
 from goalsheet.operators.sequences import split_sequences
 from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS
 from goalsheet.plans.matches import TEAMS, home_margin, played_rows
-from goalsheet.sources.scratch import materialize
+from goalsheet.sources.scratch import Pile, materialize, release
 
 # A new team's rating, the most that one match can move it, and the gap that means odds of 10 to 1.
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
-# A starting rating has settled when it moves by no more than rounding noise.
-_SETTLED = 1e-10
-# How many of a team's earlier pieces a correction is carried through in one pass.
-_HANDOVER_REACH = 32
-
-_PIECE = ("league_id", "piece")
-_REPLAYED = (
-    "league_id long, piece int, team_id long, nr_matches long,"
-    " start double, rating double, peak double, memory double"
-)
+_TEAM = ["league_id", "team_id"]
+_FIGURES = "league_id long, team_id long, nr_matches long, rating double, peak_rating double"
 
 
-def _replay(matches: GroupedData, k_factor: float, starts: GroupedData | None = None) -> DataFrame:
-    """One row per piece and team, replayed from ``starts`` or else from the initial rating.
+def _replay(matches: DataFrame, carried: DataFrame, k_factor: float) -> DataFrame:
+    """The figures of each team after one piece of its league, given those ``carried`` into it.
 
-    The task functions are closures, so that executors need not have this package installed.
+    The task function is a closure, so that executors need not have this package installed.
     """
 
-    def replay(piece: pa.Table, known: dict[int, float]) -> pa.Table:
+    def replay(piece: pa.Table, known: pa.Table) -> pa.Table:
         piece = piece.sort_by([("date", "ascending"), ("id", "ascending")])
         both_sides = np.concatenate([piece[side].to_numpy() for side in TEAMS])
         teams, slots, counts = np.unique(both_sides, return_inverse=True, return_counts=True)
         homes, aways = slots.reshape(2, -1).tolist()
-        start = [known.get(team, INITIAL_RATING) for team in teams.tolist()]
 
-        # ``memory`` is the share of a change in a team's own start that reaches its final rating.
-        rating, peak, memory = start.copy(), start.copy(), [1.0] * len(start)
-        steepness = k_factor * math.log(10) / SCALE
+        def so_far(figure: str, of_newcomer: float) -> np.ndarray:
+            values = np.full(len(teams), of_newcomer)
+            values[np.searchsorted(teams, known["team_id"])] = known[figure]
+            return values
+
+        rating, peak = (so_far(name, INITIAL_RATING).tolist() for name in ("rating", "peak_rating"))
         for home, away, score in zip(homes, aways, piece["score"].to_numpy().tolist()):
             expected = 1.0 / (1.0 + 10.0 ** ((rating[away] - rating[home]) / SCALE))
             gain = k_factor * (score - expected)
@@ -62,54 +51,21 @@ def _replay(matches: GroupedData, k_factor: float, starts: GroupedData | None =
             gainer = home if gain > 0.0 else away
             if rating[gainer] > peak[gainer]:
                 peak[gainer] = rating[gainer]
-            kept = 1.0 - steepness * expected * (1.0 - expected)
-            memory[home] *= kept
-            memory[away] *= kept
-
-        labels = {key: pa.repeat(piece[key][0], len(teams)) for key in _PIECE}
-        figures = {"start": start, "rating": rating, "peak": peak, "memory": memory}
-        return pa.table({**labels, "team_id": teams, "nr_matches": counts, **figures})
-
-    def resume(piece: pa.Table, known: pa.Table) -> pa.Table:
-        return replay(piece, dict(zip(known["team_id"].to_pylist(), known["start"].to_pylist())))
 
-    def begin(piece: pa.Table) -> pa.Table:
-        return replay(piece, {})
+        labels = {"league_id": pa.repeat(piece["league_id"][0], len(teams)), "team_id": teams}
+        counts += so_far("nr_matches", 0)
+        return pa.table({**labels, "nr_matches": counts, "rating": rating, "peak_rating": peak})
 
-    if starts is None:
-        return matches.applyInArrow(begin, _REPLAYED)
-    return matches.cogroup(starts).applyInArrow(resume, _REPLAYED)
+    leagues = matches.groupBy("league_id").cogroup(carried.groupBy("league_id"))
+    return leagues.applyInArrow(replay, _FIGURES)
 
 
-def _handed_over_start() -> Column:
-    """A team's start in a piece, from its earlier pieces, each corrected for its own new start."""
-
-    def carry(start: Column, piece: Column) -> Column:
-        return piece["rating"] + piece["memory"] * F.coalesce(start - piece["start"], F.lit(0))
-
-    earlier = (
-        Window.partitionBy("league_id", "team_id")
-        .orderBy("piece")
-        .rowsBetween(-_HANDOVER_REACH, -1)
-    )
-    pieces = F.collect_list(F.struct("start", "rating", "memory")).over(earlier)
-    return F.coalesce(F.aggregate(pieces, F.lit(None).cast("double"), carry), F.lit(INITIAL_RATING))
-
-
-def _replay_until_settled(matches: DataFrame, k_factor: float) -> DataFrame:
-    replayed = materialize(_replay(matches.groupBy(*_PIECE), k_factor))
-    while True:
-        handed_over = replayed.withColumn("new_start", _handed_over_start())
-        moved = handed_over.where(F.abs(F.col("new_start") - F.col("start")) > _SETTLED)
-        stale = materialize(moved.select(*_PIECE).distinct())
-        if stale.isEmpty():
-            return replayed
-        starts = handed_over.select(*_PIECE, "team_id", F.col("new_start").alias("start"))
-        stale_matches, stale_starts = (
-            lookup(rows, stale, _PIECE, "semi").groupBy(*_PIECE) for rows in (matches, starts)
-        )
-        again = _replay(stale_matches, k_factor, stale_starts)
-        replayed = materialize(lookup(replayed, stale, _PIECE, "anti").unionByName(again))
+def _handovers(pieces: DataFrame) -> DataFrame:
+    """For each team and each ``next_piece`` it plays in, the ``piece`` its figures come from."""
+    later = pieces.where(F.col("piece") > 1)
+    arrivals = later.select("league_id", F.explode(F.array(*TEAMS)), "piece").distinct()
+    before = F.lag("next_piece", default=1).over(Window.partitionBy(*_TEAM).orderBy("next_piece"))
+    return arrivals.toDF(*_TEAM, "next_piece").withColumn("piece", before)
 
 
 def elo_ratings(
@@ -120,11 +76,16 @@ def elo_ratings(
         "league_id", "date", "id", *TEAMS, ((F.signum(home_margin()) + 1) / 2).alias("score")
     )
     leagues = split_sequences(results, ["league_id"], ["date", "id"], piece_rows)
-    replayed = _replay(leagues.whole.withColumn("piece", F.lit(0)).groupBy("league_id"), k_factor)
-    if leagues.split is not None:
-        replayed = replayed.unionByName(_replay_until_settled(leagues.split, k_factor))
-    return replayed.groupBy("league_id", "team_id").agg(
-        F.sum("nr_matches").alias("nr_matches"),
-        F.max_by("rating", "piece").alias("rating"),
-        F.max("peak").alias("peak_rating"),
-    )
+    pieces = materialize(leagues.all_pieces(), partition_by=["piece"])
+    handovers = materialize(_handovers(pieces), partition_by=["piece"])
+    (waves,) = handovers.agg(F.coalesce(F.max("next_piece"), F.lit(1))).first()
+
+    nobody = matches.sparkSession.createDataFrame([], f"{_FIGURES}, next_piece int")
+    figures = Pile(nobody, sorted_by=["next_piece"])
+    for wave in range(1, waves + 1):
+        in_wave = F.col("piece") == wave
+        carried = figures.rows().where(F.col("next_piece") == wave)
+        replayed = _replay(pieces.where(in_wave), carried, k_factor)
+        figures.add(materialize(replayed.join(handovers.where(in_wave), _TEAM, "left")))
+    release(pieces, handovers)
+    return figures.rows().where(F.col("next_piece").isNull()).drop("next_piece")

@@ -3,33 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalsheet.functions.seasons import start_year, start_year_at
+from goalsheet.operators.joins import lookup
 from goalsheet.plans.matches import (
     LEAGUE_SEASON,
     SCORE,
     TEAMS,
-    each_match_once,
     filled,
     home_margin,
     is_played,
     played_matches,
 )
-from goalsheet.plans.ratings.goal_model import GoalModel, outcome_probabilities
-
-# A season weighs this much of the one after it, but never less than the floor.
-_YEARLY_DECAY = 0.85
-_WEIGHT_FLOOR = 0.2
+from goalsheet.plans.ratings.goal_model import (
+    DEFAULT_SETTINGS,
+    GoalModel,
+    Settings,
+    outcome_probabilities,
+)
 
 _OUTCOMES = ("home", "draw", "away")
 
 
-def _recency_weight(season: str | None) -> Column:
-    def year(label: Column) -> Column:
-        return F.substring(label, 1, 4).try_cast("int")
-
-    seasons_between = F.greatest(year(F.lit(season)) - year(F.col("season")) - 1, F.lit(0))
-    return F.greatest(F.pow(_YEARLY_DECAY, seasons_between), F.lit(_WEIGHT_FLOOR))
-
-
 def _errors(forecasts: DataFrame, metric: str, model: Column, baseline: Column) -> DataFrame:
     return forecasts.agg(
         F.lit(metric).alias("metric"),
@@ -40,16 +34,22 @@ def _errors(forecasts: DataFrame, metric: str, model: Column, baseline: Column)
 
 
 def fixture_forecasts(matches: DataFrame) -> DataFrame:
-    """Expected goals and outcome probabilities for the fixtures that have no score yet.
+    """Expected goals and outcome probabilities for every announced match that has no score yet.
 
-    These are the scoreless matches of the latest season with a result, and of later seasons.
+    ``matches`` are those standing after the feed; the announced ones have a ``last_message_id``.
+    A match is ``overdue`` if its league already has a result from a later date.
     """
-    season = F.col("season")
-    (latest,) = matches.where(is_played()).agg(F.max(season)).first()
-    home, away = map(F.col, TEAMS)
-    is_open = (season >= latest) & (home != away) & F.coalesce(*SCORE).isNull()
-    fixtures = each_match_once(matches.where(is_open), *LEAGUE_SEASON, "date", *TEAMS)
-    model = GoalModel.fit(matches.where(filled("season")), _recency_weight(latest))
+    season, date = F.col("season"), F.col("date")
+    # Only results whose label and date bear each other out say how far a league has got.
+    results = matches.where(is_played() & (start_year(season) == start_year_at(date)))
+    progress = results.groupBy("league_id").agg(F.max(date).alias("last_result"))
+    (latest,) = results.agg(F.max(season)).first()
+    model = GoalModel.fit(matches.where(filled("season")), DEFAULT_SETTINGS.recency_weight(latest))
+
+    announced = matches.where(filled("last_message_id") & F.coalesce(*SCORE).isNull())
+    overdue = F.coalesce(date < F.col("last_result"), F.lit(False)).alias("overdue")
+    fixtures = lookup(announced, progress, ["league_id"])
+    fixtures = fixtures.select("id", *LEAGUE_SEASON, "date", *TEAMS, overdue)
     return model.predict(fixtures).select("*", *outcome_probabilities())
 
 
@@ -59,8 +59,9 @@ class Backtest:
     There are no forecasts if there is nothing to learn from.
     """
 
-    def __init__(self, matches: DataFrame, season: str):
-        self.model = GoalModel.fit(matches.where(F.col("season") < season), _recency_weight(season))
+    def __init__(self, matches: DataFrame, season: str, settings: Settings = DEFAULT_SETTINGS):
+        earlier = matches.where(F.col("season") < season)
+        self.model = GoalModel.fit(earlier, settings.recency_weight(season), settings)
         is_held_out = (F.col("season") == season) & F.lit(self.model.seen.matches > 0)
         self._held_out = played_matches(matches.where(is_held_out))
 

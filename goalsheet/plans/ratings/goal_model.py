@@ -9,16 +9,63 @@ from goalsheet.functions.arithmetic import sum_or_zero
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import Network
 from goalsheet.plans.matches import SCORE, TEAMS, each_match_once, is_played, sides
-from goalsheet.plans.ratings.strength import fit_strengths, opponent_to_team
-from goalsheet.sources.scratch import materialize
+from goalsheet.sources.scratch import materialize, release
 
-_PRIOR_GOALS = 8
-_ITERATIONS = 2
 # Scales the logistic curve to the normal distribution function.
 _LOGISTIC_SCALE = 1.702
 _LEAST_PROBABILITY = 1e-4
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How a goal model is fitted. The defaults did best in forecasting the season 2014/2015.
+
+    ``prior_goals`` at par are added for every team, which holds teams with few matches near the
+    average. A season weighs ``yearly_decay`` of the one after it, but at least ``weight_floor``.
+    """
+
+    prior_goals: float = 4
+    iterations: int = 2
+    yearly_decay: float = 0.85
+    weight_floor: float = 0.2
+
+    def recency_weight(self, season: str | None) -> Column:
+        """The weight of a match in a forecast for ``season``."""
+
+        def year(label: Column) -> Column:
+            return F.substring(label, 1, 4).try_cast("int")
+
+        seasons_between = F.greatest(year(F.lit(season)) - year(F.col("season")) - 1, F.lit(0))
+        return F.greatest(F.pow(self.yearly_decay, seasons_between), F.lit(self.weight_floor))
+
+
+DEFAULT_SETTINGS = Settings()
+
+
+def _fit_strengths(
+    network: Network, par_scored: Column, par_conceded: Column, settings: Settings
+) -> DataFrame:
+    """Stored ``attack`` and ``defence`` per ``team_id``, fitted in turn (Maher, 1982).
+
+    An edge holds the goals that its target ``scored`` and ``conceded`` against its source, and the
+    par expressions say what an average team would have.
+    """
+
+    def rate(goals: str, par: Column, edges: DataFrame) -> DataFrame:
+        prior = settings.prior_goals
+        strength = (F.sum(goals) + prior) / (F.sum(par * F.col("value")) + prior)
+        return edges.groupBy("target").agg(strength.alias(goals))
+
+    edges, attacks = network.edges.withColumn("value", F.lit(1.0)), []
+    for _ in range(settings.iterations):
+        attacks.append(materialize(rate("scored", par_scored, edges)))
+        defence = rate("conceded", par_conceded, network.send(attacks[-1]))
+        edges = network.send(defence)
+    fitted = materialize(attacks[-1].join(defence, "target").toDF("team_id", "attack", "defence"))
+    release(*attacks)
+    return fitted
+
+
 @dataclass(frozen=True)
 class GoalModel:
     """The teams' attack and defence strengths, and the goals of an average home and away side.
@@ -33,7 +80,9 @@ class GoalModel:
     seen: Row
 
     @classmethod
-    def fit(cls, matches: DataFrame, weight: Column | float = 1.0) -> "GoalModel":
+    def fit(
+        cls, matches: DataFrame, weight: Column | float = 1.0, settings: Settings = DEFAULT_SETTINGS
+    ) -> "GoalModel":
         """Learn from the played matches, each counted once and with its ``weight``."""
         played = matches.where(is_played()).withColumn("weight", F.lit(weight))
         goal, conceded, weight = F.col("goal"), F.col("conceded"), F.col("weight")
@@ -48,7 +97,7 @@ class GoalModel:
         }
         network = Network(
             sides(each_match_once(played, *TEAMS, *SCORE, "weight"), "weight")
-            .groupBy(*opponent_to_team())
+            .groupBy(F.col("opponent_id").alias("source"), F.col("team_id").alias("target"))
             .agg(
                 F.sum(weight * goal).alias("scored"),
                 F.sum(weight * conceded).alias("conceded"),
@@ -63,14 +112,14 @@ class GoalModel:
         away_par = (seen.away_goals + 1) / (seen.matches + 1)
 
         hosted, visited = F.col("hosted"), F.col("visited")
-        strengths = fit_strengths(
+        strengths = _fit_strengths(
             network,
             par_scored=hosted * home_par + visited * away_par,
             par_conceded=hosted * away_par + visited * home_par,
-            prior=_PRIOR_GOALS,
-            iterations=_ITERATIONS,
+            settings=settings,
         )
-        return cls(materialize(strengths), home_par, away_par, seen)
+        release(network.edges)
+        return cls(strengths, home_par, away_par, seen)
 
     def predict(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home`` and ``expected_away``. A team never seen counts as average."""

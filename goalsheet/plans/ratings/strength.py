@@ -1,116 +1,178 @@
-"""Attack and defence strengths (Maher, 1982).
+"""Attack and defence strengths per season (Maher, 1982).
 
 A team is expected to score par goals times its attack times its opponent's defence, so 1 is
 average, and a high attack and a low defence are good. The two are fitted in turn.
+
+A season's teams are dealt once into blocks with a bounded number of matches, and a team with too
+many is dealt into several. In a step, each block rates its teams and sends the blocks of their
+opponents one sum per opponent; the matches are never regrouped. The task functions are closures,
+so that executors need not have this package installed.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
-from goalsheet.operators.propagation import STEPS_PER_PLAN, Network
-from goalsheet.operators.skew import ITERATIVE_PIECE_ROWS, per_group
-from goalsheet.plans.matches import SCORE, TEAMS, played_rows, sides
-from goalsheet.sources.scratch import materialize
+from goalsheet.operators.propagation import STEPS_PER_PLAN
+from goalsheet.plans.matches import filled, played_matches, sides
+from goalsheet.sources.scratch import materialize, release
 
 ITERATIONS = 10
+BLOCK_ROWS = 100_000
+
+# Goals at par that are added for every team.
+_PRIOR = 1
+
+_BLOCK = ("season", "block")
+# Each match of a block adds the strength of ``teams[own]`` to the sum number ``sum_of``, which is
+# for the team ``to_team`` in the block ``to_block``.
+_BLOCKS = (
+    "season string, block long, par double, teams array<long>, scored array<double>,"
+    " conceded array<double>, own binary, sum_of binary, to_block array<long>, to_team array<long>"
+)
+_SUMS = "season string, block long, rates string, teams array<long>, sums array<double>"
+_RATINGS = "season string, team_id long, attack double, defence double"
+
+
+def _sizes(games: DataFrame, block_rows: int) -> DataFrame:
+    """The goals and the number of blocks of each season, and of each team that needs several."""
+    season_and_team = games.groupingSets([["season"], ["season", "team_id"]], "season", "team_id")
+    return season_and_team.agg(
+        F.ceil(F.count("*") / block_rows).alias("blocks"),
+        F.avg("goal").alias("par"),
+        F.sum("goal").alias("all_scored"),
+        F.sum("conceded").alias("all_conceded"),
+    ).where(~filled("team_id") | (F.col("blocks") > 1))
+
+
+def _dealt(games: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give each row of ``sides`` its ``block``, and say which blocks its opponent is in."""
+
+    def first_block(team: str) -> Column:
+        return F.pmod(F.xxhash64(team), F.col("blocks"))
+
+    hubs = sizes.where(filled("team_id")).drop("par").withColumnRenamed("blocks", "spread")
+    opponents = hubs.select("season", "team_id", "spread").toDF("season", "opponent_id", "copies")
+    games = lookup(games, sizes.where(~filled("team_id"))["season", "blocks", "par"], ["season"])
+    games = lookup(lookup(games, hubs, ["season", "team_id"]), opponents, ["season", "opponent_id"])
+    block = (first_block("team_id") + F.pmod(F.xxhash64("id"), F.col("spread"))) % F.col("blocks")
+    games = games.fillna(1, ["spread", "copies"])
+    games = games.withColumns({"block": block, "opponent_block": first_block("opponent_id")})
+    return games.drop("id", "side", "spread")
+
+
+def _blocks(dealt: DataFrame) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        games = {name: rows[name].to_numpy() for name in rows.column_names if name != "season"}
+        teams, first, own = np.unique(games["team_id"], return_index=True, return_inverse=True)
+
+        def total(goals: str, over_all_blocks: str) -> np.ndarray:
+            known = games[over_all_blocks][first]
+            return np.where(np.isnan(known), np.bincount(own, games[goals]), known)
+
+        copies = games["copies"]
+        game = np.repeat(np.arange(len(own)), copies)
+        copy = np.arange(len(game)) - np.repeat(np.cumsum(copies) - copies, copies)
+        to_block = (games["opponent_block"][game] + copy) % games["blocks"][0]
+        opponents, opponent = np.unique(games["opponent_id"], return_inverse=True)
+        sums, sum_of = np.unique(to_block * len(opponents) + opponent[game], return_inverse=True)
+        packed = {
+            "teams": teams,
+            "scored": total("goal", "all_scored"),
+            "conceded": total("conceded", "all_conceded"),
+            "own": own[game].astype("<i4").tobytes(),
+            "sum_of": sum_of.astype("<i4").tobytes(),
+            "to_block": sums // len(opponents),
+            "to_team": opponents[sums % len(opponents)],
+        }
+        labels = {name: rows[name][:1] for name in (*_BLOCK, "par")}
+        return pa.table(labels | {name: [value] for name, value in packed.items()})
+
+    return dealt.groupBy(*_BLOCK).applyInArrow(pack, _BLOCKS)
+
+
+def _rater(goals: str) -> Callable[[pa.Table, pa.Table], np.ndarray]:
+    """A function that rates a block's teams by their ``goals`` and the sums it received."""
+
+    def rate(block: pa.Table, received: pa.Table) -> np.ndarray:
+        teams, totals = (pc.list_flatten(block[name]).to_numpy() for name in ("teams", goals))
+        received = received.filter(pc.equal(received["rates"], goals))
+        named, sums = (pc.list_flatten(received[name]).to_numpy() for name in ("teams", "sums"))
+        slots = np.searchsorted(teams, named) % len(teams)
+        faced = np.bincount(slots, sums * (teams[slots] == named), len(teams))
+        return (totals + _PRIOR) / (block["par"][0].as_py() * faced + _PRIOR)
+
+    return rate
+
+
+def _sender(rate: Callable, rates_next: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives a block's sums of ``rate``, as a row per receiving block."""
+
+    def send(block: pa.Table, received: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        own, sum_of = (np.frombuffer(block[name][0].as_py(), "<i4") for name in ("own", "sum_of"))
+        sums = np.bincount(sum_of, rate(block, received)[own])
+        receivers, starts = np.unique(block["to_block"][0].values, return_index=True)
+        offsets = np.append(starts, len(sums))
+        return pa.table(
+            {
+                "season": pa.repeat(block["season"][0], len(receivers)),
+                "block": receivers,
+                "rates": pa.repeat(rates_next, len(receivers)),
+                "teams": pa.ListArray.from_arrays(offsets, block["to_team"][0].values),
+                "sums": pa.ListArray.from_arrays(offsets, sums),
+            }
+        )
 
-_SEASON_PRIOR = 1
+    return send
 
 
-def opponent_to_team() -> list[Column]:
-    """The ends of the edge along which a row of ``sides`` learns its opponent's strength."""
-    return [F.col("opponent_id").alias("source"), F.col("team_id").alias("target")]
+def _fit(blocks: DataFrame, iterations: int) -> DataFrame:
+    attack, defence = _rater("scored"), _rater("conceded")
 
+    def step(function: Callable, sums: DataFrame, schema: str = _SUMS) -> DataFrame:
+        return blocks.groupBy(*_BLOCK).cogroup(sums.groupBy(*_BLOCK)).applyInArrow(function, schema)
 
-def fit_strengths(
-    network: Network, par_scored: Column, par_conceded: Column, prior: float, iterations: int
-) -> DataFrame:
-    """``attack`` and ``defence`` per ``team_id`` and group of the network.
+    def report(block: pa.Table, received: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        teams = block["teams"][0].values
+        labels = {"season": pa.repeat(block["season"][0], len(teams)), "team_id": teams}
+        strengths = {"attack": attack(block, received), "defence": defence(block, received)}
+        return pa.table(labels | strengths)
 
-    An edge holds the goals that its target ``scored`` and ``conceded`` against its source, and the
-    par expressions say what an average team would have. ``prior`` goals at par are added for every
-    team, which holds teams with few matches near the average.
-    """
-    team = [*network.by, "target"]
-
-    def rate(goals: str, par: Column, opponents: DataFrame | None) -> DataFrame:
-        if opponents is None:
-            edges = network.edges.withColumn("value", F.lit(1.0))
-        else:
-            edges = network.send(opponents)
-        strength = (F.sum(goals) + prior) / (F.sum(par * F.col("value")) + prior)
-        return edges.groupBy(*team).agg(strength.alias(goals))
-
-    defence = None
-    for remaining in reversed(range(iterations)):
-        attack = rate("scored", par_scored, defence)
-        # Counting down makes the last attack, which is needed twice, one of those stored.
+    send_ones = _sender(lambda block, _: np.ones(len(block["teams"][0])), "scored")
+    stored = defences = blocks.groupBy(*_BLOCK).applyInArrow(lambda b: send_ones(b, None), _SUMS)
+    for remaining in reversed(range(iterations - 1)):
+        attacks = step(_sender(attack, "conceded"), defences)
+        defences = step(_sender(defence, "scored"), attacks)
+        # Counting down makes the last sums, which are needed twice, some of those stored.
         if remaining % (STEPS_PER_PLAN // 2) == 0:
-            attack = materialize(attack)
-        defence = rate("conceded", par_conceded, attack)
-    return attack.join(defence, team).toDF(*network.by, "team_id", "attack", "defence")
+            defences = materialize(defences)
+            release(stored)
+            stored = defences
+    return step(report, defences.union(step(_sender(attack, "conceded"), defences)), _RATINGS)
 
 
 def attack_defence_ratings(
-    matches: DataFrame, iterations: int = ITERATIONS, piece_rows: int = ITERATIVE_PIECE_ROWS
+    matches: DataFrame, iterations: int = ITERATIONS, piece_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Strengths per season over all leagues, par being the season's goals per team and match.
 
-    Seasons are independent. One that is counted at ``piece_rows`` matches or fewer is fitted
-    within a task, and larger ones take a shuffle per step.
+    A block holds about ``piece_rows`` sides of matches.
     """
     if iterations < 1:
         raise ValueError("Fitting strengths needs at least one iteration")
-    return per_group(
-        played_rows(matches, "season"),
-        ["season"],
-        gathered=partial(_fit_small_seasons, iterations=iterations),
-        spread=partial(_fit_large_seasons, iterations=iterations, piece_rows=piece_rows),
-        piece_rows=piece_rows,
-    )
-
-
-def _fit_large_seasons(results: DataFrame, iterations: int, piece_rows: int) -> DataFrame:
-    meetings = (
-        sides(results.distinct(), "season")
-        .groupBy("season", *opponent_to_team())
-        .agg(
-            F.count("*").alias("matches"),
-            F.sum("goal").alias("scored"),
-            F.sum("conceded").alias("conceded"),
-        )
-    )
-    mean_goals = F.sum(F.col("scored") + F.col("conceded")) / (2 * F.sum("matches"))
-    means = meetings.groupBy("season").agg(mean_goals.alias("mean"))
-    edges = lookup(meetings, means, ["season"]).withColumn("par", F.col("matches") * F.col("mean"))
-    network = Network(edges.drop("matches", "mean"), ["season"], piece_rows)
-    return fit_strengths(network, F.col("par"), F.col("par"), _SEASON_PRIOR, iterations)
-
-
-def _fit_small_seasons(results: DataFrame, iterations: int) -> DataFrame:
-    def fit(season: pa.Table) -> pa.Table:
-        def both_sides(columns: tuple[str, str]) -> np.ndarray:
-            return np.concatenate([season[column].to_numpy() for column in columns])
-
-        team_ids, team = np.unique(both_sides(TEAMS), return_inverse=True)
-        opponent, goals = np.roll(team, season.num_rows), both_sides(SCORE)
-        scored, conceded, par = np.bincount(team, goals), np.bincount(opponent, goals), goals.mean()
-
-        def rate(totals: np.ndarray, opponents: np.ndarray) -> np.ndarray:
-            faced = np.bincount(team, opponents[opponent])
-            return (totals + _SEASON_PRIOR) / (par * faced + _SEASON_PRIOR)
-
-        defence = np.ones(len(team_ids))
-        for _ in range(iterations):
-            attack = rate(scored, defence)
-            defence = rate(conceded, attack)
-        labels = {"season": pa.repeat(season["season"][0], len(team_ids)), "team_id": team_ids}
-        return pa.table({**labels, "attack": attack, "defence": defence})
-
-    schema = "season string, team_id long, attack double, defence double"
-    return results.distinct().groupBy("season").applyInArrow(fit, schema)
+    results = materialize(played_matches(matches, "season"))
+    games = sides(results, "id", "season")
+    sizes = materialize(_sizes(games, piece_rows))
+    blocks = materialize(_blocks(_dealt(games, sizes)))
+    release(results, sizes)
+    once_each = [F.min(name).alias(name) for name in ("attack", "defence")]
+    return _fit(blocks, iterations).groupBy("season", "team_id").agg(*once_each)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from statistics import mean
 
 import pytest
@@ -99,7 +100,7 @@ def test_splitting_hot_keys_leaves_ratings_unchanged(
     assert_close(rated, brute_force(played(awkward_dir)))
 
 
-def test_elo_of_a_cup_settles_in_fewer_passes_than_it_has_pieces(spark, data_dir, monkeypatch):
+def test_elo_replays_each_match_of_a_cup_once_in_bounded_pieces(spark, data_dir, monkeypatch):
     rng = random.Random(3)
     pairs = [rng.sample(range(1, 1500), 2) for _ in range(6000)]
     cup = [
@@ -107,13 +108,17 @@ def test_elo_of_a_cup_settles_in_fewer_passes_than_it_has_pieces(spark, data_dir
         for n, (home, away) in enumerate(pairs)
     ]
     folder = data_dir(match_results=cup)
-    passes, replay = [], elo._replay
-    monkeypatch.setattr(elo, "_replay", lambda *given: passes.append(1) or replay(*given))
+    sizes, replay = [], elo._replay
 
+    def counting(matches, *rest):
+        sizes.append(matches.count())
+        return replay(matches, *rest)
+
+    monkeypatch.setattr(elo, "_replay", counting)
     rated = elo.elo_ratings(read_matches(spark, folder), piece_rows=150)
 
     assert_close(rated, replay_elo(played(folder)))
-    assert len(passes) < 20
+    assert (sum(sizes), max(sizes)) == (6000, 150)
 
 
 def test_pagerank_when_every_team_has_lost(spark, data_dir):
@@ -201,7 +206,7 @@ def test_there_are_no_forecasts_without_training_matches(spark, data_dir):
     assert jobs.expected_goals_model(spark, folder).collect() == []
 
 
-def test_only_open_fixtures_of_the_current_season_are_forecast(spark, data_dir):
+def test_only_announced_fixtures_that_are_still_open_are_forecast(spark, data_dir):
     history = [match(n, *pair) for n, pair in enumerate([(1, 2, 4, 0), (2, 1, 0, 3)] * 20)]
     abandoned = match(50, 1, 2, None, None, season="2014/2015")
     announced = [upsert(n, match(n, 2, 1, None, None)) for n in (60, 61, 62)]
@@ -215,6 +220,26 @@ def test_only_open_fixtures_of_the_current_season_are_forecast(spark, data_dir):
     assert forecast.p_home + forecast.p_draw + forecast.p_away == pytest.approx(1)
 
 
+def test_no_open_fixture_is_lost_to_a_later_season_or_a_junk_label(spark, data_dir):
+    next_autumn = datetime(2016, 9, 1)
+    results = [
+        match(1, 1, 2),
+        match(2, 3, 4, league=2, season="2016/2017", when=next_autumn),
+        match(3, 1, 2, season="zzz", when=next_autumn),
+    ]
+    fixtures = [
+        match(10, 2, 1, None, None),
+        match(11, 4, 3, None, None, league=2),
+        (12, *[None] * 7),
+    ]
+    feed = [upsert(number, row) for number, row in enumerate(fixtures)]
+
+    forecasts = jobs.fixture_forecasts(spark, data_dir(match_results=results, match_feed=feed))
+
+    assert rows(forecasts, "id", "overdue") == [(10, False), (11, True), (12, False)]
+    assert all(sum(p) == pytest.approx(1) for p in rows(forecasts, "p_home", "p_draw", "p_away"))
+
+
 def test_suspicious_results_depend_on_the_teams_history(spark, data_dir):
     # A made-up league in which team 1 always wins 7-0, with mistyped scores planted after it.
     usual = [match(n, 1, 2 + n % 6, 7, 0) for n in range(60)]
