@@ -4,8 +4,10 @@ A name alone proves nothing, since rival teams share names. Names only propose c
 matches decide:
 
 * Registrations with the same ``team_api_id`` are one team, whatever their names.
-* Teams with related names are one club if they mainly play in the same league and one starts soon
-  after the other's last match. Teams that were active at the same time therefore stay apart.
+* A team succeeds another if their own two names are related, it starts soon after the other's last
+  match, and it starts in the league or cup where the other stopped, or in a league that teams are
+  promoted or relegated to from there. Teams that were active at the same time therefore stay apart.
+  A team has at most one successor and one predecessor, and none if the best candidates tie.
 * An id that never played is a second registration of the team with the same name, provided that
   exactly one team of that name has played.
 
@@ -13,14 +15,15 @@ Names are related if they are equal but for case and spacing, one edit apart, or
 leading word such as a sponsor. Every name an id was ever registered under counts.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalsheet.functions.names import name_key
 from goalsheet.functions.seasons import start_year_at
 from goalsheet.operators.graph import connected_components
 from goalsheet.operators.joins import lookup
-from goalsheet.operators.sequences import look_back, split_sequences
 from goalsheet.operators.similarity import one_edit_pairs
 from goalsheet.plans.matches import filled, match_day, sides
 from goalsheet.plans.names import with_team_name
@@ -28,77 +31,134 @@ from goalsheet.sources.scratch import materialize
 
 MAX_GAP_DAYS = 730
 
+# A league's partners are those in at least this share of its moves, so there are ten at most.
+_PARTNER_SHARE = 0.1
+# A member of a league has at least this many matches per participant, unlike a team in a cup.
+_REGULAR_REACH = 0.25
+
 
-def _careers(matches: DataFrame) -> DataFrame:
-    """Per team that appears in a match: its main league, first and last day, and goals."""
+def _team_seasons(matches: DataFrame) -> DataFrame:
+    """Per team and start ``year`` of a season: its main league, first and last day, and goals.
+
+    The main league is that with most of its matches, but a cup only if there is no regular one.
+    """
     # A mistyped year would stretch a career, so a date counts only if its season bears it out.
-    fits_season = F.col("season").startswith(start_year_at(F.col("date")).cast("string"))
+    year = start_year_at(F.col("date"))
+    fits = F.col("season").startswith(year.cast("string"))
+    dated = matches.withColumns({"day": F.when(fits, match_day()), "year": F.when(fits, year)})
     per_league = (
-        sides(matches.withColumn("day", F.when(fits_season, match_day())), "league_id", "day")
+        sides(dated, "league_id", "year", "day")
         .where(filled("team_id"))
-        .groupBy("team_id", "league_id")
+        .groupBy("team_id", "year", "league_id")
         .agg(
-            F.count("*").alias("rows"),
+            F.count("league_id").alias("rows"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.sum("goal").alias("team_goals"),
         )
     )
-    return per_league.groupBy("team_id").agg(
-        F.max_by("league_id", F.struct("rows", "league_id")).alias("league_id"),
+    fields = per_league.groupBy("year", "league_id").agg(F.count("*").alias("teams"))
+    per_league = lookup(per_league, fields, ["year", "league_id"])
+    is_regular = F.col("rows") >= F.greatest(_REGULAR_REACH * F.col("teams"), F.lit(1))
+    return per_league.groupBy("team_id", "year").agg(
+        F.max_by("league_id", F.struct(is_regular, "rows", "league_id")).alias("league_id"),
+        F.max_by("league_id", F.struct("teams", "league_id")).alias("widest_league"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("team_goals").alias("team_goals"),
+    )
+
+
+def _careers(team_seasons: DataFrame) -> DataFrame:
+    return team_seasons.groupBy("team_id").agg(
+        F.min_by("league_id", "year").alias("first_league"),
+        F.max_by("league_id", "year").alias("last_league"),
+        F.max_by("widest_league", "year").alias("last_cup"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.sum("team_goals").alias("team_goals"),
     )
 
 
-def _name_families(names: DataFrame) -> DataFrame:
-    """The ``family`` of each team whose name is related to that of another team.
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.union(pairs.select(*reversed(pairs.columns)))
 
-    A name is represented by its lowest team, so a common name costs one link per team.
-    """
-    holders = materialize(names.groupBy("name").agg(F.min("team_id").alias("holder")))
+
+def _league_routes(team_seasons: DataFrame) -> DataFrame:
+    """For each ``first_league``, the ``last_league`` values a club can have come from."""
+    before = F.lag("league_id").over(Window.partitionBy("team_id").orderBy("year"))
+    steps = team_seasons.where(filled("year", "league_id")).select("league_id", before)
+    steps = steps.toDF("first_league", "last_league")
+    moves = _both_ways(steps.where(F.col("first_league") != F.col("last_league")))
+    moves = moves.groupBy(*steps.columns).count()
+    totals = moves.groupBy("first_league").agg(F.sum("count").alias("total"))
+    is_partner = F.col("count") >= _PARTNER_SHARE * F.col("total")
+    partners = lookup(moves, totals, ["first_league"]).where(is_partner).select(*steps.columns)
+    return partners.union(team_seasons.select("league_id", "league_id").distinct())
+
+
+def _similar_names(names: DataFrame) -> DataFrame:
+    """Each two registered names that differ but are related, as ``name`` and ``old_name``."""
+    distinct = names.select("name").distinct()
     unsponsored = F.regexp_extract("name", r"(?s)\A[^ ]+ ([^ ]+ .+)", 1)
-    related = (
-        one_edit_pairs(holders, "name")
-        .union(holders.select("name", unsponsored).where(unsponsored != ""))
-        .join(holders.toDF("lower", "source"), "lower")
-        .join(holders.toDF("higher", "target"), "higher")
-        .select("source", "target")
-    )
-    equal = lookup(names, holders, ["name"]).select("team_id", "holder")
-    links = related.union(equal).where(F.col("source") != F.col("target"))
-    return connected_components(links).drop("size").toDF("team_id", "family")
+    sponsored = distinct.select(unsponsored, "name").toDF("name", "old_name")
+    return sponsored.join(distinct, "name", "semi").union(one_edit_pairs(distinct, "name"))
 
 
-def _successions(careers: DataFrame, families: DataFrame, max_gap_days: int) -> DataFrame:
-    def predecessor(by_start: WindowSpec) -> dict[str, Column]:
-        return {
-            "predecessor": F.lag("team_id").over(by_start),
-            "gap": F.datediff("first_day", F.lag("last_day").over(by_start)),
-        }
+def _only(rows: DataFrame, keys: Sequence[str], team: str) -> DataFrame:
+    """Per key, its ``team`` if there is just one and null if there are several."""
+    return rows.groupBy(*keys).agg(F.when(F.min(team) == F.max(team), F.min(team)).alias(team))
 
-    candidates = careers.where(filled("league_id", "first_day")).join(families, "team_id")
-    in_order = split_sequences(candidates, ["family", "league_id"], ["first_day", "team_id"])
-    successors = look_back(in_order, 1, predecessor).where(F.col("gap").between(1, max_gap_days))
-    return successors.select("team_id", "predecessor")
 
+def _best_match(candidates: DataFrame, team: str, other: str) -> DataFrame:
+    """Per ``team``, the ``other`` at the least ``distance``; null if two are equally near."""
+    lowest = F.min(F.struct("distance", other))
+    highest = F.min_by(other, F.struct("distance", F.bitwise_not(other)))
+    sole = F.when(lowest[other] == highest, highest).alias(other)
+    known = candidates.where(filled(team))
+    return known.groupBy(team).agg(sole, lowest["distance"].alias("distance"))
 
-def _second_registrations(names: DataFrame, careers: DataFrame) -> DataFrame:
-    sole_holders = (
-        names.join(careers, "team_id", "semi")
-        .groupBy("name")
-        .agg(F.min("team_id").alias("holder"), F.max("team_id").alias("last_holder"))
-        .where(F.col("holder") == F.col("last_holder"))
+
+def _successions(
+    careers: DataFrame, names: DataFrame, similar: DataFrame, routes: DataFrame, max_gap_days: int
+) -> DataFrame:
+    """The pairs of a ``team_id`` and the ``predecessor`` that it continues.
+
+    Teams that agree in name, league and day are one candidate, so a common name stays cheap.
+    """
+    named = careers.join(names, "team_id").where(filled("first_day"))
+    starts = _only(named, ["name", "first_league", "first_day"], "team_id")
+    exits = F.posexplode(F.array_distinct(F.array("last_league", "last_cup")))
+    ends = named.select("name", exits.alias("is_cup", "last_league"), "last_day", "team_id")
+    ends = _only(ends, ends.columns[:-1], "team_id")
+    ends = ends.withColumnsRenamed({"name": "old_name", "team_id": "predecessor"})
+    starts = starts.withColumn("old_name", F.col("name")).unionByName(starts.join(similar, "name"))
+    gap = F.datediff("first_day", "last_day")
+    candidates = (
+        starts.join(routes, "first_league")
+        .join(ends, ["old_name", "last_league"])
+        .where(gap.between(1, max_gap_days))
+        .where((F.col("is_cup") == 0) | (F.col("first_league") == F.col("last_league")))
+        .withColumn("distance", F.struct(F.col("name") != F.col("old_name"), gap))
     )
+    claims = _best_match(candidates, "team_id", "predecessor")
+    return _best_match(claims, "predecessor", "team_id").where(filled("team_id")).drop("distance")
+
+
+def _second_registrations(names: DataFrame, careers: DataFrame) -> DataFrame:
+    holders = _only(names.join(careers, "team_id", "semi"), ["name"], "team_id").dropna()
     unused = names.join(careers, "team_id", "anti")
-    return (
-        lookup(unused, sole_holders, ["name"], "inner")
-        .groupBy("team_id")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-        .where(F.col("holder") == F.col("last_holder"))
-        .select("team_id", "holder")
-    )
+    claims = lookup(unused, holders.toDF("name", "holder"), ["name"], "inner")
+    return _only(claims, ["team_id"], "holder").dropna()
+
+
+def _namesakes(names: DataFrame, similar: DataFrame) -> DataFrame:
+    """The teams with a name that is related to another team's, marked by ``has_namesake``."""
+    holders = _only(names, ["name"], "team_id").toDF("old_name", "holder")
+    related = names.withColumn("old_name", F.col("name")).unionByName(names.join(similar, "name"))
+    others = lookup(related, holders, ["old_name"])
+    others = others.where(~F.col("holder").eqNullSafe(F.col("team_id")))
+    return others.select("team_id", F.lit(True).alias("has_namesake")).distinct()
 
 
 def resolve_clubs(
@@ -113,19 +173,19 @@ def resolve_clubs(
     registered = teams.where(filled("team_api_id")).select(
         "id", F.col("team_api_id").alias("team_id"), name_key(F.col("team_long_name")).alias("name")
     )
-    names = registered.where(filled("name"))
-    careers = materialize(_careers(matches))
-    families = materialize(_name_families(names))
-    links = _successions(careers, families, max_gap_days).union(
-        _second_registrations(names, careers)
-    )
+    names = materialize(registered.where(filled("name")).drop("id").distinct())
+    team_seasons = materialize(_team_seasons(matches))
+    careers = materialize(_careers(team_seasons))
+    similar = _both_ways(materialize(_similar_names(names)))
+    links = _successions(careers, names, similar, _league_routes(team_seasons), max_gap_days)
+    links = links.union(_second_registrations(names, careers))
     clubs = connected_components(links.toDF("source", "target"))
 
     members = (
         registered.groupBy("team_id")
         .agg(F.count_distinct("id").alias("nr_registrations"))
         .join(careers, "team_id", "full")
-        .join(families, "team_id", "left")
+        .join(_namesakes(names, similar), "team_id", "left")
         .join(clubs.toDF("team_id", "component", "size"), "team_id", "left")
         .withColumn("club_id", F.coalesce("component", "team_id"))
         .fillna({"nr_registrations": 0})
@@ -136,7 +196,7 @@ def resolve_clubs(
     decision = (
         F.when(filled("component"), "merged")
         .when(F.col("nr_registrations") > 1, "registered_again")
-        .when(filled("family"), "namesake")
+        .when(filled("has_namesake"), "namesake")
         .otherwise("unique")
     )
     named = with_team_name(with_team_name(members, teams), teams, "club", "club_id")

@@ -4,9 +4,14 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from goalsheet.crosscheck import statements
+from goalsheet.operators import graph
+from goalsheet.plans.matches import TEAMS
 from goalsheet.plans.teams import jobs
+from goalsheet.plans.teams.identity import resolve_clubs
+from goalsheet.sources.tables import read_matches, read_teams
 from tests.datasets import match
 from tests.support import assert_close, played, query, rows
 
@@ -67,12 +72,18 @@ def test_a_long_chain_is_one_component(spark, data_dir):
     assert rows(result) == [(team, min(teams), 1500) for team in sorted(teams)]
 
 
-def test_distances_along_a_chain_with_a_top_team_at_each_end(spark, data_dir):
+def test_distances_along_a_chain_with_a_top_team_at_each_end(spark, data_dir, monkeypatch):
     chain = [match(n, n, n + 1, 0, 0) for n in range(1, 39)]
     folder = data_dir(match_results=[*chain, match(50, 40, 39, 9), match(51, 0, 1, 9)])
-    result = rows(jobs.opponent_distance(spark, folder, places=1))
-    assert result == search_distances(played(folder), places=1)
-    assert result[20] == (20, 20, 0)
+    sizes, neighbours = [], graph._neighbours
+    monkeypatch.setattr(graph, "_neighbours", lambda own: sizes.append(own.count()) or neighbours(own))
+
+    result = jobs.opponent_distance(spark, folder, places=1)
+
+    assert rows(result) == search_distances(played(folder), places=1)
+    assert rows(result)[20] == (20, 20, 0)
+    assert sizes[0] == 40 and sizes[10] < 30 and sizes[-1] < 5
+    assert len({name.rpartition("/")[0] for name in result.inputFiles()}) < 12
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir", "awkward_dir"])
@@ -140,6 +151,72 @@ def test_ids_are_one_club_only_if_names_and_matches_agree(spark, data_dir):
     ]
 
 
+def clubs(spark, data_dir, careers):
+    """The merged ids for made-up teams, each a name and its league by year."""
+    results = [
+        (team * 10_000 + year, league, f"{year}/{year + 1}", datetime(year, 9, 1), team, None, 1, 0)
+        for team, (_, leagues) in careers.items()
+        for year, league in leagues.items()
+    ]
+    teams = [(team, team, name, None) for team, (name, _) in careers.items()]
+    result = jobs.club_identity_resolution(spark, data_dir(team=teams, match_results=results))
+    return rows(result.where("team_id != club_id"), "team_id", "club_id")
+
+
+def test_a_link_needs_two_related_names_and_no_rival_claim(spark, data_dir):
+    careers = {
+        1: ("Real Alba", {2008: 1, 2009: 1}),
+        2: ("Real Elmo", {2010: 1}),
+        3: ("Real Alma", {2008: 2, 2010: 2}),
+        4: ("Real Elma", {2008: 3, 2010: 3}),
+        **{team: ("Twins", {year: 1}) for team, year in ((5, 2008), (6, 2009), (7, 2009))},
+        **{team: ("Heirs", {year: 1}) for team, year in ((8, 2008), (9, 2009))},
+        10: ("Hairs", {2009: 1}),
+    }
+    assert clubs(spark, data_dir, careers) == [(9, 8)]
+
+
+def test_a_club_may_change_league_along_with_its_id_where_other_teams_do(spark, data_dir):
+    careers = {
+        1: ("Port Vale", {2008: 2, 2009: 2, 2010: 2}),
+        2: ("Port Vale", {2011: 1, 2012: 1}),
+        3: ("Yo-Yo", {2008: 1, 2009: 2}),
+        4: ("Climbers", {2008: 2, 2009: 2, 2010: 1}),
+        5: ("Climbers", {2011: 1}),
+        6: ("Abroad", {2010: 1}),
+        7: ("Abroad", {2011: 3}),
+    }
+    assert clubs(spark, data_dir, careers) == [(2, 1), (5, 4)]
+
+
+def test_sample_teams_that_get_a_new_id_in_mid_career_are_reunited(spark, larger_dir):
+    shift, turn = 10**12, datetime(2012, 7, 1)
+    teams, matches = read_teams(spark, larger_dir), read_matches(spark, larger_dir)
+    before = {row.team_id: row for row in resolve_clubs(teams, matches).collect()}
+    chosen = [
+        team
+        for team, row in sorted(before.items())
+        if row.team and row.first_day and row.first_day.year < 2011 and row.last_day.year > 2013
+    ][::5]
+    is_late = F.coalesce(F.col("season") >= "2012", F.col("date") >= turn)
+
+    def new_id(side):
+        return F.col(side) + F.when(is_late & F.col(side).isin(chosen), shift).otherwise(0)
+
+    again = teams.where(F.col("team_api_id").isin(chosen))
+    again = again.withColumns({key: F.col(key) + shift for key in ("id", "team_api_id")})
+    renumbered = matches.withColumns({side: new_id(side) for side in TEAMS})
+    after = {row.team_id: row for row in resolve_clubs(teams.union(again), renumbered).collect()}
+
+    reunited = [team for team in chosen if after[team + shift].club_id == after[team].club_id]
+    merged = [team for team in chosen if after[team + shift].nr_team_ids > 1]
+    assert len(chosen) > 50
+    assert len(reunited) >= 0.9 * len(chosen)
+    assert len(reunited) >= 0.99 * len(merged)
+    assert all(after[team].club_goals == before[team].club_goals for team in reunited)
+    assert all(after[team].club_id == row.club_id for team, row in before.items() if row.first_day)
+
+
 def test_clubs_keep_every_team_and_goal_and_never_play_themselves(spark, awkward_dir):
     result = jobs.club_identity_resolution(spark, awkward_dir).collect()
     totals = query(awkward_dir, statements()["all_time_team_ranking"]).to_pylist()
