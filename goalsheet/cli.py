@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,21 @@ from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import CSV_LINES, TABLES
 from goalsheet.sources.store import TableExistsError
 from goalsheet.sources.tables import SchemaError, read_table, schema_problems, table_path
+from goalsheet.streaming.source import SourceChangedError
 
 log = logging.getLogger(__name__)
 
 
-def _option_settings(name: str, default: object) -> dict:
+def _option_settings(parameter: inspect.Parameter) -> dict:
+    default = parameter.default
     if isinstance(default, bool):
         return {"action": "store_true"}
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "*", "help": "default: %(default)s"}
-    if name == "output_dir":
+    if parameter.name == "output_dir":
         return {"help": "default: a new folder under spark.checkpoint.dir"}
     if default is None:
-        return {}
+        return {"type": get_args(parameter.annotation)[0]}
     return {"type": type(default), "help": "default: %(default)s"}
 
 
@@ -43,7 +46,7 @@ def _add_command(commands, name: str, job: Job) -> argparse.ArgumentParser:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.default is not parameter.empty:
             option = "--" + parameter.name.replace("_", "-")
-            settings = _option_settings(parameter.name, parameter.default)
+            settings = _option_settings(parameter)
             command.add_argument(option, default=parameter.default, **settings)
     command.add_argument(
         "--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
@@ -100,7 +103,7 @@ def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> No
     _warn_of_schema_problems(spark, options["data_dir"])
     try:
         result = job(spark, **options)
-    except (SchemaError, TableExistsError) as error:
+    except (SchemaError, SourceChangedError, TableExistsError) as error:
         raise SystemExit(f"goalsheet: {error}") from error
     if parquet_path:
         result.write.parquet(parquet_path)

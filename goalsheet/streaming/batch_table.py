@@ -2,22 +2,37 @@
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalsheet.sources.store import TableStore, Version
 
 COMPACT_EVERY = 16
 
+_TIERS = 5
+# The keys that a batch looks up are covered by about this many ranges at most.
+_LOOKUP_RANGES = 64
+
+
+class _Tier(NamedTuple):
+    """The name under which a tier's current parts are stored, and those parts, newest first."""
+
+    name: str
+    parts: list[Version]
+
 
 class BatchTable:
     """A table made of what each batch contributed, kept as ``<name>_batches`` by batch number.
 
     Without ``merge`` the contributions are simply appended. With it they are partial figures that
-    ``merge`` combines into rows of the same schema, so a batch writes only what it changes. Every
-    ``compact_every`` batches the merged rows are stored as the plain table ``name``, which bounds
-    what a reader has to merge.
+    ``merge`` combines into rows of the same schema, so a batch writes only what it changes.
+
+    Whenever a tier has ``compact_every`` parts they are folded into one part of the next tier. A
+    row is thus rewritten once per tier, and a reader opens fewer than that many parts of each.
+    With an integer ``key`` the parts are sorted by it, which lets ``near`` skip most of them.
     """
 
     def __init__(
@@ -26,49 +41,84 @@ class BatchTable:
         name: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = COMPACT_EVERY,
+        compact_every: int | None = None,
+        key: str | None = None,
     ):
-        self._store, self._merged, self._batches = store, name, f"{name}_batches"
-        self._schema, self._merge, self._compact_every = schema, merge, compact_every
+        self._store, self._name, self._schema = store, name, schema
+        self._merge, self._compact_every, self._key = merge, compact_every or COMPACT_EVERY, key
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and return a batch's contribution. Adding the same batch again changes nothing."""
-        last = self._store.latest(self._batches)
+        last = max(self._parts(), default=None)
         if last and last.number > batch_id:
             raise RuntimeError(f"{last.folder} is ahead of the stream's checkpoint")
+        batches = self._tiers(before=batch_id)[0].name
         if last and last.number == batch_id:
             # The batch still has to run for Spark to commit the stream's state.
             rows.write.format("noop").mode("append").save()
-            return self._scan([last])
-        stored = self._store.write_version(self._batches, batch_id, rows)
-        if (batch_id + 1) % self._compact_every == 0:
-            self.compact()
+            stored = self._scan([self._store.latest(batches)])
+        else:
+            rows = rows.sortWithinPartitions(self._key) if self._key else rows
+            stored = self._store.write_version(batches, batch_id, rows)
+        for level in range(_TIERS - 1):
+            if len(self._tiers()[level].parts) < self._compact_every:
+                break
+            self._fold_into(level + 1)
         return stored
 
     def compact(self) -> None:
-        """Fold the batches since the last compaction into the plain table."""
-        if self._merge is None:
-            return
-        _, batches = self._parts()
-        if batches:
-            self._store.write_version(self._merged, max(batches).number, self.read())
+        """Store all partial figures, merged, as the plain table ``name``."""
+        if self._merge and any(tier.parts for tier in self._tiers()[:_TIERS]):
+            self._store.write_version(self._name, max(self._parts()).number, self.read())
 
     def contributions(self, before: float = math.inf) -> DataFrame:
         """The rows that the batches before number ``before`` have added, not all merged yet."""
-        merged, batches = self._parts(before)
-        return self._scan(merged + batches)
+        return self._scan(self._parts(before))
+
+    def near(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """The ``contributions`` in the ranges of ``key`` that ``rows`` touch."""
+        parts = self._parts(before)
+        return self._scan(parts).where(_in_ranges_of(rows, self._key) if parts else F.lit(False))
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        merged, batches = self._parts()
-        rows = self._scan(merged + batches)
-        return self._merge(rows) if self._merge and batches else rows
+        parts = self._parts()
+        rows = self._scan(parts)
+        return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def _parts(self, before: float = math.inf) -> tuple[list[Version], list[Version]]:
-        """The newest compaction, if there is one, and the batches after it."""
-        merged = self._store.latest(self._merged, before)
-        batches = self._store.versions(self._batches, merged.number if merged else -1, before)
-        return [merged] if merged else [], list(batches)
+    def _fold_into(self, level: int) -> None:
+        tiers = self._tiers()
+        parts = [part for tier in tiers[:level] for part in tier.parts]
+        rows = self._merge(self._scan(parts)) if self._merge else self._scan(parts)
+        rows = rows.orderBy(self._key) if self._key else rows
+        self._store.write_version(tiers[level].name, max(parts).number, rows)
+
+    def _tiers(self, before: float = math.inf) -> list[_Tier]:
+        """From the single batches up to the plain table, the parts that no higher tier covers.
+
+        A tier starts a new folder whenever it has been folded, so old parts are never listed.
+        """
+        plain = self._store.latest(self._name, before)
+        tiers, covered = [_Tier(self._name, [plain] if plain else [])], plain
+        for level in reversed(range(_TIERS)):
+            name = f"{self._name}_tier_{level}" if level else f"{self._name}_batches"
+            name = f"{name}/after_{covered.number}" if covered else name
+            tiers.insert(0, _Tier(name, list(self._store.versions(name, before=before))))
+            covered = max(tiers[0].parts, default=covered)
+        return tiers
+
+    def _parts(self, before: float = math.inf) -> list[Version]:
+        return [part for tier in self._tiers(before) for part in tier.parts]
 
     def _scan(self, parts: list[Version]) -> DataFrame:
         return self._store.spark.read.schema(self._schema).parquet(*(part.folder for part in parts))
+
+
+def _in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A condition that all keys of ``rows`` meet, of a few ranges that Parquet can prune by."""
+    cells = [F.shiftright(key, bits) for bits in range(0, 64, 4)]
+    counts = rows.agg(*(F.approx_count_distinct(cell, 0.2) for cell in cells)).first()
+    finest = next(cell for cell, count in zip(cells, counts) if count <= _LOOKUP_RANGES)
+    ranges = rows.groupBy(finest).agg(F.min(key), F.max(key)).collect()
+    conditions = [f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges]
+    return F.expr(" OR ".join(conditions) or "false")

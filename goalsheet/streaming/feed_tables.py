@@ -1,7 +1,7 @@
 """Tables kept from the stream of feed messages.
 
-Both need what was said earlier about a match. They store the messages, and a batch looks up only
-those about its own matches.
+Both need what was said earlier about a match. They store the messages in order of match id, and a
+batch reads only the ranges of ids that it touches.
 """
 
 from datetime import timedelta
@@ -18,6 +18,8 @@ from goalsheet.streaming.live_table import LiveTable
 
 CORRECTION_HOURS = 168
 
+_KEY = "match_id"
+
 
 class CorrectedTotals(LiveTable):
     """Matches and goals per team and season, from the latest message about each match.
@@ -32,7 +34,7 @@ class CorrectedTotals(LiveTable):
         )
         totals = "season string, team_id long, nr_matches long, total_goal long"
         super().__init__(store, "corrected_totals", totals, self._merge)
-        self._messages = BatchTable(store, "latest_messages", messages, self._latest)
+        self._messages = BatchTable(store, "latest_messages", messages, self._latest, key=_KEY)
 
     @staticmethod
     def _latest(messages: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class CorrectedTotals(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._messages.add(batch_id, self._latest(batch))
-        known = self._messages.contributions(before=batch_id).join(arrived, "match_id", "semi")
+        known = self._messages.near(arrived, before=batch_id).join(arrived, "match_id", "semi")
         changes = self._credit(known, -1).union(self._credit(known.unionByName(arrived), 1))
         self._table.add(batch_id, self._merge(changes))
 
@@ -80,8 +82,7 @@ class ScoreCorrections(LiveTable):
             " home_goal_change long, away_goal_change long"
         )
         super().__init__(store, "score_corrections", alerts)
-        # Scores need no merging, but compacting them keeps the folders per lookup few.
-        self._scores = BatchTable(store, "reported_scores", scores, merge=lambda rows: rows)
+        self._scores = BatchTable(store, "reported_scores", scores, key=_KEY)
         self._hours = hours
 
     def _disagreements(self, arrived: DataFrame, all_scores: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ class ScoreCorrections(LiveTable):
         return stream.where(has_score).select("match_id", "message_id", "sent_at", *SCORE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._scores.contributions(before=batch_id)
+        stored = self._scores.near(batch, before=batch_id)
         batch = batch.distinct()
         copies = stored.join(batch, "message_id", "semi")
         arrived = self._scores.add(batch_id, batch.join(copies, "message_id", "anti"))

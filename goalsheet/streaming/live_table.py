@@ -58,7 +58,8 @@ class LiveTable(ABC):
             with temporary_settings(batch.sparkSession, _BATCH_SETTINGS):
                 self.apply(batch, batch_id)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(apply).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode("update")
+        writer = writer.foreachBatch(apply).trigger(**trigger)
         spark = stream.sparkSession
         with _STARTING:
             settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}

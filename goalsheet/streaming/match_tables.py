@@ -20,7 +20,7 @@ QUIET_HOURS = 72
 
 def _league_results(stream: DataFrame) -> DataFrame:
     played = stream.where(is_played() & filled("league_id", "date"))
-    return first_arrivals(played.select("id", "league_id", "date", *SCORE), "id")
+    return first_arrivals(played.select("id", "league_id", "date", *SCORE))
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -36,7 +36,7 @@ class IngestedMatches(LiveTable):
         self._leagues = leagues
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream, "id")
+        return first_arrivals(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.add(batch_id, with_league_name(batch, self._leagues))

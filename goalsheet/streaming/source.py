@@ -1,13 +1,11 @@
 """Input tables as streams."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from goalsheet.sources.filesystem import is_file
+from goalsheet.sources.filesystem import is_file, list_folder
 from goalsheet.sources.schemas import TABLES
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_table, table_path
@@ -18,12 +16,16 @@ _MAX_FILES_PER_BATCH = 2000
 _MIN_ROWS_PER_TASK = 50_000
 
 
+class SourceChangedError(ValueError):
+    """A stream was resumed on a single file that no longer holds the rows it started with."""
+
+
 def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Stream an input table, taking what it now holds in about ``batches`` batches.
 
     A folder is read in place, and files that are added later arrive as further batches. A table
     that is a single file cannot be read in parts, so it is first split into files in ``store``.
-    That happens once: a table that grows has to be a folder.
+    Its new rows could not be told from its old ones, so resuming after it changed is refused.
     """
     spark, path, schema = store.spark, table_path(data_dir, name), TABLES[name]
     if is_file(spark, path):
@@ -36,25 +38,29 @@ def stream_table(store: TableStore, data_dir: str, name: str, batches: int = BAT
 
 def _split_into_files(store: TableStore, rows: DataFrame, name: str, batches: int) -> str:
     """The folder of a split copy, made only once so that a resumed stream finds the same files."""
-    deliveries = f"{name}_deliveries"
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+    copies = f"{name}_deliveries"
+    deliveries = f"{copies}/{count}_{checksum or 0}"
     if not store.exists(deliveries):
-        per_batch = math.ceil(rows.count() / batches)
+        earlier = list_folder(store.spark, store.path(copies))
+        if any(store.exists(f"{copies}/{other}") for other in earlier):
+            raise SourceChangedError(
+                f"{name} is a single file and has changed since {store.root} was started. Make it"
+                " a folder that new files are added to, and start again with a new output folder"
+            )
+        per_batch = math.ceil(count / batches)
         cores = store.spark.sparkContext.defaultParallelism
         tasks = min(per_batch // _MIN_ROWS_PER_TASK + 1, cores)
         store.write(deliveries, rows, maxRecordsPerFile=math.ceil(per_batch / tasks))
     return store.location(deliveries)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of a stream once by its non-null integer ``key``, however late its copies come.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode once, however late its copies come.
 
-    Streaming deduplication sends all copies of a key to one task, so each task thins out its own
-    first. The state holds just the keys.
+    Streaming deduplication would send all copies of a row to one task. An aggregate reduces them
+    to one per task first, and a row is new if it was first seen in the latest batch that had it.
     """
-
-    def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, first = np.unique(chunk[key].to_numpy(), return_index=True)
-            yield chunk.take(first)
-
-    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([key])
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return timed.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")

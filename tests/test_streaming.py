@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from goalsheet.crosscheck import statements
 from goalsheet.sources.schemas import TABLES
 from goalsheet.sources.store import TableStore
-from goalsheet.streaming import jobs
+from goalsheet.streaming import batch_table, jobs
 from goalsheet.streaming.batch_table import BatchTable
 from goalsheet.streaming.match_tables import WeeklyLeagueGoals
-from goalsheet.streaming.source import stream_table
+from goalsheet.streaming.source import SourceChangedError, stream_table
 from tests.datasets import awkward_tables, delete, match, upsert, write_table
 from tests.support import as_table, assert_same_table, query, rows
 
@@ -72,6 +72,60 @@ def test_a_stop_between_writing_and_committing_loses_and_doubles_nothing(
         assert_same_table(as_table(job(spark, folder, output_dir=output_dir)), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "is_written"),
+    [
+        (jobs.stream_match_ingest, "ingested_matches", True),
+        (jobs.stream_corrected_totals, "latest_messages", True),
+        (jobs.stream_score_corrections, "reported_scores", False),
+    ],
+)
+def test_a_stream_resumes_across_a_compaction(
+    spark, deliver, output_dir, monkeypatch, job, table, is_written
+):
+    tables = awkward_tables(seed=4)
+    for part in range(4):
+        folder = deliver(**{name: content[part::4] for name, content in tables.items()})
+    monkeypatch.setattr(batch_table, "COMPACT_EVERY", 2)
+    write_version = TableStore.write_version
+
+    def stop_in_first_compaction(store, name, *arguments):
+        stops = name == f"{table}_tier_1"
+        stored = write_version(store, name, *arguments) if is_written or not stops else None
+        if stops:
+            raise InterruptedError("stopped for the test")
+        return stored
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(TableStore, "write_version", stop_in_first_compaction)
+        job(spark, folder, output_dir=output_dir, batches=4)
+
+    result = job(spark, folder, output_dir=output_dir, batches=4)
+    assert_same_table(as_table(result), query(folder, statements()[job.__name__]))
+    assert TableStore(spark, output_dir).exists(f"{table}_tier_2")
+
+
+def test_resuming_on_a_single_file_that_has_changed_is_refused(spark, data_dir, output_dir):
+    def ingest(*results):
+        return jobs.stream_match_ingest(spark, data_dir(match_results=results), output_dir=output_dir)
+
+    assert ingest(match(1, 1, 2)).count() == ingest(match(1, 1, 2)).count() == 1
+    for changed in ([match(1, 1, 2), match(2, 1, 2)], [match(1, 1, 2, 5)]):
+        with pytest.raises(SourceChangedError, match="match_results"):
+            ingest(*changed)
+
+
+def test_copies_are_thinned_out_in_the_jvm_before_the_shuffle(spark, deliver, output_dir, capsys):
+    store, folder = TableStore(spark, output_dir), deliver(match_results=[match(1, 1, 2)] * 9)
+    stream = stream_table(store, folder, "match_results")
+    running = WeeklyLeagueGoals(store).start(stream, availableNow=True)
+    running.awaitTermination()
+    running.explain()
+    above, _, below = capsys.readouterr().out.partition("Exchange")
+    assert "partial_min" in below
+    assert "Arrow" not in above + below
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_a_single_file_is_read_in_the_given_number_of_batches(
     spark, awkward_dir, output_dir, batches
@@ -176,3 +230,16 @@ def test_a_compaction_replaces_the_batches_before_it(spark, output_dir):
     assert rows(table.contributions(before=0)) == []
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         table.add(0, spark.range(1))
+
+
+def test_appended_rows_are_folded_in_tiers_and_looked_up_by_range(spark, output_dir):
+    table = BatchTable(TableStore(spark, output_dir), "ids", "id long", compact_every=3, key="id")
+    for batch_id in range(14):
+        table.add(batch_id, spark.range(1000 * batch_id, 1000 * batch_id + 1000, 1, 1))
+
+    assert rows(table.read()) == [(n,) for n in range(14_000)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 4
+    nearby = table.near(spark.createDataFrame([(-(2**63),), (7,), (13_500,)], "id long"))
+    assert rows(nearby) == [(7,), (13_500,)]
+    assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()
+    assert table.near(spark.range(5000, 6000)).count() == 1000
