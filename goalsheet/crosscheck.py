@@ -3,7 +3,10 @@
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_PLANS = _PACKAGE / "plans"
 _SHARED_VIEWS = "shared_views.sql"
+# The folders whose statements build on another folder's views.
+_BORROWED_VIEWS = {_PLANS / "analysis": _PLANS / "ingest"}
 
 
 def statements() -> dict[str, str]:
@@ -12,12 +15,12 @@ def statements() -> dict[str, str]:
     Each ``<job>.sql`` is preceded by the shared views of ``plans`` and by those of its own folder.
     """
     found = {}
-    for path in sorted([*_PACKAGE.glob("plans/**/*.sql"), *_PACKAGE.glob("streaming/*.sql")]):
+    for path in sorted([*_PLANS.rglob("*.sql"), *_PACKAGE.glob("streaming/*.sql")]):
         if path.name == _SHARED_VIEWS:
             continue
         statement = path.read_text(encoding="utf-8")
-        for views in (path.with_name(_SHARED_VIEWS), _PACKAGE / "plans" / _SHARED_VIEWS):
-            if views.exists():
+        for folder in (_BORROWED_VIEWS.get(path.parent, path.parent), _PLANS):
+            if (views := folder / _SHARED_VIEWS).exists():
                 statement = f"{views.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
         found[path.stem] = statement
     return found

@@ -1,10 +1,21 @@
-"""The analysis job."""
+"""Jobs that run several reports in one go."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalsheet.functions.seasons import DEFAULT_SEASON
-from goalsheet.plans.analysis.run import headline_answers, run_analysis
+from goalsheet.plans.analysis.changes import leader_changes
+from goalsheet.plans.analysis.named_tables import NamedTables
+from goalsheet.plans.analysis.run import headline_answers, renew_match_reports, run_analysis
+from goalsheet.plans.ingest import updates
+from goalsheet.plans.ingest.jobs import merge_match_feed, upsert_team_csv
+from goalsheet.plans.matches import SCORE, TEAMS, each_match_once
+from goalsheet.plans.scoring.totals import season_totals
+from goalsheet.sources.scratch import materialize
 from goalsheet.sources.store import TableStore
+from goalsheet.sources.tables import read_feed, read_leagues, read_matches, read_players, read_teams
 
 
 def full_analysis_run(
@@ -20,3 +31,49 @@ def full_analysis_run(
     analyse new data.
     """
     return headline_answers(run_analysis(TableStore(spark, output_dir), data_dir, season))
+
+
+def report_after_updates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    season: str = DEFAULT_SEASON,
+) -> DataFrame:
+    """Apply the feed and the team files, renew the reports, and compare each season's leaders.
+
+    The updated tables are kept in the data folder ``updated``, and the reports beside it.
+    """
+    store = TableStore(spark, output_dir)
+    updated = store.path("updated")
+    merge_match_feed(spark, data_dir, output_dir=updated)
+    teams = upsert_team_csv(spark, data_dir, output_dir=updated)
+    store.write("updated/leagues", read_leagues(spark, data_dir), overwrite=True)
+    reports = renew_match_reports(store, updated, season)
+    before = each_match_once(read_matches(spark, data_dir), "season", *TEAMS, *SCORE)
+    return leader_changes(season_totals(before), reports["season_totals"], teams)
+
+
+def publish_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Publish ``PlayerBMI`` and ``TopScorer`` for SQL, then replace them after the feed.
+
+    Returns what the names served at each ``stage``. Without a ``namespace`` a new one is made.
+    """
+    namespace = namespace or f"goalsheet_{uuid.uuid4().hex[:12]}"
+    tables = NamedTables(TableStore(spark, output_dir), namespace)
+    matches, teams = read_matches(spark, data_dir), read_teams(spark, data_dir)
+
+    def stage(name: str, results: DataFrame, overwrite: bool) -> DataFrame:
+        tables.publish(read_players(spark, data_dir), results, teams, overwrite)
+        return materialize(tables.answers().select(F.lit(name).alias("stage"), "*"))
+
+    first = stage("first", matches, overwrite)
+    merged = updates.first_merge(matches, read_feed(spark, data_dir))
+    return first.union(stage("replaced", merged.standing, overwrite=True))

@@ -33,12 +33,17 @@ _CONCURRENT_STEPS = 6
 Steps = Mapping[str, Callable[[], DataFrame]]
 
 
-def _complete(store: TableStore, steps: Steps) -> dict[str, DataFrame]:
+def _complete(store: TableStore, steps: Steps, renew: bool = False) -> dict[str, DataFrame]:
     """Store the tables of independent steps. Most are small, so several run at once."""
+
+    def run(name: str) -> DataFrame:
+        if renew:
+            return store.write(name, steps[name](), overwrite=True)
+        return store.ensure(name, steps[name])
+
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(store.spark)(store.ensure), name, build)
-            for name, build in steps.items()
+            name: pool.submit(inheritable_thread_target(store.spark)(run), name) for name in steps
         }
     return {name: step.result() for name, step in running.items()}
 
@@ -104,27 +109,41 @@ def _pairing_steps(top: DataFrame) -> Steps:
     }
 
 
-def run_analysis(store: TableStore, data_dir: str, season: str) -> dict[str, DataFrame]:
-    """Check the inputs, store every table and report that is still missing, and return them all."""
+def _match_reports(
+    store: TableStore, data_dir: str, season: str, alongside: Steps, renew: bool
+) -> dict[str, DataFrame]:
     spark = store.spark
-    check_tables(spark, data_dir, "match_results", "leagues", "team", "player")
-    _claim_output(store, data_dir, season)
     matches, teams = read_matches(spark, data_dir), read_teams(spark, data_dir)
-
     foundations = {
         "season_totals": lambda: season_totals(matches),
-        bmi.BMI_TABLE: lambda: bmi.with_bmi(read_players(spark, data_dir)),
+        **alongside,
         "team_key_audit": lambda: _audit_with_finding(teams),
         **_match_and_league_steps(matches, read_leagues(spark, data_dir)),
     }
-    stored = _complete(store, foundations)
+    stored = _complete(store, foundations, renew)
     audit = stored["team_key_audit"].first()
     if not audit.keys_one_to_one:
         log.warning("Team keys are not one to one, so first registrations name teams: %s", audit)
-
     team_steps = _team_steps(matches, stored["season_totals"], teams, season)
-    stored |= _complete(store, {**team_steps, **_player_steps(stored[bmi.BMI_TABLE])})
-    return stored | _complete(store, _pairing_steps(stored[top_scorers.TOP_SCORER_TABLE]))
+    return stored | _complete(store, team_steps, renew)
+
+
+def run_analysis(store: TableStore, data_dir: str, season: str) -> dict[str, DataFrame]:
+    """Check the inputs, store every table and report that is still missing, and return them all."""
+    spark = store.spark
+    check_tables(spark, data_dir, "match_results", "leagues", "team", "player")
+    _claim_output(store, data_dir, season)
+    players = {bmi.BMI_TABLE: lambda: bmi.with_bmi(read_players(spark, data_dir))}
+    stored = _match_reports(store, data_dir, season, players, renew=False)
+    pairings = _pairing_steps(stored[top_scorers.TOP_SCORER_TABLE])
+    return stored | _complete(store, {**pairings, **_player_steps(stored[bmi.BMI_TABLE])})
+
+
+def renew_match_reports(store: TableStore, data_dir: str, season: str) -> dict[str, DataFrame]:
+    """Store a new version of every match, league and team report, and return them all."""
+    stored = _match_reports(store, data_dir, season, {}, renew=True)
+    pairings = _pairing_steps(stored[top_scorers.TOP_SCORER_TABLE])
+    return stored | _complete(store, pairings, renew=True)
 
 
 def headline_answers(stored: Mapping[str, DataFrame]) -> DataFrame:

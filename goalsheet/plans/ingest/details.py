@@ -20,14 +20,11 @@ def with_names(matches: DataFrame, leagues: DataFrame, teams: DataFrame) -> Data
 def store_by_season(rows: DataFrame, store: TableStore, name: str, overwrite: bool) -> DataFrame:
     """Store ``rows`` with a folder per season and return the stored rows.
 
-    Rebalancing splits a large season over many tasks and keeps every task from leaving a tiny file
-    in each small one. A label that no folder name can carry goes to the null season's folder, and
-    is kept in the column ``odd_season``.
+    The folders are named by ``season_folder``, a copy of the label that is null where no folder
+    name can carry it. Rebalancing splits a large season over many tasks and keeps every task from
+    leaving a tiny file in each small one.
     """
-    season = F.col("season")
-    is_safe = season.rlike(_FOLDER_SAFE_LABEL)
-    foldered = rows.withColumns(
-        {"season": F.when(is_safe, season), "odd_season": F.when(~is_safe, season)}
-    ).hint("rebalance", "season")
-    stored = store.write(name, foldered, overwrite=overwrite, partitionBy="season")
-    return stored.withColumn("season", F.coalesce(season, "odd_season")).select(*rows.columns)
+    folder = F.when(F.col("season").rlike(_FOLDER_SAFE_LABEL), F.col("season"))
+    foldered = rows.withColumn("season_folder", folder).hint("rebalance", "season_folder")
+    stored = store.write(name, foldered, overwrite=overwrite, partitionBy="season_folder")
+    return stored.select(*rows.columns)

@@ -1,7 +1,8 @@
 """Loading and updating jobs.
 
 None changes its input. Given the same ``output_dir`` again, a job continues from the tables it
-stored there.
+stored there. Updated tables are stored under their input names, so the reports can read them by
+taking that folder as their data folder.
 """
 
 import logging
@@ -9,11 +10,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalsheet.plans.ingest import details, loads, updates
-from goalsheet.sources.csv_files import parse_lines
-from goalsheet.sources.schemas import MATCH_RESULTS, TEAM
+from goalsheet.plans.ingest import details, history, loads, updates
+from goalsheet.sources.scratch import materialize, release
 from goalsheet.sources.store import TableStore
-from goalsheet.sources.tables import read_feed, read_leagues, read_matches, read_table, read_teams
+from goalsheet.sources.tables import (
+    read_feed,
+    read_leagues,
+    read_matches,
+    read_table,
+    read_teams,
+    store_data_folder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -48,38 +55,66 @@ def csv_to_season_leaders(
     """Store each season's best teams straight from CSV lines, with a count of rejected lines."""
     store = TableStore(spark, output_dir)
     parsed = {
-        name: parse_lines(read_table(spark, data_dir, name), schema)
-        for name, schema in (("match_csv", MATCH_RESULTS), ("team_csv", TEAM))
+        name: loads.parse_once(read_table(spark, data_dir, name), table)
+        for name, table in (("match_csv", "match_results"), ("team_csv", "team"))
     }
     counts = store.write("csv_line_counts", loads.line_counts(parsed), overwrite=True)
     for row in counts.collect():
         log.info("%s: %d lines accepted, %d rejected", *row)
     leaders = loads.leaders_from_lines(parsed["match_csv"], parsed["team_csv"])
-    return store.write("csv_season_leaders", leaders, overwrite=True)
+    stored = store.write("csv_season_leaders", leaders, overwrite=True)
+    release(*parsed.values())
+    return stored
 
 
 def upsert_team_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the teams with the delivered team lines applied as ``current_teams``."""
-    store, table = TableStore(spark, output_dir), "current_teams"
-    teams = store.read(table) if store.exists(table) else read_teams(spark, data_dir)
-    parsed = parse_lines(read_table(spark, data_dir, "team_csv"), TEAM)
+    """Store the teams with the delivered team lines applied as ``team``, and list their status."""
+    store = TableStore(spark, output_dir)
+    teams = store.read("team") if store.exists("team") else read_teams(spark, data_dir)
+    parsed = loads.parse_once(read_table(spark, data_dir, "team_csv"), "team")
     loads.quarantine(parsed, store, "team")
-    return store.write(table, updates.upsert_teams(teams, parsed), overwrite=True)
+    upserted = materialize(updates.upsert_teams(teams, parsed))
+    release(parsed)
+    store.write("team", upserted.drop("status"), overwrite=True)
+    return upserted
 
 
 def merge_match_feed(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the matches with the feed applied as ``merged_matches``, and list those standing."""
-    store, table = TableStore(spark, output_dir), "merged_matches"
+    """Store the matches that stand after the feed as ``match_results``.
+
+    The deletions are kept in a hidden part of the table, so that no older message undoes one.
+    """
+    store, table = TableStore(spark, output_dir), "match_results"
     feed = read_feed(spark, data_dir)
     if store.exists(table):
-        merged = updates.later_merge(store.read(table), feed)
+        earlier = store.read(table), store.read_hidden(table, "withdrawals")
+        standing, withdrawals = updates.later_merge(*earlier, feed)
     else:
-        merged = updates.first_merge(read_matches(spark, data_dir), feed)
-    return updates.standing_matches(store.write(table, merged, overwrite=True))
+        standing, withdrawals = updates.first_merge(read_matches(spark, data_dir), feed)
+    return store.write(table, standing, overwrite=True, hidden={"withdrawals": withdrawals})
+
+
+def match_version_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: int | None = None
+) -> DataFrame:
+    """Store every version that each match has had as ``match_versions``.
+
+    With ``as_of``, a message id, the matches as they stood after that message are also stored, in
+    the data folder ``as_of_<id>``, so that a report of that time can be run again.
+    """
+    store, table = TableStore(spark, output_dir), "match_versions"
+    feed = read_feed(spark, data_dir).drop("note")
+    if store.exists(table):
+        feed = feed.union(store.read_hidden(table, "messages")).distinct()
+    versions = history.match_version_history(read_matches(spark, data_dir), feed)
+    stored = store.write(table, versions, overwrite=True, hidden={"messages": feed})
+    if as_of is not None:
+        store_data_folder(store, f"as_of_{as_of}", history.matches_as_of(stored, as_of), data_dir)
+    return stored
 
 
 def refresh_season_totals(

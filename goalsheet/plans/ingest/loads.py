@@ -11,14 +11,29 @@ from goalsheet.plans.scoring.leaders import all_season_leaders
 from goalsheet.plans.scoring.totals import season_totals
 from goalsheet.sources.csv_files import parse_lines
 from goalsheet.sources.schemas import CSV_LINES, TABLES
-from goalsheet.sources.store import TableStore, append_new
+from goalsheet.sources.scratch import materialize, release
+from goalsheet.sources.store import TableStore, append, lacking_in
 from goalsheet.sources.tables import table_path
 
 
-def quarantine(parsed: DataFrame, store: TableStore, table: str) -> DataFrame:
+def parse_once(lines: DataFrame, table: str) -> DataFrame:
+    """Parse lines for ``table`` and store the outcome; only rejected lines keep their raw text."""
+    parsed = parse_lines(lines, TABLES[table])
+    return materialize(parsed.withColumn("line", F.when(~F.col("accepted"), F.col("line"))))
+
+
+def _quarantine_path(store: TableStore, table: str) -> str:
+    return table_path(store.root, f"{table}_rejected")
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("accepted")).select(*CSV_LINES.names)
+
+
+def quarantine(parsed: DataFrame, store: TableStore, table: str) -> None:
     """Add the rejected lines, with file name and raw text, to ``<table>_rejected.parquet``."""
-    rejected = parsed.where(~F.col("accepted")).select(*CSV_LINES.names)
-    return append_new(rejected, table_path(store.root, f"{table}_rejected"), ["line_id"])
+    path = _quarantine_path(store, table)
+    append(lacking_in(_rejected(parsed), path, "line_id"), path)
 
 
 def load_lines(lines: DataFrame, store: TableStore, table: str) -> DataFrame:
@@ -26,11 +41,18 @@ def load_lines(lines: DataFrame, store: TableStore, table: str) -> DataFrame:
 
     The table is laid out like an input table, so the store's root can be used as a data folder.
     """
-    columns = TABLES[table].names
-    parsed = parse_lines(lines, TABLES[table])
-    accepted = parsed.where("accepted").select(*columns, "line_id")
-    loaded = append_new(accepted, table_path(store.root, table), ["line_id"])
-    rejected = quarantine(parsed, store, table)
+    paths = table_path(store.root, table), _quarantine_path(store, table)
+    for path in paths:
+        lines = lacking_in(lines, path, "line_id")
+    parsed, columns = parse_once(lines, table), TABLES[table].names
+    outcomes = parsed.where("accepted").select(*columns, "line_id"), _rejected(parsed)
+    for rows, path in zip(outcomes, paths):
+        append(rows, path)
+    release(parsed)
+
+    loaded, rejected = (
+        store.spark.read.schema(rows.schema).parquet(path) for rows, path in zip(outcomes, paths)
+    )
     return loaded.select("line_id", F.lit(True).alias("accepted"), *columns).unionByName(
         rejected.select("line_id", F.lit(False).alias("accepted")), allowMissingColumns=True
     )

@@ -4,6 +4,8 @@ Of the messages about one match only the one with the highest id counts, and wit
 remembered. A feed can therefore be applied twice, or in pieces in any order.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from goalsheet.operators.changes import latest_per_key
 from goalsheet.operators.joins import lookup
 from goalsheet.plans.matches import SCORE, TEAMS, each_match_once, filled, sides
 from goalsheet.sources.schemas import MATCH_VALUES, TEAM
+from goalsheet.sources.scratch import materialize
 
 _TEAM_SEASON = ("season", "team_id")
 
@@ -36,18 +39,37 @@ def standing_matches(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("withdrawn")).drop("withdrawn")
 
 
-def first_merge(matches: DataFrame, feed: DataFrame) -> DataFrame:
-    """``latest_versions`` of the match table and a feed. The same shuffle drops the copies."""
-    unversioned = matches.withColumn("withdrawn", F.lit(False))
-    return latest_versions(feed_versions(feed).unionByName(unversioned, allowMissingColumns=True))
+def _withdrawals(latest: DataFrame) -> DataFrame:
+    return latest.where("withdrawn").select("id", "last_message_id", "withdrawn")
+
+
+def _with_versions(versions: DataFrame, matches: DataFrame) -> DataFrame:
+    standing = matches.withColumn("withdrawn", F.lit(False))
+    return latest_versions(versions.unionByName(standing, allowMissingColumns=True))
+
+
+class Merged(NamedTuple):
+    """The matches that stand, each once with its ``last_message_id``, and those withdrawn."""
+
+    standing: DataFrame
+    withdrawals: DataFrame
+
+
+def first_merge(matches: DataFrame, feed: DataFrame) -> Merged:
+    """Apply a feed to the match table. The same shuffle drops the copies."""
+    arrived = feed_versions(feed)
+    standing = standing_matches(_with_versions(arrived, matches))
+    return Merged(standing, _withdrawals(latest_versions(arrived.drop(*MATCH_VALUES))))
 
 
-def later_merge(latest: DataFrame, feed: DataFrame) -> DataFrame:
-    """``latest_versions`` after a further feed. Only the matches that it names are regrouped."""
+def later_merge(standing: DataFrame, withdrawals: DataFrame, feed: DataFrame) -> Merged:
+    """Apply a further feed to a ``Merged``. Only the matches that it names are regrouped."""
     arrived = feed_versions(feed)
     named = arrived.select("id").distinct()
-    revised = latest_versions(latest.join(named, "id", "semi").unionByName(arrived))
-    return latest.join(named, "id", "anti").unionByName(revised)
+    versions = arrived.unionByName(withdrawals, allowMissingColumns=True)
+    revised = materialize(_with_versions(versions, standing.join(named, "id", "semi")))
+    untouched = standing.join(named, "id", "anti")
+    return Merged(untouched.unionByName(standing_matches(revised)), _withdrawals(revised))
 
 
 def upsert_teams(teams: DataFrame, parsed_lines: DataFrame) -> DataFrame:

@@ -4,20 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalsheet.operators.profile import column_profile
-from goalsheet.plans.quality import completeness, keys, repairs, spelling, validation
+from goalsheet.plans.quality import completeness, curation, keys, repairs, spelling, validation
 from goalsheet.sources.store import TableStore
-from goalsheet.sources.tables import read_leagues, read_matches, read_players, read_teams
+from goalsheet.sources.tables import (
+    read_leagues,
+    read_matches,
+    read_players,
+    read_teams,
+    store_data_folder,
+)
 
 
 def validate_matches(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``clean_matches`` and ``quarantined_matches``, and list the rules broken."""
-    clean, quarantined = validation.split_by_validity(read_matches(spark, data_dir))
+    store, matches = TableStore(spark, output_dir), read_matches(spark, data_dir)
+    invalid = validation.invalid_matches(matches)
+    invalid = store.write("quarantined_matches", invalid, overwrite=True)
+    store.write("clean_matches", validation.valid_matches(matches, invalid), overwrite=True)
+    return invalid.select("id", F.explode("broken_rules").alias("rule"))
+
+
+def curate_matches(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store a repaired match table without copies or broken rows, and say what became of each id.
+
+    The kept matches go to the data folder ``curated``, with the leagues and teams beside them. The
+    others go to ``discarded_matches`` with their original values and the ``reasons``.
+    """
     store = TableStore(spark, output_dir)
-    store.write("clean_matches", clean, overwrite=True)
-    stored = store.write("quarantined_matches", quarantined, overwrite=True)
-    return stored.select("id", F.explode("broken_rules").alias("rule"))
+    judged = curation.judge_matches(read_matches(spark, data_dir))
+    store.write("discarded_matches", curation.discarded_matches(judged), overwrite=True)
+    store_data_folder(store, "curated", curation.kept_matches(judged), data_dir)
+    return curation.account(judged)
 
 
 def reentered_matches(spark: SparkSession, data_dir: str) -> DataFrame:

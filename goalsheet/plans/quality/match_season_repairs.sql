@@ -1,11 +1 @@
-SELECT id, season, date,
-       CASE WHEN season IS NULL THEN 'missing_label'
-            WHEN start_year IS NULL THEN 'misspelt_label'
-            ELSE 'date_a_year_off' END AS repair,
-       if(start_year IS NULL, printf('%d/%d', dated, dated + 1), season) AS repaired_season,
-       date + to_years(coalesce(start_year - dated, 0)::INT) AS repaired_date
-FROM (SELECT *, year(date - INTERVAL 6 MONTHS) AS dated FROM unique_matches WHERE date IS NOT NULL)
-LEFT JOIN proper_seasons USING (season)
-WHERE season IS NULL
-   OR start_year IS NULL AND trim(season, ' ') LIKE dated || '%'
-   OR start_year IN (dated - 1, dated + 1)
+SELECT * FROM season_repairs

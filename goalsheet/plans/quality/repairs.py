@@ -5,34 +5,52 @@ from pyspark.sql import functions as F
 
 from goalsheet.functions.body import PLAUSIBLE_CENTIMETRES, POUNDS_PER_KILOGRAM, body_mass_index
 from goalsheet.functions.seasons import season_label, start_year, start_year_at
+from goalsheet.operators.joins import lookup
+from goalsheet.plans.matches import LEAGUE_SEASON, filled, match_day
 
 # The BMI of nearly all players. Reading their kilograms as pounds gives an impossible 8 to 13.
 _PLAUSIBLE_BMI = (17, 29)
+# A match this close to its league season was played early or late, not entered in a wrong year.
+_OVERRUN_DAYS = 14
 
 
 def match_season_repairs(matches: DataFrame) -> DataFrame:
     """The matches whose season label and date can be made to agree, with the values that would.
 
     A missing label is taken from the date, as is a misspelt one that begins with the right year.
-    A date in the season just before or after a proper label is moved by a year.
+    A date in the season just before or after a proper label is moved by a year if that puts it
+    within the days on which its league played that season, and it is now well outside them.
     """
     season, date = F.col("season"), F.col("date")
     labelled, dated = start_year(season), start_year_at(date)
+    calendars = (
+        matches.where(filled("league_id") & (labelled == dated))
+        .groupBy(*LEAGUE_SEASON)
+        .agg(F.min(match_day()).alias("first_day"), F.max(match_day()).alias("last_day"))
+    )
+    year = F.coalesce(labelled, dated)
+    moved = date + F.make_ym_interval(year - dated)
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+    is_a_year_off = (
+        (F.abs(labelled - dated) == 1)
+        & moved.cast("date").between(first_day, last_day)
+        & ~match_day().between(first_day - _OVERRUN_DAYS, last_day + _OVERRUN_DAYS)
+    )
     is_misspelt = labelled.isNull() & F.trim(season).startswith(dated.cast("string"))
     repair = (
         F.when(season.isNull(), "missing_label")
         .when(is_misspelt, "misspelt_label")
-        .when(F.abs(labelled - dated) == 1, "date_a_year_off")
+        .when(is_a_year_off, "date_a_year_off")
     )
-    year = F.coalesce(labelled, dated)
-    repairable = matches.where(date.isNotNull() & repair.isNotNull())
+    at_odds = matches.where(date.isNotNull() & ~labelled.eqNullSafe(dated))
+    repairable = lookup(at_odds, calendars, LEAGUE_SEASON).where(repair.isNotNull())
     return repairable.select(
         "id",
         "season",
         "date",
         repair.alias("repair"),
         season_label(year).alias("repaired_season"),
-        (date + F.make_ym_interval(year - dated)).alias("repaired_date"),
+        moved.alias("repaired_date"),
     ).distinct()
 
 

@@ -1,5 +1,8 @@
 """Checks on single matches."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +24,20 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def split_by_validity(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each match once, as either clean or quarantined with its ``broken_rules``."""
-    broken = [F.when(condition, rule) for rule, condition in _rules().items()]
-    is_clean = F.coalesce(*broken).isNull()
-    clean = matches.where(is_clean).distinct()
-    quarantined = matches.where(~is_clean).distinct()
-    return clean, quarantined.withColumn("broken_rules", F.array_compact(F.array(*broken)))
+def broken_rules() -> Column:
+    """The names of the rules that a match breaks."""
+    return F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in _rules().items())))
+
+
+def invalid_matches(matches: DataFrame) -> DataFrame:
+    """Each match that breaks a rule, once, with its ``broken_rules``."""
+    breaks_any = reduce(operator.or_, _rules().values())
+    return matches.where(breaks_any).distinct().withColumn("broken_rules", broken_rules())
+
+
+def valid_matches(matches: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Each match that is not among the ``invalid`` ones, once, without checking it again."""
+    return matches.join(invalid.select("id"), "id", "anti").distinct()
 
 
 def reentered_matches(matches: DataFrame) -> DataFrame:

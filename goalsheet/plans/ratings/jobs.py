@@ -74,7 +74,7 @@ def match_outcome_model(
 def fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the matches that are announced but, after the feed, still have no score."""
     merged = updates.first_merge(read_matches(spark, data_dir), read_feed(spark, data_dir))
-    return forecasts.fixture_forecasts(materialize(updates.standing_matches(merged)))
+    return forecasts.fixture_forecasts(materialize(merged.standing))
 
 
 def suspicious_results(

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from goalsheet.functions.csv_fields import is_well_formed, split_fields, typed_fields
 from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import CSV_LINES
-from goalsheet.sources.store import append
+from goalsheet.sources.scratch import materialize, release
+from goalsheet.sources.store import append, lacking_in
 
 _FORMAT = {
     "header": True,
@@ -33,10 +34,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def stage_files(spark: SparkSession, files: str, lines_path: str) -> DataFrame:
     """Append the raw lines of ``files`` to the line table at ``lines_path``, and return it.
 
-    Files whose name the table already holds are skipped. Line ids continue after the highest
-    one, in order of file name and line, so that a higher id was always delivered later.
+    A file is skipped if the table holds the same lines from the same path, which the column
+    ``delivery`` records. Line ids continue after the highest one, in order of path and line, so
+    that a higher id was always delivered later.
     """
     lines = spark.read.text(files, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -45,16 +48,20 @@ def stage_files(spark: SparkSession, files: str, lines_path: str) -> DataFrame:
     last_id = 0
     if exists(spark, lines_path):
         staged = spark.read.schema(CSV_LINES).parquet(lines_path)
-        lines = lines.join(staged.select("file_name").distinct(), "file_name", "anti")
         last_id = staged.agg(F.max("line_id")).first()[0] or 0
 
     # Lines are numbered within each input split, so a large file does not go through one task.
-    block = ["file_name", "block"]
+    block = ["path", "block"]
+    checksum = F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("checksum")
+    delivery = F.concat_ws("#", "path", F.sum("checksum").over(Window.partitionBy("path")))
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("count"), checksum)
+    blocks = lacking_in(blocks.withColumn("delivery", delivery), lines_path, "delivery")
     before = F.sum("count").over(Window.orderBy(*block)) - F.col("count") + last_id
-    offsets = lines.groupBy(*block).count().withColumn("before", before)
+    blocks = materialize(blocks.withColumn("before", before))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    numbered = lines.join(offsets, block).withColumn("line_id", F.col("before") + in_block)
-    append(numbered.select(*CSV_LINES.names), lines_path)
+    numbered = lines.join(blocks, block).withColumn("line_id", F.col("before") + in_block)
+    append(numbered.select(*CSV_LINES.names, "delivery"), lines_path)
+    release(blocks)
     return spark.read.schema(CSV_LINES).parquet(lines_path)
 
 

@@ -26,6 +26,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def file_size(spark: SparkSession, location: str) -> int:
     filesystem, path = _resolve(spark, location)
     return filesystem.getFileStatus(path).getLen()

@@ -9,8 +9,9 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,10 @@ class Version(NamedTuple):
     folder: str
 
 
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 class TableStore:
     """Named Parquet tables under ``root``, or under a new path in the shared folder."""
 
@@ -41,14 +46,14 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str, after: int = -1, before: float = math.inf) -> Iterator[Version]:
-        """A table's complete versions with a number between the two given, newest first."""
+    def versions(self, name: str, before: float = math.inf) -> Iterator[Version]:
+        """A table's complete versions with a number below ``before``, newest first."""
         entries = filesystem.list_folder(self.spark, self.path(name))
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, entries))
         begun = [Version(int(match[1]), f"{self.path(name)}/{match[0]}") for match in matches]
         for version in sorted(begun, reverse=True):
             marker = f"{version.folder}/_SUCCESS"
-            if after < version.number < before and filesystem.exists(self.spark, marker):
+            if version.number < before and filesystem.exists(self.spark, marker):
                 yield version
 
     def latest(self, name: str, before: float = math.inf) -> Version | None:
@@ -70,33 +75,73 @@ class TableStore:
     def write(self, name: str, rows: DataFrame, *, overwrite: bool = False, **options) -> DataFrame:
         """Store ``rows`` as the table and return the stored rows.
 
-        ``options`` go to Spark's writer, for example ``partitionBy``.
+        ``options`` are those of ``write_version``.
         """
         current = self.latest(name)
         if current and not overwrite:
             raise TableExistsError(f"{self.path(name)} exists and overwriting was not requested")
         return self.write_version(name, current.number + 1 if current else 0, rows, **options)
 
-    def write_version(self, name: str, number: int, rows: DataFrame, **options) -> DataFrame:
-        """Store ``rows`` as the version with the given number and return the stored rows."""
+    def write_version(
+        self,
+        name: str,
+        number: int,
+        rows: DataFrame,
+        hidden: Mapping[str, DataFrame] | None = None,
+        **options,
+    ) -> DataFrame:
+        """Store ``rows`` as the version with the given number and return the stored rows.
+
+        ``hidden`` parts are committed with the version, but readers of the table do not see them.
+        ``options`` go to Spark's writer, for example ``partitionBy``.
+        """
         folder = f"{self.path(name)}/{number:08d}-{uuid.uuid4().hex[:12]}"
+        for part, its_rows in (hidden or {}).items():
+            its_rows.write.parquet(f"{folder}/_parts/{part}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, "parquet", **options)
+        writer.save(folder, "parquet", mode="append", **options)
         log.info("Stored %s at %s", name, folder)
+        for entry in filesystem.list_folder(self.spark, self._names(name)):
+            if self._serves(unquote(entry), name):
+                self._point(unquote(entry), name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def read_hidden(self, name: str, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location(name)}/_parts/{part}")
+
     def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built first unless an earlier run completed it."""
         return self.read(name) if self.exists(name) else self.write(name, build())
 
-    def register(self, name: str, catalog_name: str) -> DataFrame:
-        """Make the current version available to SQL as a new external table."""
-        catalog = self.spark.catalog
-        catalog.createTable(catalog_name, self.location(name), "parquet")
-        if any(column.isPartition for column in catalog.listColumns(catalog_name)):
-            catalog.recoverPartitions(catalog_name)
+    def register(self, name: str, catalog_name: str, *, overwrite: bool = False) -> DataFrame:
+        """Let SQL read the table as ``catalog_name``, a view that follows every later write."""
+        if not overwrite and self.spark.catalog.tableExists(catalog_name):
+            raise TableExistsError(f"{catalog_name} exists and overwriting was not requested")
+        filesystem.make_folder(self.spark, f"{self._names(name)}/{quote(catalog_name, safe='')}")
+        self._point(catalog_name, name)
         return self.spark.table(catalog_name)
 
+    def _names(self, name: str) -> str:
+        """The folder that has an entry for each catalog name a table was registered under."""
+        return f"{self.path(name)}/_names"
+
+    def _point(self, catalog_name: str, name: str) -> None:
+        # The casts shed stored column metadata, some of which Spark refuses in a view.
+        types = {_quoted(column): kind for column, kind in self.read(name).dtypes}
+        columns = ", ".join(f"CAST({own} AS {kind}) AS {own}" for own, kind in types.items())
+        self.spark.sql(
+            "CREATE OR REPLACE VIEW IDENTIFIER(:view) COMMENT :table"
+            f" AS SELECT {columns} FROM parquet.{_quoted(self.location(name))}",
+            args={"view": catalog_name, "table": self.path(name)},
+        )
+
+    def _serves(self, catalog_name: str, name: str) -> bool:
+        """Whether a catalog name has been neither dropped nor given to another table since."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(catalog_name):
+            return False
+        return catalog.getTable(catalog_name).description == self.path(name)
+
 
 def append(rows: DataFrame, path: str) -> None:
     """Append to a plain Parquet table.
@@ -108,13 +153,13 @@ def append(rows: DataFrame, path: str) -> None:
     rows.write.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose ``key`` a plain Parquet table lacks, and return the whole table.
+def lacking_in(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` a plain Parquet table does not hold; all if there is no table.
 
-    Running it again adds nothing, and a rerun after a stop adds just what is missing.
+    Appending them again adds nothing, and a rerun after a stop adds just what is missing.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    if filesystem.exists(rows.sparkSession, path):
-        rows = rows.join(reader.parquet(path), list(key), "anti").select(*rows.columns)
-    append(rows, path)
-    return reader.parquet(path)
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, path):
+        return rows
+    held = spark.read.schema(rows.select(key).schema).parquet(path)
+    return rows.join(held.distinct(), key, "anti").select(*rows.columns)

@@ -1,9 +1,15 @@
-"""Input tables: one Parquet file or folder named ``<table>.parquet`` each, in a data folder."""
+"""Input tables: a Parquet file or folder named ``<table>.parquet`` each, in a data folder.
+
+Where there is none, the current version of a stored table of that name is read. The output folder
+of a job that updates tables is thus a data folder for the reports.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import TABLES
+from goalsheet.sources.store import TableStore
 
 # The stored types that Spark widens to a declared type as it reads.
 _WIDENED_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
@@ -17,10 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    stored = None if exists(spark, path) else TableStore(spark, data_dir).latest(name)
+    return stored.folder if stored else path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table. No file is opened until the result is used."""
     schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+    return spark.read.schema(schema).parquet(_locate(spark, data_dir, name)).select(*schema.names)
 
 
 def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +53,15 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players with all stored columns, since the BMI table passes undeclared ones through."""
-    return spark.read.parquet(table_path(data_dir, "player"))
+    return spark.read.parquet(_locate(spark, data_dir, "player"))
+
+
+def store_data_folder(store: TableStore, folder: str, matches: DataFrame, data_dir: str) -> None:
+    """Make ``folder`` a data folder with ``matches``, and any leagues and teams of ``data_dir``."""
+    for name in ("leagues", "team"):
+        if exists(store.spark, _locate(store.spark, data_dir, name)):
+            store.write(f"{folder}/{name}", read_table(store.spark, data_dir, name), overwrite=True)
+    store.write(f"{folder}/match_results", matches, overwrite=True)
 
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
@@ -54,7 +74,7 @@ def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """How a stored table differs from its declared schema. Further columns are no problem."""
     try:
-        found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        found = dict(spark.read.parquet(_locate(spark, data_dir, name)).dtypes)
     except AnalysisException as error:
         return [f"{name} cannot be read ({error.getCondition()})"]
     declared = {field.name: field.dataType.simpleString() for field in TABLES[name]}

@@ -3,10 +3,15 @@ from pathlib import Path
 import pytest
 
 from goalsheet.crosscheck import statements
-from goalsheet.plans.analysis.jobs import full_analysis_run
-from goalsheet.sources.store import TableStore
+from goalsheet.plans.analysis.jobs import (
+    full_analysis_run,
+    publish_named_tables,
+    report_after_updates,
+)
+from goalsheet.sources.store import TableExistsError, TableStore
 from goalsheet.sources.tables import SchemaError
-from tests.support import as_table, assert_same_table, query
+from tests.datasets import delete, lines, match, upsert
+from tests.support import as_table, assert_same_table, query, rows
 
 
 def test_a_stopped_run_is_completed_without_doubling_a_report(
@@ -44,3 +49,42 @@ def test_nothing_is_written_if_an_input_is_wrong(spark, tmp_path, output_dir):
     with pytest.raises(SchemaError):
         full_analysis_run(spark, str(tmp_path), output_dir=output_dir)
     assert not Path(output_dir).exists()
+
+
+@pytest.fixture
+def changing(data_dir):
+    """Made-up tables in which the feed takes the lead from team 1 and gives it to team 3."""
+    return data_dir(
+        match_results=[match(1, 1, 2, 9), match(2, 2, 1, 1, season="2014/2015")],
+        match_feed=[delete(1, 1), upsert(2, match(3, 3, 1, 4))],
+        team_csv=lines("2,3,Newcomers,"),
+        player=[(1, None, None, 180.0, 165)] * 2,
+    )
+
+
+def test_reports_follow_the_updates_and_a_second_run_changes_nothing(spark, changing, output_dir):
+    store = TableStore(spark, output_dir)
+    for _ in range(2):
+        assert rows(report_after_updates(spark, changing, output_dir=output_dir)) == [
+            ("2014/2015", 2, None, 1, 1, "kept", False),
+            ("2015/2016", 1, None, 9, 0, "lost", True),
+            ("2015/2016", 3, "Newcomers", None, 4, "gained", True),
+        ]
+        assert rows(store.read("latest_season_leaders")) == [("2015/2016", 3, "Newcomers", 4)]
+        assert rows(store.read("updated/match_results"), "id") == [(2,), (3,)]
+        assert rows(store.read("updated/team")) == [(2, 3, "Newcomers", None)]
+
+
+def test_published_names_serve_only_the_new_rows_and_are_not_taken_twice(spark, changing):
+    published = publish_named_tables(spark, changing, namespace="football")
+
+    assert rows(published.drop("team_long_name")) == [
+        *[("first", 1, 9, 1, 1, 2), ("first", 2, 1, 2, 1, 2)],
+        *[("replaced", 1, 0, 3, 3, 2), ("replaced", 2, 1, 2, 3, 2), ("replaced", 3, 4, 1, 3, 2)],
+    ]
+    assert rows(spark.sql("SELECT total_goal FROM football.TopScorer")) == [(0,), (1,), (4,)]
+    assert spark.table("football.PlayerBMI").count() == 2
+    with pytest.raises(TableExistsError, match="football.PlayerBMI"):
+        publish_named_tables(spark, changing, namespace="football")
+    again = publish_named_tables(spark, changing, namespace="football", overwrite=True)
+    assert rows(again) == rows(published)

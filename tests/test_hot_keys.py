@@ -3,6 +3,7 @@
 import pytest
 
 from goalsheet.crosscheck import statements
+from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues.standings import league_standings, scoring_race
 from goalsheet.plans.quality.completeness import fixture_completeness
 from goalsheet.plans.teams.history import team_form, team_streaks
@@ -19,6 +20,7 @@ from tests.support import as_table, assert_same_table, query
         (scoring_race, ["match_results"]),
         (fixture_completeness, ["match_results"]),
         (league_standings, ["match_results", "team"]),
+        (match_version_history, ["match_results", "match_feed"]),
     ],
 )
 def test_splitting_hot_groups_changes_no_figure(spark, awkward_dir, report, inputs, piece_rows):

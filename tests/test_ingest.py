@@ -4,9 +4,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from goalsheet.plans.ingest import jobs, updates
+from goalsheet.plans.ingest import history, jobs, updates
 from goalsheet.plans.leagues.jobs import league_season_count
-from goalsheet.plans.quality.jobs import validate_matches
+from goalsheet.plans.quality.jobs import curate_matches, validate_matches
+from goalsheet.plans.scoring.jobs import latest_season_leaders
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_matches
 from tests.datasets import awkward_tables, delete, lines, match, upsert
@@ -81,10 +82,61 @@ def test_an_old_message_does_not_revive_a_withdrawn_match(spark, data_dir, outpu
     assert merge(upsert(6, match(1, 1, 2))) == [(6,)]
 
 
-def test_match_details_have_a_folder_per_season(spark, awkward_dir, output_dir):
+def test_reports_read_the_merged_matches_and_upserted_teams(spark, data_dir, output_dir):
+    folder = data_dir(
+        match_results=[match(1, 1, 2, 9), match(2, 2, 1, 1)],
+        match_feed=[delete(1, 1), upsert(2, match(3, 3, 1, 4))],
+        team=[(1, 1, "Old Leaders", None)],
+        team_csv=lines("2,3,Newcomers,"),
+    )
+    jobs.merge_match_feed(spark, folder, output_dir=output_dir)
+    jobs.upsert_team_csv(spark, folder, output_dir=output_dir)
+
+    assert rows(latest_season_leaders(spark, folder)) == [("2015/2016", 1, "Old Leaders", 9)]
+    assert rows(latest_season_leaders(spark, output_dir)) == [("2015/2016", 3, "Newcomers", 4)]
+    stored = TableStore(spark, output_dir).read("match_results")
+    assert rows(stored) == [(*match(2, 2, 1, 1), None), (*match(3, 3, 1, 4), 2)]
+
+
+def test_only_real_changes_make_a_version_and_an_old_report_can_be_rerun(
+    spark, data_dir, output_dir
+):
+    first, corrected = match(1, 1, 2, 1, None), match(1, 1, 2, 7, None)
+    feed = [upsert(1, first), upsert(2, corrected), delete(3, 1), delete(4, 1), delete(5, 9)]
+    feed.append(upsert(6, corrected, sent_at=None))
+    for piece in (feed[3:], feed[:3], feed):
+        folder = data_dir(match_results=[first, first], match_feed=piece)
+        versions = jobs.match_version_history(spark, folder, output_dir=output_dir, as_of=2)
+
+    sent = feed[0][1]
+    assert rows(versions) == [
+        (1, 1, *first[1:], None, 2, None, sent),
+        (1, 2, *corrected[1:], 2, 3, sent, sent),
+        (1, 3, *corrected[1:], 6, None, None, None),
+    ]
+    assert [history.matches_as_of(versions, n).count() for n in (0, 3, 5, 6)] == [1, 0, 0, 1]
+    assert rows(latest_season_leaders(spark, f"{output_dir}/as_of_2"), "total_goal") == [(7,)]
+
+
+def test_match_details_have_a_folder_per_season_and_keep_odd_labels(spark, awkward_dir, output_dir):
     jobs.match_details(spark, awkward_dir, output_dir=output_dir)
-    folders = {path.name for path in Path(output_dir).glob("match_details/*/season=*")}
-    assert {"season=2015%2F2016", "season=2016%2F2017", "season=2011"} <= folders
+    folders = Path(output_dir).glob("match_details/*/season_folder=*")
+    assert {"2015%2F2016", "2016%2F2017", "2011"} <= {path.name.split("=")[1] for path in folders}
+    stored = TableStore(spark, output_dir).read("match_details")
+    assert rows(stored, "id", "season") == rows(read_matches(spark, awkward_dir), "id", "season")
+
+
+def test_curated_matches_pass_unchanged_and_the_rest_keep_their_values(
+    spark, awkward_dir, output_dir
+):
+    account = curate_matches(spark, awkward_dir, output_dir=output_dir)
+    again = curate_matches(spark, f"{output_dir}/curated")
+
+    kept = rows(account.where("disposition = 'kept'"), "id", "season", "date")
+    assert rows(again.where("disposition = 'kept' AND NOT repaired"), "id", "season", "date") == kept
+    discarded = TableStore(spark, output_dir).read("discarded_matches")
+    others = read_matches(spark, awkward_dir).distinct().join(again, "id", "anti")
+    assert rows(discarded.where("size(reasons) > 0").drop("reasons", "kept_id")) == rows(others)
 
 
 def test_every_match_is_either_clean_or_quarantined_once(spark, awkward_dir, output_dir):

@@ -1,6 +1,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from goalsheet.session import temporary_settings
 from goalsheet.sources.csv_files import parse_lines, read_csv, stage_files, write_csv
 from goalsheet.sources.filesystem import TemporaryFolder
 from goalsheet.sources.schemas import CSV_LINES, LEAGUES, MATCH_RESULTS, TABLES
-from goalsheet.sources.scratch import materialize, shared_folder
-from goalsheet.sources.store import TableStore, append_new
+from goalsheet.sources.scratch import Pile, materialize, release, shared_folder
+from goalsheet.sources.store import TableExistsError, TableStore, append, lacking_in
 from goalsheet.sources.tables import SchemaError, check_tables, read_table
 from tests.datasets import lines
 from tests.support import rows
@@ -38,15 +39,32 @@ def test_a_registered_table_can_be_queried_with_sql(spark, output_dir):
     ]
 
 
+def test_a_registered_name_follows_overwrites_until_it_is_given_away(spark, output_dir):
+    store = TableStore(spark, output_dir)
+    for name in ("numbers", "others"):
+        store.write(name, spark.range(1))
+    store.register("numbers", "followed")
+
+    TableStore(spark, output_dir).write("numbers", spark.range(5, 6), overwrite=True)
+    assert rows(spark.sql("FROM followed")) == [(5,)]
+    with pytest.raises(TableExistsError):
+        store.register("others", "followed")
+    store.register("others", "followed", overwrite=True)
+    store.write("numbers", spark.range(7, 8), overwrite=True)
+    assert rows(spark.sql("FROM followed")) == [(0,)]
+
+
 def test_appending_adds_only_unseen_keys(spark, output_dir):
-    append_new(spark.range(3), output_dir, ["id"])
-    assert rows(append_new(spark.range(2, 5), output_dir, ["id"])) == [(n,) for n in range(5)]
+    for numbers in (spark.range(3), spark.range(2, 5)):
+        append(lacking_in(numbers, output_dir, "id"), output_dir)
+    assert rows(spark.read.parquet(output_dir)) == [(n,) for n in range(5)]
 
 
 def test_appending_ignores_the_uncommitted_files_of_a_killed_job(spark, output_dir):
     finished_task = f"{output_dir}/_temporary/0/task_201701010000_0001_m_000000"
     spark.range(2).coalesce(1).write.parquet(finished_task)
-    assert rows(append_new(spark.range(3), output_dir, ["id"])) == [(0,), (1,), (2,)]
+    append(lacking_in(spark.range(3), output_dir, "id"), output_dir)
+    assert rows(spark.read.parquet(output_dir)) == [(0,), (1,), (2,)]
 
 
 def test_working_files_go_to_the_configured_shared_folder(spark):
@@ -61,6 +79,29 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/house/"}, sparkContext=context)
+    assert shared_folder(session) == "/house"
+
+
+def test_releasing_frees_working_files_and_nothing_else(spark, output_dir):
+    working, stored = materialize(spark.range(3)), TableStore(spark, output_dir)
+    tables = [working, stored.write("numbers", working)]
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables, working)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_pile_keeps_all_rows_in_few_tables(spark):
+    pile = Pile(spark.range(1), sorted_by=["id"])
+    assert rows(pile.rows()) == []
+    for number in range(10):
+        pile.add(materialize(spark.range(number, number + 1, 1, 1)))
+    assert rows(pile.rows()) == [(number,) for number in range(10)]
+    assert len({Path(name).parent for name in pile.rows().inputFiles()}) == 3
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))
@@ -147,3 +188,11 @@ def test_staged_lines_are_numbered_in_delivery_order_and_only_once(spark, tmp_pa
         *lines(*first, file_name="b.csv"),
         *lines(*second, first_id=101, file_name="a.csv"),
     ]
+
+
+def test_deliveries_that_share_a_name_are_all_staged(spark, tmp_path, output_dir):
+    for month, text in (("jan", "a"), ("feb", "b"), ("feb", "b"), ("feb", "c"), ("mar", "a")):
+        Path(tmp_path, month).mkdir(exist_ok=True)
+        Path(tmp_path, month, "team.csv").write_text(text)
+        staged = stage_files(spark, f"{tmp_path}/*/team.csv", output_dir)
+    assert rows(staged) == lines("a", "b", "c", "a", file_name="team.csv")
