@@ -27,7 +27,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "*", "help": "default: %(default)s"}
     if parameter.name == "output_dir":
-        return {"help": "default: a new folder under spark.checkpoint.dir"}
+        return {"help": "default: a working folder that is removed at the end"}
     if default is None:
         return {"type": get_args(parameter.annotation)[0]}
     return {"type": type(default), "help": "default: %(default)s"}

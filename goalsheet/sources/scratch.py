@@ -23,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def unused_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other call is given."""
-    return f"{shared_folder(spark)}/goalsheet-{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A folder in the shared one that no other call is given."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/goalsheet-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     checkpoint, that leaves readers with column pruning and the optimizer with a true size.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
+    folder = new_folder(spark, "scratch")
     rows.write.parquet(f"{folder.location}/rows", partitionBy=partition_by or None)
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder

@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.sources import filesystem
-from goalsheet.sources.scratch import unused_path
+from goalsheet.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ def _quoted(identifier: str) -> str:
 
 
 class TableStore:
-    """Named Parquet tables under ``root``, or under a new path in the shared folder."""
+    """Named Parquet tables under ``root``, or without one in a folder that ends with the run."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else unused_path(spark, "output")
+        self.root = str(root).rstrip("/") if root else new_folder(spark, "output").location
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -133,7 +133,8 @@ def test_curated_matches_pass_unchanged_and_the_rest_keep_their_values(
     again = curate_matches(spark, f"{output_dir}/curated")
 
     kept = rows(account.where("disposition = 'kept'"), "id", "season", "date")
-    assert rows(again.where("disposition = 'kept' AND NOT repaired"), "id", "season", "date") == kept
+    unchanged = again.where("disposition = 'kept' AND NOT repaired")
+    assert rows(unchanged, "id", "season", "date") == kept
     discarded = TableStore(spark, output_dir).read("discarded_matches")
     others = read_matches(spark, awkward_dir).distinct().join(again, "id", "anti")
     assert rows(discarded.where("size(reasons) > 0").drop("reasons", "kept_id")) == rows(others)

@@ -107,7 +107,8 @@ def test_a_stream_resumes_across_a_compaction(
 
 def test_resuming_on_a_single_file_that_has_changed_is_refused(spark, data_dir, output_dir):
     def ingest(*results):
-        return jobs.stream_match_ingest(spark, data_dir(match_results=results), output_dir=output_dir)
+        folder = data_dir(match_results=results)
+        return jobs.stream_match_ingest(spark, folder, output_dir=output_dir)
 
     assert ingest(match(1, 1, 2)).count() == ingest(match(1, 1, 2)).count() == 1
     for changed in ([match(1, 1, 2), match(2, 1, 2)], [match(1, 1, 2, 5)]):

@@ -75,8 +75,8 @@ def test_a_long_chain_is_one_component(spark, data_dir):
 def test_distances_along_a_chain_with_a_top_team_at_each_end(spark, data_dir, monkeypatch):
     chain = [match(n, n, n + 1, 0, 0) for n in range(1, 39)]
     folder = data_dir(match_results=[*chain, match(50, 40, 39, 9), match(51, 0, 1, 9)])
-    sizes, neighbours = [], graph._neighbours
-    monkeypatch.setattr(graph, "_neighbours", lambda own: sizes.append(own.count()) or neighbours(own))
+    sizes, follow = [], graph._neighbours
+    monkeypatch.setattr(graph, "_neighbours", lambda own: sizes.append(own.count()) or follow(own))
 
     result = jobs.opponent_distance(spark, folder, places=1)
 

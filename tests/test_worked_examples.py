@@ -52,7 +52,11 @@ EXPECTED = {
         (1, OLD, 2, 2, 0, 0, 1.0, 2.0, 0.0),
         (1, NEW, 2, 0, 1, 1, 0.0, -1.5, round(math.sqrt(4.5), 4)),
     ],
-    "scoreline_distribution": [(OLD, 2, 0, 2, 1.0, 1), (NEW, 0, 3, 1, 0.5, 1), (NEW, 1, 1, 1, 0.5, 1)],
+    "scoreline_distribution": [
+        (OLD, 2, 0, 2, 1.0, 1),
+        (NEW, 0, 3, 1, 0.5, 1),
+        (NEW, 1, 1, 1, 0.5, 1),
+    ],
     "biggest_wins": [
         (1, 1, OLD, 10, 20, 2, 2, 1),
         (2, 1, OLD, 20, 10, 2, 2, 1),
