@@ -13,6 +13,7 @@ hash of the n-gram. The corpus is stored in chunks that send each distinct n-gra
 once, so a frequent n-gram costs a partition one record per chunk, not one per occurrence.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -40,8 +41,10 @@ from goalsheet.llm.words import (
 MAX_DISCOUNTED = 5
 
 _START_KEY, _END_KEY = 0, 1
+# 2 ** 63 times the square roots of 2 and 3.
+_TASK_STEP, _CHUNK_STEP = math.isqrt(2 << 126), math.isqrt(3 << 126)
 _CHUNKS = (
-    "shard long, chunk long, doc_id array<long>, trained array<boolean>,"
+    "shard int, chunk long, doc_id array<long>, trained array<boolean>,"
     " sizes binary, words binary, codes binary"
 )
 _SCORES = (
@@ -137,8 +140,8 @@ class _Corpus:
         def each_chunk(chunks: pa.Table, replies: pa.Table) -> pa.Table:
             return pa.concat_tables(function(_Chunk(row, replies)) for row in _rows(chunks))
 
-        replies = reduce(DataFrame.union, self._replies).groupBy("shard")
-        return self.chunks.groupBy("shard").cogroup(replies).applyInArrow(each_chunk, schema)
+        replies = self.shards.grouped(reduce(DataFrame.union, self._replies))
+        return self.shards.grouped(self.chunks).cogroup(replies).applyInArrow(each_chunk, schema)
 
     def ask(self, table: str, requests: DataFrame, combine: Callable[..., Records]) -> DataFrame:
         """Combine the requests per key, keep the replies, and return the table's entries."""
@@ -153,11 +156,16 @@ def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
     return (batch.slice(index, 1).to_pylist()[0] for index in range(batch.num_rows))
 
 
+def _chunk_key(task: int, number: int) -> int:
+    """A key for a task's n-th chunk. Irrational steps fill the shards more evenly than a hash."""
+    return (task * _TASK_STEP + number * _CHUNK_STEP) % 2**63
+
+
 def _tokenise(shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, chunk in enumerate(chunks_of(batches)):
         words = split_words(pc.ascii_lower(chunk["text"]))
         codes = np.insert(words.codes + 1, np.cumsum(words.counts), 0)
-        key = sequence_keys(np.array([[TaskContext.get().partitionId()], [number]]))
+        key = np.array([_chunk_key(TaskContext.get().partitionId(), number)])
         whole = [0, chunk.num_rows]
         yield pa.record_batch(
             {

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from goalsheet.llm.frames import text_bytes
 from goalsheet.llm.words import runs_of
@@ -80,7 +80,7 @@ def by_key(records: Records) -> Records:
 
 
 def packed_schema(columns: Sequence[str]) -> str:
-    return ", ".join(["shard long", *(f"{name} binary" for name in columns)])
+    return ", ".join(["shard int", *(f"{name} binary" for name in columns)])
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,11 @@ class Shards:
         return cls(max(needed, shuffle_partitions(documents.sparkSession)))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * self.count >> 31
+        return ((keys >> 32) * self.count >> 31).astype(np.int32)
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """The rows by ``shard``, with a task for each; hashing would give some tasks several."""
+        return rows.repartitionById(self.count, "shard").groupBy("shard")
 
     def _first_reach(self) -> int:
         reach = 1
@@ -118,7 +122,7 @@ class Shards:
         starts, sizes = runs_of(first_shards)
         choices = np.minimum(reach, self.count - first_shards[starts])
         salt = np.bitwise_xor.reduce(records["key"])
-        rows = {"shard": pa.array(first_shards[starts] + salt % choices)}
+        rows = {"shard": pa.array(first_shards[starts] + salt % choices, pa.int32())}
         for name, column in records.items():
             packed = [pack(column[start : start + size]) for start, size in zip(starts, sizes)]
             rows[name] = pa.array(packed, pa.binary())
@@ -133,7 +137,7 @@ class Shards:
 
         while reach > 1:
             reach //= self.fan_out
-            rows = rows.groupBy("shard").applyInArrow(relay(reach), rows.schema)
+            rows = self.grouped(rows).applyInArrow(relay(reach), rows.schema)
         return rows
 
     def reduce(
@@ -141,5 +145,5 @@ class Shards:
     ) -> DataFrame:
         """Call ``function`` with the records of each shard, in order of key."""
         columns = rows.columns[1:]
-        shards = self.deliver(rows).groupBy("shard")
+        shards = self.grouped(self.deliver(rows))
         return shards.applyInArrow(lambda own: function(by_key(unpack_rows(own, columns))), schema)

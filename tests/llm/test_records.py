@@ -57,7 +57,7 @@ def test_all_records_of_a_key_meet_in_its_shard_with_or_without_relays(spark, sh
 
     frames.share_library(spark)
     sent = spark.range(0, 3000, 1, 4).mapInArrow(send, packed_schema(["key", "value"]))
-    received = shards.reduce(sent, summary, "shard long, keys long, total long")
+    received = shards.reduce(sent, summary, "shard int, keys long, total long")
     numbers, keys, totals = zip(*rows(received))
     assert (numbers, sum(keys), sum(totals)) == (tuple(range(11)), 500, sum(range(3000)))
 
