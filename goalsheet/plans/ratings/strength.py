@@ -29,11 +29,12 @@ BLOCK_ROWS = 100_000
 _PRIOR = 1
 
 _BLOCK = ("season", "block")
-# Each match of a block adds the strength of ``teams[own]`` to the sum number ``sum_of``, which is
-# for the team ``to_team`` in the block ``to_block``.
+# Each match of a block adds the strength of ``teams[own]`` to the sum for ``to_team[sum_of]``. The
+# sums between two ``offsets`` go to one of the blocks ``receivers``.
 _BLOCKS = (
     "season string, block long, par double, teams array<long>, scored array<double>,"
-    " conceded array<double>, own binary, sum_of binary, to_block array<long>, to_team array<long>"
+    " conceded array<double>, own binary, sum_of binary, to_team binary, receivers array<long>,"
+    " offsets array<long>"
 )
 _SUMS = "season string, block long, rates string, teams array<long>, sums array<double>"
 _RATINGS = "season string, team_id long, attack double, defence double"
@@ -81,14 +82,16 @@ def _blocks(dealt: DataFrame) -> DataFrame:
         to_block = (games["opponent_block"][game] + copy) % games["blocks"][0]
         opponents, opponent = np.unique(games["opponent_id"], return_inverse=True)
         sums, sum_of = np.unique(to_block * len(opponents) + opponent[game], return_inverse=True)
+        receivers, starts = np.unique(sums // len(opponents), return_index=True)
         packed = {
             "teams": teams,
             "scored": total("goal", "all_scored"),
             "conceded": total("conceded", "all_conceded"),
             "own": own[game].astype("<i4").tobytes(),
             "sum_of": sum_of.astype("<i4").tobytes(),
-            "to_block": sums // len(opponents),
-            "to_team": opponents[sums % len(opponents)],
+            "to_team": opponents[sums % len(opponents)].astype("<i8").tobytes(),
+            "receivers": receivers,
+            "offsets": np.append(starts, len(sums)),
         }
         labels = {name: rows[name][:1] for name in (*_BLOCK, "par")}
         return pa.table(labels | {name: [value] for name, value in packed.items()})
@@ -118,14 +121,14 @@ def _sender(rate: Callable, rates_next: str) -> Callable[[pa.Table, pa.Table], p
             return pa.table({})
         own, sum_of = (np.frombuffer(block[name][0].as_py(), "<i4") for name in ("own", "sum_of"))
         sums = np.bincount(sum_of, rate(block, received)[own])
-        receivers, starts = np.unique(block["to_block"][0].values, return_index=True)
-        offsets = np.append(starts, len(sums))
+        to_team = np.frombuffer(block["to_team"][0].as_py(), "<i8")
+        receivers, offsets = (block[name][0].values for name in ("receivers", "offsets"))
         return pa.table(
             {
                 "season": pa.repeat(block["season"][0], len(receivers)),
                 "block": receivers,
                 "rates": pa.repeat(rates_next, len(receivers)),
-                "teams": pa.ListArray.from_arrays(offsets, block["to_team"][0].values),
+                "teams": pa.ListArray.from_arrays(offsets, to_team),
                 "sums": pa.ListArray.from_arrays(offsets, sums),
             }
         )
