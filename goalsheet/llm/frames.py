@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import goalsheet
+from goalsheet.llm.words import CHUNK_BYTES, return_free_memory
 from goalsheet.session import is_local, temporary_settings
 from goalsheet.sources.scratch import materialize
 
@@ -17,6 +18,7 @@ BROADCAST_BYTES = 64 * 2**20
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES - 2**20),
     # What a task pre-aggregates can depend on the order of its rows. If a retry after a lost
     # executor gives other output, its readers must all start again rather than mix the two.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
@@ -79,7 +81,9 @@ def per_batch(function: Callable[..., pa.Array], result_type: str) -> Callable[.
     """
 
     def of_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        return_free_memory()
+        return result
 
     share_library(SparkSession.active())
     return F.arrow_udf(of_batch, result_type).asNondeterministic()

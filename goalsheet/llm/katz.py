@@ -31,6 +31,7 @@ from goalsheet.llm.records import Records, Shards, pack, packed_schema, select,
 from goalsheet.llm.words import (
     chunks_of,
     offsets_of,
+    return_free_memory,
     runs_of,
     sequence_keys,
     split_words,
@@ -153,7 +154,9 @@ class _Corpus:
 
 
 def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
-    return (batch.slice(index, 1).to_pylist()[0] for index in range(batch.num_rows))
+    for index in range(batch.num_rows):
+        yield batch.slice(index, 1).to_pylist()[0]
+        return_free_memory()
 
 
 def _chunk_key(task: int, number: int) -> int:

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from goalsheet.llm.frames import text_bytes
-from goalsheet.llm.words import runs_of
+from goalsheet.llm.words import return_free_memory, runs_of
 from goalsheet.session import shuffle_partitions
 
 # Columns of 64-bit integers. The one named ``key`` holds 63-bit hashes.
@@ -145,5 +145,10 @@ class Shards:
     ) -> DataFrame:
         """Call ``function`` with the records of each shard, in order of key."""
         columns = rows.columns[1:]
-        shards = self.grouped(self.deliver(rows))
-        return shards.applyInArrow(lambda own: function(by_key(unpack_rows(own, columns))), schema)
+
+        def of_shard(received: pa.Table) -> pa.Table:
+            result = function(by_key(unpack_rows(received, columns)))
+            return_free_memory()
+            return result
+
+        return self.grouped(self.deliver(rows)).applyInArrow(of_shard, schema)

@@ -22,7 +22,8 @@ from goalsheet.llm.words import (
 )
 
 _IDS = pa.list_(pa.uint32())
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 40 * 2**20
+_CHUNK_BYTES = 5 * 2**20
 _ENCODE_BYTES = 2**15
 _SPACING_PROBE = " It's  a\ttest,\n42\x0b(é)\x0cof\r\nspacing. "
 
@@ -93,7 +94,7 @@ def token_pieces(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(batches):
+        for chunk in chunks_of(batches, _CHUNK_BYTES):
             ids, offsets = _encoder(definition.value).encode(chunk["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(offsets).astype(np.int64) + 1

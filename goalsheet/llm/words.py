@@ -18,6 +18,12 @@ GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_BYTES = 12 * 2**20
 
 
+def return_free_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which they would keep even in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive ranges starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -70,6 +76,8 @@ def chunks_of(
     for batch in batches:
         for rows in even_slices(batch["text"], max_bytes):
             yield batch[rows]
+        del batch
+        return_free_memory()
 
 
 class Words(NamedTuple):
@@ -89,6 +97,7 @@ def split_words(texts: pa.Array) -> Words:
     counts = np.diff(np.searchsorted(np.flatnonzero(is_start), offsets))
     word_offsets = np.flatnonzero(np.append(is_start[in_word], True))
     encoded = binary_array(data[in_word], word_offsets).dictionary_encode()
+    return_free_memory()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
