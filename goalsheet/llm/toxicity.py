@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from goalsheet.llm.frames import per_batch, share_library, store
 from goalsheet.llm.words import GOLDEN_MULTIPLIER, as_bytes, even_slices, offsets_of, runs_of
 from goalsheet.sources.scratch import release
 
-NGRAM_LENGTHS = range(3, 6)
+NGRAM_LENGTHS = range(3, 7)
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
@@ -126,6 +126,8 @@ def _log_count_ratios(
 
 
 def _examples(labelled: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Each ``label`` with the numbers of the features that are ``present`` in its text."""
+
     def present(texts: pa.Array) -> pa.Array:
         lists = []
         for size, rows, features in _features(buckets, texts):
@@ -136,6 +138,15 @@ def _examples(labelled: DataFrame, buckets: np.ndarray) -> DataFrame:
     return labelled.select("label", per_batch(present, "array<short>")("text").alias("present"))
 
 
+def _scaled(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Add ``features``, a sparse vector with the ratio of each feature that is present."""
+    numbers = [str(number) for number in range(len(ratios))]
+    to_vector = CountVectorizerModel.from_vocabulary(numbers, "present", "indicators")
+    scale = ElementwiseProduct(scalingVec=ratios, inputCol="indicators", outputCol="features")
+    examples = examples.withColumn("present", F.col("present").cast("array<string>"))
+    return scale.transform(to_vector.transform(examples))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hash ``buckets`` of the n-grams in use, the weight of each, and the intercept."""
@@ -151,14 +162,14 @@ class ToxicityModel:
         """Learn from all rows of ``text`` and ``toxic``; ``penalty`` weighs the squared weights.
 
         Rows with a null label are ignored, any label but 0 is toxic, and a null text is empty.
-        Repeated rows count each time. Without examples of both kinds, the model gives every text
-        the add-one share of toxic rows.
+        A repeated text counts once per label, or all its n-grams would pass for evidence. Without
+        examples of both kinds, the model gives every text the add-one share of toxic examples.
         """
         if not 0 < max_features < 2**15:
             raise ValueError("max_features must be from 1 to 32,767")
         share_library(labelled.sparkSession)
         label = F.col("toxic").cast("boolean").cast("int").alias("label")
-        labelled = labelled.select("text", label).where(F.col("label").isNotNull())
+        labelled = store(labelled.select("text", label).dropna(subset="label").distinct())
         counts = labelled.mapInArrow(_count_texts, "bucket long, clean int, toxic int")
         sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
         counts = store(counts.groupBy("bucket").agg(*sums))
@@ -168,15 +179,15 @@ class ToxicityModel:
             buckets, ratios = _log_count_ratios(counts, clean, toxic, max_features)
         release(counts)
         if not len(buckets):
+            release(labelled)
             return cls(buckets, ratios, math.log((toxic + 1) / (clean + 1)))
 
-        scaled = F.udf(lambda own: SparseVector(len(ratios), own, ratios[own]), VectorUDT())
         examples = store(_examples(labelled, buckets))
         regression = LogisticRegression(
             regParam=penalty / (clean + toxic), standardization=False, maxIter=30, tol=1e-5
         )
-        fitted = regression.fit(examples.select("label", scaled("present").alias("features")))
-        release(examples)
+        fitted = regression.fit(_scaled(examples, ratios))
+        release(labelled, examples)
         return cls(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def probability(self, text: Column | str) -> Column:
