@@ -24,6 +24,8 @@ Records = dict[str, np.ndarray]
 # A shard gets the records of this much text, a little over a million words.
 SHARD_TEXT_BYTES = 8 * 2**20
 
+# Each shard gets its own task, up to this many times the session's shuffle partitions.
+_TASKS_PER_PARTITION = 4
 _HEADER = struct.Struct("<qq?")
 
 
@@ -105,8 +107,9 @@ class Shards:
         return ((keys >> 32) * self.count >> 31).astype(np.int32)
 
     def grouped(self, rows: DataFrame) -> GroupedData:
-        """The rows by ``shard``, with a task for each; hashing would give some tasks several."""
-        return rows.repartitionById(self.count, "shard").groupBy("shard")
+        """The rows by ``shard``, dealt to the tasks in turn; hashing would load them unevenly."""
+        tasks = min(self.count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        return rows.repartitionById(tasks, "shard").groupBy("shard")
 
     def _first_reach(self) -> int:
         reach = 1
@@ -128,12 +131,15 @@ class Shards:
             rows[name] = pa.array(packed, pa.binary())
         return pa.table(rows)
 
-    def deliver(self, rows: DataFrame) -> DataFrame:
-        """Pass on the rows that ``scatter`` made until each names the shard of its records."""
+    def deliver(self, rows: DataFrame, combine: Callable[[Records], Records] = dict) -> DataFrame:
+        """Pass on the rows that ``scatter`` made until each names the shard of its records.
+
+        On the way, ``combine`` may thin out the records that meet, which it gets in order of key.
+        """
         columns, reach = rows.columns[1:], self._first_reach()
 
         def relay(reach: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda received: self.scatter(unpack_rows(received, columns), reach)
+            return lambda met: self.scatter(combine(by_key(unpack_rows(met, columns))), reach)
 
         while reach > 1:
             reach //= self.fan_out
@@ -141,9 +147,13 @@ class Shards:
         return rows
 
     def reduce(
-        self, rows: DataFrame, function: Callable[[Records], pa.Table], schema: str
+        self,
+        rows: DataFrame,
+        function: Callable[[Records], pa.Table],
+        schema: str,
+        combine: Callable[[Records], Records] = dict,
     ) -> DataFrame:
-        """Call ``function`` with the records of each shard, in order of key."""
+        """``deliver`` the rows and call ``function`` with each shard's records, in order of key."""
         columns = rows.columns[1:]
 
         def of_shard(received: pa.Table) -> pa.Table:
@@ -151,4 +161,4 @@ class Shards:
             return_free_memory()
             return result
 
-        return self.grouped(self.deliver(rows)).applyInArrow(of_shard, schema)
+        return self.grouped(self.deliver(rows, combine)).applyInArrow(of_shard, schema)

@@ -83,6 +83,8 @@ class Reference:
                     first -= 1
                 if end - first >= self._min_words:
                     yield first, end
+                if end - first == len(words):
+                    return
                 resume = max(resume, end - seed_words + 1)
 
 
@@ -103,8 +105,8 @@ def _without(text: bytes, spans: list[Span]) -> bytes:
     return b"".join(b"".join(words_and_spaces[2 * a : 2 * b]) for a, b in stretches).rstrip()
 
 
-def _link_to_earliest(windows: Records) -> tuple[np.ndarray, Records]:
-    """For windows in order of key: which lie in their earliest document, and the others' links."""
+def _link_to_earliest(windows: Records) -> Records:
+    """Keep the windows, given in order of key, of their earliest document, and link the others."""
     documents, blocks = windows["doc_id"], windows["block"]
     starts, sizes = runs_of(windows["key"])
     gaps = documents - np.repeat(np.minimum.reduceat(documents, starts), sizes)
@@ -113,17 +115,25 @@ def _link_to_earliest(windows: Records) -> tuple[np.ndarray, Records]:
     references = np.repeat(np.minimum.reduceat(own_blocks, starts), sizes)
     links = [column[later] for column in (documents, blocks, gaps, references)]
     keys, once = np.unique(sequence_keys(links), return_index=True)
-    return ~later, dict(zip(_RECORD, [keys, *(column[once] for column in links)]))
+    earliest = select(windows, ~later)
+    earliest["gap"] = earliest["reference"] = np.zeros_like(earliest["key"])
+    return _together(earliest, dict(zip(_RECORD, [keys, *(column[once] for column in links)])))
 
 
 def _together(first: Records, second: Records) -> Records:
     return {name: np.concatenate([first[name], second[name]]) for name in _RECORD}
 
 
-def _link_shard(shards: Shards, records: Records) -> pa.Table:
+def _combined(records: Records) -> Records:
+    """``_link_to_earliest`` for records among which there are links already."""
     is_link = records["gap"] != 0
     windows = {name: records[name][~is_link] for name in ("key", "doc_id", "block")}
-    return shards.scatter(_together(select(records, is_link), _link_to_earliest(windows)[1]))
+    return _together(_link_to_earliest(windows), select(records, is_link))
+
+
+def _link_shard(shards: Shards, records: Records) -> pa.Table:
+    records = _combined(records)
+    return shards.scatter(select(records, records["gap"] != 0))
 
 
 def _distinct_links(links: Records) -> pa.Table:
@@ -160,11 +170,7 @@ class _Blocks:
     def index(self, shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Link the copies within each chunk at once, and send on only its earliest of each."""
         for chunk in chunks_of(batches, _INDEX_CHUNK_BYTES):
-            windows = self._sorted_windows(chunk)
-            is_earliest, links = _link_to_earliest(windows)
-            windows = select(windows, is_earliest)
-            windows["gap"] = windows["reference"] = np.zeros_like(windows["key"])
-            yield from shards.scatter(_together(windows, links)).to_batches()
+            yield from shards.scatter(_link_to_earliest(self._sorted_windows(chunk))).to_batches()
 
     def _spans(self, words: list[bytes], references: list[dict]) -> Iterator[Span]:
         for found in references:
@@ -204,7 +210,7 @@ def words_of(text: Column | str) -> Column:
 def _links(texts: DataFrame, blocks: _Blocks, shards: Shards) -> DataFrame:
     schema = packed_schema(_RECORD)
     windows = texts.mapInArrow(partial(blocks.index, shards), schema)
-    links = shards.reduce(windows, partial(_link_shard, shards), schema)
+    links = shards.reduce(windows, partial(_link_shard, shards), schema, _combined)
     return shards.reduce(links, _distinct_links, _LINKS)
 
 
