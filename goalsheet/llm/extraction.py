@@ -77,9 +77,13 @@ def _prose(pattern: Pattern) -> float:
     return own
 
 
+def _is_headline(pattern: Pattern) -> bool:
+    """A top heading that never changes is the name of the site instead."""
+    return pattern.label.tag == "h1" and not pattern.is_template_text
+
+
 def _article_score(pattern: Pattern) -> float:
-    has_headline = any(child.label.tag == "h1" for child in pattern.children)
-    is_marked = pattern.label.role == ARTICLE or has_headline
+    is_marked = pattern.label.role == ARTICLE or any(map(_is_headline, pattern.children))
     return _prose(pattern) / pattern.seen * (_ARTICLE_BONUS if is_marked else 1)
 
 
@@ -112,8 +116,8 @@ def main_text(wrapper: Pattern | None, html: str | None) -> str:
 
     blocks = list(content(article))
     if blocks and all(block.label.tag != "h1" for block in blocks):
-        headlines = [own for own in elements[: elements.index(article)] if own.label.tag == "h1"]
-        blocks = [own for own in headlines if not pattern_of[own].is_template_text][-1:] + blocks
+        before = elements[: elements.index(article)]
+        blocks = [own for own in before if _is_headline(pattern_of[own])][-1:] + blocks
     return "\n\n".join(block.text for block in blocks if block.text)
 
 

@@ -55,6 +55,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_MARK = re.compile("class|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# In a name like "post-with-sidebar", the rest says what is beside the element, not what it is.
+_MODIFIER = re.compile("(?:^|[-_])(?:has|no|with|without)[-_].*", re.IGNORECASE)
 _HASH_LIKE = re.compile("[0-9][a-z]", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
@@ -83,7 +85,7 @@ def _label(tag: str, attributes: str) -> Label:
         return Label(tag)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    parts = [part for name in names for part in re.split("[-_]", name)]
+    parts = [part for name in names for part in re.split("[-_]", _MODIFIER.sub("", name))]
     words = {w.lower() for p in parts if not _HASH_LIKE.search(p) for w in _NAME_WORD.findall(p)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     role = ""

@@ -62,10 +62,11 @@ def test_disguise_long_texts_ties_nulls_and_repeated_rows(spark):
     # Made-up test questions.
     question, other = "Which river runs through the old town", "name the six colours of this flag"
     items = [(7, question), (3, question.upper()), (5, other), (8, None), (9, "too short")]
-    items = with_clashing_columns(benchmark(spark, [*items, (None, "an item that has no id")]))
+    nameless = (None, "a text that has no id")
+    items = with_clashing_columns(benchmark(spark, [*items, nameless]))
     disguised = f"{prose(1, 200_000)} WHICH river, runs\nthrough the (old) town?"
     both = (2, f"{other} {question}")
-    texts = [(1, disguised), both, both, (3, "too short"), (4, None), (None, "an item that has no id")]
+    texts = [(1, disguised), both, both, (3, "too short"), (4, None), nameless]
     corpus = with_clashing_columns(documents(spark, texts), "item_id", "containment")
 
     assert rows(contamination(corpus, items)) == [

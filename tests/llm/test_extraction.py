@@ -26,9 +26,13 @@ LAYOUTS = {
     "unmarked": """<div class=a>{links}</div><div class=b>{noise}</div><div class=c>
         <h1>{title}</h1><div class=d>Sign in to read more of this site</div>{paragraphs}
         <div class=e><h3>See also</h3>{links}</div></div>
-        <div class=f><div class=g><b>{noise}</b><p>{noise}</div><div class=g><p>{noise}</div></div>""",
-    "framed": """<form id=all><div class="with-sidebar"><div id=sidebar>{noise}</div>
+        <div class=f><div class=g><b>{noise}</b><p>{noise}</div>
+        <div class=g><p>{noise}</div></div>""",
+    "framed": """<form id=all><div class="sidebar-left"><div id=sidebar>{noise}</div>
         <h1>{title}</h1><div><div><div><div>{paragraphs}</div></div></div></div></div></form>""",
+    "site_heading": """<body><h1>The Site</h1><div class=x>{noise}</div>
+        <div class="post has-comments"><h2>{title}</h2>{paragraphs}</div>
+        <div class=comments><p>{comments}</div></body>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{noise}
         <tr><td>All rights reserved</table>""",
 }
@@ -114,8 +118,8 @@ def test_each_hosts_layout_is_learned(spark, monkeypatch, may_broadcast):
 
 def test_the_wrapper_finds_an_article_that_is_shorter_than_an_unmarked_advert(spark):
     layout = "<div class=x><p>{}</div><div class=y><p>{}<p>{}</div>"
-    usual = [(n, "http://a.example", layout.format(*map(prose, [n] * 3, (5, 40, 50)))) for n in range(9)]
-    wrappers = infer_wrappers(pages(spark, usual))
+    usual = [layout.format(prose(n, 5), prose(n, 40), prose(n, 50)) for n in range(9)]
+    wrappers = infer_wrappers(pages(spark, [(0, "http://a.example", own) for own in usual]))
     short = pages(spark, [(0, "HTTP://user@A.example:80/", layout.format(prose(0, 30), "a", "b"))])
     assert rows(extract_main_text(short, wrappers), "text") == [("a\n\nb",)]
 

@@ -36,7 +36,7 @@ def assert_balanced_and_gapless(placed, shards):
 
 
 def placement(result):
-    return [(shard, slot, size(text)) for shard, slot, text in rows(result, "shard", "slot", "text")]
+    return [(*place, size(text)) for *place, text in rows(result, "shard", "slot", "text")]
 
 
 @pytest.mark.parametrize("shards", [1, 8, 50])
