@@ -19,8 +19,12 @@ CHUNK_BYTES = 12 * 2**20
 
 
 def return_free_memory() -> None:
-    """Give back what Arrow and NumPy have freed, which they would keep even in an idle worker."""
+    """Give back what Arrow and NumPy have freed, which they would keep even in an idle worker.
+
+    Arrow shares NumPy's allocator from then on, so each can reuse what the other frees.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
