@@ -98,9 +98,9 @@ class Shards:
     fan_out: int = 8192
 
     @classmethod
-    def for_corpus(cls, documents: DataFrame) -> "Shards":
+    def for_corpus(cls, documents: DataFrame, shard_text_bytes: int = SHARD_TEXT_BYTES) -> "Shards":
         """Enough shards for a record per word of ``documents``."""
-        needed = text_bytes(documents) // SHARD_TEXT_BYTES + 1
+        needed = text_bytes(documents) // shard_text_bytes + 1
         return cls(max(needed, shuffle_partitions(documents.sparkSession)))
 
     def of(self, keys: np.ndarray) -> np.ndarray:

@@ -36,7 +36,8 @@ from goalsheet.sources.scratch import release
 Span = tuple[int, int]
 
 _SEED_WORDS = 3
-_INDEX_CHUNK_BYTES = 6 * 2**20
+# How much text is indexed at once, and how much a shard of the index covers.
+_INDEX_BYTES = 4 * 2**20
 _SPACES = re.compile(rb"(\s+)")
 
 # A record says that a block holds the window ``key`` or, if ``gap`` is not 0, links the block to
@@ -105,8 +106,8 @@ def _without(text: bytes, spans: list[Span]) -> bytes:
     return b"".join(b"".join(words_and_spaces[2 * a : 2 * b]) for a, b in stretches).rstrip()
 
 
-def _link_to_earliest(windows: Records) -> Records:
-    """Keep the windows, given in order of key, of their earliest document, and link the others."""
+def _link_to_earliest(windows: Records) -> tuple[np.ndarray, Records]:
+    """For windows in order of key: which lie in their earliest document, and the others' links."""
     documents, blocks = windows["doc_id"], windows["block"]
     starts, sizes = runs_of(windows["key"])
     gaps = documents - np.repeat(np.minimum.reduceat(documents, starts), sizes)
@@ -115,25 +116,35 @@ def _link_to_earliest(windows: Records) -> Records:
     references = np.repeat(np.minimum.reduceat(own_blocks, starts), sizes)
     links = [column[later] for column in (documents, blocks, gaps, references)]
     keys, once = np.unique(sequence_keys(links), return_index=True)
-    earliest = select(windows, ~later)
-    earliest["gap"] = earliest["reference"] = np.zeros_like(earliest["key"])
-    return _together(earliest, dict(zip(_RECORD, [keys, *(column[once] for column in links)])))
+    return ~later, dict(zip(_RECORD, [keys, *(column[once] for column in links)]))
 
 
 def _together(first: Records, second: Records) -> Records:
     return {name: np.concatenate([first[name], second[name]]) for name in _RECORD}
 
 
-def _combined(records: Records) -> Records:
-    """``_link_to_earliest`` for records among which there are links already."""
+def _windows_and_links(records: Records) -> tuple[Records, Records]:
     is_link = records["gap"] != 0
     windows = {name: records[name][~is_link] for name in ("key", "doc_id", "block")}
-    return _together(_link_to_earliest(windows), select(records, is_link))
+    return windows, select(records, is_link)
+
+
+def _thinned(windows: Records) -> Records:
+    """Records for the windows that lie in their earliest document, and links for the others."""
+    is_earliest, links = _link_to_earliest(windows)
+    windows = select(windows, is_earliest)
+    windows["gap"] = windows["reference"] = np.zeros_like(windows["key"])
+    return _together(windows, links)
+
+
+def _combined(records: Records) -> Records:
+    windows, links = _windows_and_links(records)
+    return _together(_thinned(windows), links)
 
 
 def _link_shard(shards: Shards, records: Records) -> pa.Table:
-    records = _combined(records)
-    return shards.scatter(select(records, records["gap"] != 0))
+    windows, links = _windows_and_links(records)
+    return shards.scatter(_together(_link_to_earliest(windows)[1], links))
 
 
 def _distinct_links(links: Records) -> pa.Table:
@@ -169,8 +180,8 @@ class _Blocks:
 
     def index(self, shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Link the copies within each chunk at once, and send on only its earliest of each."""
-        for chunk in chunks_of(batches, _INDEX_CHUNK_BYTES):
-            yield from shards.scatter(_link_to_earliest(self._sorted_windows(chunk))).to_batches()
+        for chunk in chunks_of(batches, _INDEX_BYTES):
+            yield from shards.scatter(_thinned(self._sorted_windows(chunk))).to_batches()
 
     def _spans(self, words: list[bytes], references: list[dict]) -> Iterator[Span]:
         for found in references:
@@ -249,7 +260,7 @@ def remove_repeated_passages(
     share_library(documents.sparkSession)
     blocks = _Blocks(min_words, block_windows)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
-    links = store(_links(texts, blocks, shards or Shards.for_corpus(texts)))
+    links = store(_links(texts, blocks, shards or Shards.for_corpus(texts, _INDEX_BYTES)))
     reference_words = store(_reference_words(texts, links, blocks))
     uses = links.groupBy("doc_id", "reference_id", "reference")
     uses = store(uses.agg(F.collect_list("block").alias("blocks")))
