@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.llm.frames import literal_array, per_batch, store, with_fields
 from goalsheet.llm.words import offsets_of
+from goalsheet.sources.scratch import release
 
 _ANNULUS_ROWS = 256
 _LLOYD_STEPS = 5
@@ -142,6 +143,11 @@ def _with_key(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return with_fields(rows, per_batch(key, "pivot int, distance double, norm double")("vector"))
 
 
+def _of_pivot(values: list[int]) -> Column:
+    """The one of ``values`` that belongs to a row's ``pivot``."""
+    return F.get(literal_array(values, "long"), F.col("pivot"))
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """Stored keyed vectors, the extent of each pivot's, and into how many slabs they are dealt."""
@@ -179,14 +185,23 @@ class PivotIndex:
             extents[:, pivot], slabs[pivot] = extent, math.ceil(size / slab_rows)
         return cls(entries, _Annuli(pivots, *extents), slabs)
 
-    def _slab_count(self) -> Column:
-        return F.get(literal_array(self.slabs, "long"), F.col("pivot"))
+    def _visit(
+        self, queries: DataFrame, block_rows: int, function: Callable, schema: str
+    ) -> DataFrame:
+        """Call ``function`` with each slab and each block of the queries addressed to it.
 
-    def _visit(self, queries: DataFrame, blocks: int, function: Callable, schema: str) -> DataFrame:
-        """Call ``function`` with each slab and each block of the queries addressed to it."""
-        entries = self.entries.withColumn("slab", F.pmod(F.xxhash64("vec_id"), self._slab_count()))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+        The queries are counted first, so that a pivot's slabs are copied only as often as their own
+        visitors need. Those of a pivot that the bounds rule out for all are not shuffled at all.
+        """
+        per_slab = queries.groupBy("pivot", "slab").count()
+        most = dict(per_slab.groupBy("pivot").agg(F.max("count")).collect())
+        blocks = _of_pivot([math.ceil(most.get(p, 0) / block_rows) for p in range(len(self.slabs))])
+        entries = (
+            self.entries.where(blocks > 0)
+            .withColumn("slab", F.pmod(F.xxhash64("vec_id"), _of_pivot(self.slabs)))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        )
+        queries = queries.withColumn("block", F.pmod(F.hash("query_id"), blocks))
         slabs, visitors = (rows.groupBy("pivot", "slab", "block") for rows in (entries, queries))
         return slabs.cogroup(visitors).applyInArrow(function, schema)
 
@@ -197,8 +212,8 @@ class PivotIndex:
         and a query never matches the vector with its own id. A query with a null in it has no
         result, and a repeated ``query_id`` counts once. Scores saturate at the 64-bit limits.
         """
-        if k < 1:
-            raise ValueError("k must be 1 or more")
+        if min(k, block_rows) < 1:
+            raise ValueError("k and block_rows must be 1 or more")
         extents = self.extents
 
         def best_in(slab: pa.Table, block: pa.Table) -> _Best:
@@ -221,18 +236,16 @@ class PivotIndex:
             columns = [best.query_ids[kept[0]], best.ids[kept], best.scores[kept]]
             return pa.table(columns, ["query_id", "vec_id", "score"])
 
-        queries = _usable(queries, "query_id")
-        blocks = queries.count() // block_rows + 1
-        at_home = _with_key(queries.dropDuplicates(["query_id"]), extents.pivots).withColumns(
-            {"slab": F.pmod(F.xxhash64("query_id"), self._slab_count()), "floor": F.lit(_NO_SCORE)}
-        )
+        slabs = _of_pivot(self.slabs)
+        queries = _usable(queries, "query_id").dropDuplicates(["query_id"])
+        start = {"slab": F.pmod(F.xxhash64("query_id"), slabs), "floor": F.lit(_NO_SCORE)}
+        at_home = store(_with_key(queries, extents.pivots).withColumns(start))
         schema = "query_id long, vector array<long>, floor long, pivots array<int>"
-        visits = (
-            self._visit(at_home, blocks, plan_visits, schema)
-            .select("query_id", "vector", "floor", F.explode("pivots").alias("pivot"))
-            .withColumn("slab", F.explode(F.sequence(F.lit(0), self._slab_count() - 1)))
-        )
-        found = self._visit(visits, blocks, matches, "query_id long, vec_id long, score long")
+        planned = store(self._visit(at_home, block_rows, plan_visits, schema))
+        release(at_home)
+        visits = planned.select("query_id", "vector", "floor", F.explode("pivots").alias("pivot"))
+        visits = visits.withColumn("slab", F.explode(F.sequence(F.lit(0), slabs - 1)))
+        found = self._visit(visits, block_rows, matches, "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -50,6 +50,22 @@ def test_a_query_stops_before_the_annuli_that_cannot_help(monkeypatch):
     assert (best.ids.tolist(), len(offered)) == ([[2559, 2558]], 1)
 
 
+def test_a_cluster_is_shuffled_only_for_the_queries_that_visit_it(spark, monkeypatch):
+    noise = np.random.default_rng(2).integers(-5, 6, (1600, 8))
+    vectors = list(enumerate((np.repeat(1000 * np.eye(8, dtype=int), 200, 0) + noise).tolist()))
+    queries, shuffled, visit = vectors[:800:10], [], PivotIndex._visit
+
+    def counted(index, visitors, block_rows, *rest):
+        sizes = visit(index, visitors, block_rows, lambda s, _: pa.table({"n": [len(s)]}), "n long")
+        shuffled.append(sum(size for (size,) in sizes.collect()))
+        return visit(index, visitors, block_rows, *rest)
+
+    monkeypatch.setattr(PivotIndex, "_visit", counted)
+
+    assert top_k(spark, vectors, queries, block_rows=20) == brute_force(vectors, queries, 5)
+    assert len(shuffled) == 2 and max(shuffled) <= len(vectors)
+
+
 def test_nulls_uneven_lengths_repeated_rows_and_scores_beyond_doubles(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1]), (2, [2**30 + 1]), (3, []), (4, [-1, -1, 5])]
     unusable = [(5, None), (6, [1, None]), (None, [1, 1])]
