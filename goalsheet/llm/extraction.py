@@ -8,7 +8,7 @@ from page to page just as the article does.
 
 import itertools
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ _MAX_LINK_SHARE = 0.7
 _NESTING_DECAY = 0.6
 # How much more a container counts that is marked as an article or holds the headline.
 _ARTICLE_BONUS = 4
+# An article inside one of these tags is a teaser for another page.
+_NEVER_FRAMES = ("aside", "footer", "nav")
 
 
 def host_of(url: Column | str) -> Column:
@@ -44,26 +46,40 @@ def _blocks(element: Element) -> list[Element]:
     return [block for child in element.children for block in _blocks(child)]
 
 
+def _way_to_article(element: Element, headings: Container[str]) -> list[Element]:
+    """The elements from this one down to the first marked article with one of the ``headings``."""
+    if element.label.role == ARTICLE and any(b.label.tag in headings for b in _blocks(element)):
+        return [element]
+    for child in element.children:
+        if child.label.tag not in _NEVER_FRAMES and (way := _way_to_article(child, headings)):
+            return [element, *way]
+    return []
+
+
 def _without_furniture(page: Element) -> list[Element]:
     """The page's elements in order, less those that the markup sets apart from the article.
 
-    A marked element that holds the headline and most of the text is a frame around everything.
+    A marked element is only a frame around everything if it holds the headline and most of the
+    text, or if it holds an article with the page's only headline or its only text.
     """
-    half = sum(len(block.text) for block in _blocks(page)) / 2
-    found = []
+    page_blocks = _blocks(page)
+    half = sum(len(block.text) for block in page_blocks) / 2
 
-    def visit(element: Element) -> None:
-        if element.label.role in (FURNITURE, HEADER):
+    def kept(element: Element, frames: list[Element]) -> list[Element]:
+        if element.label.role in (FURNITURE, HEADER) and element not in frames:
             blocks = _blocks(element)
             has_headline = any(block.label.tag == "h1" for block in blocks)
             prose = sum(len(b.text) - b.link_chars for b in blocks if b.label.tag != "h1")
             if not has_headline or prose <= half:
-                return
-        found.append(element)
-        for child in element.children:
-            visit(child)
-
-    visit(page)
+                return []
+        return [element, *(own for child in element.children for own in kept(child, frames))]
+
+    found = kept(page, [])
+    if not any(own.text for own in found if own.label.tag not in HEADINGS):
+        return kept(page, _way_to_article(page, HEADINGS))
+    headlines = [block for block in page_blocks if block.label.tag == "h1"]
+    if len(headlines) == 1 and headlines[0] not in found:
+        return kept(page, _way_to_article(page, {"h1"}))
     return found
 
 
@@ -117,7 +133,11 @@ def main_text(wrapper: Pattern | None, html: str | None) -> str:
     blocks = list(content(article))
     if blocks and all(block.label.tag != "h1" for block in blocks):
         before = elements[: elements.index(article)]
-        blocks = [own for own in before if _is_headline(pattern_of[own])][-1:] + blocks
+        headlines = [own for own in before if _is_headline(pattern_of[own])]
+        if article.label.role == ARTICLE and blocks[0].label.tag in HEADINGS:
+            # It has a title already, so one more must have been seen to change between pages.
+            headlines = [own for own in headlines if pattern_of[own].constant is None]
+        blocks = headlines[-1:] + blocks
     return "\n\n".join(block.text for block in blocks if block.text)
 
 

@@ -1,7 +1,7 @@
 """Reading an HTML page as a well-nested stream of block tags and text blocks.
 
-Scripts, styles and comments are skipped, inline markup melts into the text around it, and missing
-end tags are supplied, so any string gives a tree.
+Scripts, styles, embedded media and comments are skipped, inline markup melts into the text around
+it, and missing end tags are supplied, so any string gives a tree.
 """
 
 import re
@@ -34,10 +34,11 @@ _ENDED_BY = {
 # Tags, and words in a class, id or role, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies dialog footer masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 # Elements nested deeper than this still break the text into blocks, but add no level.
 _MAX_DEPTH = 64
@@ -45,7 +46,8 @@ _MAX_DEPTH = 64
 _TOKEN = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (iframe|noscript|script|style|svg|template|textarea|title)(?![^\s/>])
+      | (audio|canvas|iframe|noscript|object|script|style|svg|template|textarea|title|video)
+        (?![^\s/>])
         (?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
       | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | [!?][^>]*>?
@@ -55,8 +57,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_MARK = re.compile("class|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# In a name like "post-with-sidebar", the rest says what is beside the element, not what it is.
-_MODIFIER = re.compile("(?:^|[-_])(?:has|no|with|without)[-_].*", re.IGNORECASE)
+# In "post-with-sidebar" or "tag-cookies", the rest says what an element is beside or about.
+_MODIFIER = re.compile("(?:(?:^|[-_])(?:has|no|with|without)|^category|^tag)[-_].*", re.IGNORECASE)
 _HASH_LIKE = re.compile("[0-9][a-z]", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
@@ -84,7 +86,9 @@ def _label(tag: str, attributes: str) -> Label:
     if tag == "body":
         return Label(tag)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    # A heading's id is an anchor made of its own words.
+    marks = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in marks).split()
     parts = [part for name in names for part in re.split("[-_]", _MODIFIER.sub("", name))]
     words = {w.lower() for p in parts if not _HASH_LIKE.search(p) for w in _NAME_WORD.findall(p)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
@@ -106,7 +110,9 @@ class _TreeBuilder:
         self.open = [Element(Label("html"))]
         self._too_deep = Counter()
         self._parts, self._link_chars = [], 0
-        self._in_link, self._muted_by = False, None
+        self._in_link = False
+        # The inline tag whose content is being skipped, and how many of its kind are open.
+        self._muted_by, self._muted_depth = None, 0
 
     def add_text(self, text: str) -> None:
         if self._muted_by:
@@ -121,11 +127,14 @@ class _TreeBuilder:
             self._in_link = not is_end
         if tag == "br":
             self._parts.append(" ")
-        elif is_end:
-            self._muted_by = None if tag == self._muted_by else self._muted_by
-        elif not self._muted_by and tag not in _VOID and tag != "html":
-            attributes = attributes if _MAY_MARK.search(attributes) else ""
-            self._muted_by = tag if _label(tag, attributes).role == FURNITURE else None
+        elif tag == self._muted_by:
+            self._muted_depth += -1 if is_end else 1
+            self._muted_by = tag if self._muted_depth else None
+        elif not (is_end or self._muted_by or tag in _VOID or tag == "html"):
+            # In a code listing, a class such as "comment" only picks a colour.
+            may_mark = _MAY_MARK.search(attributes) and self.open[-1].label.tag != "pre"
+            if _label(tag, attributes if may_mark else "").role == FURNITURE:
+                self._muted_by, self._muted_depth = tag, 1
 
     def block_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         self.end_text()

@@ -91,6 +91,35 @@ def test_text_is_decoded_and_cut_into_blocks(source, expected):
     assert main_text(None, source) == expected
 
 
+STORY = "<h1>Title</h1><p>The story."
+ASIDE = "something else " * 20
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        f'<article class="post category-social tag-cookies">{STORY}</article><aside>{ASIDE}',
+        f"<form><nav>menu</nav><article>{STORY}</article><div id=comments>{ASIDE}</div></form>x",
+        "<h1>Site</h1><div class=content-sidebar-wrap><article><h2>Title</h2><p>The story.",
+        f"<div>{STORY}</div><div class=related><article><h1>Next</h1><p>More</article></div>",
+        "<div><h2>Title</h2><p>The story.</div><aside><article><h1>Next</h1><p>More</article>",
+        "<article><h1 id=cookie-banner-laws>Title</h1><p>The story.",
+        "<h1>Title</h1><p>The <span class=ad><span>buy</span> now</span> story.",
+        f"{STORY}<video><p>This browser plays no video</video><canvas>No drawing</canvas>",
+        "<h1>Title</h1><pre><code>The <span class=comment>story.</span></code></pre>",
+        f"<article>{STORY}<ol class=commentlist><li>{ASIDE}</ol></article>",
+    ],
+    ids=range(10),
+)
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(source):
+    assert main_text(None, source) == "Title\n\nThe story."
+
+
+def test_comments_and_teasers_are_no_article_even_on_their_own():
+    comment = f"<div id=comments><article><p>{ASIDE}</article></div>"
+    assert main_text(None, f"{comment}<aside><article><h2>Next</h2><p>More</article>") == ""
+
+
 SOUP = [*"<>&'\"= xy", "&#" + "9" * 5000, "<!--", "<svg>", "<a>", "<nav>", "<header>", "<td>"]
 SOUP += [f"<{end}{tag}>" for end in ("", "/") for tag in ("p", "div", "h1", "li", "article")]
 
