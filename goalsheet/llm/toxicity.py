@@ -9,15 +9,18 @@ beyond chance are used, so the length of a clean text does not add up to a toxic
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from goalsheet.llm.frames import per_batch, share_library, store
+from goalsheet.llm.frames import broadcast_if_small, per_batch, share_library, store
+from goalsheet.llm.simhash import fingerprint, fingerprint_groups
 from goalsheet.llm.words import GOLDEN_MULTIPLIER, as_bytes, even_slices, offsets_of, runs_of
 from goalsheet.sources.scratch import release
 
@@ -66,24 +69,36 @@ def _distinct_pairs(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.
     return codes >> 32, codes & 0xFFFFFFFF
 
 
+def _copy_weights(texts: DataFrame) -> DataFrame:
+    """Per ``fingerprint`` and ``label`` of n > 1 near copies with that label, the weight 1 / n."""
+    # The texts have no ids, so each fingerprint serves as its own.
+    nodes = texts.select(F.col("fingerprint").alias("doc_id"), "fingerprint").distinct()
+    members = texts.groupBy("fingerprint", "label").count()
+    members = store(members.join(fingerprint_groups(nodes), "fingerprint"))
+    shares = members.groupBy("component_id", "label").agg((1 / F.sum("count")).alias("weight"))
+    weights = members.join(shares.where(F.col("weight") < 1), ["component_id", "label"])
+    weights = store(weights.select("fingerprint", "label", "weight"))
+    release(members)
+    return weights
+
+
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, how many clean and how many toxic texts of this task have it."""
-    counts = np.zeros((_BUCKETS + 1, 2), np.int32)
-    texts = np.zeros(2, np.int64)
+    """Per bucket, the weight of the clean and of the toxic texts of this task that have it."""
+    counts, texts = np.zeros((_BUCKETS + 1, 2)), np.zeros(2)
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        texts += np.bincount(labels, minlength=2)
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        texts += np.bincount(labels, weights, minlength=2)
         for some in even_slices(batch["text"], _SLICE_BYTES):
             rows, buckets = _distinct_pairs(_ngrams(batch["text"][some]))
-            np.add.at(counts.ravel(), 2 * buckets + labels[some][rows], np.int32(1))
+            np.add.at(counts.ravel(), 2 * buckets + labels[some][rows], weights[some][rows])
     counts[_EVERY_TEXT] = texts
-    used = np.flatnonzero(counts[:, 0] | counts[:, 1])
+    used = np.flatnonzero(np.logical_or(counts[:, 0], counts[:, 1]))
     yield pa.record_batch({"bucket": used, "clean": counts[used, 0], "toxic": counts[used, 1]})
 
 
 def _features(buckets: np.ndarray, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each slice of the texts: its length, and which rows have which of the ``buckets``."""
-    feature_of = np.full(_BUCKETS + 1, -1, np.int16)
+    feature_of = np.full(_BUCKETS + 1, -1, np.int32)
     feature_of[buckets] = np.arange(len(buckets))
 
     def known(rows: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +110,26 @@ def _features(buckets: np.ndarray, texts: pa.Array) -> Iterator[tuple[int, np.nd
         yield len(texts[some]), *_distinct_pairs(known(*pair) for pair in _ngrams(texts[some]))
 
 
-def _evidence(clean_texts: int, toxic_texts: int) -> Column:
+def _evidence(clean_texts: float, toxic_texts: float) -> Column:
     """The G statistic of the table of having an n-gram against being toxic."""
-    texts, having = clean_texts + toxic_texts, F.col("clean") + F.col("toxic")
+    totals, having = (clean_texts, toxic_texts), (F.col("clean"), F.col("toxic"))
+    # Rounding can take a sum of weights slightly above its total.
+    lacking = [F.greatest(total - count, F.lit(0)) for total, count in zip(totals, having)]
     terms = []
-    for count, of_label in ((F.col("clean"), clean_texts), (F.col("toxic"), toxic_texts)):
-        for seen, of_kind in ((count, having), (of_label - count, texts - having)):
-            expected = of_kind * (of_label / texts)
+    for kind in (having, lacking):
+        for seen, of_label in zip(kind, totals):
+            expected = sum(kind) * (of_label / sum(totals))
             terms.append(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0))
     return sum(terms)
 
 
 def _log_count_ratios(
-    counts: DataFrame, clean_texts: int, toxic_texts: int, max_features: int
+    counts: DataFrame, clean_texts: float, toxic_texts: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell most about the label, and the naive Bayes log-count ratio of each."""
+    """All buckets whose link with the label is beyond chance, and the log-count ratio of each.
+
+    If they are fewer than ``_MIN_FEATURES``, the next best ones make up that number.
+    """
     counts = counts.where(F.col("bucket") != _EVERY_TEXT)
     smoothed = [F.sum(F.col(label) + 1) for label in ("clean", "toxic")]
     buckets, all_clean, all_toxic = counts.agg(F.count("*"), *smoothed).first()
@@ -117,34 +137,49 @@ def _log_count_ratios(
         return np.empty(0, np.int64), np.empty(0)
     ratio = F.log(((F.col("toxic") + 1) / all_toxic) / ((F.col("clean") + 1) / all_clean))
     evidence = _evidence(clean_texts, toxic_texts).alias("evidence")
-    best = counts.select("bucket", ratio.alias("ratio"), evidence)
-    best = best.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+    rated = counts.select("bucket", ratio.alias("ratio"), evidence)
     # Among n unrelated features, the largest G is about 2 ln n.
-    beyond_chance = np.count_nonzero(best["evidence"].to_numpy() > 2 * math.log(buckets))
-    best = best.slice(0, max(beyond_chance, _MIN_FEATURES))
+    best = rated.where(F.col("evidence") > 2 * math.log(buckets)).toArrow().sort_by("bucket")
+    if best.num_rows < _MIN_FEATURES:
+        best = rated.orderBy(F.desc("evidence"), "bucket").limit(_MIN_FEATURES).toArrow()
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _examples(labelled: DataFrame, buckets: np.ndarray) -> DataFrame:
-    """Each ``label`` with the numbers of the features that are ``present`` in its text."""
+    """Each text's ``label`` and ``weight``, and the numbers of the features ``present`` in it."""
 
     def present(texts: pa.Array) -> pa.Array:
         lists = []
         for size, rows, features in _features(buckets, texts):
             offsets = offsets_of(np.bincount(rows, minlength=size))
-            lists.append(pa.ListArray.from_arrays(offsets, features.astype(np.int16)))
+            lists.append(pa.ListArray.from_arrays(offsets, features.astype(np.int32)))
         return pa.concat_arrays(lists)
 
-    return labelled.select("label", per_batch(present, "array<short>")("text").alias("present"))
+    numbers = per_batch(present, "array<int>")("text")
+    return labelled.select("label", "weight", numbers.alias("present"))
+
+
+def _sparse_vectors(
+    ratios: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``present`` by the fields in which Spark holds a vector; its type 0 is sparse."""
+    for batch in batches:
+        present = batch["present"]
+        offsets = offsets_of(present.value_lengths().to_numpy())
+        fields = {
+            "type": np.zeros(len(present), np.int8),
+            "size": np.full(len(present), len(ratios), np.int32),
+            "indices": present,
+            "values": pa.ListArray.from_arrays(offsets, ratios[present.flatten().to_numpy()]),
+        }
+        vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        yield batch.drop_columns("present").append_column("features", vectors)
 
 
 def _scaled(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Add ``features``, a sparse vector with the ratio of each feature that is present."""
-    numbers = [str(number) for number in range(len(ratios))]
-    to_vector = CountVectorizerModel.from_vocabulary(numbers, "present", "indicators")
-    scale = ElementwiseProduct(scalingVec=ratios, inputCol="indicators", outputCol="features")
-    examples = examples.withColumn("present", F.col("present").cast("array<string>"))
-    return scale.transform(to_vector.transform(examples))
+    """Turn ``present`` into ``features``, a sparse vector with the ratio of each of them."""
+    schema = StructType([*examples.drop("present").schema, StructField("features", VectorUDT())])
+    return examples.mapInArrow(partial(_sparse_vectors, ratios), schema)
 
 
 @dataclass(frozen=True)
@@ -156,38 +191,39 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def train(
-        cls, labelled: DataFrame, max_features: int = 8192, penalty: float = 4.0
-    ) -> "ToxicityModel":
+    def train(cls, labelled: DataFrame, *, penalty: float = 4.0) -> "ToxicityModel":
         """Learn from all rows of ``text`` and ``toxic``; ``penalty`` weighs the squared weights.
 
         Rows with a null label are ignored, any label but 0 is toxic, and a null text is empty.
-        A repeated text counts once per label, or all its n-grams would pass for evidence. Without
-        examples of both kinds, the model gives every text the add-one share of toxic examples.
+        A repeated text counts once per label, or all its n-grams would pass for evidence. So does a
+        group of near copies by SimHash: all its texts are learned from, at a weight of 1 together.
+        Without examples of both kinds, every text gets the add-one share of toxic examples.
         """
-        if not 0 < max_features < 2**15:
-            raise ValueError("max_features must be from 1 to 32,767")
         share_library(labelled.sparkSession)
         label = F.col("toxic").cast("boolean").cast("int").alias("label")
-        labelled = store(labelled.select("text", label).dropna(subset="label").distinct())
-        counts = labelled.mapInArrow(_count_texts, "bucket long, clean int, toxic int")
+        texts = labelled.select("text", label).dropna(subset="label").distinct()
+        texts = store(texts.withColumn("fingerprint", fingerprint("text")))
+        copies = _copy_weights(texts)
+        labelled = texts.join(broadcast_if_small(copies), ["fingerprint", "label"], "left")
+        labelled = labelled.select("text", "label", "weight").fillna({"weight": 1.0})
+        counts = labelled.mapInArrow(_count_texts, "bucket long, clean double, toxic double")
         sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
         counts = store(counts.groupBy("bucket").agg(*sums))
         _, clean, toxic = counts.where(F.col("bucket") == _EVERY_TEXT).first() or (None, 0, 0)
         buckets, ratios = np.empty(0, np.int64), np.empty(0)
         if clean and toxic:
-            buckets, ratios = _log_count_ratios(counts, clean, toxic, max_features)
+            buckets, ratios = _log_count_ratios(counts, clean, toxic)
         release(counts)
         if not len(buckets):
-            release(labelled)
+            release(texts, copies)
             return cls(buckets, ratios, math.log((toxic + 1) / (clean + 1)))
 
         examples = store(_examples(labelled, buckets))
         regression = LogisticRegression(
             regParam=penalty / (clean + toxic), standardization=False, maxIter=30, tol=1e-5
         )
-        fitted = regression.fit(_scaled(examples, ratios))
-        release(labelled, examples)
+        fitted = regression.setWeightCol("weight").fit(_scaled(examples, ratios))
+        release(texts, copies, examples)
         return cls(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def probability(self, text: Column | str) -> Column:

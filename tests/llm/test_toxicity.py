@@ -30,28 +30,68 @@ def train(spark, labelled):
     return ToxicityModel.train(with_clashing_columns(table, "features", "present"))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def near_copies(count):
+    """Made-up variants of one long text, each with another word replaced."""
+    words = prose(7000, 3000, vocabulary=10**6).split()
+    return [" ".join([*words[: 7 * n], f"v{n}", *words[7 * n + 1 :]]) for n in range(count)]
+
+
+def labelled_texts():
     rng = random.Random(2)
     clean = [(prose(n, rng.randrange(300)), int(rng.random() < 0.03)) for n in range(500)]
     toxic = [(f"{prose(-n, rng.randrange(300))} {INSULTS[n % 3]} w1", 1) for n in range(60)]
-    return train(spark, [*clean, *toxic, (None, 0), ("w7 " * 50, None)])
+    return [*clean, *toxic, (None, 0), ("w7 " * 50, None)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return train(spark, labelled_texts())
 
 
 def test_each_text_counts_once_per_distinct_ngram():
     batch = pa.record_batch({"text": ["aaaa", "AAAA", "b", None], "label": [0, 1, 1, 0]})
-    (counts,) = toxicity._count_texts([batch])
+    (counts,) = toxicity._count_texts([batch.append_column("weight", pa.array([1.0] * 4))])
     found = sorted(zip(counts["clean"].to_pylist(), counts["toxic"].to_pylist()))
     assert found == [(0, 1), *[(1, 1)] * 9, (2, 2)]
 
 
 def test_log_count_ratios_are_those_of_naive_bayes(spark):
     counts = spark.createDataFrame([(1, 9, 0), (2, 1, 5)], "bucket long, clean long, toxic long")
-    buckets, ratios = toxicity._log_count_ratios(counts, 10, 5, max_features=9)
+    buckets, ratios = toxicity._log_count_ratios(counts, 10, 5)
     expected = [math.log((1 / 7) / (10 / 12)), math.log((6 / 7) / (2 / 12))]
     assert ratios[np.argsort(buckets)] == pytest.approx(expected)
 
 
+def test_every_ngram_beyond_chance_is_kept_and_no_other(spark):
+    clean = F.when(F.col("id") < 50_000, 0).otherwise(60)
+    counts = spark.range(60_000).select("id", clean, F.lit(60)).toDF("bucket", "clean", "toxic")
+    buckets, _ = toxicity._log_count_ratios(counts, 100, 100)
+    assert sorted(buckets) == list(range(50_000))
+
+
+def test_a_text_can_have_more_features_than_16_bits_can_number(spark):
+    text = prose(1, 30_000, vocabulary=10**6)
+    _, buckets = toxicity._distinct_pairs(toxicity._ngrams(pa.array([text])))
+    ratios = np.arange(len(buckets)) + 1.0
+    labelled = spark.createDataFrame([(text, 1, 1.0)], "text string, label int, weight double")
+    example = toxicity._scaled(toxicity._examples(labelled, buckets), ratios).first()
+    assert len(buckets) > 2**16
+    assert np.array_equal(example.features.toArray(), ratios)
+
+
+def test_a_large_group_of_near_copies_counts_once(spark):
+    model = train(spark, [(text, 1) for text in [*near_copies(200), prose(1, 50)]])
+    assert rows(model.score(documents(spark, ["anything"])), "score") == [(pytest.approx(3 / 4),)]
+
+
+def test_near_copies_neither_hide_the_insults_nor_make_their_own_words_toxic(spark):
+    copies = near_copies(200)
+    model = train(spark, [*labelled_texts(), *((text, 1) for text in copies)])
+    texts = [*(f"{prose(9004, 40)} {insult} w1" for insult in INSULTS), copies[0][:12_000]]
+    scored = model.score(documents(spark, texts))
+    assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 0)]
+
+
 def test_an_insult_anywhere_is_caught_and_length_alone_is_harmless(spark, model):
     long = prose(9000, 200_000)
     toxic = ["BLARGH", f"{long}\nsnivelpuss", f"{prose(9001, 40)} Grümble {prose(9002, 40)}"]
