@@ -86,15 +86,14 @@ def simhash_groups(
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
     """List the shard and slot of every document when all shards are to have equal bytes.
 
+    ``size`` and ``text_crc32`` describe the text as it arrived in its shard.
     ``grown_shard`` is null: balancing by bytes moves every boundary when a shard is added.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")))
-    documents = _documents(spark, data_dir)
-    documents = documents.withColumns({"size": document_size("text"), "text_crc32": checksum})
-    return assign_shards(documents, shards).select(
+    return assign_shards(_documents(spark, data_dir), shards).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        document_size("text").alias("size"),
+        checksum.alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

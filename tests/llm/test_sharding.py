@@ -83,3 +83,10 @@ def test_the_job_lists_sizes_and_checksums(spark, larger_dir):
         for row in stored_rows(larger_dir, "documents")
     )
     assert_balanced_and_gapless(rows(result, "shard", "slot", "size"), 8)
+
+
+def test_the_job_measures_the_texts_after_they_have_moved(spark, sample_dir):
+    after, before = final_plan(jobs.balanced_shards(spark, sample_dir)).split("Exchange")
+    for measure in ("crc32(", "octet_length("):
+        assert measure in after
+        assert measure not in before
