@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3) -> DataFrame:
     """Give every document its log10 probability under a Katz backoff model of the corpus.
 
     A seventh of the documents, marked ``held_out``, are scored but not learned from.

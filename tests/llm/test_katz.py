@@ -128,7 +128,7 @@ def test_without_training_text(spark, corpus, expected):
 def test_the_job_equals_plain_counting_and_beats_unigrams_on_held_out_text(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 7 == 2}
-    plain = PlainKatz([text for n, text in texts.items() if n not in held_out], 2)
+    plain = PlainKatz([text for n, text in texts.items() if n not in held_out], 3)
     counts = plain.followers[()]
     total = counts.total()
 
