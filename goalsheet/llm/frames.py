@@ -3,19 +3,25 @@
 import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 import goalsheet
 from goalsheet.llm.words import CHUNK_BYTES, return_free_memory
-from goalsheet.session import is_local, temporary_settings
-from goalsheet.sources.scratch import materialize
+from goalsheet.session import is_local, shuffle_partitions, temporary_settings
+from goalsheet.sources.scratch import materialize, release
 
 BROADCAST_BYTES = 64 * 2**20
 
+# Each numbered group gets its own task, up to this many times the session's shuffle partitions.
+_TASKS_PER_PARTITION = 4
+# The bits of an increasing id that count the rows within a partition.
+_ROW_BITS = 33
+
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES - 2**20),
@@ -50,6 +56,44 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFra
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def join_frequent_first(
+    rows: DataFrame, table: DataFrame, on: list[str], frequency: str, row_bytes: Column | int = 64
+) -> DataFrame:
+    """An inner join with a ``table`` that has one row per key, and that key's ``frequency``.
+
+    As many of the most frequent keys as fit ``BROADCAST_BYTES`` are joined in place. Only rows with
+    rarer keys are shuffled, so the shuffle has no hot key.
+    """
+    level = F.floor(F.log2(F.col(frequency) + 1))
+    sizes = dict(table.groupBy(level).agg(F.sum(F.lit(row_bytes))).collect())
+    levels = sorted(sizes, reverse=True)
+    totals = accumulate(map(sizes.get, levels))
+    too_many = next((own for own, size in zip(levels, totals) if size > BROADCAST_BYTES), None)
+    if too_many is None:
+        return rows.join(F.broadcast(table), on)
+    frequent, rare = table.where(level > too_many), table.where(level <= too_many)
+    others = rows.join(F.broadcast(frequent.select(*on)), on, "anti")
+    return rows.join(F.broadcast(frequent), on).unionByName(others.join(rare, on))
+
+
+def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by one of ``count`` numbers, dealt to the tasks in turn; hashing would be uneven."""
+    tasks = min(count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Store ``rows`` with their position in this ``order``, from 0. Each task sorts one range."""
+    ranges = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(part).count().collect())
+    firsts = [0, *accumulate(sizes.get(own, 0) for own in range(max(sizes, default=0)))]
+    position = F.get(literal_array(firsts, "long"), part) + F.col(name) % 2**_ROW_BITS
+    result = store(ranges.withColumn(name, position))
+    release(ranges)
+    return result
+
+
 def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalsheet.llm.alignment import TokenizerPair
+from goalsheet.llm.conversations import repair_conversations, report_with_digests
 from goalsheet.llm.decontamination import contamination
 from goalsheet.llm.extraction import extract_main_text
 from goalsheet.llm.frames import broadcast_if_small
@@ -13,6 +15,7 @@ from goalsheet.llm.search import PivotIndex, quantize
 from goalsheet.llm.sharding import assign_shards, document_size
 from goalsheet.llm.simhash import near_duplicate_groups
 from goalsheet.llm.substrings import remove_repeated_passages, words_of
+from goalsheet.llm.suffixes import remove_repeated_bytes
 from goalsheet.llm.tables import default_tokenizer_file, in_fold, read_corpus_table
 from goalsheet.llm.tokens import token_pieces
 from goalsheet.llm.toxicity import ToxicityModel
@@ -136,3 +139,43 @@ def packed_pieces(
     checksum = F.crc32("ids").alias("ids_crc32")
     pieces = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return pack_pieces(pieces, max_length)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults of every conversation, and find the cheapest edits that mend its roles."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return report_with_digests(repair_conversations(turns), turns)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
+    """Count the bytes that each document loses to strings an earlier document already has.
+
+    ``n_spans`` counts the removed runs, and ``kept_sha256`` is the digest of the remaining bytes.
+    """
+    return remove_repeated_bytes(_documents(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, *, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual their links are.
+
+    The tokenizers are byte_bpe_50k.json and piece_bpe_32k.model in the folder TOKENIZER_DIR unless
+    other files are given. ``groups_sha256`` is the digest of the groups, or empty without any.
+    """
+    tokenizers = TokenizerPair.from_files(
+        a_file or default_tokenizer_file("byte_bpe_50k.json"),
+        b_file or default_tokenizer_file("piece_bpe_32k.model"),
+    )
+    aligned = tokenizers.align(_documents(spark, data_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = tokenizers.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -28,6 +28,6 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def default_tokenizer_file() -> str:
-    """The word-level vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def default_tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))

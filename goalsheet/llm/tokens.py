@@ -1,6 +1,6 @@
 """Turning documents into pieces of token ids with a public tokenizer."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,6 +28,26 @@ _ENCODE_BYTES = 2**15
 _SPACING_PROBE = " It's  a\ttest,\n42\x0b(é)\x0cof\r\nspacing. "
 
 
+class WordCache:
+    """What ``encode`` gave for the words seen first, up to a fixed amount of memory."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode, self._words = encode, pa.array([], pa.large_binary())
+        self._values = encode(self._words)
+
+    def encode(self, vocabulary: pa.Array) -> pa.Array:
+        """The value of each of some distinct words."""
+        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        values = pa.concat_arrays([self._values, self._encode(unknown)])
+        if values.nbytes + self._words.nbytes + unknown.nbytes <= _CACHE_BYTES:
+            self._words, self._values = pa.concat_arrays([self._words, unknown]), values
+        return values.take(places)
+
+
 class _Encoder:
     """A tokenizer that, if white space means nothing to it, encodes each distinct word once."""
 
@@ -35,7 +55,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._cache = WordCache(self._encode_each)
         whole, by_word = (
             self._encode_each(pa.array(texts)).flatten()
             for texts in ([_SPACING_PROBE], _SPACING_PROBE.split())
@@ -50,24 +70,13 @@ class _Encoder:
             lists.append(pa.array([each.ids for each in encoded], _IDS))
         return pa.concat_arrays(lists)
 
-    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
-        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unknown = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_each(unknown)])
-        if ids.nbytes + self._words.nbytes + unknown.nbytes <= _CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-        return ids.take(places)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
         if not self._ignores_spacing:
             lists = self._encode_each(texts)
             return lists.values.to_numpy(), lists.offsets.to_numpy()
         words = split_words(texts)
-        lists = self._encode_vocabulary(words.vocabulary).take(words.codes)
+        lists = self._cache.encode(words.vocabulary).take(words.codes)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[offsets_of(words.counts)]
 
 

@@ -47,6 +47,15 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def list_array(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """Consecutive lists of these sizes."""
+    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
+
+
+def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.large_binary()).fill_null(b"")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """key piece fields count size words hash rank range draw owner references others host
-    wrapper prediction node cell label item shingle contaminated_id a.b""".split()
+    wrapper prediction node cell label item shingle contaminated_id found row place a.b c`d""".split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "Éa b\x1cc \x0b\x0c\r ÉA \U0001f600", "12 34 %%", "a\x00b"]
 
@@ -43,7 +43,8 @@ def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
 
 
 def assert_extras_kept(result: DataFrame) -> None:
-    found = result.select(*(f"`{name}`" for name in CLASHING)).distinct().collect()
+    quoted = [f"`{name.replace('`', '``')}`" for name in CLASHING]
+    found = result.select(*quoted).distinct().collect()
     assert [set(row) for row in found] == [{"extra"}]
 
 
