@@ -17,6 +17,7 @@ from goalsheet.sources.scratch import materialize, release
 
 BROADCAST_BYTES = 64 * 2**20
 
+_NARROW_ROW_BYTES = 64
 # Each numbered group gets its own task, up to this many times the session's shuffle partitions.
 _TASKS_PER_PARTITION = 4
 # The bits of an increasing id that count the rows within a partition.
@@ -57,23 +58,23 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFra
 
 
 def join_frequent_first(
-    rows: DataFrame, table: DataFrame, on: list[str], frequency: str, row_bytes: Column | int = 64
+    rows: DataFrame, table: DataFrame, on: list[str], frequency: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner join with a ``table`` that has one row per key, and that key's ``frequency``.
+    """An inner or left join with a narrow ``table`` of one row per key, with its ``frequency``.
 
     As many of the most frequent keys as fit ``BROADCAST_BYTES`` are joined in place. Only rows with
-    rarer keys are shuffled, so the shuffle has no hot key.
+    rarer keys are shuffled, so none of the table's keys is hot in the shuffle.
     """
     level = F.floor(F.log2(F.col(frequency) + 1))
-    sizes = dict(table.groupBy(level).agg(F.sum(F.lit(row_bytes))).collect())
+    sizes = dict(table.groupBy(level).agg(F.count("*") * _NARROW_ROW_BYTES).collect())
     levels = sorted(sizes, reverse=True)
     totals = accumulate(map(sizes.get, levels))
     too_many = next((own for own, size in zip(levels, totals) if size > BROADCAST_BYTES), None)
     if too_many is None:
-        return rows.join(F.broadcast(table), on)
+        return rows.join(F.broadcast(table), on, how)
     frequent, rare = table.where(level > too_many), table.where(level <= too_many)
     others = rows.join(F.broadcast(frequent.select(*on)), on, "anti")
-    return rows.join(F.broadcast(frequent), on).unionByName(others.join(rare, on))
+    return rows.join(F.broadcast(frequent), on).unionByName(others.join(rare, on, how))
 
 
 def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:

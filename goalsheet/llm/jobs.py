@@ -48,6 +48,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3)
     A seventh of the documents, marked ``held_out``, are scored but not learned from.
     """
     model, scores = train_and_score(_documents(spark, data_dir), ~in_fold(7, 2), order)
+    model.release()
     return scores.select(
         "doc_id",
         (~F.col("trained")).alias("held_out"),

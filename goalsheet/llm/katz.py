@@ -1,221 +1,51 @@
 """A Katz backoff language model (Katz, 1987) that is trained on a whole corpus.
 
-The tokens of a text are its words, with A-Z lower-cased, and an end mark. For a context h::
+For a token w after a context h::
 
     P(w | h) = discount(c(h w)) * c(h w) / total(h)       if h w occurs in training
              = backoff(h) * P(w | h less its first word)  otherwise
 
 Discounts are Good-Turing estimates, and each backoff weight makes its context sum to exactly 1.
-Single tokens get ``c / (N + 1)``, and the rest goes to the unknown word. No n-gram is pruned.
+Where discounting frees nothing, the total is raised by one so that no token is impossible. Single
+tokens get ``c / (N + 1)``, and the rest goes to the unknown word. No n-gram is pruned or hashed.
 
-The model is a table of counts and a table of backoff weights per order, partitioned by a 63-bit
-hash of the n-gram. The corpus is stored in chunks that send each distinct n-gram to its partition
-once, so a frequent n-gram costs a partition one record per chunk, not one per occurrence.
+The tables are partitioned by context (``ngrams.py``), so a shard computes the weights of nearly all
+its contexts from its own counts. The corpus goes through the shards twice:
+
+1. They report how many n-grams have each count, which gives the discounts, and their counts in the
+   few contexts that are shared between shards. Grouping and joins turn those into probabilities.
+2. They build their tables from the lowest order upwards, store them, and score their tokens.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import share_library, store
-from goalsheet.llm.records import Records, Shards, pack, packed_schema, select, unpack, unpack_rows
-from goalsheet.llm.words import (
-    chunks_of,
-    offsets_of,
-    return_free_memory,
-    runs_of,
-    sequence_keys,
-    split_words,
-    word_keys,
-)
+from goalsheet.llm.frames import broadcast_if_small, join_frequent_first, literal_array, store
+from goalsheet.llm.ngrams import Counts, Ngrams, Shard, ShardedCorpus, context_columns
+from goalsheet.llm.records import records_of, select
+from goalsheet.llm.vocabulary import Unigrams, Vocabulary, tokenised_chunks
+from goalsheet.llm.words import list_array, offsets_of, runs_of
+from goalsheet.session import temporary_settings
+from goalsheet.sources.scratch import release
 
 # Counts above this one are trusted as they are.
 MAX_DISCOUNTED = 5
 
-_START_KEY, _END_KEY = 0, 1
-# 2 ** 63 times the square roots of 2 and 3.
-_TASK_STEP, _CHUNK_STEP = math.isqrt(2 << 126), math.isqrt(3 << 126)
-_CHUNKS = (
-    "shard int, chunk long, doc_id array<long>, trained array<boolean>,"
-    " sizes binary, words binary, codes binary"
-)
-_SCORES = (
-    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
-)
-# Table entries and the replies to chunks share these columns. ``weight`` holds a double's bits.
-_ENTRY = ("key", "position", "count", "weight")
-
-
-class _Grams(NamedTuple):
-    """The sorted distinct keys of a chunk's n-grams or contexts, and which one each token has."""
-
-    keys: np.ndarray
-    of_token: np.ndarray
-
-
-class _Chunk:
-    """The tokens of some documents, with what the model's tables replied about them so far."""
-
-    def __init__(self, row: dict, replies: pa.Table | None = None):
-        self.row, self._replies = row, replies
-        self.sizes = unpack(row["sizes"])
-        self.starts = offsets_of(self.sizes)[:-1]
-        self.trained = np.repeat(row["trained"], self.sizes)
-        keys, of_word = np.unique(unpack(row["words"]), return_inverse=True)
-        self._grams = [_Grams(keys, of_word.astype(np.int32)[unpack(row["codes"])])]
-
-    def grams(self, order: int) -> _Grams:
-        """The n-gram that ends at each token."""
-        if len(self._grams) < order:
-            parts = (self.contexts(order), self._grams[0])
-            keys = sequence_keys(part.keys[part.of_token] for part in parts)
-            keys, of_token = np.unique(keys, return_inverse=True)
-            self._grams.append(_Grams(keys, of_token.astype(np.int32)))
-        return self._grams[order - 1]
-
-    def contexts(self, order: int) -> _Grams:
-        """The ``order - 1`` tokens before each token, padded with start marks."""
-        shorter = self.grams(order - 1)
-        of_token = np.roll(shorter.of_token, 1) + 1
-        of_token[self.starts] = 0
-        return _Grams(np.append(_START_KEY, shorter.keys), of_token)
-
-    def training_sums(self, grams: _Grams, values: np.ndarray | None = None) -> np.ndarray:
-        """Per key, the number of its training tokens or the sum of their ``values``."""
-        values = None if values is None else values[self.trained]
-        return np.bincount(grams.of_token[self.trained], values, len(grams.keys))
-
-    def request(self, grams: _Grams, **weights: np.ndarray) -> Records:
-        """A record per key with its training count, and the address that the reply goes to."""
-        return {
-            "key": grams.keys,
-            "chunk": np.full(len(grams.keys), self.row["chunk"]),
-            "position": np.arange(len(grams.keys)),
-            "count": self.training_sums(grams),
-            **{name: values.astype(float).view(np.int64) for name, values in weights.items()},
-        }
-
-    def reply(self, table: str, column: str) -> np.ndarray:
-        """A table's ``column`` for each of the keys that were requested from it."""
-        rows = self._replies.filter(pc.equal(self._replies["table"], table))
-        records = unpack_rows(rows, ("key", "position", column))
-        own = records["key"] == self.row["chunk"]
-        values = np.empty(np.count_nonzero(own), np.int64)
-        values[records["position"][own]] = records[column][own]
-        return values
-
-    def counts(self, order: int) -> np.ndarray:
-        return self.reply(f"counts_{order}", "count")[self.grams(order).of_token]
-
-
-class _Corpus:
-    """Tokenised documents in stored chunks, and the stored replies to them."""
-
-    def __init__(self, documents: DataFrame, trained: Column, shards: Shards):
-        share_library(documents.sparkSession)
-        texts = documents.select("doc_id", "text", trained.eqNullSafe(True).alias("trained"))
-        self.shards = shards
-        self.chunks = store(texts.mapInArrow(partial(_tokenise, shards), _CHUNKS))
-        self._replies: list[DataFrame] = []
-
-    def map(self, function: Callable[[_Chunk], pa.Table], schema: str) -> DataFrame:
-        """Apply ``function`` to every chunk, without its replies and so without a shuffle."""
-
-        def each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in _rows(batch):
-                    yield from function(_Chunk(row)).to_batches()
-
-        return self.chunks.mapInArrow(each_chunk, schema)
-
-    def map_with_replies(self, function: Callable[[_Chunk], pa.Table], schema: str) -> DataFrame:
-        def each_chunk(chunks: pa.Table, replies: pa.Table) -> pa.Table:
-            return pa.concat_tables(function(_Chunk(row, replies)) for row in _rows(chunks))
-
-        replies = self.shards.grouped(reduce(DataFrame.union, self._replies))
-        return self.shards.grouped(self.chunks).cogroup(replies).applyInArrow(each_chunk, schema)
-
-    def ask(self, table: str, requests: DataFrame, combine: Callable[..., Records]) -> DataFrame:
-        """Combine the requests per key, keep the replies, and return the table's entries."""
-        schema = f"{packed_schema(_ENTRY)}, is_reply boolean"
-        rows = store(self.shards.reduce(requests, partial(_answer, self.shards, combine), schema))
-        replies = self.shards.deliver(rows.where("is_reply").drop("is_reply"))
-        self._replies.append(replies.withColumn("table", F.lit(table)))
-        return rows.where(~F.col("is_reply")).drop("is_reply")
-
-
-def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
-    for index in range(batch.num_rows):
-        yield batch.slice(index, 1).to_pylist()[0]
-        return_free_memory()
-
-
-def _chunk_key(task: int, number: int) -> int:
-    """A key for a task's n-th chunk. Irrational steps fill the shards more evenly than a hash."""
-    return (task * _TASK_STEP + number * _CHUNK_STEP) % 2**63
-
-
-def _tokenise(shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, chunk in enumerate(chunks_of(batches)):
-        words = split_words(pc.ascii_lower(chunk["text"]))
-        codes = np.insert(words.codes + 1, np.cumsum(words.counts), 0)
-        key = np.array([_chunk_key(TaskContext.get().partitionId(), number)])
-        whole = [0, chunk.num_rows]
-        yield pa.record_batch(
-            {
-                "shard": shards.of(key),
-                "chunk": key,
-                "doc_id": pa.ListArray.from_arrays(whole, chunk["doc_id"].cast(pa.int64())),
-                "trained": pa.ListArray.from_arrays(whole, chunk["trained"]),
-                "sizes": [pack(words.counts + 1)],
-                "words": [pack(np.append(_END_KEY, word_keys(words.vocabulary)))],
-                "codes": [pack(codes)],
-            }
-        )
-
-
-def _answer(shards: Shards, combine: Callable[..., Records], requests: Records) -> pa.Table:
-    """One shard's table entries, and a reply to each request that names a chunk."""
-    keys, chunks, positions = map(requests.pop, ("key", "chunk", "position"))
-    starts, sizes = runs_of(keys)
-    counts = np.add.reduceat(requests.pop("count"), starts)
-    sums = {name: np.add.reduceat(column.view(float), starts) for name, column in requests.items()}
-    values = combine(counts, **sums)
-    values["weight"] = values["weight"].view(np.int64)
-
-    entries = {"key": keys[starts], "position": np.zeros_like(starts), **values}
-    entries = shards.scatter(select(entries, counts > 0), reach=1)
-    replies = {"key": chunks, "position": positions}
-    replies |= {name: np.repeat(column, sizes) for name, column in values.items()}
-    replies = shards.scatter(replies if chunks.min() >= 0 else select(replies, chunks >= 0))
-    is_reply = np.repeat([False, True], [entries.num_rows, replies.num_rows])
-    return pa.concat_tables([entries, replies]).append_column("is_reply", pa.array(is_reply))
-
-
-def _added_up(count: np.ndarray, weight: np.ndarray | None = None) -> Records:
-    return {"count": count, "weight": np.zeros(len(count)) if weight is None else weight}
-
-
-def _normalised(count: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Records:
-    """Per context, its total and its backoff weight.
-
-    ``freed`` is the count that discounting took from the tokens seen after the context, and
-    ``covered`` their probability after the shorter context. Where nothing was freed, the total is
-    raised by one so that no token is impossible.
-    """
-    reserved = (freed == 0) & (count > 0)
-    total = count + reserved
-    left_over = (freed + reserved) / np.maximum(total, 1)
-    return {"count": total, "weight": left_over / np.maximum(1 - covered, np.finfo(float).eps)}
+_EPSILON = float(np.finfo(float).eps)
+# A stored row of a shard's table holds whole contexts with about this many n-grams together.
+_BLOCK_NGRAMS = 256
+# Ids are mostly small numbers, which only an entropy coder stores compactly.
+_COMPACT_FILES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+_SCORE_COLUMNS = ("doc_id", "trained", "n_tokens", "n_known", "base_score", "score")
 
 
 def good_turing_discounts(types_by_count: np.ndarray) -> list[float]:
@@ -233,28 +63,6 @@ def good_turing_discounts(types_by_count: np.ndarray) -> list[float]:
     return [1.0, *np.where(usable, factors, 1 - 0.5 / counts).tolist(), 1.0]
 
 
-def _count_profile(table: DataFrame) -> tuple[np.ndarray, int, int]:
-    """How many n-grams have each small count, how many there are, and their total count."""
-
-    def per_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch["count"]:
-                counts, types = np.unique(unpack(packed.as_py()), return_counts=True)
-                yield pa.record_batch({"count": counts, "types": types})
-
-    types_by_count, tokens = np.zeros(MAX_DISCOUNTED + 3, np.int64), 0
-    profile = (
-        table.select("count")
-        .mapInArrow(per_shard, "count long, types long")
-        .groupBy(F.least("count", F.lit(len(types_by_count) - 1)))
-        .agg(F.sum("types"), F.sum(F.col("types") * F.col("count")))
-    )
-    for count, types, occurrences in profile.collect():
-        types_by_count[count] = types
-        tokens += occurrences
-    return types_by_count, int(types_by_count.sum()), tokens
-
-
 @dataclass(frozen=True)
 class KatzParameters:
     """The number of training tokens and of distinct ones, and the discounts of orders 2 and up."""
@@ -267,138 +75,309 @@ class KatzParameters:
     def order(self) -> int:
         return len(self.discounts) + 1
 
-    def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
-        return np.take(self.discounts[order - 2], counts, mode="clip")
+    def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
+        return np.take(self.discounts[order - 2], counts, mode="clip") * counts
 
+    def discounted_column(self, order: int) -> Column:
+        place = F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int")
+        return F.get(literal_array(self.discounts[order - 2], "double"), place) * F.col("count")
 
-def _probabilities(model: KatzParameters, chunk: _Chunk, order: int) -> np.ndarray:
-    """The probability of each token given the ``order - 1`` tokens before it."""
-    if order == 1:
-        return np.maximum(chunk.counts(1), 1) / (model.train_tokens + 1)
-    probabilities = _probabilities(model, chunk, order - 1)
-    context = chunk.contexts(order).of_token
-    totals = chunk.reply(f"backoffs_{order}", "count")
-    weights = chunk.reply(f"backoffs_{order}", "weight").view(float)
-    probabilities *= np.where(totals > 0, weights, 1.0)[context]
-    counts = chunk.counts(order)
-    kept = model.discount(order, counts) * counts
-    return np.divide(kept, totals[context], out=probabilities, where=counts > 0)
 
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
-def _count_request(shards: Shards, order: int, chunk: _Chunk) -> pa.Table:
-    return shards.scatter(chunk.request(chunk.grams(order)))
 
+def _tagged(shard: Shard, order: int, columns: dict) -> pa.Table:
+    rows = len(next(iter(columns.values())))
+    tags = {"shard": shard.number, "order": order}
+    return pa.table({name: np.full(rows, tag, np.int32) for name, tag in tags.items()} | columns)
 
-def _backoff_request(shards: Shards, model: KatzParameters, order: int, chunk: _Chunk) -> pa.Table:
-    """Each of an n-gram's c occurrences brings its context a c-th of that n-gram's terms."""
-    contexts, counts = chunk.contexts(order), chunk.counts(order)
-    freed = chunk.training_sums(contexts, 1 - model.discount(order, counts))
-    shares = _probabilities(model, chunk, order - 1) / np.maximum(counts, 1)
-    covered = chunk.training_sums(contexts, shares)
-    return shards.scatter(chunk.request(contexts, freed=freed, covered=covered))
 
+def _census(unigrams: Unigrams, shard: Shard) -> pa.Table:
+    """A row per n-gram of a shared context, and for the others the ``types`` with each count."""
+    parts = []
+    for order, own in shard.counts.items():
+        is_shared = own.per_ngram(own.is_shared)
+        shared = select(own.columns | {"count": own.counts}, is_shared)
+        shared["position"] = np.flatnonzero(is_shared).astype(np.int32)
+        shared["word_count"] = unigrams.count(shared["word"])
+        small = np.arange(MAX_DISCOUNTED + 2, dtype=np.int32)
+        types = np.bincount(own.counts[~is_shared], minlength=len(small))[small]
+        tally = {"count": small, "types": types}
+        parts += [_tagged(shard, order, shared), _tagged(shard, order, tally)]
+    return pa.concat_tables(parts, promote_options="default")
 
-def _lookup_request(shards: Shards, table: str, chunk: _Chunk) -> pa.Table:
-    kind, order = table.split("_")
-    grams = chunk.grams(int(order)) if kind == "counts" else chunk.contexts(int(order))
-    return shards.scatter(chunk.request(grams, weight=np.zeros(len(grams.keys))))
 
+def _blocks(own: Counts, backoffs: np.ndarray) -> dict[str, pa.Array]:
+    """The table of a shard's own contexts, each with its weight and its number of ``followers``."""
+    is_stored = (own.counts > 0) & ~own.per_ngram(own.is_shared)
+    followers = own.per_context(is_stored.astype(np.int32)).astype(np.int32)
+    used = np.flatnonzero(followers)
+    *context, word = own.columns
+    contexts = {name: own.columns[name][own.starts[used]] for name in context}
+    contexts |= {"followers": followers[used], "backoff": backoffs[used]}
+    ngrams = select({word: own.columns[word], "count": own.counts}, is_stored)
+    offsets = offsets_of(followers[used])
+    firsts, sizes = runs_of(offsets[:-1] // _BLOCK_NGRAMS)
+    parts = (sizes, contexts), (np.diff(offsets[firsts], append=offsets[-1]), ngrams)
+    return {name: list_array(size, values) for size, part in parts for name, values in part.items()}
 
-def _request_schema(*weights: str) -> str:
-    return packed_schema(("key", "chunk", "position", "count", *weights))
 
+def _tables_and_scores(
+    model: KatzParameters, unigrams: Unigrams, shard: Shard, shared: pa.Table
+) -> pa.Table:
+    """A shard's tables, and under order 0 each document's part of the score.
 
-def _document_scores(model: KatzParameters, chunk: _Chunk) -> pa.Table:
-    def per_document(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, chunk.starts)
-
-    score = per_document(np.log10(_probabilities(model, chunk, model.order)))
-    counts = chunk.counts(1)
-    add_one = (counts + 1) / (model.train_tokens + model.vocabulary_size + 1)
-    return pa.table(
-        {
-            "doc_id": pa.array(chunk.row["doc_id"], pa.int64()),
-            "trained": chunk.row["trained"],
-            "n_tokens": chunk.sizes,
-            "n_known": per_document(np.minimum(counts, 1)),
-            "base_score": per_document(np.log10(add_one)),
-            "score": score,
-        }
-    )
+    ``shared`` has the ``probability`` of the n-grams that ``_census`` asked about.
+    """
+    parts = []
+
+    def probabilities(order: int, words: np.ndarray) -> np.ndarray:
+        """The probability under this order of each longer n-gram, which ends in ``words``."""
+        if order == 1:
+            return unigrams.probability(words)
+        own = shard.counts[order]
+        shorter, is_seen = probabilities(order - 1, own.columns["word"]), own.counts > 0
+        kept = model.discounted(order, own.counts)
+        freed, covered = own.per_context(own.counts - kept), own.per_context(shorter * is_seen)
+        totals = own.per_context(own.counts) + (freed == 0)
+        backoffs = (freed + (freed == 0)) / totals / np.maximum(1 - covered, _EPSILON)
+        parts.append(_tagged(shard, order, _blocks(own, backoffs)))
+
+        found = own.per_ngram(backoffs) * shorter
+        np.divide(kept, own.per_ngram(totals), out=found, where=is_seen)
+        told = shared.filter(shared["order"].to_numpy() == order)
+        found[told["position"].to_numpy()] = told["probability"].to_numpy()
+        return found[own.of_longer]
+
+    scores = np.log10(probabilities(model.order, shard.tokens["word"]))
+    starts, _ = runs_of(shard.tokens["document"])
+    sums = {"document": shard.tokens["document"][starts], "score": np.add.reduceat(scores, starts)}
+    _, sizes = runs_of(np.arange(len(starts)) // _BLOCK_NGRAMS)
+    parts.append(_tagged(shard, 0, {name: list_array(sizes, own) for name, own in sums.items()}))
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _unfolded(
+    model: KatzParameters, order: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row per n-gram of some blocks. The first of each context carries that context's figures."""
+    for blocks in map(records_of, batches):
+        counts, followers = blocks["count"].astype(np.int64), blocks["followers"]
+        starts, kept = offsets_of(followers)[:-1], model.discounted(order, counts)
+        totals = np.add.reduceat(counts, starts) + (np.add.reduceat(counts - kept, starts) == 0)
+        contexts = {name: blocks[name] for name in context_columns(order)} | {"total": totals}
+        rows = {name: np.repeat(values, followers) for name, values in contexts.items()}
+        backoffs = np.full(len(counts), np.nan)
+        backoffs[starts] = blocks["backoff"]
+        rows |= {"backoff": pa.array(backoffs, from_pandas=True), "word": blocks["word"]}
+        yield pa.record_batch(rows | {"count": counts, "probability": kept / rows["total"]})
+
+
+def _shared_tables(
+    model: KatzParameters, order: int, counts: DataFrame, shorter: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Store the n-grams and the contexts of one order that are shared between shards."""
+    context, count, kept = context_columns(order), F.col("count"), model.discounted_column(order)
+    if shorter is None:
+        unigram = F.greatest("word_count", F.lit(1)) / (model.train_tokens + 1)
+        counts = counts.withColumn("shorter", unigram)
+    else:
+        ending = [*context[:-1], "word"]
+        counts = counts.join(shorter.select(*ending, F.col("probability").alias("shorter")), ending)
+    freed, covered = F.sum(count - kept), F.sum(F.when(count > 0, F.col("shorter")).otherwise(0))
+    reserved = (freed == 0).cast("long")
+    total = F.sum(count) + reserved
+    backoff = (freed + reserved) / total / F.greatest(1 - covered, F.lit(_EPSILON))
+    contexts = store(counts.groupBy(*context).agg(total.alias("total"), backoff.alias("backoff")))
+    backed_off = F.col("backoff") * F.col("shorter")
+    probability = F.when(count > 0, kept / F.col("total")).otherwise(backed_off)
+    ngrams = counts.join(broadcast_if_small(contexts, 64), context)
+    ngrams = ngrams.select(*context, "word", "count", probability.alias("probability"))
+    return store(ngrams), contexts
+
+
+def _with_scores(encoded: DataFrame, terms: DataFrame) -> DataFrame:
+    sums = terms.groupBy("document").agg(F.sum("score").alias("score"))
+    return store(encoded.join(sums, "document").select(*_SCORE_COLUMNS))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. ``tables`` are ``counts_1``, ``counts_2``, ``backoffs_2`` and so on."""
+    """A trained model. ``tables`` are ``ngrams_2``, ``contexts_2``, ``ngrams_3`` and so on.
+
+    Both kinds are keyed by a context, the ids ``back_1``, ``back_2``, ... of the tokens before a
+    word. A context has a ``total`` and a ``backoff``; an n-gram has a ``word``, a ``count`` and a
+    ``probability``. The vocabulary's table tells which token an id stands for.
+    """
 
     parameters: KatzParameters
-    shards: Shards
+    vocabulary: Vocabulary
     tables: dict[str, DataFrame]
+    scratch: tuple[DataFrame, ...] = ()
+
+    def _factors(self, order: int, tokens: DataFrame, scratch: list) -> Iterator[DataFrame]:
+        """A seen token's probability; for others a backoff weight and a lower order's factors."""
+        if order == 1:
+            counts = self.vocabulary.table.select(F.col("id").alias("word"), "count")
+            found = join_frequent_first(tokens, counts, ["word"], "count", "left")
+            share = F.coalesce("count", F.lit(1)) / (self.parameters.train_tokens + 1)
+            yield found.select("document", share)
+            return
+        context = context_columns(order)
+        ngrams, contexts = self.tables[f"ngrams_{order}"], self.tables[f"contexts_{order}"]
+        found = store(join_frequent_first(tokens, ngrams, [*context, "word"], "count", "left"))
+        scratch.append(found)
+        unseen = found.where(F.col("count").isNull()).select("document", *context, "word")
+        yield found.select("document", "probability").dropna()
+        yield join_frequent_first(unseen, contexts, context, "total").select("document", "backoff")
+        yield from self._factors(order - 1, unseen.drop(context[-1]), scratch)
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Score a result of ``Vocabulary.encode``, which is then released."""
+        order, scratch = self.parameters.order, [encoded]
+        tokens = Ngrams(order, self.vocabulary.unigrams).rows(encoded)
+        factors = reduce(DataFrame.union, self._factors(order, tokens, scratch))
+        terms = factors.toDF("document", "factor").withColumn("score", F.log10("factor"))
+        scores = _with_scores(encoded, terms)
+        release(*scratch)
+        return scores
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Score further documents; the columns are those of ``train_and_score``."""
-        corpus = _Corpus(documents, F.lit(False), self.shards)
-        for name, table in self.tables.items():
-            lookup = partial(_lookup_request, self.shards, name)
-            requests = corpus.map(lookup, _request_schema("weight"))
-            entries = table.mapInArrow(_as_unaddressed_requests, requests.schema)
-            corpus.ask(name, requests.union(entries), _added_up)
-        return corpus.map_with_replies(partial(_document_scores, self.parameters), _SCORES)
+        """Score further documents by joining the tables, with the result of ``train_and_score``."""
+        chunks = tokenised_chunks(documents, F.lit(False))
+        encoded = self.vocabulary.encode(chunks)
+        release(chunks)
+        return self.score_encoded(encoded)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder; the parameters come last and mark it as complete."""
-        for name, table in self.tables.items():
+        """Write the model to a new folder; the discounts come last and mark it as complete."""
+        for name, table in (self.tables | {"vocabulary": self.vocabulary.table}).items():
             table.write.parquet(f"{path}/{name}")
-        row = (list(self.tables), self.shards.count, *vars(self.parameters).values())
-        schema = (
-            "tables array<string>, shards long, train_tokens long, vocabulary_size long,"
-            " discounts array<array<double>>"
-        )
-        spark = self.tables["counts_1"].sparkSession
-        spark.createDataFrame([row], schema).write.parquet(f"{path}/parameters")
+        discounts = literal_array(self.parameters.discounts, "array<double>").alias("discounts")
+        one_row = self.vocabulary.table.sparkSession.range(0, 1, 1, 1)
+        one_row.select(discounts).write.parquet(f"{path}/discounts")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
-        names, shards, *parameters = spark.read.parquet(f"{path}/parameters").first()
+        (discounts,) = spark.read.parquet(f"{path}/discounts").first()
+        vocabulary = Vocabulary.of_table(spark.read.parquet(f"{path}/vocabulary"))
+        sizes = vocabulary.unigrams.total, vocabulary.unigrams.unknown_id
+        orders = range(2, len(discounts) + 2)
+        names = [f"{kind}_{order}" for order in orders for kind in ("ngrams", "contexts")]
         tables = {name: spark.read.parquet(f"{path}/{name}") for name in names}
-        return cls(KatzParameters(*parameters), Shards(shards), tables)
+        return cls(KatzParameters(*sizes, discounts), vocabulary, tables)
+
+    def release(self) -> None:
+        """Free the working files of a newly trained model, which cannot be used afterwards."""
+        release(*self.scratch)
+
 
+class _Training:
+    """The steps from an encoded corpus to the tables of orders 2 and up."""
 
-def _as_unaddressed_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Table entries in the form of requests that add their values and want no reply."""
-    for batch in batches:
-        nobody = [pack(unpack(zeros.as_py()) - 1) for zeros in batch["position"]]
-        yield batch.add_column(2, "chunk", pa.array(nobody, pa.binary()))
+    def __init__(self, encoded: DataFrame, ngrams: Ngrams, shard_tokens: int, passes: int):
+        self._ngrams, self._orders = ngrams, range(2, ngrams.order + 1)
+        self._corpus = ShardedCorpus(encoded, ngrams, shard_tokens, passes)
+        self.tables: dict[str, DataFrame] = {}
+        self.scratch: list[DataFrame] = []
+
+    def _id_columns(self, names: Iterable[str], form: str = "{}") -> str:
+        return "".join(f"{name} {form.format(self._ngrams.id_type)}, " for name in names)
+
+    def _parameters(self, census: DataFrame, counts: dict[int, DataFrame]) -> KatzParameters:
+        tallies = [census.select("order", "count", "types").dropna()]
+        tallies += [own.select(F.lit(order), "count", F.lit(1)) for order, own in counts.items()]
+        small = reduce(DataFrame.union, tallies).where(F.col("count") <= MAX_DISCOUNTED + 1)
+        types = {order: np.zeros(MAX_DISCOUNTED + 2, np.int64) for order in self._orders}
+        for order, count, found in small.groupBy("order", "count").sum("types").collect():
+            types[order][count] = found
+        unigrams, discounts = self._ngrams.unigrams, map(good_turing_discounts, types.values())
+        return KatzParameters(unigrams.total, unigrams.unknown_id, list(discounts))
+
+    def settle_shared_contexts(self) -> tuple[KatzParameters, DataFrame]:
+        """The discounts, and for each shard the probabilities in its shared contexts."""
+        schema = (
+            f"shard int, order int, {self._id_columns(self._ngrams.columns)}"
+            "count int, position int, word_count long, types long"
+        )
+        parts = self._corpus.apply(partial(_census, self._ngrams.unigrams), schema)
+        census, asked, counts = _union(parts), {}, {}
+        for order in self._orders:
+            asked[order] = census.where((F.col("order") == order) & F.col("types").isNull())
+            ngrams = asked[order].groupBy(*context_columns(order), "word", "word_count")
+            counts[order] = store(ngrams.agg(F.sum("count").alias("count")))
+        parameters, ngrams, answers = self._parameters(census, counts), None, []
+        for order in self._orders:
+            ngrams, contexts = _shared_tables(parameters, order, counts[order], ngrams)
+            self.scratch += [ngrams, contexts]
+            self.tables[f"ngrams_{order}"] = ngrams.where(F.col("count") > 0)
+            self.tables[f"contexts_{order}"] = contexts
+            told = asked[order].join(ngrams, [*context_columns(order), "word"])
+            answers.append(told.select("shard", "order", "position", "probability"))
+        answers = store(_union(answers))
+        release(*parts, *counts.values())
+        return parameters, answers
+
+    def build_and_score(self, parameters: KatzParameters, answers: DataFrame) -> DataFrame:
+        """Complete the tables, and return the terms of each document's score."""
+        schema = (
+            f"shard int, order int, {self._id_columns(self._ngrams.columns, 'array<{}>')}"
+            "followers array<int>, backoff array<double>, count array<int>,"
+            " document array<long>, score array<double>"
+        )
+        build = partial(_tables_and_scores, parameters, self._ngrams.unigrams)
+        parts = self._corpus.apply(build, schema, answers)
+        self.scratch += parts
+        built = _union(parts)
+        for order in self._orders:
+            context = context_columns(order)
+            blocks = built.where(F.col("order") == order)
+            rows = blocks.select(*context, "followers", "backoff", "word", "count").mapInArrow(
+                partial(_unfolded, parameters, order),
+                f"{self._id_columns(context)}total long, backoff double,"
+                f" {self._id_columns(['word'])}count long, probability double",
+            )
+            for name in (f"ngrams_{order}", f"contexts_{order}"):
+                shared = self.tables[name]
+                self.tables[name] = shared.union(rows.select(*shared.columns).dropna())
+        return built.where(F.col("order") == 0).select(F.inline(F.arrays_zip("document", "score")))
 
 
 def train_and_score(
-    documents: DataFrame, trained: Column, order: int = 2, shards: Shards | None = None
+    documents: DataFrame,
+    trained: Column,
+    order: int = 2,
+    shard_tokens: int = 2**20,
+    passes: int = 4,
 ) -> tuple[KatzModel, DataFrame]:
     """Train a model on the ``documents`` for which ``trained`` is true, and score all of them.
 
     The scores have one row per input row: ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (the
     tokens seen in training), ``base_score`` (log10 probability under add-one unigrams, for
-    comparison) and ``score`` (log10 probability under the model).
+    comparison) and ``score`` (log10 probability under the model). ``shard_tokens`` and ``passes``
+    bound the memory of a task and the disk in use, and change no result.
 
-    A null text is empty and has just its end mark. A null ``trained`` is false, a null ``doc_id``
-    is passed through, repeated rows count each time and other columns are ignored. Without any
-    training text every token is the unknown word, whose probability is then 1.
+    A null text is empty and has just its end mark, and a very long one is scored whole. A null
+    ``trained`` is false, a null ``doc_id`` is passed through, repeated rows count each time and
+    other columns are ignored. An empty table gives no rows. Without any training text every token
+    is the unknown word, whose probability is then 1.
     """
-    if order < 1:
-        raise ValueError("order must be 1 or more")
-    shards = shards or Shards.for_corpus(documents)
-    corpus, tables = _Corpus(documents, trained, shards), {}
-    for n in range(1, order + 1):
-        requests = corpus.map(partial(_count_request, shards, n), _request_schema())
-        tables[f"counts_{n}"] = corpus.ask(f"counts_{n}", requests, _added_up)
-
-    (_, vocabulary_size, train_tokens), *longer = map(_count_profile, tables.values())
-    discounts = [good_turing_discounts(types_by_count) for types_by_count, _, _ in longer]
-    parameters = KatzParameters(train_tokens, vocabulary_size, discounts)
-    for n in range(2, order + 1):
-        request = partial(_backoff_request, shards, parameters, n)
-        requests = corpus.map_with_replies(request, _request_schema("freed", "covered"))
-        tables[f"backoffs_{n}"] = corpus.ask(f"backoffs_{n}", requests, _normalised)
-
-    scores = corpus.map_with_replies(partial(_document_scores, parameters), _SCORES)
-    return KatzModel(parameters, shards, tables), scores
+    if min(order, shard_tokens, passes) < 1:
+        raise ValueError("order, shard_tokens and passes must be 1 or more")
+    with temporary_settings(documents.sparkSession, _COMPACT_FILES):
+        chunks = tokenised_chunks(documents, trained)
+        vocabulary = Vocabulary.of_chunks(chunks)
+        encoded, unigrams = vocabulary.encode(chunks), vocabulary.unigrams
+        release(chunks)
+        if order == 1:
+            parameters = KatzParameters(unigrams.total, unigrams.unknown_id, [])
+            model = KatzModel(parameters, vocabulary, {}, (vocabulary.table,))
+            return model, model.score_encoded(encoded)
+
+        training = _Training(encoded, Ngrams(order, unigrams), shard_tokens, passes)
+        parameters, answers = training.settle_shared_contexts()
+        scores = _with_scores(encoded, training.build_and_score(parameters, answers))
+    release(encoded, answers)
+    scratch = (vocabulary.table, *training.scratch)
+    return KatzModel(parameters, vocabulary, training.tables, scratch), scores

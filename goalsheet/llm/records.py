@@ -1,164 +1,87 @@
-"""Shuffling a few numbers per word of a corpus, many to a row.
+"""Shuffling a few numbers per word of a corpus as array columns.
 
 As a Spark row of its own, such a record takes several times the bytes of the word it stands for.
-A task therefore sorts its records by key and puts all those for one range of keys, a shard, into
-one row of compressed columns. Spark shuffles these rows, and a task unpacks one shard at a time.
+A task therefore puts all its records for one shard into one row, with an array per field. Making
+those rows is one stable sort by shard, so its cost does not depend on the number of shards.
 """
 
-import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from goalsheet.llm.frames import text_bytes
-from goalsheet.llm.words import return_free_memory, runs_of
-from goalsheet.session import shuffle_partitions
+from goalsheet.llm.frames import dealt
+from goalsheet.llm.words import list_array, runs_of
 
-# Columns of 64-bit integers. The one named ``key`` holds 63-bit hashes.
 Records = dict[str, np.ndarray]
-
-# A shard gets the records of this much text, a little over a million words.
-SHARD_TEXT_BYTES = 8 * 2**20
-
-# Each shard gets its own task, up to this many times the session's shuffle partitions.
-_TASKS_PER_PARTITION = 4
-_HEADER = struct.Struct("<qq?")
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, as differences if they mostly rise."""
-    values = values.astype(np.int64, copy=False)
-    if not len(values):
-        return _HEADER.pack(0, 0, False)
-    steps = np.diff(values, prepend=values[0])
-    falls = np.count_nonzero(steps < 0)
-    rising = bool(8 * falls < np.count_nonzero(steps))
-    base = values[0] if rising else values.min()
-    residues = (steps << 1) ^ (steps >> 63) if rising else values - base
-    width = (int(residues.view(np.uint64).max()).bit_length() + 7) // 8
-    parts = [_HEADER.pack(len(values), base, rising)]
-    if width:
-        stream = zstandard.ZstdCompressor(level=1).compressobj(width * len(values))
-        for plane in residues.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(np.ascontiguousarray(plane)))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        parts.append(stream.flush())
-    return b"".join(parts)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    size, base, rising = _HEADER.unpack_from(packed)
-    residues = np.zeros(size, np.uint64)
-    if len(packed) > _HEADER.size:
-        planes = np.frombuffer(zstandard.decompress(packed[_HEADER.size :]), np.uint8)
-        for place, plane in enumerate(planes.reshape(-1, size)):
-            residues.view(np.uint8)[place::8] = plane
-    if rising:
-        residues = np.cumsum((residues >> 1) ^ -(residues & 1))
-    return residues.view(np.int64) + base
-
-
-def unpack_rows(rows: pa.Table | pa.RecordBatch, columns: Iterable[str]) -> Records:
-    """The records of all ``rows`` together."""
-    nothing = np.empty(0, np.int64)
-    return {
-        name: np.concatenate([nothing, *map(unpack, rows[name].to_pylist())]) for name in columns
-    }
+# Gives the shard of each record.
+Route = Callable[[Records], np.ndarray]
 
 
-def select(records: Records, which: np.ndarray) -> Records:
-    return {name: column[which] for name, column in records.items()}
+def array_schema(fields: Mapping[str, str]) -> str:
+    """The schema of the rows that carry records with these fields and types."""
+    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
 
 
-def by_key(records: Records) -> Records:
-    """The records in order of key; equal keys keep their order."""
-    keys = records["key"]
-    in_order = np.all(keys[:-1] <= keys[1:])
-    return records if in_order else select(records, np.argsort(keys, kind="stable"))
+def records_of(rows: pa.Table | pa.RecordBatch) -> Records:
+    """The records of all ``rows`` together."""
+    names = [field.name for field in rows.schema if pa.types.is_list(field.type)]
+    return {name: pc.list_flatten(rows[name]).to_numpy() for name in names}
 
 
-def packed_schema(columns: Sequence[str]) -> str:
-    return ", ".join(["shard int", *(f"{name} binary" for name in columns)])
+def select(records: Records, which: np.ndarray) -> Records:
+    return {name: column[which] for name, column in records.items()}
 
 
 @dataclass(frozen=True)
 class Shards:
-    """``count`` equal ranges of keys.
+    """``count`` shards, numbered from 0.
 
-    A task never spreads its records over more than ``fan_out`` rows, or the rows would be nearly
-    empty. With more shards than that, records first go to some shard near their own, and each
-    further shuffle takes them ``fan_out`` times closer.
+    A task never spreads its records over more than ``fan_out`` rows, so rows do not dwindle as the
+    corpus grows. With more shards than that, records first go to some shard near their own, and
+    each further shuffle takes them ``fan_out`` times closer, as in a tree aggregation.
     """
 
     count: int
     fan_out: int = 8192
 
-    @classmethod
-    def for_corpus(cls, documents: DataFrame, shard_text_bytes: int = SHARD_TEXT_BYTES) -> "Shards":
-        """Enough shards for a record per word of ``documents``."""
-        needed = text_bytes(documents) // shard_text_bytes + 1
-        return cls(max(needed, shuffle_partitions(documents.sparkSession)))
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * self.count >> 31).astype(np.int32)
-
-    def grouped(self, rows: DataFrame) -> GroupedData:
-        """The rows by ``shard``, dealt to the tasks in turn; hashing would load them unevenly."""
-        tasks = min(self.count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        return rows.repartitionById(tasks, "shard").groupBy("shard")
-
     def _first_reach(self) -> int:
         reach = 1
         while reach * self.fan_out < self.count:
             reach *= self.fan_out
         return reach
 
-    def scatter(self, records: Records, reach: int | None = None) -> pa.Table:
-        """Pack ``records`` into rows that are addressed to within ``reach`` of their shard."""
+    def scatter(self, records: Records, shards: np.ndarray, reach: int | None = None) -> pa.Table:
+        """Put ``records`` into rows that are addressed to within ``reach`` of their ``shards``."""
         reach = reach or self._first_reach()
-        records = by_key(records)
-        first_shards = self.of(records["key"]) // reach * reach
-        starts, sizes = runs_of(first_shards)
-        choices = np.minimum(reach, self.count - first_shards[starts])
-        salt = np.bitwise_xor.reduce(records["key"])
-        rows = {"shard": pa.array(first_shards[starts] + salt % choices, pa.int32())}
-        for name, column in records.items():
-            packed = [pack(column[start : start + size]) for start, size in zip(starts, sizes)]
-            rows[name] = pa.array(packed, pa.binary())
-        return pa.table(rows)
-
-    def deliver(self, rows: DataFrame, combine: Callable[[Records], Records] = dict) -> DataFrame:
-        """Pass on the rows that ``scatter`` made until each names the shard of its records.
-
-        On the way, ``combine`` may thin out the records that meet, which it gets in order of key.
+        blocks = (shards // reach).astype(np.min_scalar_type(self.count // reach))
+        order = np.argsort(blocks, kind="stable")
+        starts, sizes = runs_of(blocks[order])
+        firsts = blocks[order[starts]].astype(np.int64) * reach
+        addresses = firsts + shards.sum() % np.minimum(reach, self.count - firsts)
+        arrays = {name: list_array(sizes, column[order]) for name, column in records.items()}
+        return pa.table({"shard": addresses.astype(np.int32), **arrays})
+
+    def gather(
+        self, rows: DataFrame, route: Route, combine: Callable[[Records], Records] = dict
+    ) -> GroupedData:
+        """The rows that ``scatter`` made, grouped by the shard of their records.
+
+        Where records meet on the way, ``combine`` may thin them out.
         """
-        columns, reach = rows.columns[1:], self._first_reach()
+        reach = self._first_reach()
+
+        def closer(reach: int) -> Callable[[pa.Table], pa.Table]:
+            def pass_on(met: pa.Table) -> pa.Table:
+                records = combine(records_of(met))
+                return self.scatter(records, route(records), reach)
 
-        def relay(reach: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda met: self.scatter(combine(by_key(unpack_rows(met, columns))), reach)
+            return pass_on
 
         while reach > 1:
             reach //= self.fan_out
-            rows = self.grouped(rows).applyInArrow(relay(reach), rows.schema)
-        return rows
-
-    def reduce(
-        self,
-        rows: DataFrame,
-        function: Callable[[Records], pa.Table],
-        schema: str,
-        combine: Callable[[Records], Records] = dict,
-    ) -> DataFrame:
-        """``deliver`` the rows and call ``function`` with each shard's records, in order of key."""
-        columns = rows.columns[1:]
-
-        def of_shard(received: pa.Table) -> pa.Table:
-            result = function(by_key(unpack_rows(received, columns)))
-            return_free_memory()
-            return result
-
-        return self.grouped(self.deliver(rows, combine)).applyInArrow(of_shard, schema)
+            rows = dealt(rows, "shard", self.count).applyInArrow(closer(reach), rows.schema)
+        return dealt(rows, "shard", self.count)

@@ -21,16 +21,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import per_batch, share_library, store, unused_name, with_fields
-from goalsheet.llm.records import Records, Shards, packed_schema, select
+from goalsheet.llm.frames import (
+    per_batch,
+    share_library,
+    store,
+    text_bytes,
+    unused_name,
+    with_fields,
+)
+from goalsheet.llm.records import Records, Shards, array_schema, records_of, select
 from goalsheet.llm.words import (
     chunks_of,
+    offsets_of,
     positions_within,
+    return_free_memory,
     runs_of,
     sequence_keys,
     split_words,
     word_keys,
 )
+from goalsheet.session import shuffle_partitions
 from goalsheet.sources.scratch import release
 
 Span = tuple[int, int]
@@ -42,8 +52,8 @@ _SPACES = re.compile(rb"(\s+)")
 
 # A record says that a block holds the window ``key`` or, if ``gap`` is not 0, links the block to
 # the block ``reference`` of the document whose id is ``gap`` lower.
-_RECORD = ("key", "doc_id", "block", "gap", "reference")
-_LINKS = "doc_id long, block long, reference_id long, reference long"
+_RECORD = {"key": "long", "doc_id": "long", "block": "int", "gap": "long", "reference": "int"}
+_LINKS = "doc_id long, block int, reference_id long, reference int"
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -106,49 +116,41 @@ def _without(text: bytes, spans: list[Span]) -> bytes:
     return b"".join(b"".join(words_and_spaces[2 * a : 2 * b]) for a, b in stretches).rstrip()
 
 
-def _link_to_earliest(windows: Records) -> tuple[np.ndarray, Records]:
-    """For windows in order of key: which lie in their earliest document, and the others' links."""
-    documents, blocks = windows["doc_id"], windows["block"]
-    starts, sizes = runs_of(windows["key"])
+def _link_to_earliest(records: Records) -> tuple[np.ndarray, Records]:
+    """Which records are windows in their earliest document, and the distinct links of the rest."""
+    is_window = records["gap"] == 0
+    order = np.flatnonzero(is_window)
+    order = order[np.argsort(records["key"][order])]
+    sizes = runs_of(records["key"][order])[1]
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    documents, blocks = records["doc_id"][order], records["block"][order]
+    starts = offsets_of(sizes)[:-1]
     gaps = documents - np.repeat(np.minimum.reduceat(documents, starts), sizes)
     later = gaps != 0
-    own_blocks = np.where(later, np.iinfo(np.int64).max, blocks)
+    own_blocks = np.where(later, np.iinfo(np.int32).max, blocks)
     references = np.repeat(np.minimum.reduceat(own_blocks, starts), sizes)
-    links = [column[later] for column in (documents, blocks, gaps, references)]
-    keys, once = np.unique(sequence_keys(links), return_index=True)
-    return ~later, dict(zip(_RECORD, [keys, *(column[once] for column in links)]))
-
-
-def _together(first: Records, second: Records) -> Records:
-    return {name: np.concatenate([first[name], second[name]]) for name in _RECORD}
-
-
-def _windows_and_links(records: Records) -> tuple[Records, Records]:
-    is_link = records["gap"] != 0
-    windows = {name: records[name][~is_link] for name in ("key", "doc_id", "block")}
-    return windows, select(records, is_link)
-
 
-def _thinned(windows: Records) -> Records:
-    """Records for the windows that lie in their earliest document, and links for the others."""
-    is_earliest, links = _link_to_earliest(windows)
-    windows = select(windows, is_earliest)
-    windows["gap"] = windows["reference"] = np.zeros_like(windows["key"])
-    return _together(windows, links)
+    _, *known = select(records, np.flatnonzero(~is_window)).values()
+    new = (column[later] for column in (documents, blocks, gaps, references))
+    links = list(map(np.append, known, new))
+    keys, once = np.unique(sequence_keys(own.astype(np.int64) for own in links), return_index=True)
+    is_window[order[later]] = False
+    return is_window, dict(zip(_RECORD, [keys, *(column[once] for column in links)]))
 
 
-def _combined(records: Records) -> Records:
-    windows, links = _windows_and_links(records)
-    return _together(_thinned(windows), links)
+def _thinned(records: Records) -> Records:
+    """The windows that lie in their earliest document, and links in place of the others."""
+    is_earliest, links = _link_to_earliest(records)
+    return {name: np.append(records[name][is_earliest], links[name]) for name in _RECORD}
 
 
-def _link_shard(shards: Shards, records: Records) -> pa.Table:
-    windows, links = _windows_and_links(records)
-    return shards.scatter(_together(_link_to_earliest(windows)[1], links))
+def _shard_of(shards: Shards, records: Records) -> np.ndarray:
+    return (records["key"] >> 32) * shards.count >> 31
 
 
-def _distinct_links(links: Records) -> pa.Table:
-    _, documents, blocks, gaps, references = select(links, runs_of(links["key"])[0]).values()
+def _shard_links(rows: pa.Table) -> pa.Table:
+    _, documents, blocks, gaps, references = _link_to_earliest(records_of(rows))[1].values()
+    return_free_memory()
     columns = [documents, blocks, documents - gaps, references]
     return pa.table(columns, ["doc_id", "block", "reference_id", "reference"])
 
@@ -164,24 +166,26 @@ class _Blocks:
     def words(self) -> int:
         return self.windows + self.min_words - 1
 
-    def _sorted_windows(self, chunk: pa.RecordBatch) -> Records:
+    def _windows_of(self, chunk: pa.RecordBatch) -> Records:
         words = split_words(chunk["text"])
         hashes = word_keys(words.vocabulary)[words.codes]
         total = max(len(hashes) - self.min_words + 1, 0)
         keys = sequence_keys(hashes[shift : shift + total] for shift in range(self.min_words))
         positions = positions_within(words.counts)
         starts = np.flatnonzero(positions <= np.repeat(words.counts - self.min_words, words.counts))
-        starts = starts[np.argsort(keys[starts])]
         return {
             "key": keys[starts],
             "doc_id": np.repeat(chunk["doc_id"].to_numpy(), words.counts)[starts],
-            "block": positions[starts] // self.windows,
+            "block": (positions[starts] // self.windows).astype(np.int32),
+            "gap": np.zeros(len(starts), np.int64),
+            "reference": np.zeros(len(starts), np.int32),
         }
 
     def index(self, shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Link the copies within each chunk at once, and send on only its earliest of each."""
         for chunk in chunks_of(batches, _INDEX_BYTES):
-            yield from shards.scatter(_thinned(self._sorted_windows(chunk))).to_batches()
+            records = _thinned(self._windows_of(chunk))
+            yield from shards.scatter(records, _shard_of(shards, records)).to_batches()
 
     def _spans(self, words: list[bytes], references: list[dict]) -> Iterator[Span]:
         for found in references:
@@ -218,11 +222,14 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def _links(texts: DataFrame, blocks: _Blocks, shards: Shards) -> DataFrame:
-    schema = packed_schema(_RECORD)
-    windows = texts.mapInArrow(partial(blocks.index, shards), schema)
-    links = shards.reduce(windows, partial(_link_shard, shards), schema, _combined)
-    return shards.reduce(links, _distinct_links, _LINKS)
+def _links(texts: DataFrame, blocks: _Blocks, shards: Shards | None) -> DataFrame:
+    """Each block with the reference blocks that hold the earliest copies of its windows."""
+    if shards is None:
+        needed = text_bytes(texts) // _INDEX_BYTES + 1
+        shards = Shards(max(needed, shuffle_partitions(texts.sparkSession)))
+    windows = texts.mapInArrow(partial(blocks.index, shards), array_schema(_RECORD))
+    windows = shards.gather(windows, partial(_shard_of, shards), _thinned)
+    return windows.applyInArrow(_shard_links, _LINKS).distinct()
 
 
 def _reference_words(texts: DataFrame, links: DataFrame, blocks: _Blocks) -> DataFrame:
@@ -251,16 +258,17 @@ def remove_repeated_passages(
     and ``spans`` (the removed ranges of word positions, ends excluded), which replace input
     columns of those names. Passages are judged on the input, and the kept words keep their layout.
 
-    A null or empty text stays as it is. Repeats within one document stay, and rows that share a
-    ``doc_id`` do not remove from each other. A row without ``doc_id`` takes no part. A passage is
-    missed only if another, earlier window has the same 63-bit hash.
+    A null or empty text stays as it is, a very long one is searched whole, and an empty table gives
+    no rows. Repeats within one document stay, and rows that share a ``doc_id`` do not remove from
+    each other. A row without ``doc_id`` takes no part. A passage is missed only if another,
+    earlier window has the same 63-bit hash.
     """
     if min(min_words, block_windows) < 1:
         raise ValueError("min_words and block_windows must be 1 or more")
     share_library(documents.sparkSession)
     blocks = _Blocks(min_words, block_windows)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
-    links = store(_links(texts, blocks, shards or Shards.for_corpus(texts, _INDEX_BYTES)))
+    links = store(_links(texts, blocks, shards))
     reference_words = store(_reference_words(texts, links, blocks))
     uses = links.groupBy("doc_id", "reference_id", "reference")
     uses = store(uses.agg(F.collect_list("block").alias("blocks")))

@@ -16,7 +16,6 @@ As in blockwise suffix sorting (Karkkainen, 2007), the buckets are worked off in
 the text, so that only a part of the suffixes is on disk at any time.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -30,15 +29,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import (
-    dealt,
-    numbered,
-    per_batch,
-    share_library,
-    store,
-    unused_name,
-    with_fields,
-)
+from goalsheet.llm.frames import dealt, per_batch, share_library, store, unused_name, with_fields
+from goalsheet.llm.splitters import SAMPLES_PER_RANGE, Splitters
 from goalsheet.llm.words import (
     GOLDEN_MULTIPLIER,
     binary_array,
@@ -51,10 +43,6 @@ from goalsheet.llm.words import (
 )
 from goalsheet.sources.scratch import release
 
-# The splitters are broadcast, and take no more than this. Beyond it the buckets grow instead.
-_SPLITTER_BYTES = 256 * 2**20
-_SAMPLES_PER_BUCKET = 32
-_MIN_BUCKETS_PER_PASS = 32
 _BLOCK_BYTES = 2**18
 
 # A row is a suffix, which starts ``anchor`` bytes into its stretch, or else a span with its ``end``
@@ -197,24 +185,6 @@ class _Stretches(NamedTuple):
         }
 
 
-class _Splitters:
-    """The sorted keys at which the second and all further buckets start."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys, self._heads = keys, _words(keys[:, :8]).ravel()
-
-    def buckets_of(self, keys: np.ndarray) -> np.ndarray:
-        heads, text = _words(keys[:, :8]).ravel(), f"S{keys.shape[1]}"
-        buckets = np.searchsorted(self._heads, heads)
-        tied = np.flatnonzero(buckets < len(self._heads))
-        tied = tied[self._heads[buckets[tied]] == heads[tied]]
-        buckets[tied] = np.searchsorted(self.keys.view(text)[:, 0], keys[tied].view(text)[:, 0])
-        return buckets.astype(np.int32)
-
-    def around(self, bucket: int) -> np.ndarray:
-        return self.keys[max(bucket - 1, 0) : bucket + 1]
-
-
 @dataclass(frozen=True)
 class _Windows:
     """The steps of the search for repeated windows of ``length`` bytes."""
@@ -288,12 +258,12 @@ class _Windows:
         for batch in batches:
             documents = batch["doc_id"].to_numpy()
             for found, edges in self._stretches(batch["text"]):
-                buckets = splitters.value.buckets_of(self._keys(found, documents, edges))
+                buckets = splitters.value.ranges_of(self._keys(found, documents, edges))
                 is_wanted = (buckets >= wanted.start) & (buckets < wanted.stop)
                 columns = found.where(is_wanted).columns(documents, edges)
                 yield pa.record_batch({"bucket": buckets[is_wanted], **columns})
 
-    def search(self, splitters: _Splitters, bucket: pa.Table) -> pa.Table:
+    def search(self, splitters: Splitters, bucket: pa.Table) -> pa.Table:
         """Sort a bucket; return its repeated spans, and the windows that it cannot judge alone."""
         bounds = splitters.around(bucket["bucket"][0].as_py())[:, : self.width]
         spans = bucket.select(["doc_id", "start", "end"]).drop_null()
@@ -338,14 +308,10 @@ class _Windows:
         return pa.concat_tables(found, promote_options="default").combine_chunks()
 
 
-def _sampled_splitters(texts: DataFrame, windows: _Windows, bucket_rows: int) -> _Splitters:
-    step, key_bytes = min(_SAMPLES_PER_BUCKET, bucket_rows), windows.width + 8
-    sample = store(texts.mapInArrow(partial(windows.sample, bucket_rows // step), "key binary"))
-    ranked = numbered(sample, "rank", "key")
-    step = max(step, math.ceil(ranked.count() * key_bytes / _SPLITTER_BYTES))
-    keys = ranked.where((F.col("rank") + 1) % step == 0).toArrow().sort_by("rank")["key"]
-    release(sample, ranked)
-    return _Splitters(utf8(keys.combine_chunks())[0].reshape(-1, key_bytes).copy())
+def _sampled_splitters(texts: DataFrame, windows: _Windows, bucket_rows: int) -> Splitters:
+    step = min(SAMPLES_PER_RANGE, bucket_rows)
+    sample = texts.mapInArrow(partial(windows.sample, bucket_rows // step), "key binary")
+    return Splitters.from_sample(sample, step, windows.width + 8)
 
 
 def _across_boundaries(found: DataFrame, length: int) -> DataFrame:
@@ -369,15 +335,13 @@ def repeated_spans(
     spark, windows = documents.sparkSession, _Windows(min_bytes)
     share_library(spark)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
-    splitters = _sampled_splitters(texts, windows, bucket_rows)
-    buckets, splitters = len(splitters.keys) + 1, spark.sparkContext.broadcast(splitters)
+    splitters = spark.sparkContext.broadcast(_sampled_splitters(texts, windows, bucket_rows))
 
     def search(bucket: pa.Table) -> pa.Table:
         return windows.search(splitters.value, bucket)
 
-    parts, per_pass = [], max(math.ceil(buckets / passes), _MIN_BUCKETS_PER_PASS)
-    for first in range(0, buckets, per_pass):
-        wanted = range(buckets)[first : first + per_pass]
+    parts = []
+    for wanted in splitters.value.passes(passes):
         suffixes = texts.mapInArrow(partial(windows.send, splitters, wanted), _SUFFIXES)
         parts.append(store(dealt(suffixes, "bucket", len(wanted)).applyInArrow(search, _FOUND)))
     splitters.destroy()

@@ -4,15 +4,19 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from goalsheet.llm import jobs
+from goalsheet.llm import jobs, ngrams
 from goalsheet.llm.katz import KatzModel, good_turing_discounts, train_and_score
 from goalsheet.llm.records import Shards
+from goalsheet.llm.vocabulary import Vocabulary, tokenised_chunks
+from goalsheet.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, stored_rows, with_clashing_columns
 from tests.support import rows
 
@@ -80,10 +84,11 @@ def texts():
     return drawn + ODD_TEXTS + ["only ever in this order"] * 12
 
 
-@pytest.mark.parametrize(("order", "shards"), [(1, None), (2, Shards(5, fan_out=3)), (4, None)])
-def test_scores_equal_the_plain_recursion(spark, texts, order, shards):
+@pytest.mark.parametrize(("order", "shard_tokens"), [(1, 2**20), (2, 700), (3, 2**20), (4, 20)])
+def test_scores_equal_the_plain_recursion(spark, monkeypatch, texts, order, shard_tokens):
+    monkeypatch.setattr(ngrams, "Shards", partial(Shards, fan_out=3 if order == 2 else 8192))
     corpus = with_clashing_columns(documents(spark, texts), "trained", "score")
-    _, scores = train_and_score(corpus, F.col("doc_id") % 4 != 0, order, shards)
+    _, scores = train_and_score(corpus, F.col("doc_id") % 4 != 0, order, shard_tokens, passes=2)
     plain = PlainKatz([text for n, text in enumerate(texts) if n % 4], order)
     expected = [(n, pytest.approx(plain.score(text), rel=1e-9)) for n, text in enumerate(texts)]
     assert rows(scores, "doc_id", "score") == expected
@@ -97,7 +102,7 @@ def test_every_context_of_the_plain_model_sums_to_one(texts):
 
 
 def test_a_saved_model_scores_new_and_very_long_texts(spark, texts, output_dir):
-    model, _ = train_and_score(documents(spark, texts), F.lit(True), order=3)
+    model, _ = train_and_score(documents(spark, texts), F.lit(True), order=3, shard_tokens=200)
     model.save(output_dir)
     new = ["w1 w0 unheard w0 w0", "only ever in that order", None, "w0 w1 w2 " * 40_000]
     scores = KatzModel.load(spark, output_dir).score(documents(spark, new))
@@ -106,6 +111,35 @@ def test_a_saved_model_scores_new_and_very_long_texts(spark, texts, output_dir):
     assert rows(scores, "doc_id", "score") == expected
 
 
+def test_the_tables_hold_every_count_and_the_normalising_weights(spark, texts):
+    model, _ = train_and_score(documents(spark, texts), F.lit(True), order=3, shard_tokens=200)
+    plain = PlainKatz(texts, 3)
+    token = [*(own or END for _, own in rows(model.vocabulary.table, "id", "token")), None, START]
+    counts, weights = defaultdict(Counter), {}
+    for order in (2, 3):
+        for *context, word, count, _ in rows(model.tables[f"ngrams_{order}"]):
+            counts[tuple(token[n] for n in reversed(context))][token[word]] += count
+        for *context, _, backoff in rows(model.tables[f"contexts_{order}"]):
+            weights[tuple(token[n] for n in reversed(context))] = backoff
+    assert counts == {context: own for context, own in plain.followers.items() if context}
+    assert weights == {context: pytest.approx(plain.backoff(context)) for context in counts}
+
+
+def test_a_phrase_with_a_third_of_the_tokens_is_spread_over_many_shards(spark, texts):
+    chunks = tokenised_chunks(documents(spark, [*texts, *["a " * 10] * 200]), F.lit(True))
+    vocabulary = Vocabulary.of_chunks(chunks)
+    trigrams = ngrams.Ngrams(3, vocabulary.unigrams)
+    corpus = ngrams.ShardedCorpus(vocabulary.encode(chunks), trigrams, 200, passes=1)
+    (sizes,) = corpus.apply(lambda shard: pa.table({"n": [len(shard.tokens["word"])]}), "n long")
+    assert max(rows(sizes)) < (400,)
+
+
+def test_rows_of_large_ids_are_still_compared_exactly():
+    columns = np.random.default_rng(0).choice([0, 1, 2**39, 2**40 - 1], (4, 300))
+    order = np.argsort(ngrams._tuple_codes(list(columns)), kind="stable")
+    assert order.tolist() == np.lexsort(columns[::-1]).tolist()
+
+
 def test_discounts_follow_good_turing_where_it_is_usable():
     discounts = good_turing_discounts(np.array([0, 100, 20, 8, 9, 2, 0, 0]))
     assert discounts == pytest.approx([1, 0.4, 0.6, 2.5 / 3, 10 / 36, 0.9, 1])
@@ -132,8 +166,10 @@ def test_the_job_equals_plain_counting_and_beats_unigrams_on_held_out_text(spark
     counts = plain.followers[()]
     total = counts.total()
 
+    before = set(Path(shared_folder(spark)).iterdir())
     result = rows(jobs.language_model_scores(spark, sample_dir))
 
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
     assert [row[0] for row in result] == sorted(texts)
     for number, *figures in result:
         own = [counts[token] for _, token in plain.events(texts[number])]

@@ -3,28 +3,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from goalsheet.llm import frames
-from goalsheet.llm.records import Shards, pack, packed_schema, unpack
-from goalsheet.llm.words import even_slices, sequence_keys, split_words
+from goalsheet.llm.records import Shards, array_schema, records_of
+from goalsheet.llm.words import even_slices, split_words
+from goalsheet.session import temporary_settings
 from tests.llm.corpus import words
 from tests.support import rows
 
 TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c ", max_size=12), max_size=8)
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3)), st.booleans())
-def test_packing_is_an_exact_round_trip(values, in_order):
-    values = sorted(values) if in_order else values
-    assert unpack(pack(np.array(values, np.int64))).tolist() == values
-
-
-def test_constant_and_consecutive_columns_take_next_to_no_space():
-    assert len(pack(np.full(100_000, 2**60))) < 20
-    assert len(pack(np.arange(100_000) + 2**60)) < 100
-
-
 @settings(deadline=None)
 @given(TEXTS, st.integers(0, 3))
 def test_words_are_split_at_ascii_white_space_only(texts, skipped):
@@ -43,21 +33,26 @@ def test_slices_cover_a_batch_once(texts, max_bytes):
 
 @pytest.mark.parametrize("shards", [Shards(11), Shards(11, fan_out=3)])
 def test_all_records_of_a_key_meet_in_its_shard_with_or_without_relays(spark, shards):
+    def route(records):
+        return records["key"] % 11
+
     def send(batches):
         for batch in batches:
-            values = batch["id"].to_numpy()
-            sent = shards.scatter({"key": sequence_keys([values % 500]), "value": values})
+            records = {"key": batch["id"].to_numpy() % 500, "value": batch["id"].to_numpy()}
+            sent = shards.scatter(records, route(records))
             assert sent.num_rows <= shards.fan_out
             yield from sent.to_batches()
 
-    def summary(records):
-        (shard,) = set(shards.of(records["key"]))
+    def summary(received):
+        records = records_of(received)
+        (shard,) = {*route(records), *received["shard"].to_pylist()}
         figures = [shard], [len(set(records["key"]))], [records["value"].sum()]
         return pa.table(figures, ["shard", "keys", "total"])
 
     frames.share_library(spark)
-    sent = spark.range(0, 3000, 1, 4).mapInArrow(send, packed_schema(["key", "value"]))
-    received = shards.reduce(sent, summary, "shard int, keys long, total long")
+    schema = array_schema({"key": "long", "value": "long"})
+    sent = spark.range(0, 3000, 1, 4).mapInArrow(send, schema)
+    received = shards.gather(sent, route).applyInArrow(summary, "shard long, keys long, total long")
     numbers, keys, totals = zip(*rows(received))
     assert (numbers, sum(keys), sum(totals)) == (tuple(range(11)), 500, sum(range(3000)))
 
@@ -66,3 +61,27 @@ def test_only_a_table_that_was_measured_as_small_is_broadcast(spark):
     table = spark.range(1000)
     assert frames.broadcast_if_small(table) is not table
     assert frames.broadcast_if_small(table, frames.BROADCAST_BYTES) is table
+
+
+@pytest.mark.parametrize("count", [128, 8192, 30_000_000])
+def test_rows_keep_their_size_however_many_shards_there_are(count):
+    shards = np.random.default_rng(0).integers(count, size=500_000)
+    sent = Shards(count).scatter({"value": shards}, shards)
+    assert sent.num_rows <= 8192
+    assert sent.nbytes < 1.05 * shards.nbytes
+    assert np.array_equal(np.sort(records_of(sent)["value"]), np.sort(shards))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_the_frequent_keys_first_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
+    table = spark.range(100).withColumn("frequency", F.floor(1000 / (F.col("id") + 1)))
+    keys = spark.range(500).select((F.col("id") % 120).alias("id"))
+    joined = frames.join_frequent_first(keys, table, ["id"], "frequency", how)
+    assert rows(joined) == rows(keys.join(table, "id", how))
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = frames.numbered(spark.range(1000), "rank", F.desc("id"))
+    assert rows(found) == [(n, 999 - n) for n in range(1000)]

@@ -96,7 +96,7 @@ def test_a_passage_in_every_document_is_spread_over_many_buckets(spark):
     share_library(spark)
     splitters = suffixes._sampled_splitters(documents(spark, texts), windows, 256)
     buckets = [
-        splitters.buckets_of(windows._keys(found, np.arange(4000), edges))
+        splitters.ranges_of(windows._keys(found, np.arange(4000), edges))
         for found, edges in windows._stretches(pa.array(texts))
     ]
     assert np.bincount(np.concatenate(buckets)).max() < 2 * 256
