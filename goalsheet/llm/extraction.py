@@ -8,31 +8,23 @@ from page to page just as the article does.
 
 import itertools
 import zlib
-from collections.abc import Container, Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.llm.frames import broadcast_if_small, per_batch, share_library, store, unused_name
-from goalsheet.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, Element, parse_page
-from goalsheet.llm.wrappers import GROUP_TAG, Pattern, match, wrapper_of
+from goalsheet.llm.markup import parse_page, without_furniture
+from goalsheet.llm.regions import article_blocks
+from goalsheet.llm.wrappers import Pattern, wrapper_of
 
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_PER_BATCH = 500
 # A host's partial wrappers, one per input task, are merged by this many tasks before the last.
 _MERGE_WAYS = 64
 
-# A slot with more than this share of its characters in links is navigation.
-_MAX_LINK_SHARE = 0.7
-# Prose counts this much less for each further container around it, so the tightest one wins.
-_NESTING_DECAY = 0.6
-# How much more a container counts that is marked as an article or holds the headline.
-_ARTICLE_BONUS = 4
-# An article inside one of these tags is a teaser for another page.
-_NEVER_FRAMES = ("aside", "footer", "nav")
-
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of a URL; empty if the URL is null or has none."""
@@ -40,117 +32,20 @@ def host_of(url: Column | str) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _blocks(element: Element) -> list[Element]:
-    if not element.children:
-        return [element]
-    return [block for child in element.children for block in _blocks(child)]
-
-
-def _way_to_article(element: Element, headings: Container[str]) -> list[Element]:
-    """The elements from this one down to the first marked article with one of the ``headings``."""
-    if element.label.role == ARTICLE and any(b.label.tag in headings for b in _blocks(element)):
-        return [element]
-    for child in element.children:
-        if child.label.tag not in _NEVER_FRAMES and (way := _way_to_article(child, headings)):
-            return [element, *way]
-    return []
-
-
-def _without_furniture(page: Element) -> list[Element]:
-    """The page's elements in order, less those that the markup sets apart from the article.
-
-    A marked element is only a frame around everything if it holds the headline and most of the
-    text, or if it holds an article with the page's only headline or its only text.
-    """
-    page_blocks = _blocks(page)
-    half = sum(len(block.text) for block in page_blocks) / 2
-
-    def kept(element: Element, frames: list[Element]) -> list[Element]:
-        if element.label.role in (FURNITURE, HEADER) and element not in frames:
-            blocks = _blocks(element)
-            has_headline = any(block.label.tag == "h1" for block in blocks)
-            prose = sum(len(b.text) - b.link_chars for b in blocks if b.label.tag != "h1")
-            if not has_headline or prose <= half:
-                return []
-        return [element, *(own for child in element.children for own in kept(child, frames))]
-
-    found = kept(page, [])
-    if not any(own.text for own in found if own.label.tag not in HEADINGS):
-        return kept(page, _way_to_article(page, HEADINGS))
-    headlines = [block for block in page_blocks if block.label.tag == "h1"]
-    if len(headlines) == 1 and headlines[0] not in found:
-        return kept(page, _way_to_article(page, {"h1"}))
-    return found
-
-
-def _prose(pattern: Pattern) -> float:
-    """The characters outside links and template text, weighted by how directly they are inside."""
-    own = 0 if pattern.is_template_text else pattern.chars - pattern.link_chars
-    for child in pattern.children:
-        if child.label.role not in (FURNITURE, HEADER):
-            is_container = child.label.tag != GROUP_TAG and not child.chars
-            own += _prose(child) * (_NESTING_DECAY if is_container else 1)
-    return own
-
-
-def _is_headline(pattern: Pattern) -> bool:
-    """A top heading that never changes is the name of the site instead."""
-    return pattern.label.tag == "h1" and not pattern.is_template_text
-
-
-def _article_score(pattern: Pattern) -> float:
-    is_marked = pattern.label.role == ARTICLE or any(map(_is_headline, pattern.children))
-    return _prose(pattern) / pattern.seen * (_ARTICLE_BONUS if is_marked else 1)
+def main_text(wrapper: Pattern | None, html: str | None) -> str:
+    """The blocks of a page's article in page order, with a blank line between them."""
+    return "\n\n".join(article_blocks(wrapper, without_furniture(parse_page(html))))
 
 
-def _is_navigation(pattern: Pattern) -> bool:
-    slots = [part for part in pattern.walk() if part.link_chars or not part.is_template_text]
-    chars, link_chars = sum(s.chars for s in slots), sum(s.link_chars for s in slots)
-    return link_chars > _MAX_LINK_SHARE * chars
+def page_wrapper(html: str | None) -> Pattern:
+    """A page's own wrapper. Titles and longest text stand for its article, so copies are one."""
+    page = without_furniture(parse_page(html))
+    titles = [own.text for own in page.walk() if own.label.tag in ("h1", "h2")]
+    longest = max((own.text for own in page.walk()), key=len)
+    return wrapper_of(page, zlib.crc32("".join([*titles, longest]).encode()))
 
 
-def main_text(wrapper: Pattern | None, html: str | None) -> str:
-    """The blocks of a page's article in page order, with a blank line between them."""
-    page = parse_page(html)
-    pattern_of, elements = match(wrapper, page), _without_furniture(page)
-    containers = [element for element in elements if element.children]
-    scores = {own: _article_score(own) for own in set(map(pattern_of.get, containers))}
-    article = max(reversed(containers), key=lambda own: scores[pattern_of[own]], default=page)
-    is_whole_page, allowed = article.label.tag in ("html", "body"), set(elements)
-    navigation = set(filter(_is_navigation, set(map(pattern_of.get, elements))))
-
-    def content(element: Element) -> Iterator[Element]:
-        for child in element.children:
-            pattern = pattern_of[child]
-            if child not in allowed:
-                if child.label.role == HEADER and not is_whole_page:
-                    yield from (block for block in _blocks(child) if block.label.tag in HEADINGS)
-            elif child.label.tag in HEADINGS:
-                yield from _blocks(child)
-            elif not pattern.is_template_text and pattern not in navigation:
-                yield from content(child) if child.children else [child]
-
-    blocks = list(content(article))
-    if blocks and all(block.label.tag != "h1" for block in blocks):
-        before = elements[: elements.index(article)]
-        headlines = [own for own in before if _is_headline(pattern_of[own])]
-        if article.label.role == ARTICLE and blocks[0].label.tag in HEADINGS:
-            # It has a title already, so one more must have been seen to change between pages.
-            headlines = [own for own in headlines if pattern_of[own].constant is None]
-        blocks = headlines[-1:] + blocks
-    return "\n\n".join(block.text for block in blocks if block.text)
-
-
-def _page_wrapper(html: str | None) -> Pattern:
-    """A page's own wrapper. Its longest text stands for the article, so copies count once."""
-    page = parse_page(html)
-    longest = max((element.text for element in _without_furniture(page)), key=len)
-    return wrapper_of(page, zlib.crc32(longest.encode()))
-
-
-def _as_batch(wrappers: dict[str, Pattern], max_patterns: int) -> pa.RecordBatch:
-    for wrapper in wrappers.values():
-        wrapper.prune(max_patterns)
+def _as_batch(wrappers: dict[str, Pattern]) -> pa.RecordBatch:
     columns = [list(wrappers), [wrapper.to_json() for wrapper in wrappers.values()]]
     return pa.record_batch([pa.array(own, pa.string()) for own in columns], ["host", "wrapper"])
 
@@ -161,25 +56,23 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
             yield host.as_py(), value.as_py()
 
 
-def _learn(max_patterns: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align a task's pages, as they come, with the wrapper that their host has so far."""
     wrappers = {}
     for host, html in _pairs(batches):
-        own = _page_wrapper(html)
+        own = page_wrapper(html)
         if not own.children:
             continue
         if host in wrappers:
             wrappers[host].merge(own)
-        wrapper = wrappers.setdefault(host, own)
-        if wrapper.seen % 16 == 1:
-            wrapper.prune(max_patterns)
+        wrappers.setdefault(host, own)
         if len(wrappers) >= _HOSTS_PER_BATCH:
-            yield _as_batch(wrappers, max_patterns)
+            yield _as_batch(wrappers)
             wrappers = {}
-    yield _as_batch(wrappers, max_patterns)
+    yield _as_batch(wrappers)
 
 
-def _merge(max_patterns: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge partial wrappers that are sorted by host."""
     wrappers = {}
     for host, rows in itertools.groupby(_pairs(batches), key=lambda row: row[0]):
@@ -187,26 +80,24 @@ def _merge(max_patterns: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         wrappers[host] = wrapper = next(partials)
         for other in partials:
             wrapper.merge(other)
-            wrapper.prune(max_patterns)
         if len(wrappers) >= _HOSTS_PER_BATCH:
-            yield _as_batch(wrappers, max_patterns)
+            yield _as_batch(wrappers)
             wrappers = {}
-    yield _as_batch(wrappers, max_patterns)
+    yield _as_batch(wrappers)
 
 
-def infer_wrappers(pages: DataFrame, max_patterns: int = 500) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A ``wrapper``, as JSON, per ``host``, learned from all rows of ``url`` and ``html``.
 
-    Pages are aligned where they are read, and only wrappers are shuffled. A wrapper keeps its
-    ``max_patterns`` most common parts; a page's other parts are judged from that page alone.
+    Pages are aligned where they are read, and only wrappers are shuffled.
     """
     share_library(pages.sparkSession)
     pages = pages.select(host_of("url").alias("host"), F.make_valid_utf8("html").alias("html"))
-    wrappers = pages.mapInArrow(partial(_learn, max_patterns), _WRAPPERS)
+    wrappers = pages.mapInArrow(_learn, _WRAPPERS)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_WAYS))
     for keys in (["host", salt], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = gathered.mapInArrow(partial(_merge, max_patterns), _WRAPPERS)
+        wrappers = gathered.mapInArrow(_merge, _WRAPPERS)
     return wrappers
 
 
@@ -215,8 +106,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``wrappers`` are inferred from ``pages`` unless given. Character references are decoded and
     white space within a block becomes one space. A page that is null, empty or has no article gets
-    an empty text. Pages without a host share one wrapper. Repeated pages are each returned, and do
-    not make their article look like template text.
+    an empty text, and one of any length or depth is read whole. Of equally good bodies the first
+    wins. Pages without a host share one wrapper. Repeated pages are each returned, and do not make
+    their article look like template text. An empty table gives no rows.
     """
     wrappers = store(infer_wrappers(pages)) if wrappers is None else wrappers
     host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")

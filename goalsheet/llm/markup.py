@@ -1,17 +1,21 @@
 """Reading an HTML page as a well-nested stream of block tags and text blocks.
 
 Scripts, styles, embedded media and comments are skipped, inline markup melts into the text around
-it, and missing end tags are supplied, so any string gives a tree.
+it, and missing end tags are supplied, so any string gives a tree. It may be of any depth: nothing
+walks it by recursion.
 """
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import dropwhile, filterfalse
 from typing import NamedTuple
 
-ARTICLE, HEADER, FURNITURE = "article", "header", "furniture"
+# What an element's markup says that it is. A suspect has a name that only hints at furniture.
+ARTICLE, MAIN, HEADER, FURNITURE, SUSPECT = "article", "main", "header", "furniture", "suspect"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The HTML elements that start a new block of text.
@@ -40,8 +44,22 @@ _FURNITURE_WORDS = frozenset(
     reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-# Elements nested deeper than this still break the text into blocks, but add no level.
-_MAX_DEPTH = 64
+# Words that say where something is or what shape it has, but not what it is about.
+_LAYOUT_WORDS = frozenset(
+    """area article articles author bar block body bottom box btn button buttons card col column
+    container content cta entry form global header holder icons inline inner item items left link
+    links list main media message meta mobile outer page panel post posts primary reader right row
+    secondary section side site slot sticky stories text thread title tools top unit user wrap
+    wrapper zone""".split()
+)
+# The tags that can hold anything, so that only their names tell what they are for.
+_BOXES = frozenset("div ol section ul".split())
+# An article inside one of these tags is a teaser for another page.
+_NEVER_FRAMES = frozenset("aside footer nav".split())
+# A suspect with this many characters outside links is prose.
+_PROSE_CHARS = 200
+# A container with this share of its characters in links is one slot, however many parts it has.
+_MENU_LINK_SHARE = 0.95
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -60,6 +78,9 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # In "post-with-sidebar" or "tag-cookies", the rest says what an element is beside or about.
 _MODIFIER = re.compile("(?:(?:^|[-_])(?:has|no|with|without)|^category|^tag)[-_].*", re.IGNORECASE)
 _HASH_LIKE = re.compile("[0-9][a-z]", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*((reader|user|leave a) )?(comments?|repl(y|ies)|responses?)[\d ():]*", re.IGNORECASE
+)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
 
@@ -73,12 +94,54 @@ class Label(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block with either ``text``, of which ``link_chars`` are in links, or ``children``."""
+    """A block with either ``text`` or ``children``. ``link_chars`` of its ``chars`` are in links.
+
+    A slot is looked at as a whole: a text, a heading, or a container of nothing but links. In page
+    order, the element and all that it holds have the numbers from ``start`` to before ``end``.
+    """
 
     label: Label
     text: str = ""
+    chars: int = 0
     link_chars: int = 0
     children: list["Element"] = field(default_factory=list)
+    parent: "Element | None" = field(default=None, repr=False)
+    is_slot: bool = True
+    start: int = 0
+    end: int = 0
+
+    def walk(self, enters: Callable[["Element"], bool] = bool) -> Iterator["Element"]:
+        """This element and those within it, in page order, looking only into what it ``enters``."""
+        waiting = [self]
+        while waiting:
+            yield (element := waiting.pop())
+            if element.children and enters(element):
+                waiting += reversed(element.children)
+
+    def slots(self) -> list["Element"]:
+        return [own for own in self.walk(lambda own: not own.is_slot) if own.is_slot]
+
+    def texts(self) -> list[str]:
+        return [own.text for own in self.walk() if own.text] if self.children else [self.text]
+
+    def ancestors(self) -> Iterator["Element"]:
+        element = self
+        while element := element.parent:
+            yield element
+
+    def holds(self, other: "Element") -> bool:
+        return self.start <= other.start < self.end
+
+
+def _role_of_name(name: str, is_id: bool) -> str:
+    """What a class or id marks: "ad-slot" and "google-ad" are adverts, "share-price" is a price."""
+    parts = filterfalse(_HASH_LIKE.search, re.split("[-_]", _MODIFIER.sub("", name)))
+    words = [word.lower() for part in parts for word in _NAME_WORD.findall(part)]
+    telling = [word in _FURNITURE_WORDS for word in words if word not in _LAYOUT_WORDS]
+    if not any(telling):
+        return HEADER if "header" in words else ""
+    # An id is often an anchor made of a title, such as "immune-responses".
+    return FURNITURE if all(telling) or (telling[-1] and not is_id) else SUSPECT
 
 
 @lru_cache(maxsize=4096)
@@ -86,20 +149,22 @@ def _label(tag: str, attributes: str) -> Label:
     if tag == "body":
         return Label(tag)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # A heading's id is an anchor made of its own words.
     marks = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(values.get(name, "") for name in marks).split()
-    parts = [part for name in names for part in re.split("[-_]", _MODIFIER.sub("", name))]
-    words = {w.lower() for p in parts if not _HASH_LIKE.search(p) for w in _NAME_WORD.findall(p)}
+    names = [(name, mark == "id") for mark in marks for name in values.get(mark, "").split()]
+    roles = {_role_of_name(*name) for name in names}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     role = ""
-    if is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    if is_hidden or tag in _FURNITURE_TAGS or FURNITURE in roles:
         role = FURNITURE
-    elif tag == "header" or "header" in words:
+    elif tag == "header" or (HEADER in roles and tag in _BOXES):
         role = HEADER
-    elif tag == "article" or values.get("itemprop") == "articleBody":
+    elif ARTICLE in (tag, values.get("role")) or values.get("itemprop") == "articleBody":
         role = ARTICLE
-    return Label(tag, re.sub("[0-9]{3,}", "", names[0])[:40] if names else "", role)
+    elif MAIN in (tag, values.get("role")):
+        role = MAIN
+    elif SUSPECT in roles and tag in _BOXES and (tag != "section" or "class" in values):
+        role = SUSPECT
+    return Label(tag, re.sub("[0-9]{3,}", "", names[0][0])[:40] if names else "", role)
 
 
 _TEXT = Label("#text")
@@ -108,7 +173,7 @@ _TEXT = Label("#text")
 class _TreeBuilder:
     def __init__(self):
         self.open = [Element(Label("html"))]
-        self._too_deep = Counter()
+        self._open_tags = Counter()
         self._parts, self._link_chars = [], 0
         self._in_link = False
         # The inline tag whose content is being skipped, and how many of its kind are open.
@@ -144,41 +209,66 @@ class _TreeBuilder:
         ended = _ENDED_BY.get(tag, ())
         while (last := self.open[-1].label.tag) == "p" or last in HEADINGS or last in ended:
             self.close()
-        if len(self.open) >= _MAX_DEPTH:
-            self._too_deep[tag] += 1
-        elif tag not in _VOID:
+        if tag not in _VOID:
             self.open.append(Element(_label(tag, attributes)))
+            self._open_tags[tag] += 1
 
     def _end_element(self, tag: str) -> None:
-        if self._too_deep.get(tag):
-            self._too_deep[tag] -= 1
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].label.tag == tag:
-                while len(self.open) > depth:
-                    self.close()
-                return
+        remaining = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > remaining:
+            self.close()
 
     def end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.open[-1].children.append(Element(_TEXT, text, min(self._link_chars, len(text))))
+            block = Element(_TEXT, text, len(text), min(self._link_chars, len(text)))
+            self.open[-1].children.append(block)
         self._parts, self._link_chars, self._muted_by = [], 0, None
 
     def close(self) -> None:
         """End the innermost element. One without any text is left out of the tree."""
         element = self.open.pop()
-        self._in_link = False
-        self._too_deep.clear()
+        self._in_link, label = False, element.label
+        self._open_tags[label.tag] -= 1
         if not element.children:
             return
         first = element.children[0]
         if len(element.children) == 1 and first.label is _TEXT:
-            first.label, element = element.label, first
-        elif not element.label.name and element.label.tag in ("div", "td"):
+            first.label, element = label, first
+        elif label.tag in _BOXES and self._announces_comments(first):
+            element.label = label._replace(role=FURNITURE)
+        elif not label.name and label.tag in ("div", "td"):
             # Containers without a name are told apart by how they start.
-            element.label = element.label._replace(name=f">{first.label.tag}")
+            element.label = label._replace(name=f">{first.label.tag}")
         self.open[-1].children.append(element)
 
+    def _announces_comments(self, block: Element) -> bool:
+        """Within an article a section may be about comments, so there it must also count them."""
+        if block.label.tag not in HEADINGS - {"h1"} or not _COMMENTS_HEADING.fullmatch(block.text):
+            return False
+        return not self._open_tags["article"] or any(map(str.isdigit, block.text))
+
+
+def _measured(page: Element) -> Element:
+    """Fill in the fields of all elements that follow from the tree."""
+    elements, around_headline = list(page.walk()), set()
+    for start in reversed(range(len(elements))):
+        element = elements[start]
+        element.start, element.end = start, start + 1
+        if children := element.children:
+            element.chars = element.link_chars = 0
+            for child in children:
+                child.parent = element
+                element.chars += child.chars
+                element.link_chars += child.link_chars
+                if child.label.tag == "h1" or child in around_headline:
+                    around_headline.add(element)
+            is_menu = element.link_chars >= _MENU_LINK_SHARE * element.chars
+            is_menu &= element not in around_headline
+            element.is_slot = is_menu or element.label.tag in HEADINGS
+            element.end = children[-1].end
+    page.is_slot = False
+    return page
+
 
 def parse_page(html: str | None) -> Element:
     """The tree of a page's blocks; a null page is empty."""
@@ -196,4 +286,53 @@ def parse_page(html: str | None) -> Element:
     tree.end_text()
     while len(tree.open) > 1:
         tree.close()
-    return tree.open[0]
+    return _measured(tree.open[0])
+
+
+def _is_set_apart(element: Element) -> bool:
+    if element.label.role == SUSPECT:
+        return element.chars - element.link_chars < _PROSE_CHARS
+    return element.label.role in (FURNITURE, HEADER)
+
+
+def _frames(page: Element) -> set[Element]:
+    """The elements that only frame the article, whatever their markup says.
+
+    They hold the headline and most of the text, or an article with the page's only headline or its
+    only text.
+    """
+    headings = [own for own in page.walk() if own.label.tag in HEADINGS]
+    headlines = [own for own in headings if own.label.tag == "h1"]
+    frames = {
+        own
+        for headline in headlines
+        for own in headline.ancestors()
+        if own.chars - own.link_chars - headline.chars > page.chars / 2
+    }
+
+    def is_shown(element: Element) -> bool:
+        return element in frames or not _is_set_apart(element)
+
+    shown = list(filter(is_shown, page.walk(is_shown)))
+    if any(own.text for own in shown if own.label.tag not in HEADINGS):
+        headings = headlines if len(headlines) == 1 else []
+    for heading in headings:
+        way = list(dropwhile(lambda own: own.label.role != ARTICLE, heading.ancestors()))
+        if way and not any(own.label.tag in _NEVER_FRAMES for own in way):
+            return frames.union(way)
+    return frames
+
+
+def without_furniture(page: Element) -> Element:
+    """Take from a page what its markup sets apart from the article. Headers keep their headings."""
+    frames = _frames(page)
+    for element in reversed(list(page.walk(lambda own: own in frames or not _is_set_apart(own)))):
+        if not _is_set_apart(element):
+            kept = element.children
+        elif element in frames:
+            kept, element.label = element.children, element.label._replace(role="")
+        else:
+            slots = element.slots() if element.label.role == HEADER else []
+            kept, element.text = [own for own in slots if own.label.tag in HEADINGS], ""
+        element.children = [child for child in kept if child.text or child.children]
+    return _measured(page)

@@ -6,40 +6,51 @@ both:
 
 - different texts in the same place make a text slot,
 - a run of tags that follows itself makes a repeated group,
-- tags that only one side has become optional.
+- tags that only one side has become optional,
+- a sequence that has grown long becomes a repeated group of optional parts, ``(a? b? ...)+``.
 
-Merging works on wrappers of any number of pages, so it can run as a tree across tasks.
+Merging works on wrappers of any number of pages, so it can run as a tree across tasks. It only ever
+generalises: a wrapper accepts every page that it was inferred from.
 """
 
 import json
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from difflib import SequenceMatcher
+from operator import attrgetter
 
 from goalsheet.llm.markup import Element, Label
 
-GROUP_TAG = "#group"
+GROUP_TAG, ANY_NAME = "#group", "*"
+# What a slot's variation across pages shows it to hold.
+TEMPLATE, LINKS, PROSE = "template", "links", "prose"
 
 # A text belongs to the template once this many different articles came with it, and none without.
 TEMPLATE_WITNESSES = 3
+# Text with more than this share of its characters in links is navigation.
+MAX_LINK_SHARE = 0.7
 
 _MAX_GROUP_LENGTH = 4
+# The parts of a longer sequence may come in any order.
+_LONG_SEQUENCE = 64
 
 
 @dataclass(slots=True, eq=False)
 class Pattern:
-    """An element, or a group of consecutive ones, with totals over its ``seen`` instances.
+    """An element, or a group of consecutive ones, with totals over its instances on some pages.
 
-    ``constant`` is the checksum of the text while all instances had the same, and None for a text
-    slot. ``elements`` are the instances themselves, and are only kept within one page.
+    ``constant`` is the checksum of a slot's texts while all pages had the same, and None once they
+    varied. ``elements`` are the instances themselves, and are only kept within one page.
     """
 
     label: Label
     children: list["Pattern"]
     optional: bool = False
     repeated: bool = False
-    seen: int = 1
+    unordered: bool = False
+    pages: int = 1
+    instances: int = 1
     chars: int = 0
     link_chars: int = 0
     constant: int | None = None
@@ -47,70 +58,100 @@ class Pattern:
     elements: list[Element] = field(default_factory=list)
 
     @property
-    def is_template_text(self) -> bool:
-        return self.constant is not None and len(self.witnesses) >= TEMPLATE_WITNESSES
+    def kind(self) -> str:
+        if self.constant is not None and len(self.witnesses) >= TEMPLATE_WITNESSES:
+            return TEMPLATE
+        return LINKS if self.link_chars > MAX_LINK_SHARE * self.chars else PROSE
+
+    @property
+    def mean_chars(self) -> float:
+        return self.chars / self.instances
 
     def walk(self) -> Iterator["Pattern"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (pattern := waiting.pop())
+            waiting += reversed(pattern.children)
 
-    def merge(self, other: "Pattern") -> None:
+    def merge(self, other: "Pattern", same_page: bool = False) -> None:
         """Generalise this pattern to match what ``other`` does, which is used up."""
+        waiting = [(self, other)]
+        while waiting:
+            own, other = waiting.pop()
+            own._add_totals(other, same_page)
+            if own.children or other.children:
+                waiting += own._take_children(other)
+
+    def _add_totals(self, other: "Pattern", same_page: bool) -> None:
         self.optional |= other.optional
         self.repeated |= other.repeated
-        self.seen += other.seen
+        self.pages += 0 if same_page else other.pages
+        self.instances += other.instances
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.elements += other.elements
-        if self.constant is None or self.constant != other.constant:
+        if same_page and self.chars:
+            self.constant = ((self.constant or 0) + (other.constant or 0)) % 2**32
+            self.witnesses = self.witnesses or other.witnesses
+        elif self.constant is None or self.constant != other.constant:
             self.constant, self.witnesses = None, ()
         else:
             self.witnesses = tuple(sorted({*self.witnesses, *other.witnesses})[:TEMPLATE_WITNESSES])
-        if self.children or other.children:
-            self.children = [_resolve(*pair) for pair in align(self.children, other.children)]
 
-    def prune(self, max_patterns: int) -> None:
-        """Forget the rarest parts until at most ``max_patterns`` are left."""
-        patterns = list(self.walk())
-        if len(patterns) > max_patterns:
-            kept = set(sorted(patterns[1:], key=lambda p: -p.seen)[: max_patterns - 1])
-            for pattern in patterns:
-                pattern.children = [child for child in pattern.children if child in kept]
+    def _take_children(self, other: "Pattern") -> list[tuple["Pattern", "Pattern"]]:
+        """Make room for the children of ``other``, and return the pairs still to be merged."""
+        if self.unordered or other.unordered:
+            self.children += other.children
+            return self.give_up_order()
+        pairs = align(self.children, other.children)
+        self.children = [own or theirs for own, theirs in pairs]
+        for child, pair in zip(self.children, pairs):
+            child.optional |= None in pair
+        is_long = len(self.children) > _LONG_SEQUENCE
+        return (self.give_up_order() if is_long else []) + [two for two in pairs if None not in two]
+
+    def give_up_order(self) -> list[tuple["Pattern", "Pattern"]]:
+        """Keep one child per label, and return the pairs still to be merged.
+
+        Among very many children, those that hardly any page has stand for any name. A host that
+        numbers its elements thus cannot make its wrapper grow with every page.
+        """
+        is_crowded = len({child.label for child in self.children}) > _LONG_SEQUENCE
+        by_label, pairs = {}, []
+        for child in self.children:
+            if is_crowded and child.pages * _LONG_SEQUENCE < self.pages:
+                child.label = child.label._replace(name=ANY_NAME)
+            if by_label.setdefault(child.label, child) is not child:
+                pairs.append((by_label[child.label], child))
+        self.children, self.unordered = list(by_label.values()), True
+        return pairs
 
     def expression(self) -> str:
         """The pattern as a regular expression for people to read."""
-        tag, name, _ = self.label
-        inside = "".join(child.expression() for child in self.children)
-        if tag != GROUP_TAG:
-            text = "" if not self.chars else "#SLOT" if self.constant is None else "#CONSTANT"
-            inside = f"<{f'{tag} {name}'.strip()}>{text}{inside}</{tag}>"
-        quantifier = (("", "+"), ("?", "*"))[self.optional][self.repeated]
-        return f"({inside}){quantifier}" if quantifier else inside
-
-    def _as_list(self) -> list:
-        children = [child._as_list() for child in self.children]
-        totals = self.seen, self.chars, self.link_chars
-        flags = self.optional, self.repeated
-        return [self.label, children, *flags, *totals, self.constant, self.witnesses]
+        written = {}
+        for own in reversed(list(self.walk())):
+            (tag, name, _), parts = own.label, map(written.pop, own.children)
+            inside = f"(({')?('.join(parts)})?)+" if own.unordered else "".join(parts)
+            if tag != GROUP_TAG:
+                text = "" if not own.chars else "#SLOT" if own.constant is None else "#CONSTANT"
+                inside = f"<{f'{tag} {name}'.strip()}>{text}{inside}</{tag}>"
+            quantifier = (("", "+"), ("?", "*"))[own.optional][own.repeated]
+            written[own] = f"({inside}){quantifier}" if quantifier else inside
+        return written[self]
 
     def to_json(self) -> str:
-        return json.dumps(self._as_list(), separators=(",", ":"))
+        rows = [[own.label, len(own.children), *_stored_fields(own)] for own in self.walk()]
+        return json.dumps(rows, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Pattern":
-        def build(label: list[str], children: list[list], *values) -> Pattern:
-            return cls(Label(*label), [build(*child) for child in children], *values)
+        built = []
+        for label, children, *values in reversed(json.loads(text)):
+            built.append(cls(Label(*label), [built.pop() for _ in range(children)], *values))
+        return built[0]
 
-        return build(*json.loads(text))
 
-
-def _resolve(own: Pattern | None, other: Pattern | None) -> Pattern:
-    if own and other:
-        own.merge(other)
-    else:
-        (own or other).optional = True
-    return own or other
+_stored_fields = attrgetter(*(own.name for own in fields(Pattern)[2:-1]))
 
 
 def _labels(patterns: list[Pattern]) -> list[Label]:
@@ -119,14 +160,14 @@ def _labels(patterns: list[Pattern]) -> list[Label]:
 
 def _group(members: list[Pattern]) -> Pattern:
     name = format(zlib.crc32(repr(_labels(members)).encode()), "x")
-    return Pattern(Label(GROUP_TAG, name), members, seen=min(member.seen for member in members))
+    return Pattern(Label(GROUP_TAG, name), members, pages=max(own.pages for own in members))
 
 
 def _fold_runs(patterns: list[Pattern]) -> list[Pattern]:
     folded = patterns[:1]
     for pattern in patterns[1:]:
         if pattern.label == folded[-1].label:
-            folded[-1].merge(pattern)
+            folded[-1].merge(pattern, same_page=True)
             folded[-1].repeated = True
         else:
             folded.append(pattern)
@@ -173,31 +214,37 @@ def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[Pattern | Non
     return pairs
 
 
-def wrapper_of(element: Element, witness: int = 0, keep_elements: bool = False) -> Pattern:
+def wrapper_of(page: Element, witness: int = 0, keep_elements: bool = False) -> Pattern:
     """The wrapper of a single page. ``witness`` stands for its article."""
-    pattern = Pattern(element.label, [], elements=[element] if keep_elements else [])
-    if element.children:
-        children = [wrapper_of(child, witness, keep_elements) for child in element.children]
-        pattern.children = _fold_repeats(children)
-    elif element.text:
-        pattern.chars, pattern.link_chars = len(element.text), element.link_chars
-        pattern.constant, pattern.witnesses = zlib.crc32(element.text.encode()), (witness,)
-    return pattern
+    built = []
+    for element in reversed(list(page.walk(lambda own: not own.is_slot))):
+        pattern = Pattern(element.label, [], elements=[element] if keep_elements else [])
+        if element.is_slot:
+            pattern.chars, pattern.link_chars = element.chars, element.link_chars
+            pattern.constant = zlib.crc32("\n".join(element.texts()).encode())
+            pattern.witnesses = (witness,)
+        else:
+            pattern.children = _fold_repeats([built.pop() for _ in element.children])
+        if len(pattern.children) > _LONG_SEQUENCE:
+            for own, other in pattern.give_up_order():
+                own.merge(other, same_page=True)
+        built.append(pattern)
+    return built[0]
 
 
 def match(wrapper: Pattern | None, page: Element) -> dict[Element, Pattern]:
-    """The pattern of ``wrapper`` that each element of a page fills.
+    """The pattern of ``wrapper`` that each slot and container of a page fills.
 
     An element for which the wrapper has no place gets a pattern learned from this page alone.
     """
-    found = {}
-
-    def descend(known: Pattern | None, own: Pattern) -> None:
+    found, waiting = {}, [(wrapper, wrapper_of(page, keep_elements=True))]
+    while waiting:
+        known, own = waiting.pop()
         found.update(dict.fromkeys(own.elements, known or own))
-        if own.children:
-            for known_child, own_child in align(known.children if known else [], own.children):
-                if own_child:
-                    descend(known_child, own_child)
-
-    descend(wrapper, wrapper_of(page, keep_elements=True))
+        if known and known.unordered:
+            by_label = dict(zip(_labels(known.children), known.children))
+            waiting += [(by_label.get(child.label), child) for child in own.children]
+        elif own.children:
+            pairs = align(known.children if known else [], own.children)
+            waiting += [pair for pair in pairs if pair[1]]
     return found

@@ -3,15 +3,18 @@
 import html
 import random
 import re
+from collections import defaultdict
+from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from goalsheet.llm import frames, jobs
-from goalsheet.llm.extraction import extract_main_text, infer_wrappers, main_text
-from goalsheet.llm.markup import parse_page
-from goalsheet.llm.wrappers import Pattern, wrapper_of
+from goalsheet.llm.extraction import extract_main_text, infer_wrappers, main_text, page_wrapper
+from goalsheet.llm.markup import parse_page, without_furniture
+from goalsheet.llm.wrappers import ANY_NAME, GROUP_TAG, Pattern
 from goalsheet.session import temporary_settings
 from tests.llm.corpus import assert_extras_kept, prose, stored_rows, with_clashing_columns
 from tests.support import rows
@@ -52,17 +55,60 @@ def page(layout, number):
     return content.replace("</a></", "</a></ul></").replace("</a><td", "</a></ul><td"), blocks
 
 
+def article(source):
+    parts = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", source)[1])
+    blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
+    return "\n\n".join(filter(None, blocks))
+
+
 def pages(spark, content):
     return spark.createDataFrame(content, "page_id long, url string, html string").repartition(3)
 
 
 def inferred(*sources):
-    wrapper, *others = (wrapper_of(parse_page(source)) for source in sources)
+    wrapper, *others = map(page_wrapper, sources)
     for other in others:
         wrapper.merge(other)
     return Pattern.from_json(wrapper.to_json())
 
 
+def after_pattern(pattern, elements, starts):
+    """Where among ``elements`` a pattern can end if it begins at one of the ``starts``."""
+
+    def once(starts):
+        if pattern.label.tag == GROUP_TAG:
+            return after_children(pattern, elements, starts)
+        return {at + 1 for at in starts if at < len(elements) and accepts(pattern, elements[at])}
+
+    ends = new = once(starts)
+    while pattern.repeated and (new := once(new) - ends):
+        ends = ends | new
+    return ends | starts if pattern.optional else ends
+
+
+def after_children(pattern, elements, starts):
+    if not pattern.unordered:
+        return reduce(lambda at, own: after_pattern(own, elements, at), pattern.children, starts)
+    ends = new = starts
+    while new:
+        new = set().union(*(after_pattern(own, elements, new) for own in pattern.children)) - ends
+        ends = ends | new
+    return ends
+
+
+def accepts(pattern, element):
+    """Whether an element matches a wrapper that is read as a regular expression."""
+    if pattern.label not in (element.label, element.label._replace(name=ANY_NAME)):
+        return False
+    children = [] if element.is_slot else element.children
+    has_room = pattern.chars > 0 or not element.is_slot
+    return has_room and len(children) in after_children(pattern, children, {0})
+
+
+def assert_accepts_its_pages(wrapper, sources):
+    assert all(accepts(wrapper, without_furniture(parse_page(source))) for source in sources)
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     wrapper = inferred(
         "<h1>Shop</h1><h2>a</h2><p>1</p><address>x</address>",
@@ -126,17 +172,126 @@ SOUP += [f"<{end}{tag}>" for end in ("", "/") for tag in ("p", "div", "h1", "li"
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40).map("".join), min_size=1, max_size=4))
-def test_any_tag_soup_gives_trimmed_blocks(sources):
+def test_any_tag_soup_is_accepted_by_its_wrapper_and_gives_trimmed_blocks(sources):
     wrapper = inferred(*sources)
-    wrapper.prune(5)
-    assert len(list(wrapper.walk())) <= 5
+    assert_accepts_its_pages(wrapper, sources)
     for text in filter(None, (main_text(wrapper, source) for source in sources)):
         assert all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+def test_a_wrapper_rejects_pages_of_another_shape():
+    wrapper = inferred("<h1>a</h1><p>b", "<h1>c</h1><p>d<p>e")
+    for source in ("<p>b", "<p>b<h1>a</h1>", "<h1>a</h1><p>b<pre>c"):
+        assert not accepts(wrapper, parse_page(source))
+
+
+def test_a_wrapper_does_not_grow_with_its_pages_however_they_name_and_order_their_parts():
+    def source(number):
+        rng = random.Random(number)
+        tags = rng.choices(["p", "h2", "pre", "blockquote", "figure"], k=20)
+        name = "".join(rng.choices("abcdefgh", k=9))
+        parts = "".join(f"<{tag}>{prose(rng.random(), 9)}</{tag}>" for tag in tags)
+        return f"<div class=a><h1>{number}</h1>{parts}<p id={name}>end {number}</div>"
+
+    sources = list(map(source, range(600)))
+    wrapper = inferred(*sources)
+    assert len(list(wrapper.walk())) < 400
+    assert_accepts_its_pages(wrapper, sources[::10])
+    assert all(main_text(wrapper, own).count("\n\n") == 21 for own in sources[::10])
+
+
+MENU = "<ul>" + "".join(f"<li><a href=/{n}>Part {n}</a>" for n in range(6)) + "</ul>"
+HUGE_MENU = "".join(f"<div class=m{n // 60}-{n % 60}><a href=/>Go</a> on</div>" for n in range(600))
+# In these layouts {n} stands for n words of the article, and [n] for n words that are not.
+HARD_LAYOUTS = {
+    "lead": "<article><h1>{5}</h1><p>{20}</p><div><div><div><p>{90}<p>{90}</div></div></div>",
+    "sections": """<main><h1>{5}</h1><section class=intro><p>{30}</section>
+        <section class=story><p>{90}<p>{90}</section><section class=end><p>{8}</section></main>""",
+    "unmarked_sections": """<div class=w><div class=a><h1>{5}</h1><p>{30}</div>
+        <div class=b><h2>{3}</h2><p>{90}<p>{90}</div><div class=x>[9]</div>
+        <div class=c><p>{40}</div></div><div class=y><p>[40]</div>""",
+    "repeated_sections": "<div class=w><h1>{5}</h1><p>{30}</p>"
+    + "<div class=s><h2>{3}</h2><p>{50}</div>" * 3,
+    "wrapped_paragraphs": "<div class=a><h1>{5}</h1><p class=lead>{20}</div><div class=b>"
+    + "<div class=s><p>{50}</div>" * 4,
+    "related_work": """<article><h1>{5}</h1><p>{60}<section id="related-work"><h2>{2}</h2><p>{900}
+        </section><div class=social-history><p>{90}</div><div class=related-posts><p>[90]</div>
+        <div class=share-facebook>[4]</div></article>""",
+    "links": """<article><h1>{5}</h1><p>{60}<ul><li><a href=a>{4}</a><li><a href=b>{4}</a></ul>
+        <p>{60}<p><a href=c>{3}</a></article>""",
+    "comments": "<div class=a><h1>{5}</h1><p>{40}</div><div class=b>"
+    + "<div class=c><p>[80]</div>" * 5,
+    "comments_without_paragraphs": "<div><h2>{5}</h2><p>{40}<p>{40}</div><div>"
+    + "<div class=c>[80]</div>" * 5,
+    "signed_comments": "<main><h1>{5}</h1><p>{40}<p>{40}</p><h3>[2]</h3>"
+    + "<div class=c><b>[2]</b><p>[80]<p>[30]</div>" * 5,
+    "listed_comments": "<div class=a><h1>{5}</h1><p>{40}</div><ol>" + "<li><h4>[1]</h4><p>[80]" * 4,
+    "announced_comments": "<main><h1>{5}</h1><p>{40}</p><div><h3>Comments</h3><p>[80]<p>[80]</div>",
+    "table_and_list": "<div class=a><h1>{5}</h1><p>{40}<ol><li>{30}<li>{30}</ol><table>"
+    + "<tr><td>{1}<td>{20}" * 3,
+    "huge_menu": f"<div class=a>{HUGE_MENU}</div>"
+    + "<div class=b><h1>{5}</h1><div class=c>Please sign in</div><p>{60}</div>",
+    "unclosed_tags": "<div>" * 3000
+    + "<nav>[9]</nav><article><h1>{5}</h1><p>{60}</article><footer>[20]</footer>",
+    "long_template": f"<div class=a><p>{ASIDE * 3}<p>{ASIDE}</div>"
+    + "<div class=b><h2>{5}</h2><p>{20}</div>",
+}
+
+
+def hard_page(layout, number):
+    rng, blocks = random.Random(number), []
+
+    def fill(place):
+        text = prose(rng.random(), int(place[2]))
+        blocks.extend([text] if place[1] == "{" else [])
+        return text
+
+    return MENU + re.sub(r"([{\[])(\d+)[}\]]", fill, HARD_LAYOUTS[layout]), "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("layout", HARD_LAYOUTS)
+def test_the_whole_article_is_found_and_nothing_else(layout):
+    sources, articles = zip(*(hard_page(layout, number) for number in range(10)))
+    wrapper = inferred(*sources)
+    assert tuple(main_text(wrapper, source) for source in sources) == articles
+
+
+def test_one_word_of_a_class_deletes_no_prose():
+    source = '<p>It closed at <span class="share-price">42 euros</span> today.<p class=menu-plan>Ok'
+    assert main_text(None, source) == "It closed at 42 euros today.\n\nOk"
+
+
+def test_titles_that_every_article_has_are_kept():
+    layout = "<h1>Site</h1><div><h2>{0}</h2><h3>Ingredients</h3><p>{0} eggs<h4>Print</h4></div>"
+    sources = [layout.format(number) for number in range(5)]
+    assert main_text(inferred(*sources), sources[2]) == "2\n\nIngredients\n\n2 eggs"
+
+
+def test_of_two_equal_bodies_the_first_wins():
+    assert main_text(None, "<div class=a><p>one</div><div class=b><p>two</div>") == "one"
+
+
+def test_the_wrapper_finds_the_sample_articles_without_any_telling_markup(larger_dir):
+    by_host = defaultdict(list)
+    for row in stored_rows(larger_dir, "pages"):
+        by_host[row["url"].split("/")[2].lower()].append(row["html"])
+
+    def neutral(source):
+        source = re.sub("<(nav|article|footer)>", lambda tag: f"<div class=k{len(tag[1])}>", source)
+        return re.sub("</(nav|article|footer)>", "</div>", source).replace('"ad"', "k1")
+
+    for sources in (own for own in by_host.values() if len(own) > 1):
+        wrapper = inferred(*map(neutral, sources))
+        assert_accepts_its_pages(wrapper, map(neutral, sources))
+        assert [main_text(wrapper, neutral(own)) for own in sources] == list(map(article, sources))
+
+
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_each_hosts_layout_is_learned(spark, monkeypatch, may_broadcast):
     made = [(layout, *page(layout, number)) for layout in LAYOUTS for number in range(12)]
+    for layout, number in product(HARD_LAYOUTS, range(10)):
+        source, text = hard_page(layout, number)
+        made.append((layout, source, [text]))
     given = [(n, f"https://{row[0]}.example/{n}", row[1]) for n, row in enumerate(made)]
     if not may_broadcast:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
@@ -171,13 +326,7 @@ def test_nulls_copies_long_pages_and_other_columns(spark):
 
 
 def test_the_job_returns_the_article_element_of_the_sample_pages(spark, larger_dir):
-    def article(source):
-        parts = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", source)[1])
-        blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
-        text = "\n\n".join(filter(None, blocks))
-        return text, len(text)
-
     assert rows(jobs.page_texts(spark, larger_dir)) == sorted(
-        (row["page_id"], row["url"], *article(row["html"]))
+        (row["page_id"], row["url"], text := article(row["html"]), len(text))
         for row in stored_rows(larger_dir, "pages")
     )
