@@ -3,15 +3,17 @@
 An item is contained in a document that has at least ``threshold`` of its distinct shingles. Jaccard
 similarity cannot tell that when the document is a thousand times longer, and neither can one
 signature length for all. As in LSH Ensemble (Zhu et al., 2016), the indexed sets are therefore
-partitioned by size, and each partition gets the signature that its upper bound calls for.
+partitioned by size, and each partition gets the signature that its upper bound calls for. Items
+that are shorter than a shingle form partitions whose shingles are just as long as they are.
 
 Signatures are the smallest hashes of a set under one hash function. An item's is longer than the
 number of shingles it may lack, and a document's reaches as high as the items' do, so no contained
 item is missed. Candidates are then verified on the shingles themselves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,67 +24,111 @@ from goalsheet.sources.scratch import release
 
 # A candidate must share this many min-hashes at least, which rules out chance phrases.
 _SPARE_HASHES = 2
+# The scripts written without spaces: Thai and Lao, Myanmar, Khmer, Kana and Han. The range around
+# them all lets one comparison rule out most other characters.
+_UNSPACED = (
+    r"[\u0E00-\x{323AF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+    r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}]]"
+)
 
 
-@dataclass(frozen=True)
-class _Search:
-    shingle_words: int
-    threshold: float
+class _Partition(NamedTuple):
+    """Items of similar size, whose shingles have ``length`` words.
+
+    It takes ``min_words`` to contain one of them, and their signatures reach up to ``ceiling``.
+    """
+
+    length: int
+    min_words: int
+    ceiling: int
+
+
+def _words(rows: DataFrame, key: str) -> DataFrame:
+    """Lower-cased runs of letters and digits, so that case and punctuation hide nothing.
+
+    In a script that is written without spaces, each character is a word.
+    """
+    text = F.regexp_replace(F.lower("text"), _UNSPACED, " $0 ")
+    words = F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), "")
+    return rows.select(key, words.alias("words"))
 
-    def words(self, rows: DataFrame, key: str) -> DataFrame:
-        """Lower-cased runs of letters and digits, so that case and punctuation hide nothing."""
-        words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-        return rows.select(key, words.alias("words"))
 
-    def _per_shingle(self, combine: Callable[..., Column]) -> Column:
-        last = F.size("words") - self.shingle_words
-        shifts = range(self.shingle_words)
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-        return F.transform(starts, lambda at: combine(*(F.get("words", at + s) for s in shifts)))
+def _per_shingle(length: int, combine: Callable[..., Column]) -> Column:
+    last = F.size("words") - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return F.transform(starts, lambda at: combine(*(F.get("words", at + n) for n in range(length))))
 
-    def shingles(self) -> Column:
-        return F.array_distinct(self._per_shingle(lambda *words: F.concat_ws(" ", *words)))
 
-    def hashes(self) -> Column:
-        return self._per_shingle(F.xxhash64)
+def _shingles(length: int) -> Column:
+    return F.array_distinct(_per_shingle(length, lambda *words: F.concat_ws(" ", *words)))
+
+
+def _hashes(length: int) -> Column:
+    return _per_shingle(length, F.xxhash64)
+
+
+def _by_length(lengths: Iterable[int], of_length: Callable[[int], Column]) -> Column:
+    """The value for that one of the ``lengths`` which is the row's ``length``."""
+    return F.coalesce(*(F.when(F.col("length") == own, of_length(own)) for own in lengths))
+
+
+@dataclass(frozen=True)
+class _Search:
+    shingle_words: int
+    threshold: float
 
     def may_lack(self, size: Column) -> Column:
         """How many of ``size`` shingles can be absent; the margin absorbs rounding."""
-        return F.floor(size * (1 - self.threshold) + 1e-9).cast("int")
+        return F.least(F.floor(size * (1 - self.threshold) + 1e-9), size - 1).cast("int")
 
     def index(self, benchmark: DataFrame) -> DataFrame:
-        """Each distinct item with its size partition, its signature and the hits it needs."""
+        """Each distinct item with its partition, its signature and the hits it needs."""
         size, signature = F.col("size"), F.col("signature")
-        upper_bound = F.pow(F.lit(2), F.col("partition"))
-        smallest_first = F.sort_array(F.array_distinct(self.hashes()))
+        upper_bound, lengths = F.pow(F.lit(2), F.col("partition")), range(1, self.shingle_words + 1)
+        smallest_first = F.sort_array(F.array_distinct(_by_length(lengths, _hashes)))
+        smallest = F.slice(smallest_first, 1, self.may_lack(upper_bound) + _SPARE_HASHES)
         return (
-            self.words(benchmark, "item_id")
+            _words(benchmark, "item_id")
             .groupBy("words")
             .agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
-            .where(F.size("words") >= self.shingle_words)
+            .where(F.size("words") > 0)
             .withColumn("item", F.unhex(F.md5(F.array_join("words", " "))))
-            .withColumn("shingles", self.shingles())
+            .withColumn("length", F.least(F.size("words"), F.lit(self.shingle_words)))
+            .withColumn("shingles", _by_length(lengths, _shingles))
             .withColumn("size", F.size("shingles"))
             .withColumn("partition", F.ceil(F.log2(size)))
-            .withColumn("length", self.may_lack(upper_bound) + _SPARE_HASHES)
-            .withColumn("signature", F.slice(smallest_first, 1, F.col("length")))
+            .withColumn("signature", smallest)
             .withColumn("min_hits", F.size(signature) - self.may_lack(size))
-            .drop("words", "length")
+            .drop("words")
         )
 
-    def candidates(self, documents: DataFrame, items: DataFrame) -> DataFrame:
+    def partitions(self, items: DataFrame) -> list[_Partition]:
+        """One per shingle length and power of two at most; without items, an empty one."""
+        min_words = F.col("size") - self.may_lack(F.col("size")) + F.col("length") - 1
+        found = items.groupBy("length", "partition")
+        found = found.agg(F.min(min_words), F.max(F.array_max("signature"))).drop("partition")
+        return [_Partition(*row) for row in found.collect()] or [_Partition(1, 1, -(2**63))]
+
+    def candidates(
+        self, documents: DataFrame, items: DataFrame, partitions: list[_Partition]
+    ) -> DataFrame:
         """The pairs of ``doc_id`` and ``item`` whose signatures agree often enough."""
-        # Per partition, how many words it takes to contain an item, and how high signatures reach.
-        min_words = F.col("size") - self.may_lack(F.col("size")) + self.shingle_words - 1
-        reach = items.groupBy("partition").agg(F.min(min_words), F.max(F.array_max("signature")))
-        ceilings = [F.when(F.size("words") >= n, F.lit(top)) for _, n, top in reach.collect()]
-        ceiling = F.array_max(F.array(*ceilings).cast("array<long>"))
-        signature = F.array_distinct(F.filter(self.hashes(), lambda h: h <= F.col("ceiling")))
+        lengths = sorted({own.length for own in partitions})
+
+        def reach(length: int) -> Column:
+            ceilings = [
+                F.when(F.size("words") >= own.min_words, F.lit(own.ceiling).cast("long"))
+                for own in partitions
+                if own.length == length
+            ]
+            ceiling = F.array_max(F.array(*ceilings))
+            return F.struct(F.lit(length).alias("length"), ceiling.alias("ceiling"))
+
+        signature = F.filter(_by_length(lengths, _hashes), lambda own: own <= F.col("ceiling"))
         probes = (
-            self.words(documents, "doc_id")
-            # Exploding one element keeps the ceiling from being worked out for every shingle.
-            .withColumn("ceiling", F.explode(F.array(ceiling)))
-            .select("doc_id", F.explode(signature).alias("hash"))
+            _words(documents, "doc_id")
+            .select("*", F.inline(F.array(*map(reach, lengths))))
+            .select("doc_id", F.explode(F.array_distinct(signature)).alias("hash"))
         )
         entries = items.select("item", "min_hits", F.explode("signature").alias("hash"))
         return (
@@ -93,13 +139,16 @@ class _Search:
             .select("doc_id", "item")
         )
 
-    def verify(self, documents: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
+    def verify(
+        self, documents: DataFrame, items: DataFrame, candidates: DataFrame, lengths: list[int]
+    ) -> DataFrame:
         suspects = broadcast_if_small(candidates.select("doc_id"))
         suspects = lookup(documents, suspects, ["doc_id"], "semi")
-        shingle = F.explode(self.shingles()).alias("shingle")
+        shingle = F.explode(_by_length(lengths, _shingles)).alias("shingle")
         about_item = ["item", "item_id", "copies", "size"]
         wanted = items.select(*about_item, F.explode("shingles").alias("shingle"))
-        hits = self.words(suspects, "doc_id").select("doc_id", shingle)
+        hits = _words(suspects, "doc_id").withColumn("length", F.explode(F.lit(lengths)))
+        hits = hits.select("doc_id", shingle)
         hits = hits.join(broadcast_if_small(wanted, F.octet_length("shingle") + 80), "shingle")
         shared, size = F.col("shared"), F.col("size")
         return (
@@ -117,16 +166,20 @@ def find_items(
     """A row per document and item it contains: ``doc_id``, ``item_id``, ``containment``.
 
     Items with the same words are one, named by the lowest ``item_id`` and counted in ``copies``.
-    A null text, or one of fewer than ``shingle_words`` words, has no shingle and matches nothing.
-    Rows that share a ``doc_id``, null included, are one document. Other columns are ignored.
+    An item of fewer than ``shingle_words`` words is one shingle, so it is found wherever its words
+    stand in a row. A text that is null or has no letter or digit matches nothing, a very long one
+    is searched whole, and an empty table gives no rows. Rows that share a ``doc_id``, null
+    included, are one document. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be 1 or more, and threshold above 0 and at most 1")
     search = _Search(shingle_words, threshold)
     documents = documents.select("doc_id", "text")
     items = store(search.index(benchmark))
-    candidates = store(search.candidates(documents, items))
-    found = store(search.verify(documents, items, candidates))
+    partitions = search.partitions(items)
+    candidates = store(search.candidates(documents, items, partitions))
+    lengths = sorted({own.length for own in partitions})
+    found = store(search.verify(documents, items, candidates, lengths))
     release(items, candidates)
     return found
 

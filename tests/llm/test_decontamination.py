@@ -1,8 +1,10 @@
 import random
-import re
 from fractions import Fraction
+from functools import cache
+from itertools import product
 
 import pytest
+import regex
 
 from goalsheet.llm import frames, jobs
 from goalsheet.llm.decontamination import contamination, drop_contaminated, find_items
@@ -23,17 +25,38 @@ def benchmark(spark, items):
 
 
 def brute_force(texts, items, threshold=Fraction(4, 5)):
-    def shingles(text):
-        own = re.findall(r"[^\W_]+", (text or "").lower())
-        return set(zip(*(own[shift:] for shift in range(5))))
+    @cache
+    def words(text):
+        spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", text or "")
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced.lower())
 
-    wanted = [(number, own) for number, text in items if (own := shingles(text))]
-    return sorted(
-        (doc_id, item_id, len(item & has) / len(item))
-        for doc_id, has in ((number, shingles(text)) for number, text in texts)
-        for item_id, item in wanted
-        if len(item & has) >= threshold * len(item)
-    )
+    @cache
+    def shingles(text, length):
+        return set(zip(*(words(text)[shift:] for shift in range(length))))
+
+    found = []
+    for (doc_id, text), (item_id, item) in product(texts, items):
+        wanted, has = (shingles(own, min(len(words(item)), 5)) for own in (item, text))
+        if wanted and len(wanted & has) >= threshold * len(wanted):
+            found.append((doc_id, item_id, len(wanted & has) / len(wanted)))
+    return sorted(found)
+
+
+def test_short_items_and_unspaced_scripts_are_found_as_by_brute_force(spark):
+    # Made-up test questions.
+    items = ["Who wrote Moby Dick?", "paris", "blue whale", "2 + 2 = 4", prose(1, 5), prose(2, 30)]
+    items += ["世界上最高的山是哪一座？", "长江", "日本で一番高い山はどこですか", "แม่น้ำสายใดยาวที่สุด", "GPU是什么"]
+    rng = random.Random(7)
+
+    def with_part_of_an_item(number):
+        item, filler = rng.choice(items), rng.choice([f" {prose(100 + number, 9)} ", "请回答", "x"])
+        return filler + item[: len(item) - rng.choice([0, 0, 1, 2, 6])] + filler
+
+    texts = [*items, *map(with_part_of_an_item, range(300)), *ODD_TEXTS]
+    found = find_items(documents(spark, texts), benchmark(spark, [*items, "?!", ""]))
+    expected = brute_force(enumerate(texts), list(enumerate(items)))
+    assert {item for doc_id, item, _ in expected if doc_id >= len(items)} == set(range(len(items)))
+    assert rows(found, "doc_id", "item_id", "containment") == expected
 
 
 @pytest.mark.parametrize(("threshold", "may_broadcast"), [("0.8", True), ("0.5", False)])
@@ -66,18 +89,19 @@ def test_disguise_long_texts_ties_nulls_and_repeated_rows(spark):
     items = with_clashing_columns(benchmark(spark, [*items, nameless]))
     disguised = f"{prose(1, 200_000)} WHICH river, runs\nthrough the (old) town?"
     both = (2, f"{other} {question}")
-    texts = [(1, disguised), both, both, (3, "too short"), (4, None), nameless]
+    texts = [(1, disguised), both, both, (3, "Too short!"), (4, None), (5, "short too"), nameless]
     corpus = with_clashing_columns(documents(spark, texts), "item_id", "containment")
 
     assert rows(contamination(corpus, items)) == [
         (None, True, 1, None, 1.0),
         (1, True, 2, 3, 1.0),
         *[(2, True, 3, 3, 1.0)] * 2,
-        (3, False, 0, None, 0.0),
+        (3, True, 1, 9, 1.0),
         (4, False, 0, None, 0.0),
+        (5, False, 0, None, 0.0),
     ]
     kept = drop_contaminated(corpus, items)
-    assert rows(kept, "doc_id", "text") == [(3, "too short"), (4, None)]
+    assert rows(kept, "doc_id", "text") == [(4, None), (5, "short too")]
     assert_extras_kept(kept)
 
 
