@@ -16,6 +16,7 @@ As in blockwise suffix sorting (Karkkainen, 2007), the buckets are worked off in
 the text, so that only a part of the suffixes is on disk at any time.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -43,7 +44,8 @@ from goalsheet.llm.words import (
 )
 from goalsheet.sources.scratch import release
 
-_BLOCK_BYTES = 2**18
+_BLOCK_BYTES = 2**17
+_SNIPPET_WINDOWS = 20
 
 # A row is a suffix, which starts ``anchor`` bytes into its stretch, or else a span with its ``end``
 # that is already known to be repeated.
@@ -85,7 +87,7 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
 
 def _is_within(lengths: np.ndarray, width: int) -> np.ndarray:
     """For each length a row of ``width`` flags, of which that many are set."""
-    return np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]
+    return np.tri(width + 1, width, -1, bool).take(lengths, axis=0)
 
 
 def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -204,17 +206,17 @@ class _Windows:
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """For each window of ``data``, the first position whose ``lead`` bytes hash lowest."""
         padded, count = np.append(data, np.zeros(8, np.uint8)), len(data) - self.lead + 1
-        lowest = np.zeros(count, np.uint64)
+        words = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+        lowest, spare = np.zeros(count, np.uint64), np.empty(count, np.uint64)
         for shift in range(0, self.lead, 8):
-            words = np.ndarray(count, "<u8", padded, shift, (1,))
-            lowest ^= lowest >> 32
-            lowest += words << 8 * max(shift + 8 - self.lead, 0)
-            lowest *= GOLDEN_MULTIPLIER
-        lowest &= np.uint64(0xFFFFFFFF << 32)
-        lowest |= np.arange(count, dtype=np.uint64)
+            # An even multiplier shifts out the bytes of a last word that lie beyond the lead.
+            multiplier = int(GOLDEN_MULTIPLIER) ** (shift + 1) << 8 * max(shift + 8 - self.lead, 0)
+            lowest += np.multiply(words[shift : shift + count], multiplier % 2**64, out=spare)
+        lowest.view("<u4")[::2] = np.arange(count, dtype=np.uint32)
         reach, choices = 1, self.length - self.lead + 1
         while step := min(reach, choices - reach):
-            lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+            count, reach = count - step, reach + step
+            lowest, spare = np.minimum(lowest[:count], lowest[step:], out=spare[:count]), lowest
         return lowest.astype(np.uint32)
 
     def _stretches(self, texts: pa.Array) -> Iterator[tuple[_Stretches, np.ndarray]]:
@@ -244,11 +246,17 @@ class _Windows:
         return keys
 
     def sample(self, one_in: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of about ``one_in`` so many suffixes, drawn from random snippets of the text."""
+        snippets_in, width = math.isqrt(one_in), _SNIPPET_WINDOWS * self.length
         for batch in batches:
-            documents = batch["doc_id"].to_numpy()
-            for found, edges in self._stretches(batch["text"]):
-                found = found.where(found.draws(documents, edges) % one_in == 0)
-                keys = map(bytes, self._keys(found, documents, edges))
+            data = utf8(batch["text"])[0]
+            random, starts = np.random.default_rng(len(data)), np.arange(0, len(data), width)
+            starts = starts[random.integers(snippets_in, size=len(starts)) == 0]
+            snippets = pa.array([data[at : at + width].tobytes() for at in starts], pa.binary())
+            names = random.integers(2**63, size=len(starts))
+            for found, edges in self._stretches(snippets):
+                found = found.where(random.random(len(found.rows)) * one_in < snippets_in)
+                keys = map(bytes, self._keys(found, names, edges))
                 yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
     def send(
@@ -323,7 +331,7 @@ def _across_boundaries(found: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = 50, bucket_rows: int = 2**17, passes: int = 3
+    documents: DataFrame, min_bytes: int = 50, bucket_rows: int = 2**17, passes: int = 2
 ) -> DataFrame:
     """Per ``doc_id`` that has any, the ``spans`` of bytes that a smaller id has as well.
 
