@@ -5,10 +5,16 @@ longest phrases that the reference contains. Pointing to a phrase takes log2 of
 length in bits, which puts long and short references on one scale, and the language that needs the
 fewest bits wins.
 
+Winning does not show that a text is in any of the languages, so its bits per byte count as well.
+Each language measures what its own held-back text needs, and what the same letters need once they
+are shuffled. A text that is nearer to the shuffled one gets a score near 0.
+
 Texts are compared as UTF-8 bytes, lower-cased, with each run of ASCII non-letters as one space.
 """
 
+import logging
 import math
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +24,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goalsheet.llm.frames import broadcast_if_small, per_batch, store, unused_name, with_fields
-from goalsheet.llm.words import even_slices, offsets_of, utf8
+from goalsheet.llm.words import even_slices, offsets_of, struct_array, utf8
 from goalsheet.sources.scratch import release
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# Texts are parsed in lanes of this many bytes side by side; each lane starts a new phrase.
-LANE_BYTES = 256
+# Texts are parsed in lanes of this many bytes side by side. The state in which a lane starts is
+# guessed from the last bytes of the lane before, and then checked.
+_LANE_BYTES, _RUN_UP_BYTES = 256, 64
 
+# One passage in this many is held back from a reference, to measure its language's cross-entropy.
+_HELD_BACK = 8
 _PASSAGE_CHARS = 256
 _PARSE_BYTES = 2 * 2**20
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
 _PADDING, _SPACE = 0x00, 0x20
 _SYMBOLS = np.array([b if b >= 0x80 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
 
@@ -72,9 +84,11 @@ class CrossParser:
     """A reference's suffix automaton as a table in which a mismatch starts the next phrase.
 
     An entry holds twice the offset of the next state's row, plus 1 if a phrase starts there.
+    ``max_rate`` is the most phrases per byte that a long text of the language is taken to need.
     """
 
     def __init__(self, reference: bytes):
+        self.max_rate = 1.0
         self.phrase_bits = math.log2(max(len(reference), 256))
         alphabet = sorted(set(reference))
         self._columns = np.ones(256, np.int32)
@@ -92,39 +106,87 @@ class CrossParser:
         table[:, 0] = stuck * 2 * width
         self._table, self._start = table.ravel(), stuck * width
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        states = np.full(lanes.shape[1], self._start, np.int32)
+    @classmethod
+    def calibrated(cls, passages: list[str]) -> "CrossParser":
+        """A parser of most of the ``passages``, whose ``max_rate`` is measured on the others.
+
+        With too few to hold any back, only what is worse than shuffled text is beyond the rate.
+        """
+        learned, held_back = list(passages), passages[_HELD_BACK - 1 :: _HELD_BACK]
+        del learned[_HELD_BACK - 1 :: _HELD_BACK]
+        parser = cls(normalise(pa.array([" ".join(learned)]))[0].tobytes())
+        own = " ".join(held_back or learned)
+        shuffled = "".join(random.Random(0).sample(own, len(own)))
+        probes = pa.array([own, shuffled] if held_back else [shuffled])
+        phrases, sizes = count_phrases([parser], probes)
+        parser.max_rate = np.mean(phrases[:, 0] / sizes)
+        return parser
+
+    def _run(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases begun in each column of a matrix of bytes, and the state it ends in."""
         phrases = np.zeros_like(states)
         for symbols in lanes:
             states = self._table.take(states + self._columns.take(symbols))
             phrases += states & 1
             states >>= 1
+        return phrases, states
+
+    def _run_one(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in self._columns[lane].tolist():
+            entry = table[state + column]
+            phrases, state = phrases + (entry & 1), entry >> 1
+        return phrases, state
+
+    def phrases(self, lanes: np.ndarray) -> np.ndarray:
+        """The phrases that one uncut parse, of column after column, begins in each column."""
+        guesses = np.full(lanes.shape[1], self._start, np.int32)
+        guesses[1:] = self._run(lanes[-_RUN_UP_BYTES:], guesses)[1][:-1]
+        phrases, ends = self._run(lanes, guesses)
+        for lane in np.flatnonzero(guesses[1:] != ends[:-1]) + 1:
+            while lane < len(guesses) and guesses[lane] != ends[lane - 1]:
+                guesses[lane] = ends[lane - 1]
+                phrases[lane], ends[lane] = self._run_one(lanes[:, lane], int(guesses[lane]))
+                lane += 1
         return phrases
 
 
-def count_phrases(parsers: list[CrossParser], texts: pa.Array) -> np.ndarray:
-    """The number of phrases per text (row) and parser (column)."""
+def count_phrases(parsers: list[CrossParser], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of phrases per text (row) and parser (column), and the bytes of each text."""
     symbols = normalise(texts)
-    first_lanes = offsets_of([len(own) // LANE_BYTES + 1 for own in symbols])
-    padded = np.full(first_lanes[-1] * LANE_BYTES, _PADDING, np.uint8)
-    for start, own in zip(first_lanes * LANE_BYTES, symbols):
+    sizes = np.array(list(map(len, symbols)))
+    first_lanes = offsets_of(sizes // _LANE_BYTES + 1)
+    # Each text ends in some padding, which takes a parser back to its start.
+    padded = np.full(first_lanes[-1] * _LANE_BYTES, _PADDING, np.uint8)
+    for start, own in zip(first_lanes * _LANE_BYTES, symbols):
         padded[start : start + len(own)] = own
-    lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
-    return np.column_stack([np.add.reduceat(p.phrases(lanes), first_lanes[:-1]) for p in parsers])
+    lanes = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T)
+    phrases = [np.add.reduceat(parser.phrases(lanes), first_lanes[:-1]) for parser in parsers]
+    return np.column_stack(phrases), sizes
 
 
 def _identify(parsers: dict[str, CrossParser], texts: pa.Array) -> pa.Array:
-    winners, scores = np.full(len(texts), len(parsers)), np.zeros(len(texts))
-    phrase_bits = [parser.phrase_bits for parser in parsers.values()]
+    winners = np.full(len(texts), len(parsers))
+    scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
+    phrase_bits = np.array([parser.phrase_bits for parser in parsers.values()])
+    max_rates = np.array([parser.max_rate for parser in parsers.values()])
     for rows in even_slices(texts, _PARSE_BYTES) if parsers else ():
-        bits = count_phrases(list(parsers.values()), texts[rows]) * phrase_bits
-        odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+        phrases, sizes = count_phrases(list(parsers.values()), texts[rows])
+        bits = phrases * phrase_bits
+        best, fewest = bits.argmin(axis=1), bits.min(axis=1)
+        # Being in no language competes with them. A short text may exceed the rate by chance.
+        allowed = max_rates[best] * sizes + 1
+        rivals = np.column_stack([bits, (allowed + np.sqrt(allowed)) * phrase_bits[best]])
+        share = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1))
         has_letter = pc.match_substring_regex(texts[rows], r"\pL").fill_null(False)
-        winners[rows] = np.where(has_letter, bits.argmin(axis=1), len(parsers))
-        scores[rows] = np.where(has_letter, 1 / odds.sum(axis=1), 0)
-    languages = pa.array([*parsers, UNDETERMINED]).take(winners)
-    return pa.StructArray.from_arrays([languages, pa.array(scores)], ["lang_pred", "score"])
+        winners[rows] = np.where(has_letter, best, len(parsers))
+        scores[rows] = np.where(has_letter, share, 0)
+        entropies[rows] = np.where(has_letter, fewest / np.maximum(sizes, 1), np.nan)
+    return struct_array(
+        lang_pred=pa.array([*parsers, UNDETERMINED]).take(winners),
+        score=scores,
+        bits_per_byte=pa.array(entropies, from_pandas=True),
+    )
 
 
 def _sample_passages(labelled: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
@@ -154,7 +216,7 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Build the automata from a sample of the ``text`` of each ``lang``.
 
-        A language's sample has at most ``reference_chars`` characters, and fewer if all samples
+        A language's reference has at most ``reference_chars`` characters, and fewer if all of them
         together would exceed ``total_chars``; the model takes about 250 bytes per character.
         Rows with a null language or without a letter are ignored, and repeated text counts once.
         """
@@ -163,20 +225,25 @@ class LanguageModel:
         lowest_draw = F.min(F.xxhash64("text")).alias("lowest_draw")
         sizes = store(labelled.groupBy("lang").agg(F.count("*").alias("texts"), lowest_draw))
         chars = min(reference_chars, total_chars // max(sizes.count(), 1))
-        sample = _sample_passages(labelled, sizes, max(chars // _PASSAGE_CHARS, 1)).groupBy("lang")
-        texts = sample.agg(F.array_join(F.sort_array(F.collect_list("passage")), " ")).collect()
+        count = max(chars // _PASSAGE_CHARS, 1) * _HELD_BACK // (_HELD_BACK - 1)
+        sample = _sample_passages(labelled, sizes, count).groupBy("lang")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"]
+        passages = sorted(sample.agg(in_order).collect())
         release(sizes)
-        references = {lang: normalise(pa.array([text]))[0] for lang, text in sorted(texts)}
-        return cls({lang: CrossParser(own.tobytes()) for lang, own in references.items()})
+        return cls({lang: CrossParser.calibrated(own) for lang, own in passages})
 
     def prediction(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred`` and ``score``, that language's share of the probability.
+        """A struct of ``lang_pred``, its ``score`` and the ``bits_per_byte`` that it needs.
 
-        A text that is null or has no letter is ``und`` with the score 0, as is every text if no
-        language was learned. A tie goes to the first language in alphabetical order.
+        The score is that language's share of the probability, against the other languages and
+        against none of them, so it is near 0 for noise and for scripts that were not learned.
+
+        A text that is null or has no letter is ``und`` with the score 0 and null bits, as is every
+        text if no language was learned. A very long text is parsed whole. A tie goes to the first
+        language in alphabetical order.
         """
         parsers = SparkSession.active().sparkContext.broadcast(self.parsers)
-        predict = per_batch(lambda t: _identify(parsers.value, t), "lang_pred string, score double")
+        predict = per_batch(lambda texts: _identify(parsers.value, texts), _PREDICTION)
         return predict(F.make_valid_utf8(text))
 
     def identify(self, documents: DataFrame) -> DataFrame:
@@ -184,8 +251,15 @@ class LanguageModel:
         return with_fields(documents, self.prediction("text"))
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.4) -> DataFrame:
-        """The rows, unchanged, whose language is not ``und`` and scores ``min_score`` or more."""
+        """The rows whose language scores ``min_score`` or more, with that language as ``lang``.
+
+        A model that has learned no language cannot judge any text, and returns all rows unchanged.
+        """
+        if not self.parsers:
+            log.warning("No language was learned, so all documents are kept")
+            return documents
         name = unused_name(documents, "prediction")
         found = F.col(name)
         is_identified = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
-        return documents.withColumn(name, self.prediction("text")).where(is_identified).drop(name)
+        kept = documents.withColumn(name, self.prediction("text")).where(is_identified)
+        return kept.withColumn("lang", found["lang_pred"]).drop(name)

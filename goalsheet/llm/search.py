@@ -210,7 +210,8 @@ class PivotIndex:
 
         Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``,
         and a query never matches the vector with its own id. A query with a null in it has no
-        result, and a repeated ``query_id`` counts once. Scores saturate at the 64-bit limits.
+        result, and a repeated ``query_id`` counts once. Scores saturate at the 64-bit limits. An
+        empty index or no queries give no rows.
         """
         if min(k, block_rows) < 1:
             raise ValueError("k and block_rows must be 1 or more")

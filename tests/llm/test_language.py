@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from statistics import mean
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from goalsheet.llm import jobs
-from goalsheet.llm.language import LANE_BYTES, CrossParser, LanguageModel, count_phrases, normalise
+from goalsheet.llm.language import CrossParser, LanguageModel, count_phrases, normalise
 from goalsheet.llm.tables import in_fold
 from tests.llm.corpus import assert_extras_kept, documents, stored_rows, with_clashing_columns
 from tests.support import rows
@@ -29,22 +30,46 @@ def train(spark, labelled):
 
 
 def plain_phrases(reference, text):
-    phrases = 0
-    for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
-        while lane:
-            longest = max(n for n in range(len(lane) + 1) if lane[:n] in reference)
-            lane, phrases = lane[max(longest, 1) :], phrases + 1
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
     return phrases
 
 
 @settings(deadline=None)
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, texts):
-    texts = [*texts, texts[0] * 30]
-    found = count_phrases([CrossParser(reference.encode())], pa.array(texts))
+def test_the_automaton_counts_the_phrases_of_an_uncut_greedy_parse(reference, texts):
+    texts = [*texts, texts[0] * 90, "a" * 256, "a" * 1000]
+    found, _ = count_phrases([CrossParser(reference.encode())], pa.array(texts))
     assert found[:, 0].tolist() == [plain_phrases(reference, text) for text in texts]
 
 
+def test_a_long_stretch_of_the_reference_is_one_phrase():
+    reference = speak("ka", 2000)
+    found, _ = count_phrases([CrossParser(reference.encode())], pa.array([reference[77:5000]]))
+    assert found.tolist() == [[1]]
+
+
+def test_predictions_equal_those_of_plain_parsing(spark):
+    references = {"a": speak("ka", 300, 1), "b": speak("ka", 400, 2), "c": speak("li", 900)}
+    model = LanguageModel({name: CrossParser(own.encode()) for name, own in references.items()})
+    texts = [f"{speak('ka', 1 + 7 * n, -n)} {speak('li', 1 + n * n % 90, -n)}" for n in range(40)]
+
+    def plain(text):
+        bits, name = min(
+            (plain_phrases(own, text) * math.log2(len(own)), name)
+            for name, own in references.items()
+        )
+        return name, pytest.approx(bits / len(text))
+
+    found = rows(model.identify(documents(spark, texts)), "doc_id", "lang_pred", "bits_per_byte")
+    assert found == [(number, *plain(text)) for number, text in enumerate(texts)]
+    assert {row[1] for row in found} == set(references)
+
+
 def test_case_digits_and_punctuation_are_folded():
     found = normalise(pa.array(["Él, 12 AÑOS. ", " x", None]))
     assert [own.tobytes().decode() for own in found] == ["él años ", " x", ""]
@@ -77,14 +102,26 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert tied.keep_identified(corpus).collect() == []
 
 
-def test_filtering_keeps_identified_rows_unchanged(spark, model):
+def test_filtering_keeps_identified_rows_with_their_language(spark, model):
     corpus = with_clashing_columns(documents(spark, [speak("ka", 9, 7), None, "42"]))
-    assert rows(model.keep_identified(corpus)) == rows(corpus)[:1]
+    assert rows(model.keep_identified(corpus)) == [(*rows(corpus)[0], "ka")]
+
+
+def test_noise_and_unlearned_scripts_are_rejected_and_clean_text_stays(spark, larger_dir):
+    stored, rng = spark.read.parquet(f"{larger_dir}/documents.parquet"), random.Random(0)
+    # Made-up noise, and sentences in scripts that the sample lacks.
+    foreign = ["".join(rng.choices("qwertyuiopasdfghjklzxcvbnm ", k=n)) for n in (60, 300, 9000)]
+    foreign += ["asdf jkl qwer uiop zxcv " * 9, "Сегодня хорошая погода.", "今天天气很好。"]
+    model = LanguageModel.train(stored.where(~in_fold(4, 2)))
+    assert max(rows(model.identify(documents(spark, foreign)), "score")) < (0.01,)
+    assert model.keep_identified(stored).count() >= 0.99 * stored.count()
 
 
-def test_empty_tables(spark, model):
+def test_empty_tables_and_no_labels(spark, model):
     assert model.identify(documents(spark, [])).collect() == []
-    assert rows(train(spark, []).identify(documents(spark, ["a"]))) == [(0, "a", "und", 0.0)]
+    untrained, corpus = train(spark, [(None, "no label")]), documents(spark, ["a"])
+    assert rows(untrained.identify(corpus)) == [(0, "a", "und", 0.0, None)]
+    assert rows(untrained.keep_identified(corpus)) == rows(corpus)
 
 
 def test_the_job_is_right_on_held_out_documents_without_their_labels(spark, larger_dir, tmp_path):
