@@ -5,7 +5,8 @@ equal texts together. As in Solomonik and Kale (2010), the boundaries are found
 moves: each pass counts the exact bytes below some probe keys, and the next probes go into the gaps
 where a boundary is still too far from its target. Then the documents are exchanged once.
 
-Each shard is cut further into pieces in the same way, so that no task receives a whole shard.
+Shards end only between different texts. Each is cut further into pieces in the same way, and those
+may end anywhere, so that no task receives a whole shard or a whole group of copies.
 """
 
 import bisect
@@ -35,7 +36,7 @@ def document_size(text: Column | str) -> Column:
 
 def _sort_key() -> Column:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST))
-    return F.struct(F.xxhash64("text").alias("hash"), doc_id.alias("id"))
+    return F.struct(F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"), doc_id.alias("id"))
 
 
 def _probes_up_to(key: Column, probes: list[Key]) -> Column:
@@ -84,12 +85,12 @@ def _histogram(keys: DataFrame, probes: list[Key]) -> list[_Bin]:
 
 
 def _find_splitters(
-    keys: DataFrame, targets: list[tuple[float, float]], largest: int
+    keys: DataFrame, targets: list[tuple[float, float]], group_tolerance: float
 ) -> list[_Bin]:
     """For each (bytes, tolerance), the bin that starts nearest to that many bytes.
 
     Targets that are nearest to the end of the corpus have no such bin and are left out. Equal
-    texts are parted only if keeping them together misses by more than half the ``largest`` size.
+    texts are parted only if keeping them together misses by more than ``group_tolerance``.
     """
     probes = {(_LOWEST + step * (2**64 // _PROBES), _LOWEST) for step in range(_PROBES)}
     while True:
@@ -103,7 +104,7 @@ def _find_splitters(
             above = around.size - below
             splitters += bins[index + 1 : index + 2] if above < below else [around]
             edges.update(edge.probe for edge in bins[index : index + 2])
-            if min(below, above) > max(tolerance, largest / 2 if around.is_one_text else 0):
+            if min(below, above) > max(tolerance, group_tolerance if around.is_one_text else 0):
                 unsettled.add(around)
         count = max(2, _PROBES // max(len(unsettled), 1))
         inner = set().union(*(around.inner_probes(count) for around in unsettled))
@@ -113,17 +114,23 @@ def _find_splitters(
 
 
 def assign_shards(
-    documents: DataFrame, shards: int = 8, tolerance: float = 0.001, piece_bytes: int = 2**29
+    documents: DataFrame,
+    shards: int = 8,
+    tolerance: float = 0.001,
+    piece_bytes: int = 2**29,
+    part_groups: bool = False,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the position within the shard, without gaps from 0.
 
-    Each boundary lies within ``tolerance`` of a shard's size, or within half the largest document,
-    of where equal ``document_size`` would put it. Equal texts share a shard unless that is
-    impossible. The result is partitioned into pieces of about ``piece_bytes`` at most.
+    Equal texts are a group, and share a shard. Each boundary lies within ``tolerance`` of a shard's
+    size, or within half the largest group, of where equal ``document_size`` would put it. With
+    ``part_groups`` a group may span shards, and the bound is half the largest document instead.
+    The result is partitioned into pieces of about ``piece_bytes`` at most.
 
-    A null text has the size 1, and a null ``doc_id`` sorts first. Repeated rows take consecutive
-    slots of one shard. With too few documents some shards stay empty. All columns are kept, but
-    for any named ``shard`` or ``slot``.
+    A null text is empty and has the size 1, and a very long one is never cut. A null ``doc_id``
+    sorts first. Repeated rows take consecutive slots of one shard. With too few groups some shards
+    stay empty, and an empty table gives no rows. All columns are kept, but for any named ``shard``
+    or ``slot``.
     """
     if shards < 1:
         raise ValueError("shards must be 1 or more")
@@ -133,11 +140,11 @@ def assign_shards(
     if total:
         size = total / shards
         targets = [(number * size, tolerance * size) for number in range(shards)]
-        shard_starts = _find_splitters(keys, targets, largest)
+        shard_starts = _find_splitters(keys, targets, largest / 2 if part_groups else math.inf)
         pieces = max(math.ceil(total / piece_bytes), 4 * shuffle_partitions(keys.sparkSession))
         size = total / pieces
         targets = [(number * size, _PIECE_TOLERANCE * size + largest) for number in range(pieces)]
-        piece_starts = _find_splitters(keys, targets, largest)
+        piece_starts = _find_splitters(keys, targets, 0)
     release(keys)
 
     starts = sorted({start.rows_before: start for start in piece_starts + shard_starts}.values())

@@ -1,13 +1,16 @@
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from goalsheet.llm import jobs
 from goalsheet.llm.sharding import assign_shards, write_shards
+from goalsheet.session import temporary_settings
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_kept,
@@ -22,7 +25,7 @@ def size(text):
     return len((text or "").encode()) + 1
 
 
-def assert_balanced_and_gapless(placed, shards):
+def assert_balanced_and_gapless(placed, shards, largest_group=0):
     """``placed`` holds (shard, slot, size), in order."""
     sizes = defaultdict(list)
     for shard, slot, own in placed:
@@ -30,20 +33,52 @@ def assert_balanced_and_gapless(placed, shards):
         assert slot == len(sizes[shard])
         sizes[shard].append(own)
     even = sum(row[2] for row in placed) / shards
-    allowed = max(0.001 * even, max(row[2] for row in placed) / 2)
+    allowed = max(0.001 * even, max(row[2] for row in placed) / 2, largest_group / 2)
     for number, below in enumerate(accumulate(sum(sizes[shard]) for shard in range(shards)), 1):
         assert abs(below - number * even) <= allowed
 
 
+def largest_group(texts):
+    return max(size(text) * count for text, count in Counter(own or "" for own in texts).items())
+
+
 def placement(result):
     return [(*place, size(text)) for *place, text in rows(result, "shard", "slot", "text")]
 
 
 @pytest.mark.parametrize("shards", [1, 8, 50])
-def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, shards):
+def test_parting_groups_evens_out_a_text_that_is_a_third_of_the_rows(spark, shards):
     rng = random.Random(shards)
     texts = [f"{n} {'é' * rng.randrange(20)}" if n % 3 else "the hot text" for n in range(30_000)]
-    assert_balanced_and_gapless(placement(assign_shards(documents(spark, texts), shards)), shards)
+    result = assign_shards(documents(spark, texts), shards, part_groups=True)
+    assert_balanced_and_gapless(placement(result), shards)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 4000])
+def test_the_placement_is_a_plain_sort_that_is_cut_only_between_groups(spark, hot_rows):
+    texts = [f"group {n % 803:03}" for n in range(8030)] + ["the hot text"] * hot_rows
+    result = assign_shards(documents(spark, texts), tolerance=0)
+
+    hashes = [(xxh64_intdigest(text.encode(), 42) + 2**63) % 2**64 for text in texts]
+    order = sorted(range(len(texts)), key=hashes.__getitem__)
+    below = [0, *accumulate(size(texts[n]) for n in order)]
+    edges = [0, *(at for at in range(1, len(texts)) if texts[order[at]] != texts[order[at - 1]])]
+    edges.append(len(texts))
+    cuts = [min(edges, key=lambda at: abs(below[at] - below[-1] * n / 8)) for n in range(9)]
+    assert rows(result, "shard", "slot", "doc_id") == [
+        (shard, slot, doc_id)
+        for shard in range(8)
+        for slot, doc_id in enumerate(order[cuts[shard] : cuts[shard + 1]])
+    ]
+    assert_balanced_and_gapless(placement(result), 8, largest_group(texts))
+
+
+def test_a_large_group_shares_a_shard_but_not_a_task(spark):
+    texts = [str(n) if n % 3 else "the hot text" for n in range(9000)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = assign_shards(documents(spark, texts)).withColumn("task", F.spark_partition_id())
+        hot = [row for row in result.collect() if row.text == "the hot text"]
+    assert len({row.shard for row in hot}) == 1 < len({row.task for row in hot})
 
 
 def test_equal_texts_stay_together_whatever_the_partitioning(spark):
@@ -82,7 +117,8 @@ def test_the_job_lists_sizes_and_checksums(spark, larger_dir):
         (row["doc_id"], size(row["text"]), zlib.crc32((row["text"] or "").encode()), "bytes", None)
         for row in stored_rows(larger_dir, "documents")
     )
-    assert_balanced_and_gapless(rows(result, "shard", "slot", "size"), 8)
+    group = largest_group(row["text"] for row in stored_rows(larger_dir, "documents"))
+    assert_balanced_and_gapless(rows(result, "shard", "slot", "size"), 8, group)
 
 
 def test_the_job_measures_the_texts_after_they_have_moved(spark, sample_dir):
