@@ -4,8 +4,7 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from goalsheet.sources.store import TableStore, Version
@@ -13,8 +12,6 @@ from goalsheet.sources.store import TableStore, Version
 COMPACT_EVERY = 16
 
 _TIERS = 5
-# The keys that a batch looks up are covered by about this many ranges at most.
-_LOOKUP_RANGES = 64
 
 
 class _Tier(NamedTuple):
@@ -32,7 +29,6 @@ class BatchTable:
 
     Whenever a tier has ``compact_every`` parts they are folded into one part of the next tier. A
     row is thus rewritten once per tier, and a reader opens fewer than that many parts of each.
-    With an integer ``key`` the parts are sorted by it, which lets ``near`` skip most of them.
     """
 
     def __init__(
@@ -42,10 +38,9 @@ class BatchTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int | None = None,
-        key: str | None = None,
     ):
         self._store, self._name, self._schema = store, name, schema
-        self._merge, self._compact_every, self._key = merge, compact_every or COMPACT_EVERY, key
+        self._merge, self._compact_every = merge, compact_every or COMPACT_EVERY
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and return a batch's contribution. Adding the same batch again changes nothing."""
@@ -58,7 +53,6 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             stored = self._scan([self._store.latest(batches)])
         else:
-            rows = rows.sortWithinPartitions(self._key) if self._key else rows
             stored = self._store.write_version(batches, batch_id, rows)
         for level in range(_TIERS - 1):
             if len(self._tiers()[level].parts) < self._compact_every:
@@ -75,11 +69,6 @@ class BatchTable:
         """The rows that the batches before number ``before`` have added, not all merged yet."""
         return self._scan(self._parts(before))
 
-    def near(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
-        """The ``contributions`` in the ranges of ``key`` that ``rows`` touch."""
-        parts = self._parts(before)
-        return self._scan(parts).where(_in_ranges_of(rows, self._key) if parts else F.lit(False))
-
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         parts = self._parts()
@@ -90,7 +79,6 @@ class BatchTable:
         tiers = self._tiers()
         parts = [part for tier in tiers[:level] for part in tier.parts]
         rows = self._merge(self._scan(parts)) if self._merge else self._scan(parts)
-        rows = rows.orderBy(self._key) if self._key else rows
         self._store.write_version(tiers[level].name, max(parts).number, rows)
 
     def _tiers(self, before: float = math.inf) -> list[_Tier]:
@@ -112,13 +100,3 @@ class BatchTable:
 
     def _scan(self, parts: list[Version]) -> DataFrame:
         return self._store.spark.read.schema(self._schema).parquet(*(part.folder for part in parts))
-
-
-def _in_ranges_of(rows: DataFrame, key: str) -> Column:
-    """A condition that all keys of ``rows`` meet, of a few ranges that Parquet can prune by."""
-    cells = [F.shiftright(key, bits) for bits in range(0, 64, 4)]
-    counts = rows.agg(*(F.approx_count_distinct(cell, 0.2) for cell in cells)).first()
-    finest = next(cell for cell, count in zip(cells, counts) if count <= _LOOKUP_RANGES)
-    ranges = rows.groupBy(finest).agg(F.min(key), F.max(key)).collect()
-    conditions = [f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges]
-    return F.expr(" OR ".join(conditions) or "false")

@@ -1,8 +1,4 @@
-"""Tables kept from the stream of feed messages.
-
-Both need what was said earlier about a match. They store the messages in order of match id, and a
-batch reads only the ranges of ids that it touches.
-"""
+"""Tables kept from the stream of feed messages."""
 
 from datetime import timedelta
 
@@ -13,32 +9,20 @@ from goalsheet.operators.changes import latest_per_key
 from goalsheet.operators.joins import lookup
 from goalsheet.plans.matches import SCORE, TEAMS, filled, is_played, sides
 from goalsheet.sources.store import TableStore
-from goalsheet.streaming.batch_table import BatchTable
-from goalsheet.streaming.live_table import LiveTable
+from goalsheet.streaming.match_state import FeedTable
 
 CORRECTION_HOURS = 168
 
-_KEY = "match_id"
-
 
-class CorrectedTotals(LiveTable):
+class CorrectedTotals(FeedTable):
     """Matches and goals per team and season, from the latest message about each match.
 
     When a message supersedes another, the batch takes the old result back and adds the new one.
     """
 
     def __init__(self, store: TableStore):
-        messages = (
-            "match_id long, message_id long, stands boolean, season string, home_team_api_id long,"
-            " away_team_api_id long, home_team_goal long, away_team_goal long"
-        )
         totals = "season string, team_id long, nr_matches long, total_goal long"
         super().__init__(store, "corrected_totals", totals, self._merge)
-        self._messages = BatchTable(store, "latest_messages", messages, self._latest, key=_KEY)
-
-    @staticmethod
-    def _latest(messages: DataFrame) -> DataFrame:
-        return latest_per_key(messages, ["match_id"], "message_id")
 
     @staticmethod
     def _merge(totals: DataFrame) -> DataFrame:
@@ -49,40 +33,36 @@ class CorrectedTotals(LiveTable):
         )
 
     def _credit(self, messages: DataFrame, sign: int) -> DataFrame:
-        return sides(self._latest(messages).where("stands"), "season").select(
+        return sides(self.still_needed(messages).where("stands"), "season").select(
             "season",
             "team_id",
             F.lit(sign).alias("nr_matches"),
             (sign * F.col("goal")).alias("total_goal"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def messages(self, feed: DataFrame) -> DataFrame:
         stands = (F.col("change_type") != "delete") & filled("season") & is_played()
-        return stream.select(
+        return feed.select(
             "match_id", "message_id", stands.alias("stands"), "season", *TEAMS, *SCORE
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._messages.add(batch_id, self._latest(batch))
-        known = self._messages.near(arrived, before=batch_id).join(arrived, "match_id", "semi")
-        changes = self._credit(known, -1).union(self._credit(known.unionByName(arrived), 1))
+    def still_needed(self, messages: DataFrame) -> DataFrame:
+        return latest_per_key(messages, ["match_id"], "message_id")
+
+    def update(self, known: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        changes = self._credit(known, -1).union(self._credit(known.union(arrived), 1))
         self._table.add(batch_id, self._merge(changes))
 
 
-class ScoreCorrections(LiveTable):
+class ScoreCorrections(FeedTable):
     """An alert for each two messages of which the newer gives another score within ``hours``."""
 
     def __init__(self, store: TableStore, hours: int = CORRECTION_HOURS):
-        scores = (
-            "match_id long, message_id long, sent_at timestamp_ntz,"
-            " home_team_goal long, away_team_goal long"
-        )
         alerts = (
             "match_id long, old_message_id long, new_message_id long,"
             " home_goal_change long, away_goal_change long"
         )
         super().__init__(store, "score_corrections", alerts)
-        self._scores = BatchTable(store, "reported_scores", scores, key=_KEY)
         self._hours = hours
 
     def _disagreements(self, arrived: DataFrame, all_scores: DataFrame) -> DataFrame:
@@ -107,26 +87,23 @@ class ScoreCorrections(LiveTable):
         visits = lookup(nearby, others.select(*cell).distinct(), ["match_id", "period"], "inner")
         return visits.where(home_differs | away_differs).join(others, cell)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def messages(self, feed: DataFrame) -> DataFrame:
         has_score = (F.col("change_type") != "delete") & filled("sent_at", *SCORE)
-        return stream.where(has_score).select("match_id", "message_id", "sent_at", *SCORE)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._scores.near(batch, before=batch_id)
-        batch = batch.distinct()
-        copies = stored.join(batch, "message_id", "semi")
-        arrived = self._scores.add(batch_id, batch.join(copies, "message_id", "anti"))
-        known = lookup(stored, arrived.select("match_id").distinct(), ["match_id"], "semi")
-        all_scores = known.withColumn("is_known", F.lit(True)).unionByName(
-            arrived.withColumn("is_known", F.lit(False))
-        )
+        return feed.where(has_score).select("match_id", "message_id", "sent_at", *SCORE)
 
+    def update(self, known: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        scores = (
+            known.withColumn("is_known", F.lit(True))
+            .union(arrived.withColumn("is_known", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.max("is_known").alias("is_known"))
+        )
         old, new = F.least("one", "other"), F.greatest("one", "other")
         deadline = old["sent_at"] + F.lit(timedelta(hours=self._hours))
         # Two messages of one batch find each other, so only the newer one reports the pair.
         reports_pair = F.col("is_known") | (F.col("one") > F.col("other"))
         alerts = (
-            self._disagreements(arrived, all_scores)
+            self._disagreements(scores.where(~F.col("is_known")), scores)
             .where(reports_pair & new["sent_at"].between(old["sent_at"], deadline))
             .select(
                 "match_id",

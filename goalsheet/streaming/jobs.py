@@ -16,6 +16,7 @@ from goalsheet.streaming.match_tables import (
     LeagueRounds,
     WeeklyLeagueGoals,
 )
+from goalsheet.streaming.overdue import DUE_HOURS, OverdueResults
 from goalsheet.streaming.source import BATCHES, stream_table
 
 
@@ -80,3 +81,17 @@ def stream_score_corrections(
     store = TableStore(spark, output_dir)
     table = ScoreCorrections(store, hours)
     return table.catch_up(stream_table(store, data_dir, "match_feed", batches))
+
+
+def stream_overdue_results(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    hours: int = DUE_HOURS,
+) -> DataFrame:
+    """Keep an alert in ``overdue_results`` for each match without a result two days after it."""
+    store = TableStore(spark, output_dir)
+    table = OverdueResults(store, hours)
+    return table.catch_up(stream_table(store, data_dir, "match_feed", batches))

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from goalsheet.session import build_session
-from tests.datasets import awkward_tables, write_tables
+from goalsheet.sources.schemas import TABLES
+from tests.datasets import awkward_tables, write_table, write_tables
 
 # Small queries finish before the optimising compiler would pay off.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -59,3 +60,21 @@ def data_dir(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Adds one file per table to a data folder in which every table is a folder of files."""
+    folder = tmp_path / "landing"
+
+    def add(**tables):
+        number = len(list(folder.glob("leagues.parquet/*")))
+        for name, schema in TABLES.items():
+            path = folder / f"{name}.parquet" / f"{number}.parquet"
+            # Spark ignores a hidden file, so a running stream never sees half of one.
+            hidden = path.with_name(f".{path.name}")
+            write_table(hidden, schema, tables.get(name, []))
+            hidden.rename(path)
+        return str(folder)
+
+    return add

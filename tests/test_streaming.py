@@ -18,24 +18,6 @@ from tests.datasets import awkward_tables, delete, match, upsert, write_table
 from tests.support import as_table, assert_same_table, query, rows
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Adds one file per table to a data folder in which every table is a folder of files."""
-    folder = tmp_path / "landing"
-
-    def add(**tables):
-        number = len(list(folder.glob("leagues.parquet/*")))
-        for name, schema in TABLES.items():
-            path = folder / f"{name}.parquet" / f"{number}.parquet"
-            # Spark ignores a hidden file, so a running stream never sees half of one.
-            hidden = path.with_name(f".{path.name}")
-            write_table(hidden, schema, tables.get(name, []))
-            hidden.rename(path)
-        return str(folder)
-
-    return add
-
-
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [
@@ -43,9 +25,9 @@ def deliver(tmp_path):
         (jobs.stream_latest_season_leaders, "live_season_totals"),
         (jobs.stream_weekly_league_goals, "weekly_league_goals"),
         (jobs.stream_league_rounds, "league_rounds"),
-        (jobs.stream_corrected_totals, "latest_messages"),
+        (jobs.stream_corrected_totals, "corrected_totals_messages"),
         (jobs.stream_corrected_totals, "corrected_totals"),
-        (jobs.stream_score_corrections, "reported_scores"),
+        (jobs.stream_score_corrections, "score_corrections_messages"),
         (jobs.stream_score_corrections, "score_corrections"),
     ],
 )
@@ -76,8 +58,8 @@ def test_a_stop_between_writing_and_committing_loses_and_doubles_nothing(
     ("job", "table", "is_written"),
     [
         (jobs.stream_match_ingest, "ingested_matches", True),
-        (jobs.stream_corrected_totals, "latest_messages", True),
-        (jobs.stream_score_corrections, "reported_scores", False),
+        (jobs.stream_corrected_totals, "corrected_totals_messages", True),
+        (jobs.stream_score_corrections, "score_corrections_messages", False),
     ],
 )
 def test_a_stream_resumes_across_a_compaction(
@@ -233,14 +215,10 @@ def test_a_compaction_replaces_the_batches_before_it(spark, output_dir):
         table.add(0, spark.range(1))
 
 
-def test_appended_rows_are_folded_in_tiers_and_looked_up_by_range(spark, output_dir):
-    table = BatchTable(TableStore(spark, output_dir), "ids", "id long", compact_every=3, key="id")
+def test_appended_rows_are_folded_in_tiers(spark, output_dir):
+    table = BatchTable(TableStore(spark, output_dir), "ids", "id long", compact_every=3)
     for batch_id in range(14):
         table.add(batch_id, spark.range(1000 * batch_id, 1000 * batch_id + 1000, 1, 1))
 
     assert rows(table.read()) == [(n,) for n in range(14_000)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 4
-    nearby = table.near(spark.createDataFrame([(-(2**63),), (7,), (13_500,)], "id long"))
-    assert rows(nearby) == [(7,), (13_500,)]
-    assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()
-    assert table.near(spark.range(5000, 6000)).count() == 1000
