@@ -13,7 +13,7 @@ from goalsheet.session import build_session
 from goalsheet.sources.csv_files import read_csv, stage_files, write_csv
 from goalsheet.sources.filesystem import exists
 from goalsheet.sources.schemas import CSV_LINES, TABLES
-from goalsheet.sources.store import TableExistsError
+from goalsheet.sources.store import LayoutClashError, TableExistsError, TableStore
 from goalsheet.sources.tables import SchemaError, read_table, schema_problems, table_path
 from goalsheet.streaming.source import SourceChangedError
 
@@ -65,7 +65,8 @@ def _stage_csv(spark: SparkSession, data_dir: str, table: str, files: str) -> Da
 
 def _import_csv(spark: SparkSession, data_dir: str, table: str, files: str) -> DataFrame:
     """Create an input table from trusted CSV files; any broken line fails the import."""
-    read_csv(spark, files, TABLES[table]).write.parquet(table_path(data_dir, table))
+    path = TableStore(spark, data_dir).plain_path(table)
+    read_csv(spark, files, TABLES[table]).write.parquet(path)
     return read_table(spark, data_dir, table)
 
 
@@ -103,7 +104,7 @@ def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> No
     _warn_of_schema_problems(spark, options["data_dir"])
     try:
         result = job(spark, **options)
-    except (SchemaError, SourceChangedError, TableExistsError) as error:
+    except (LayoutClashError, SchemaError, SourceChangedError, TableExistsError) as error:
         raise SystemExit(f"goalsheet: {error}") from error
     if parquet_path:
         result.write.parquet(parquet_path)

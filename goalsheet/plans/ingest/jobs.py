@@ -2,7 +2,8 @@
 
 None changes its input. Given the same ``output_dir`` again, a job continues from the tables it
 stored there. Updated tables are stored under their input names, so the reports can read them by
-taking that folder as their data folder.
+taking that folder as their data folder. A plain load and an update of the same table cannot share
+a folder; ``consolidate_deliveries`` does both.
 """
 
 import logging
@@ -10,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalsheet.plans.ingest import details, history, loads, updates
+from goalsheet.plans.ingest import consolidation, details, history, loads, updates
 from goalsheet.sources.scratch import materialize, release
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import (
@@ -98,6 +99,26 @@ def merge_match_feed(
     return store.write(table, standing, overwrite=True, hidden={"withdrawals": withdrawals})
 
 
+def consolidate_deliveries(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the tables with all delivered files and the feed applied, and report on each season.
+
+    The output folder is a complete data folder for the match, league and team reports. Later runs
+    continue from it, and take in only the lines and messages that outrank what it holds.
+    """
+    store = TableStore(spark, output_dir)
+
+    def take_in(table: str, lines: str, feed: DataFrame | None = None) -> DataFrame:
+        inputs = (read_table(spark, data_dir, name) for name in (table, lines))
+        return consolidation.take_in(store, table, *inputs, feed)
+
+    # Matches come last, so that no reader meets one before its league and teams.
+    leagues, teams = take_in("leagues", "leagues_csv"), take_in("team", "team_csv")
+    matches = take_in("match_results", "match_csv", read_feed(spark, data_dir))
+    return consolidation.league_season_sources(matches, leagues, teams)
+
+
 def match_version_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: int | None = None
 ) -> DataFrame:

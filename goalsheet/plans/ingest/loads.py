@@ -41,7 +41,7 @@ def load_lines(lines: DataFrame, store: TableStore, table: str) -> DataFrame:
 
     The table is laid out like an input table, so the store's root can be used as a data folder.
     """
-    paths = table_path(store.root, table), _quarantine_path(store, table)
+    paths = store.plain_path(table), _quarantine_path(store, table)
     for path in paths:
         lines = lacking_in(lines, path, "line_id")
     parsed, columns = parse_once(lines, table), TABLES[table].names

@@ -27,6 +27,16 @@ class TableExistsError(FileExistsError):
     """A table would be replaced although overwriting was not requested."""
 
 
+class LayoutClashError(ValueError):
+    """A folder has, or would get, a table both as plain Parquet and as stored versions."""
+
+    def __init__(self, table: str):
+        super().__init__(
+            f"The plain table {table}.parquet and the stored table {table} would hide each other's"
+            " rows. Use two folders, or consolidate_deliveries to combine files and feed in one"
+        )
+
+
 class Version(NamedTuple):
     number: int
     folder: str
@@ -62,6 +72,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
+    def require_no_plain_table(self, name: str) -> None:
+        if filesystem.exists(self.spark, f"{self.path(name)}.parquet"):
+            raise LayoutClashError(self.path(name))
+
+    def plain_path(self, name: str) -> str:
+        """Where to write ``name`` as a plain Parquet table, unless it is stored in versions."""
+        if self.exists(name):
+            raise LayoutClashError(self.path(name))
+        return f"{self.path(name)}.parquet"
+
     def location(self, name: str) -> str:
         """The folder of the current version, which any Parquet reader can open."""
         current = self.latest(name)
@@ -77,6 +97,7 @@ class TableStore:
 
         ``options`` are those of ``write_version``.
         """
+        self.require_no_plain_table(name)
         current = self.latest(name)
         if current and not overwrite:
             raise TableExistsError(f"{self.path(name)} exists and overwriting was not requested")

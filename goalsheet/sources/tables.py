@@ -1,7 +1,8 @@
 """Input tables: a Parquet file or folder named ``<table>.parquet`` each, in a data folder.
 
 Where there is none, the current version of a stored table of that name is read. The output folder
-of a job that updates tables is thus a data folder for the reports.
+of a job that updates tables is thus a data folder for the reports. A folder with both is refused,
+since either might be out of date.
 """
 
 from pyspark.errors import AnalysisException
@@ -24,9 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = table_path(data_dir, name)
-    stored = None if exists(spark, path) else TableStore(spark, data_dir).latest(name)
-    return stored.folder if stored else path
+    store = TableStore(spark, data_dir)
+    if stored := store.latest(name):
+        store.require_no_plain_table(name)
+        return stored.folder
+    return table_path(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
