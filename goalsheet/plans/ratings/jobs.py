@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.functions.seasons import DEFAULT_SEASON
 from goalsheet.plans.ingest import updates
-from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, wins
+from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, title_race, wins
 from goalsheet.sources.scratch import materialize
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_feed, read_matches
@@ -77,6 +77,17 @@ def fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.fixture_forecasts(materialize(merged.standing))
 
 
+def season_title_odds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    season: str = title_race.OPEN_SEASON,
+    runs: int = title_race.RUNS,
+) -> DataFrame:
+    """Project each team's final points, and its chances of the title and of the most goals."""
+    return title_race.season_title_odds(read_matches(spark, data_dir), season, runs)
+
+
 def suspicious_results(
     spark: SparkSession, data_dir: str, *, min_surprise: float = plausibility.MIN_SURPRISE
 ) -> DataFrame:

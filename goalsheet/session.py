@@ -1,7 +1,9 @@
 """Spark session settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from wherever it was loaded.
+
+    A cluster gets the library by installation or ``--py-files`` instead.
+    """
+    environment = spark.sparkContext.environment
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_local(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number, except that a local session without one gets a partition per core."""
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
