@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given, extra ones included, and an empty table gives an
-empty result.
+but the last return the columns they were given, extra ones included. In every stage a very long
+text is processed whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +16,27 @@ from goalsheet.llm.simhash import drop_near_duplicates
 from goalsheet.llm.substrings import remove_repeated_passages
 from goalsheet.llm.tables import default_tokenizer_file, read_corpus_table
 from goalsheet.llm.tokens import token_pieces
-from goalsheet.sources.scratch import release
+from goalsheet.sources.scratch import release, scratch_ledger
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
-    Those are null texts, texts without a letter, and texts that many languages fit equally badly.
-    A document with a null ``lang`` teaches nothing but is judged like any other.
+    Those are null texts, texts without a letter, noise, scripts that were not learned, and texts
+    that three or more languages fit equally. The others get their predicted language as ``lang``,
+    the alphabetically first of two that tie. Repeated rows all go or all stay.
+
+    A document with a null ``lang`` teaches nothing but is judged like any other. If no document
+    has a language, nothing can be judged: all are kept unchanged, and a warning is logged.
     """
     return LanguageModel.train(docs).keep_identified(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies, once. Rows without an id all stay."""
+    """Keep the lowest id of each group of near copies, once. Rows without an id all stay.
+
+    Null and empty texts are copies of each other, so one of them all is left.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -39,8 +46,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     ``n_chars`` follows a shortened text, and a document that loses all its words is dropped. Any
     other row, such as one with a null id or text, is returned as it is.
     """
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    wrapped = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     cleaned = remove_repeated_passages(wrapped, min_words=13)
     untouched = F.col("n_removed") == 0
     values = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -53,7 +59,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 80% or more of the 5-word shingles of a benchmark item.
 
-    Rows that share an id go or stay together, and a null text contains nothing.
+    A shorter item must be there whole. Rows that share an id go or stay together, and a null text
+    contains nothing.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, shingle_words=5, threshold=0.8)
@@ -62,7 +69,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, a null text as empty, and place its pieces in sequences of 2048 ids.
 
-    Returns the pieces with their ``ids``, ready for ``assemble_sequences``.
+    Returns the pieces with their ``ids``, ready for ``assemble_sequences``. Repeated rows are each
+    packed, and pieces of equal length take their places in the order of a hash.
     """
     return pack_pieces(token_pieces(docs, default_tokenizer_file(), 2048), 2048)
 
@@ -77,9 +85,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads what the one before wrote as Parquet."""
+    """Apply the stages to ``documents``; each reads what the one before wrote as Parquet.
+
+    A stage's working tables and its input are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, store(stage(spark, docs, sf_dir))
-        release(before)
+        with scratch_ledger() as working_tables:
+            result = stage(spark, docs, sf_dir)
+        before, docs = docs, store(result)
+        release(before, *working_tables)
     return docs

@@ -1,7 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,7 @@ from goalsheet.sources.filesystem import TemporaryFolder
 _TABLES_PER_TIER = 8
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_ledgers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("ledgers", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +42,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(f"{folder.location}/rows", partitionBy=partition_by or None)
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder
+    for ledger in _ledgers.get():
+        ledger.append(stored)
     return stored
 
 
+@contextmanager
+def scratch_ledger() -> Iterator[list[DataFrame]]:
+    """A list of all that this thread materializes within a ``with`` block, to release it later."""
+    ledger = []
+    token = _ledgers.set((*_ledgers.get(), ledger))
+    try:
+        yield ledger
+    finally:
+        _ledgers.reset(token)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of ``materialize`` results that nothing will read again.
 
