@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import broadcast_if_small, per_batch, share_library, store, unused_name
+from goalsheet.llm.frames import broadcast_if_small, per_batch, store, unused_name
 from goalsheet.llm.markup import parse_page, without_furniture
 from goalsheet.llm.regions import article_blocks
 from goalsheet.llm.wrappers import Pattern, wrapper_of
+from goalsheet.session import share_library
 
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_PER_BATCH = 500

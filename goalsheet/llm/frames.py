@@ -1,18 +1,15 @@
 """DataFrame helpers that the corpus operators share."""
 
 import json
-import os
 from collections.abc import Callable, Sequence
 from itertools import accumulate
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-import goalsheet
 from goalsheet.llm.words import CHUNK_BYTES, return_free_memory
-from goalsheet.session import is_local, shuffle_partitions, temporary_settings
+from goalsheet.session import share_library, shuffle_partitions, temporary_settings
 from goalsheet.sources.scratch import materialize, release
 
 BROADCAST_BYTES = 64 * 2**20
@@ -33,18 +30,6 @@ _STORE_SETTINGS = {
 }
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this library from wherever it was loaded.
-
-    A cluster gets the library by installation or ``--py-files`` instead.
-    """
-    environment = spark.sparkContext.environment
-    root = str(Path(goalsheet.__file__).resolve().parents[1])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if is_local(spark) and root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and free the shuffle files at once: they can outweigh the corpus."""
     with temporary_settings(rows.sparkSession, _STORE_SETTINGS):

@@ -99,7 +99,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of one length
     are ranked by a hash, so the result does not depend on the partitioning. Repeated rows are each
     placed, and a piece with a null length is left out. All columns are kept, but for any named
-    ``sequence_id`` or ``offset``.
+    ``sequence_id`` or ``offset``, and an empty table gives no rows.
     """
     pieces = store(pieces.where(F.col("length").isNotNull()))
     histogram = dict(pieces.groupBy("length").count().collect())

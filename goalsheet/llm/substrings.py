@@ -21,14 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import (
-    per_batch,
-    share_library,
-    store,
-    text_bytes,
-    unused_name,
-    with_fields,
-)
+from goalsheet.llm.frames import per_batch, store, text_bytes, unused_name, with_fields
 from goalsheet.llm.records import Records, Shards, array_schema, records_of, select
 from goalsheet.llm.words import (
     chunks_of,
@@ -40,7 +33,7 @@ from goalsheet.llm.words import (
     split_words,
     word_keys,
 )
-from goalsheet.session import shuffle_partitions
+from goalsheet.session import share_library, shuffle_partitions
 from goalsheet.sources.scratch import release
 
 Span = tuple[int, int]

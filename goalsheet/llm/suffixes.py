@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import dealt, per_batch, share_library, store, unused_name, with_fields
+from goalsheet.llm.frames import dealt, per_batch, store, unused_name, with_fields
 from goalsheet.llm.splitters import SAMPLES_PER_RANGE, Splitters
 from goalsheet.llm.words import (
     GOLDEN_MULTIPLIER,
@@ -42,6 +42,7 @@ from goalsheet.llm.words import (
     struct_array,
     utf8,
 )
+from goalsheet.session import share_library
 from goalsheet.sources.scratch import release
 
 _BLOCK_BYTES = 2**17

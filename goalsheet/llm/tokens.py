@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from goalsheet.llm.frames import share_library
 from goalsheet.llm.words import (
     binary_array,
     chunks_of,
@@ -20,6 +19,7 @@ from goalsheet.llm.words import (
     positions_within,
     split_words,
 )
+from goalsheet.session import share_library
 
 _IDS = pa.list_(pa.uint32())
 _CACHE_BYTES = 40 * 2**20
@@ -93,8 +93,9 @@ def token_pieces(
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is
-    one piece with just ``end_id``. Repeated rows and null ids are passed through, and other columns
-    are ignored. ``tokenizer_file`` is a JSON file of the tokenizers library; executors are sent it.
+    one piece with just ``end_id``, and a very long one is encoded whole. Repeated rows and null ids
+    are passed through, other columns are ignored, and an empty table gives no rows.
+    ``tokenizer_file`` is a JSON file of the tokenizers library; executors are sent it.
     """
     if max_length < 1:
         raise ValueError("max_length must be 1 or more")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from goalsheet.llm import frames
 from goalsheet.llm.records import Shards, array_schema, records_of
 from goalsheet.llm.words import even_slices, split_words
-from goalsheet.session import temporary_settings
+from goalsheet.session import share_library, temporary_settings
 from tests.llm.corpus import words
 from tests.support import rows
 
@@ -49,7 +49,7 @@ def test_all_records_of_a_key_meet_in_its_shard_with_or_without_relays(spark, sh
         figures = [shard], [len(set(records["key"]))], [records["value"].sum()]
         return pa.table(figures, ["shard", "keys", "total"])
 
-    frames.share_library(spark)
+    share_library(spark)
     schema = array_schema({"key": "long", "value": "long"})
     sent = spark.range(0, 3000, 1, 4).mapInArrow(send, schema)
     received = shards.gather(sent, route).applyInArrow(summary, "shard long, keys long, total long")
