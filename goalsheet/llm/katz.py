@@ -40,10 +40,13 @@ MAX_DISCOUNTED = 5
 _EPSILON = float(np.finfo(float).eps)
 # A stored row of a shard's table holds whole contexts with about this many n-grams together.
 _BLOCK_NGRAMS = 256
-# Ids are mostly small numbers, which only an entropy coder stores compactly.
+# Ids are mostly small numbers, which only an entropy coder stores compactly. They are too many for
+# a Parquet dictionary, whose lookups would take most of the time of a write.
 _COMPACT_FILES = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
 }
 _SCORE_COLUMNS = ("doc_id", "trained", "n_tokens", "n_known", "base_score", "score")
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import numbered, share_library, store
+from goalsheet.llm.frames import numbered, store
 from goalsheet.llm.words import (
     binary_array,
     chunks_of,
@@ -24,8 +24,11 @@ from goalsheet.llm.words import (
     return_free_memory,
     split_words,
 )
+from goalsheet.session import share_library, shuffle_partitions
 from goalsheet.sources.scratch import release
 
+_HASHED_WORDS = 2**20
+
 _CHUNKS = (
     "doc_id array<long>, trained array<boolean>, sizes array<long>, codes binary,"
     " tokens array<string>, counts array<long>"
@@ -144,10 +147,13 @@ class Vocabulary:
         ``n_tokens`` are in the vocabulary, and ``base_score`` is its add-one log10 probability.
         """
         tokens = chunks.select("chunk", F.posexplode("tokens").alias("code", "token"))
-        known = store(tokens.join(self.table, "token").select("chunk", "code", "id"))
+        # Hashing a counted share of the vocabulary spares each task a sort of all its words.
+        tasks = shuffle_partitions(chunks.sparkSession) + self.unigrams.unknown_id // _HASHED_WORDS
+        ids = self.table.repartition(tasks, "token").hint("shuffle_hash")
+        known = store(tokens.join(ids, "token").select("chunk", "code", "id"))
         both = chunks.drop("tokens", "counts").groupBy("chunk").cogroup(known.groupBy("chunk"))
         unigrams = self.unigrams
-        encoded = both.applyInArrow(lambda chunk, ids: _encoded(unigrams, chunk, ids), _ENCODED)
+        encoded = both.applyInArrow(lambda chunk, own: _encoded(unigrams, chunk, own), _ENCODED)
         encoded = store(encoded.withColumn("document", F.monotonically_increasing_id()))
         release(known)
         return encoded
