@@ -13,7 +13,7 @@ The tables are partitioned by context (``ngrams.py``), so a shard computes the w
 its contexts from its own counts. The corpus goes through the shards twice:
 
 1. They report how many n-grams have each count, which gives the discounts, and their counts in the
-   few contexts that are shared between shards. Grouping and joins turn those into probabilities.
+   few contexts that are shared between shards. Those are added up in lanes of a shard's size.
 2. They build their tables from the lowest order upwards, store them, and score their tokens.
 """
 
@@ -23,6 +23,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ from goalsheet.sources.scratch import release
 # Counts above this one are trusted as they are.
 MAX_DISCOUNTED = 5
 
+# A mass lists the sum of the counts that are 0, 1, ..., ``MAX_DISCOUNTED + 1``, and of all others.
+_LEVELS = MAX_DISCOUNTED + 3
 _EPSILON = float(np.finfo(float).eps)
 # A stored row of a shard's table holds whole contexts with about this many n-grams together.
 _BLOCK_NGRAMS = 256
@@ -96,21 +99,84 @@ def _tagged(shard: Shard, order: int, columns: dict) -> pa.Table:
     return pa.table({name: np.full(rows, tag, np.int32) for name, tag in tags.items()} | columns)
 
 
-def _census(unigrams: Unigrams, shard: Shard) -> pa.Table:
-    """A row per n-gram of a shared context, and for the others the ``types`` with each count."""
+def _masses(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The mass of each of some consecutive runs of ``counts``."""
+    cells = np.repeat(np.arange(len(sizes)) * _LEVELS, sizes) + np.minimum(counts, _LEVELS - 1)
+    sums = np.bincount(cells, counts, len(sizes) * _LEVELS).astype(np.int64)
+    return list_array(np.full(len(sizes), _LEVELS), sums)
+
+
+def _summed(mass: str) -> Column:
+    return F.array(*(F.sum(F.col(mass)[level]) for level in range(_LEVELS))).alias(mass)
+
+
+def _lanes(own: Counts, cuts: dict[int, int]) -> dict:
+    """A row per shared context and lane, with the shard's counts of the words in that lane.
+
+    Words are dealt into as many lanes as there are splitters within the context's ``head``, its
+    ``back_1``. A ``slot`` and a ``position`` tell where the shard has the context and the n-gram.
+    """
+    places = np.flatnonzero(own.per_ngram(own.is_shared))
+    slots = np.repeat(np.flatnonzero(own.is_shared), own.sizes[own.is_shared])
+    *context, words = own.columns.values()
+    lanes = words[places].astype(np.int64)
+    for head, count in cuts.items():
+        lanes[context[0][places] == head] %= count
+    order = np.argsort(slots << 32 | lanes, kind="stable")
+    places, slots, lanes = places[order], slots[order], lanes[order]
+    firsts, sizes = runs_of(slots << 32 | lanes)
+    ids = np.column_stack([column[places[firsts]] for column in context]).astype(np.int64)
+    return {
+        "slot": slots[firsts],
+        "context": list_array(np.full(len(ids), len(context)), ids.ravel()),
+        "head": ids[:, 0],
+        "lane": lanes[firsts],
+        "position": list_array(sizes, places.astype(np.int32)),
+        "word": list_array(sizes, words[places]),
+        "count": list_array(sizes, own.counts[places]),
+    }
+
+
+def _census(shard: Shard) -> pa.Table:
+    """Per order, the mass of a shard's own n-grams and the ``_lanes`` of the others."""
     parts = []
     for order, own in shard.counts.items():
-        is_shared = own.per_ngram(own.is_shared)
-        shared = select(own.columns | {"count": own.counts}, is_shared)
-        shared["position"] = np.flatnonzero(is_shared).astype(np.int32)
-        shared["word_count"] = unigrams.count(shared["word"])
-        small = np.arange(MAX_DISCOUNTED + 2, dtype=np.int32)
-        types = np.bincount(own.counts[~is_shared], minlength=len(small))[small]
-        tally = {"count": small, "types": types}
-        parts += [_tagged(shard, order, shared), _tagged(shard, order, tally)]
+        alone = own.counts[~own.per_ngram(own.is_shared)]
+        parts.append(_tagged(shard, order, {"mass": _masses(alone, np.array([len(alone)]))}))
+        parts.append(_tagged(shard, order, _lanes(own, shard.cuts)))
     return pa.concat_tables(parts, promote_options="default")
 
 
+def _add_up_lane(unigrams: Unigrams, rows: pa.Table) -> pa.Table:
+    """Give the census rows of one lane the whole corpus's counts.
+
+    A lane holds each of its n-grams together with the shorter ones it ends in. A seen n-gram
+    ``is_owned`` by one row, whose ``mass`` has its count and ``shorter_mass`` that of its ending.
+    """
+    contexts, records = list(map(tuple, rows["context"].to_pylist())), records_of(rows)
+    numbers = {context: number for number, context in enumerate(dict.fromkeys(contexts))}
+    sizes, words = pc.list_value_length(rows["word"]).to_numpy(), records["word"]
+
+    def codes(some: Iterable[tuple]) -> np.ndarray:
+        own = np.repeat([numbers.get(context, -1) for context in some], sizes)
+        return own * unigrams.start_id + words
+
+    distinct, firsts, places = np.unique(codes(contexts), return_index=True, return_inverse=True)
+    totals = np.bincount(places, records["count"]).astype(np.int64)
+    endings = codes(context[:-1] for context in contexts)
+    shorter = np.where(endings < 0, unigrams.count(words), totals[distinct.searchsorted(endings)])
+    is_owned = np.zeros(len(words), bool)
+    is_owned[firsts] = totals > 0
+    columns = {
+        "count": list_array(sizes, totals[places]),
+        "is_owned": list_array(sizes, is_owned),
+        "mass": _masses(totals[places] * is_owned, sizes),
+        "shorter_mass": _masses(shorter * is_owned, sizes),
+    }
+    kept = ("shard", "order", "slot", "context", "word", "position")
+    return pa.table({name: rows[name] for name in kept} | columns)
+
+
 def _blocks(own: Counts, backoffs: np.ndarray) -> dict[str, pa.Array]:
     """The table of a shard's own contexts, each with its weight and its number of ``followers``."""
     is_stored = (own.counts > 0) & ~own.per_ngram(own.is_shared)
@@ -131,7 +197,7 @@ def _tables_and_scores(
 ) -> pa.Table:
     """A shard's tables, and under order 0 each document's part of the score.
 
-    ``shared`` has the ``probability`` of the n-grams that ``_census`` asked about.
+    ``shared`` has the whole counts, totals and weights of the contexts that ``_census`` listed.
     """
     parts = []
 
@@ -139,18 +205,20 @@ def _tables_and_scores(
         """The probability under this order of each longer n-gram, which ends in ``words``."""
         if order == 1:
             return unigrams.probability(words)
-        own = shard.counts[order]
-        shorter, is_seen = probabilities(order - 1, own.columns["word"]), own.counts > 0
-        kept = model.discounted(order, own.counts)
-        freed, covered = own.per_context(own.counts - kept), own.per_context(shorter * is_seen)
-        totals = own.per_context(own.counts) + (freed == 0)
+        own, told = shard.counts[order], shared.filter(shared["order"].to_numpy() == order)
+        counts, whole = own.counts.astype(np.int64), records_of(told)
+        counts[whole["position"]] = whole["count"]
+        shorter, is_seen = probabilities(order - 1, own.columns["word"]), counts > 0
+        kept = model.discounted(order, counts)
+        freed, covered = own.per_context(counts - kept), own.per_context(shorter * is_seen)
+        totals = own.per_context(counts) + (freed == 0)
         backoffs = (freed + (freed == 0)) / totals / np.maximum(1 - covered, _EPSILON)
+        slots = told["slot"].to_numpy()
+        totals[slots], backoffs[slots] = told["total"].to_numpy(), told["backoff"].to_numpy()
         parts.append(_tagged(shard, order, _blocks(own, backoffs)))
 
         found = own.per_ngram(backoffs) * shorter
         np.divide(kept, own.per_ngram(totals), out=found, where=is_seen)
-        told = shared.filter(shared["order"].to_numpy() == order)
-        found[told["position"].to_numpy()] = told["probability"].to_numpy()
         return found[own.of_longer]
 
     scores = np.log10(probabilities(model.order, shard.tokens["word"]))
@@ -177,27 +245,22 @@ def _unfolded(
         yield pa.record_batch(rows | {"count": counts, "probability": kept / rows["total"]})
 
 
-def _shared_tables(
-    model: KatzParameters, order: int, counts: DataFrame, shorter: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """Store the n-grams and the contexts of one order that are shared between shards."""
-    context, count, kept = context_columns(order), F.col("count"), model.discounted_column(order)
-    if shorter is None:
-        unigram = F.greatest("word_count", F.lit(1)) / (model.train_tokens + 1)
-        counts = counts.withColumn("shorter", unigram)
-    else:
-        ending = [*context[:-1], "word"]
-        counts = counts.join(shorter.select(*ending, F.col("probability").alias("shorter")), ending)
-    freed, covered = F.sum(count - kept), F.sum(F.when(count > 0, F.col("shorter")).otherwise(0))
+def _shared_weights(model: KatzParameters, masses: DataFrame) -> DataFrame:
+    """The ``total`` and ``backoff`` of each shared ``context``, from its two masses."""
+    length, levels = F.size("context"), range(_LEVELS)
+    by_order = [[1.0] * _LEVELS, *([*own, 1.0] for own in model.discounts)]
+    discounts = literal_array(by_order, "array<double>")
+    freed = sum((1 - discounts[length][n]) * F.col("mass")[n] for n in levels)
+    covered = sum(discounts[length - 1][n] * F.col("shorter_mass")[n] for n in levels)
     reserved = (freed == 0).cast("long")
-    total = F.sum(count) + reserved
-    backoff = (freed + reserved) / total / F.greatest(1 - covered, F.lit(_EPSILON))
-    contexts = store(counts.groupBy(*context).agg(total.alias("total"), backoff.alias("backoff")))
-    backed_off = F.col("backoff") * F.col("shorter")
-    probability = F.when(count > 0, kept / F.col("total")).otherwise(backed_off)
-    ngrams = counts.join(broadcast_if_small(contexts, 64), context)
-    ngrams = ngrams.select(*context, "word", "count", probability.alias("probability"))
-    return store(ngrams), contexts
+    contexts = masses.withColumn("total", sum(F.col("mass")[n] for n in levels) + reserved)
+
+    shorter = contexts.select("context", "total").toDF("shorter", "shorter_total")
+    contexts = contexts.withColumn("shorter", F.slice("context", 1, length - 1))
+    uncovered = 1 - covered / F.coalesce("shorter_total", F.lit(model.train_tokens + 1))
+    backoff = (freed + reserved) / F.col("total") / F.greatest(uncovered, F.lit(_EPSILON))
+    contexts = contexts.join(shorter, "shorter", "left")
+    return contexts.select("context", "total", backoff.alias("backoff"))
 
 
 def _with_scores(encoded: DataFrame, terms: DataFrame) -> DataFrame:
@@ -288,39 +351,51 @@ class _Training:
     def _id_columns(self, names: Iterable[str], form: str = "{}") -> str:
         return "".join(f"{name} {form.format(self._ngrams.id_type)}, " for name in names)
 
-    def _parameters(self, census: DataFrame, counts: dict[int, DataFrame]) -> KatzParameters:
-        tallies = [census.select("order", "count", "types").dropna()]
-        tallies += [own.select(F.lit(order), "count", F.lit(1)) for order, own in counts.items()]
-        small = reduce(DataFrame.union, tallies).where(F.col("count") <= MAX_DISCOUNTED + 1)
-        types = {order: np.zeros(MAX_DISCOUNTED + 2, np.int64) for order in self._orders}
-        for order, count, found in small.groupBy("order", "count").sum("types").collect():
-            types[order][count] = found
-        unigrams, discounts = self._ngrams.unigrams, map(good_turing_discounts, types.values())
-        return KatzParameters(unigrams.total, unigrams.unknown_id, list(discounts))
+    def _parameters(self, census: DataFrame, masses: DataFrame) -> KatzParameters:
+        both = census.select("order", "mass").union(masses.select(F.size("context") + 1, "mass"))
+        of_order = dict(both.groupBy("order").agg(_summed("mass")).collect())
+        counts, unigrams = np.maximum(np.arange(_LEVELS), 1), self._ngrams.unigrams
+        discounts = [good_turing_discounts(of_order.get(n, 0) // counts) for n in self._orders]
+        return KatzParameters(unigrams.total, unigrams.unknown_id, discounts)
+
+    def _add_shared_tables(
+        self, parameters: KatzParameters, contexts: DataFrame, lanes: DataFrame
+    ) -> None:
+        context = F.col("context").cast(f"array<{self._ngrams.id_type}>")
+        for order in self._orders:
+            names, has_order = context_columns(order), F.size("context") == order - 1
+            ids = [context[at].alias(name) for at, name in enumerate(names)]
+            ngrams = F.inline(F.arrays_zip("word", "count", "is_owned"))
+            ngrams = lanes.where(has_order).select(*ids, "total", ngrams).where("is_owned")
+            share = (parameters.discounted_column(order) / F.col("total")).alias("probability")
+            self.tables[f"ngrams_{order}"] = ngrams.select(*names, "word", "count", share)
+            weights = contexts.where(has_order).select(*ids, "total", "backoff")
+            self.tables[f"contexts_{order}"] = weights
 
     def settle_shared_contexts(self) -> tuple[KatzParameters, DataFrame]:
-        """The discounts, and for each shard the probabilities in its shared contexts."""
-        schema = (
-            f"shard int, order int, {self._id_columns(self._ngrams.columns)}"
-            "count int, position int, word_count long, types long"
+        """The discounts, and for each shard the whole corpus's figures of its shared contexts."""
+        columns = (
+            "shard int, order int, slot long, context array<long>, position array<int>,"
+            f" word array<{self._ngrams.id_type}>, mass array<long>"
         )
-        parts = self._corpus.apply(partial(_census, self._ngrams.unigrams), schema)
-        census, asked, counts = _union(parts), {}, {}
-        for order in self._orders:
-            asked[order] = census.where((F.col("order") == order) & F.col("types").isNull())
-            ngrams = asked[order].groupBy(*context_columns(order), "word", "word_count")
-            counts[order] = store(ngrams.agg(F.sum("count").alias("count")))
-        parameters, ngrams, answers = self._parameters(census, counts), None, []
-        for order in self._orders:
-            ngrams, contexts = _shared_tables(parameters, order, counts[order], ngrams)
-            self.scratch += [ngrams, contexts]
-            self.tables[f"ngrams_{order}"] = ngrams.where(F.col("count") > 0)
-            self.tables[f"contexts_{order}"] = contexts
-            told = asked[order].join(ngrams, [*context_columns(order), "word"])
-            answers.append(told.select("shard", "order", "position", "probability"))
-        answers = store(_union(answers))
-        release(*parts, *counts.values())
-        return parameters, answers
+        parts = self._corpus.apply(_census, f"{columns}, count array<int>, head long, lane long")
+        census, unigrams = _union(parts), self._ngrams.unigrams
+        added = census.dropna(subset="lane").groupBy("head", "lane")
+        added = added.applyInArrow(
+            lambda rows: _add_up_lane(unigrams, rows),
+            f"{columns}, count array<long>, is_owned array<boolean>, shorter_mass array<long>",
+        )
+        added = store(added)
+        masses = store(added.groupBy("context").agg(_summed("mass"), _summed("shorter_mass")))
+        parameters = self._parameters(census, masses)
+        contexts = store(_shared_weights(parameters, masses))
+        release(*parts, masses)
+
+        lanes = added.join(broadcast_if_small(contexts, 128), "context")
+        self._add_shared_tables(parameters, contexts, lanes)
+        self.scratch += [contexts, added]
+        told = ("shard", "order", "slot", "total", "backoff", "position", "count")
+        return parameters, lanes.select(*told)
 
     def build_and_score(self, parameters: KatzParameters, answers: DataFrame) -> DataFrame:
         """Complete the tables, and return the terms of each document's score."""
@@ -381,6 +456,6 @@ def train_and_score(
         training = _Training(encoded, Ngrams(order, unigrams), shard_tokens, passes)
         parameters, answers = training.settle_shared_contexts()
         scores = _with_scores(encoded, training.build_and_score(parameters, answers))
-    release(encoded, answers)
+    release(encoded)
     scratch = (vocabulary.table, *training.scratch)
     return KatzModel(parameters, vocabulary, training.tables, scratch), scores

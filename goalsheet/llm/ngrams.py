@@ -1,13 +1,14 @@
 """The n-grams of an encoded corpus, range-partitioned by their context.
 
 An n-gram is a token's ``word`` with the ids ``back_1``, ``back_2`` and so on before it, padded with
-start marks. Shards are ranges of (``back_1``, ``back_2``, ..., ``word``, document), so a shard holds
+start marks. Shards are ranges of (``back_1``, ``back_2``, ..., ``word``, document), so each holds
 a context together with all longer ones that end in it, and all shards have about the same number
 of tokens however common a word or phrase is. Only the contexts that a splitter falls into are
 *shared* between shards; a shard has at most two of each length.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -90,11 +91,15 @@ class Counts(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """A shard's ``tokens``, and their ``counts`` for each order from 2 upwards."""
+    """A shard's ``tokens``, and their ``counts`` for each order from 2 upwards.
+
+    ``cuts`` tells for each ``back_1`` that it shares how many splitters fall into that context.
+    """
 
     number: int
     tokens: Records
     counts: dict[int, Counts]
+    cuts: dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -193,7 +198,9 @@ class _Pass:
             columns = {name: columns[name] for name in (*context_columns(order), "word")}
             counts[order] = Counts.of(columns, weights, bounds)
             columns, weights = counts[order][:2]
-        return Shard(number, tokens, dict(reversed(counts.items())))
+        tops, heads = self._bounds(self.splitters.value.keys)["back_1"], bounds["back_1"].tolist()
+        cuts = {head: bisect_right(tops, head) - bisect_left(tops, head) for head in heads}
+        return Shard(number, tokens, dict(reversed(counts.items())), cuts)
 
     def apply(
         self, encoded: DataFrame, function: Callable, schema: str, beside: DataFrame | None
