@@ -22,13 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from goalsheet.llm.frames import (
-    join_frequent_first,
-    literal_array,
-    share_library,
-    store,
-    unused_name,
-)
+from goalsheet.llm.frames import join_frequent_first, literal_array, store, unused_name
 from goalsheet.llm.tokens import WordCache
 from goalsheet.llm.words import (
     as_bytes,
@@ -41,6 +35,7 @@ from goalsheet.llm.words import (
     struct_array,
     utf8,
 )
+from goalsheet.session import share_library
 from goalsheet.sources.scratch import release
 
 _IDS = pa.list_(pa.int32())
@@ -89,6 +84,11 @@ def _spaced_words(texts: pa.Array, may_cut: bool) -> tuple[pa.Array, np.ndarray]
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _spans_words(entry: bytes) -> bool:
+    """Whether ``_spaced_words`` could cut a text inside this token."""
+    return b" " in entry[1:] and len(_spaced_words(pa.array([entry + b"."]), True)[0]) > 1
+
+
 def _distinct(rows: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """How many distinct values each of ``count`` rows has, those values, and how often."""
     bits = int(values.max(initial=0)).bit_length()
@@ -146,7 +146,7 @@ class _Aligner:
             for may_cut in (False, True)
         )
         # If no token reaches from one word into the next, each distinct word is encoded only once.
-        self._may_cut = not any(b" " in own.lstrip() for own in entries[0] + entries[1]) and all(
+        self._may_cut = not any(map(_spans_words, entries[0] + entries[1])) and all(
             whole.field(side).flatten().equals(by_word.field(side).flatten()) for side in "ab"
         )
 
