@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from goalsheet.llm.frames import broadcast_if_small, per_batch, share_library, store
+from goalsheet.llm.frames import broadcast_if_small, per_batch, store, unused_name
 from goalsheet.llm.words import as_bytes
 from goalsheet.operators.graph import connected_components
 from goalsheet.operators.joins import lookup
-from goalsheet.session import shuffle_partitions
+from goalsheet.session import share_library, shuffle_partitions
 from goalsheet.sources.scratch import release
 
 _HASH_SEED = 42
@@ -182,7 +182,8 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint 0 and form a group like any other. Repeated rows are
     returned each time. A row without ``doc_id`` links nothing: it gets the group of an equal
-    fingerprint, or null. Other columns are ignored.
+    fingerprint, or null. A very long text is hashed whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     values = fingerprint("text", shingle_words).alias("fingerprint")
     return fingerprint_groups(store(documents.select("doc_id", values)), max_distance)
@@ -191,9 +192,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep one row, that with the lowest id, of each of the ``near_duplicate_groups``.
 
-    All columns are kept, and so are rows without a ``doc_id``.
+    All columns are kept, and so are rows without a ``doc_id``. All null and empty texts are one
+    group and leave one row. Only the ids that go or repeat are joined, so the texts are not
+    shuffled while those fit a broadcast.
     """
-    groups = near_duplicate_groups(documents, **options)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(first, "doc_id", "semi").dropDuplicates(["doc_id"])
-    return documents.where(F.col("doc_id").isNull()).unionByName(kept)
+    groups = near_duplicate_groups(documents, **options).dropna(subset="doc_id")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    special = store(ids.where(~F.col("is_first") | (F.col("rows") > 1)))
+    name = unused_name(documents, "special_id")
+
+    def among(some: DataFrame, how: str) -> DataFrame:
+        some = broadcast_if_small(some.select(F.col("doc_id").alias(name)))
+        return documents.join(some, F.col("doc_id") == F.col(name), how)
+
+    kept, repeated = among(special, "anti"), special.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(among(repeated, "semi").dropDuplicates(["doc_id"]))

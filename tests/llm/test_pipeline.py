@@ -1,11 +1,16 @@
+import random
+import string
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from goalsheet.cli import run_jobs
 from goalsheet.llm import jobs
 from goalsheet.registry import jobs_of
-from goalsheet.sources.scratch import materialize
-from tests.llm.corpus import prose, stored_rows, with_clashing_columns
+from goalsheet.sources.scratch import materialize, shared_folder
+from tests.llm.corpus import assert_extras_kept, prose, stored_rows, with_clashing_columns
 from tests.support import rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -20,6 +25,7 @@ def table(spark, texts):
 def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     item = max((row["text"] for row in stored_rows(sample_dir, "benchmark")), key=len)
     original, passage, own = prose(1, 3000), prose(2, 60), prose(3, 100)
+    long = prose(6, 60_000)
     texts = {
         1: original,
         2: "404 404 !!!",
@@ -29,7 +35,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
         6: f"{passage} {prose(4, 100)}",
         7: f"{own}\n{passage}",
         8: passage,
-        9: f"{prose(5, 500)} {item}",
+        9: f"{prose(5, 60_000)} {item}",
+        10: f"{long} {passage}",
     }
     docs, kept = table(spark, texts.items()), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -38,13 +45,42 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
         assert name == "packing" or docs.dtypes == before.dtypes
 
     assert kept == {
-        "language_id": [1, 4, 5, 6, 7, 8, 9],
-        "simhash_dedup": [1, 6, 7, 8, 9],
-        "substring_dedup": [1, 6, 7, 9],
-        "decontamination": [1, 6, 7],
-        "packing": [1, 6, 7],
+        "language_id": [1, 4, 5, 6, 7, 8, 9, 10],
+        "simhash_dedup": [1, 6, 7, 8, 9, 10],
+        "substring_dedup": [1, 6, 7, 9, 10],
+        "decontamination": [1, 6, 7, 10],
+        "packing": [1, 6, 7, 10],
     }
+    assert rows(before.where("doc_id = 10"), "text") == [(long,)]
+    assert docs.where("doc_id = 10").agg(F.sum("length")).first()[0] > 60_000
     assert rows(before, "doc_id", "text", "n_chars", "n_words")[2] == (7, own, len(own), "extra")
+    assert_extras_kept(before)
+
+
+def test_noise_and_unlearned_scripts_go_and_clean_documents_get_their_language(spark, larger_dir):
+    def noise(letters, length):
+        return "".join(random.Random(length).choices(letters + " " * (len(letters) // 5), k=length))
+
+    # Made-up texts: random keys, Russian, Chinese and Greek.
+    planted = [noise(string.ascii_lowercase, length) for length in (300, 2000, 20_000)]
+    planted += [noise(string.ascii_letters + string.digits + "+/", 1000), noise("qwxzjkv", 500)]
+    planted += [text * 10 for text in ("Вчера шёл дождь. ", "昨天下雨了。", "Χθες έβρεχε πολύ. ")]
+    sample = spark.read.parquet(f"{larger_dir}/documents.parquet").select("doc_id", "text", "lang")
+    unlabelled = [(-1 - number, text, None) for number, text in enumerate(planted)]
+    docs = sample.withColumn("lang", F.when(F.col("doc_id") % 4 > 0, F.col("lang")))
+    docs = docs.union(spark.createDataFrame(unlabelled, sample.schema))
+
+    kept = dict(rows(corpus_pipeline.language_id(spark, docs, larger_dir), "doc_id", "lang"))
+
+    truth = dict(rows(sample, "doc_id", "lang"))
+    assert kept.keys() <= truth.keys()
+    assert len(kept.items() & truth.items()) >= 0.99 * len(truth)
+
+
+def test_a_corpus_without_any_language_label_is_kept_whole(spark, sample_dir, caplog):
+    docs = table(spark, [(1, prose(1, 50)), (2, None)]).replace("en", None, "lang")
+    assert rows(corpus_pipeline.language_id(spark, docs, sample_dir)) == rows(docs)
+    assert "No language was learned" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -64,10 +100,12 @@ def test_a_stage_takes_nulls_repeated_rows_and_empty_tables(spark, sample_dir, n
     assert STAGES[name](spark, table(spark, []), sample_dir).collect() == []
 
 
-def test_a_run_packs_most_of_the_sample_but_no_text_twice(spark, sample_dir):
+def test_a_run_packs_most_texts_once_and_leaves_only_its_result(spark, sample_dir):
+    earlier = set(Path(shared_folder(spark)).iterdir())
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     packed = {doc_id for (doc_id,) in rows(corpus_pipeline.run(spark, sample_dir), "doc_id")}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.8 * len(texts)
+    assert len(set(Path(shared_folder(spark)).iterdir()) - earlier) == 1
 
 
 def test_the_jobs_have_a_command_line(spark, sample_dir, output_dir):
