@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from goalsheet.llm.frames import broadcast_if_small, join_frequent_first, literal_array, store
 from goalsheet.llm.ngrams import Counts, Ngrams, Shard, ShardedCorpus, context_columns
-from goalsheet.llm.records import records_of, select
+from goalsheet.llm.records import Records, Shards, array_schema, records_of, select
 from goalsheet.llm.vocabulary import Unigrams, Vocabulary, tokenised_chunks
-from goalsheet.llm.words import list_array, offsets_of, runs_of
+from goalsheet.llm.words import list_array, offsets_of, runs_of, sequence_keys
 from goalsheet.session import temporary_settings
 from goalsheet.sources.scratch import release
 
@@ -263,8 +263,31 @@ def _shared_weights(model: KatzParameters, masses: DataFrame) -> DataFrame:
     return contexts.select("context", "total", backoff.alias("backoff"))
 
 
-def _with_scores(encoded: DataFrame, terms: DataFrame) -> DataFrame:
-    sums = terms.groupBy("document").agg(F.sum("score").alias("score"))
+def _per_document(terms: Records) -> Records:
+    encoded = pa.array(terms["document"]).dictionary_encode()
+    sums = np.bincount(encoded.indices.to_numpy(), terms["score"])
+    return {"document": encoded.dictionary.to_numpy(), "score": sums}
+
+
+def _document_scores(terms: DataFrame, shards: Shards) -> DataFrame:
+    """Add up arrays of the terms of scores. A large corpus has nearly one term per token."""
+
+    def route(some: Records) -> np.ndarray:
+        return sequence_keys([some["document"]]) % shards.count
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in map(_per_document, map(records_of, batches)):
+            yield from shards.scatter(sums, route(sums)).to_batches()
+
+    def finish(rows: pa.Table) -> pa.Table:
+        return pa.table(_per_document(records_of(rows)))
+
+    sent = terms.mapInArrow(send, array_schema({"document": "long", "score": "double"}))
+    gathered = shards.gather(sent, route, _per_document)
+    return gathered.applyInArrow(finish, "document long, score double")
+
+
+def _with_scores(encoded: DataFrame, sums: DataFrame) -> DataFrame:
     return store(encoded.join(sums, "document").select(*_SCORE_COLUMNS))
 
 
@@ -304,8 +327,8 @@ class KatzModel:
         order, scratch = self.parameters.order, [encoded]
         tokens = Ngrams(order, self.vocabulary.unigrams).rows(encoded)
         factors = reduce(DataFrame.union, self._factors(order, tokens, scratch))
-        terms = factors.toDF("document", "factor").withColumn("score", F.log10("factor"))
-        scores = _with_scores(encoded, terms)
+        factors = factors.toDF("document", "factor").groupBy("document")
+        scores = _with_scores(encoded, factors.agg(F.sum(F.log10("factor")).alias("score")))
         release(*scratch)
         return scores
 
@@ -398,7 +421,7 @@ class _Training:
         return parameters, lanes.select(*told)
 
     def build_and_score(self, parameters: KatzParameters, answers: DataFrame) -> DataFrame:
-        """Complete the tables, and return the terms of each document's score."""
+        """Complete the tables, and return each document's score."""
         schema = (
             f"shard int, order int, {self._id_columns(self._ngrams.columns, 'array<{}>')}"
             "followers array<int>, backoff array<double>, count array<int>,"
@@ -419,7 +442,8 @@ class _Training:
             for name in (f"ngrams_{order}", f"contexts_{order}"):
                 shared = self.tables[name]
                 self.tables[name] = shared.union(rows.select(*shared.columns).dropna())
-        return built.where(F.col("order") == 0).select(F.inline(F.arrays_zip("document", "score")))
+        terms = built.where(F.col("order") == 0).select("document", "score")
+        return _document_scores(terms, Shards(self._corpus.count))
 
 
 def train_and_score(

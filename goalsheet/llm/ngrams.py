@@ -221,7 +221,7 @@ class _Pass:
 
 
 class ShardedCorpus:
-    """Calls functions with the shards of an encoded corpus, each of about ``shard_tokens``.
+    """Calls functions with the ``count`` shards of an encoded corpus, each of about ``shard_tokens``.
 
     A large corpus is shuffled in several ``passes``, so that only a part of it is on disk twice.
     """
@@ -232,7 +232,7 @@ class ShardedCorpus:
         sample = self._encoded.mapInArrow(partial(ngrams.sample, step / shard_tokens), "key binary")
         splitters = Splitters.from_sample(sample, step, ngrams.key_type.itemsize)
         shared = encoded.sparkSession.sparkContext.broadcast(splitters)
-        runs = splitters.passes(passes)
+        self.count, runs = len(splitters.keys) + 1, splitters.passes(passes)
         self._passes = [_Pass(ngrams, shared, numbers, Shards(len(numbers))) for numbers in runs]
 
     def apply(
