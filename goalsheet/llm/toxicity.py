@@ -4,8 +4,12 @@ Following Wang and Manning (2012), a feature says whether a text has an n-gram,
 how much more often toxic texts have it than others. Logistic regression on these features trusts
 the naive Bayes evidence unless the labels say otherwise. Only n-grams whose link with the label is
 beyond chance are used, so the length of a clean text does not add up to a toxic score.
+
+Toxic texts are rare and missing one costs most, so the two labels weigh the same in the fit. A
+score is thus the probability at even prior odds, whatever share of the labelled texts is toxic.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from goalsheet.llm.frames import broadcast_if_small, per_batch, share_library, store
+from goalsheet.llm.frames import broadcast_if_small, per_batch, store
 from goalsheet.llm.simhash import fingerprint, fingerprint_groups
 from goalsheet.llm.words import GOLDEN_MULTIPLIER, as_bytes, even_slices, offsets_of, runs_of
+from goalsheet.session import share_library
 from goalsheet.sources.scratch import release
 
+log = logging.getLogger(__name__)
+
 NGRAM_LENGTHS = range(3, 7)
 
 _BUCKET_BITS = 22
@@ -32,7 +39,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _EVERY_TEXT = _BUCKETS
 _SLICE_BYTES = 2**17
 _STRETCH_CHARS = 2**18
-_MIN_FEATURES = 32
+# The fit ends when its loss changes by less than this share.
+_TOLERANCE = 1e-4
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,10 +134,7 @@ def _evidence(clean_texts: float, toxic_texts: float) -> Column:
 def _log_count_ratios(
     counts: DataFrame, clean_texts: float, toxic_texts: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """All buckets whose link with the label is beyond chance, and the log-count ratio of each.
-
-    If they are fewer than ``_MIN_FEATURES``, the next best ones make up that number.
-    """
+    """All buckets whose link with the label is beyond chance, and the log-count ratio of each."""
     counts = counts.where(F.col("bucket") != _EVERY_TEXT)
     smoothed = [F.sum(F.col(label) + 1) for label in ("clean", "toxic")]
     buckets, all_clean, all_toxic = counts.agg(F.count("*"), *smoothed).first()
@@ -140,8 +145,6 @@ def _log_count_ratios(
     rated = counts.select("bucket", ratio.alias("ratio"), evidence)
     # Among n unrelated features, the largest G is about 2 ln n.
     best = rated.where(F.col("evidence") > 2 * math.log(buckets)).toArrow().sort_by("bucket")
-    if best.num_rows < _MIN_FEATURES:
-        best = rated.orderBy(F.desc("evidence"), "bucket").limit(_MIN_FEATURES).toArrow()
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
@@ -182,6 +185,30 @@ def _scaled(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
     return examples.mapInArrow(partial(_sparse_vectors, ratios), schema)
 
 
+class ConvergenceError(RuntimeError):
+    """The fit did not settle within the iterations it was allowed."""
+
+
+def _fit(
+    examples: DataFrame, clean: float, toxic: float, penalty: float, max_iterations: int
+) -> tuple[np.ndarray, float]:
+    """The coefficients and the intercept when either label has half of all the weight."""
+    of_label = F.when(F.col("label") == 1, toxic).otherwise(clean)
+    balanced = examples.withColumn("weight", F.col("weight") * (clean + toxic) / (2 * of_label))
+    fitted = LogisticRegression(
+        weightCol="weight",
+        regParam=penalty / (clean + toxic),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
+    ).fit(balanced)
+    iterations = fitted.summary.totalIterations
+    if iterations >= max_iterations:
+        raise ConvergenceError(f"No convergence in {iterations} iterations; allow more of them")
+    log.info("Fitted %d n-grams in %d iterations", fitted.numFeatures, iterations)
+    return fitted.coefficients.toArray(), fitted.intercept
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hash ``buckets`` of the n-grams in use, the weight of each, and the intercept."""
@@ -191,17 +218,21 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def train(cls, labelled: DataFrame, *, penalty: float = 4.0) -> "ToxicityModel":
+    def train(
+        cls, labelled: DataFrame, *, penalty: float = 4.0, max_iterations: int = 1000
+    ) -> "ToxicityModel":
         """Learn from all rows of ``text`` and ``toxic``; ``penalty`` weighs the squared weights.
 
+        The fit runs until it converges, and raises ``ConvergenceError`` after ``max_iterations``.
+
         Rows with a null label are ignored, any label but 0 is toxic, and a null text is empty.
-        A repeated text counts once per label, or all its n-grams would pass for evidence. So does a
-        group of near copies by SimHash: all its texts are learned from, at a weight of 1 together.
-        Without examples of both kinds, every text gets the add-one share of toxic examples.
+        Copies and near copies by SimHash are all learned from, at a weight of 1 together per label,
+        or all their n-grams would pass for evidence. If no n-gram tells the labels apart, every
+        text gets the add-one share of toxic examples, and without any example the score 0.
         """
         share_library(labelled.sparkSession)
         label = F.col("toxic").cast("boolean").cast("int").alias("label")
-        texts = labelled.select("text", label).dropna(subset="label").distinct()
+        texts = labelled.select("text", label).dropna(subset="label")
         texts = store(texts.withColumn("fingerprint", fingerprint("text")))
         copies = _copy_weights(texts)
         labelled = texts.join(broadcast_if_small(copies), ["fingerprint", "label"], "left")
@@ -216,15 +247,14 @@ class ToxicityModel:
         release(counts)
         if not len(buckets):
             release(texts, copies)
-            return cls(buckets, ratios, math.log((toxic + 1) / (clean + 1)))
+            odds = math.log((toxic + 1) / (clean + 1)) if clean or toxic else -math.inf
+            return cls(buckets, ratios, odds)
 
         examples = store(_examples(labelled, buckets))
-        regression = LogisticRegression(
-            regParam=penalty / (clean + toxic), standardization=False, maxIter=30, tol=1e-5
-        )
-        fitted = regression.setWeightCol("weight").fit(_scaled(examples, ratios))
-        release(texts, copies, examples)
-        return cls(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+        release(texts, copies)
+        scales, intercept = _fit(_scaled(examples, ratios), clean, toxic, penalty, max_iterations)
+        release(examples)
+        return cls(buckets, scales * ratios, intercept)
 
     def probability(self, text: Column | str) -> Column:
         """How likely a whole text is toxic. A null or empty one gets the intercept's score."""
@@ -239,6 +269,9 @@ class ToxicityModel:
         return per_batch(of_batch, "double")(text)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Every row with ``score`` and ``predicted`` (1 from 0.5), replacing such columns."""
+        """Every row with ``score`` and ``predicted`` (1 from 0.5), replacing such columns.
+
+        A very long text is scored whole, repeated rows each time, and an empty table gives no rows.
+        """
         scored = documents.withColumn("score", self.probability("text"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,6 +1,8 @@
 import math
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.llm import jobs, toxicity
 from goalsheet.llm.tables import in_fold
-from goalsheet.llm.toxicity import ToxicityModel
+from goalsheet.llm.toxicity import ConvergenceError, ToxicityModel
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_kept,
@@ -48,6 +50,56 @@ def model(spark):
     return train(spark, labelled_texts())
 
 
+def plain_ngrams(text):
+    """The buckets of a text's n-grams, hashed a character at a time."""
+    padded, found = [max(ord(sign), 32) for sign in f" {(text or '').lower()} "], set()
+    for start in range(len(padded)):
+        value = 0
+        for length, code in enumerate(padded[start : start + 6], 1):
+            value = (value + code) * 0x9E3779B97F4A7C15 % 2**64
+            if length >= 3:
+                found.add(value >> 42)
+    return found
+
+
+def plain_scores(labelled, texts, penalty=4.0):
+    """Select, scale and fit by Newton's method, for labelled texts without near copies."""
+    sets, labels = zip(*((plain_ngrams(t), label) for t, label in labelled if label is not None))
+    labels, buckets = np.array(labels), np.array(sorted(set().union(*sets)))
+    counts = Counter((bucket, label) for own, label in zip(sets, labels.tolist()) for bucket in own)
+    having = np.array([[counts[bucket, label] for label in (0, 1)] for bucket in buckets.tolist()])
+    totals = np.bincount(labels)
+    seen = np.stack([having, totals - having], axis=1)
+    expected = seen.sum(axis=2, keepdims=True) * totals / len(labels)
+    evidence = 2 * (seen * np.log((seen + 1e-12) / (expected + 1e-12))).sum(axis=(1, 2))
+    is_used, shares = evidence > 2 * math.log(len(buckets)), (having + 1) / (having + 1).sum(axis=0)
+    ratios = dict(zip(buckets[is_used].tolist(), np.log(shares[is_used, 1] / shares[is_used, 0])))
+
+    def features(some):
+        return np.array([[*(r * (n in own) for n, r in ratios.items()), 1] for own in some])
+
+    x, weights = features(sets), len(labels) / (2 * totals[labels])
+    fit, penalties = np.zeros(len(ratios) + 1), np.diag([penalty] * len(ratios) + [0])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-x @ fit))
+        slope = x.T @ (weights * (chances - labels)) + penalties @ fit
+        fit -= np.linalg.solve(x.T * (weights * chances * (1 - chances)) @ x + penalties, slope)
+    return 1 / (1 + np.exp(-features(map(plain_ngrams, texts)) @ fit))
+
+
+def test_scores_are_those_of_a_plain_fit(spark, model):
+    texts = [*ODD_TEXTS, "blar", "snivel", "umble", "puss w1", "w1 w2", *INSULTS, prose(5, 200)]
+    found = [score for _, score in rows(model.score(documents(spark, texts)), "doc_id", "score")]
+    assert found == pytest.approx(plain_scores(labelled_texts(), texts), abs=0.005)
+
+
+def test_a_fit_that_is_cut_short_is_refused(spark):
+    table = [(n % 2, 1.0, [n % 3, 3 + n % 4]) for n in range(11)]
+    examples = spark.createDataFrame(table, "label int, weight double, present array<int>")
+    with pytest.raises(ConvergenceError, match="in 2 iterations"):
+        toxicity._fit(toxicity._scaled(examples, np.arange(1.0, 8)), 6, 5, 0.1, max_iterations=2)
+
+
 def test_each_text_counts_once_per_distinct_ngram():
     batch = pa.record_batch({"text": ["aaaa", "AAAA", "b", None], "label": [0, 1, 1, 0]})
     (counts,) = toxicity._count_texts([batch.append_column("weight", pa.array([1.0] * 4))])
@@ -108,11 +160,11 @@ def test_an_insult_anywhere_is_caught_and_length_alone_is_harmless(spark, model)
 
 @pytest.mark.parametrize(
     ("labelled", "share"),
-    [([], 1 / 2), ([("fine", 0)] * 3, 1 / 3), ([("bad", 1)], 2 / 3), ([("", 0), (None, 1)], 1 / 2)],
+    [([], 0), ([("fine", 0)] * 3, 1 / 3), ([("bad", 1)], 2 / 3), ([("", 0), (None, 1)], 1 / 2)],
 )
 def test_without_two_kinds_of_text_every_score_is_the_share_of_toxic_ones(spark, labelled, share):
     scored = train(spark, labelled).score(documents(spark, ["anything", None]))
-    assert rows(scored, "score") == [(pytest.approx(share),)] * 2
+    assert rows(scored, "score", "predicted") == [(pytest.approx(share), share >= 0.5)] * 2
 
 
 def test_the_job_finds_held_out_toxic_documents_without_their_labels(spark, larger_dir, tmp_path):
@@ -132,3 +184,11 @@ def test_the_job_finds_held_out_toxic_documents_without_their_labels(spark, larg
     assert mean(predicted == label for predicted, label in tested) > 0.94
     assert mean(predicted for predicted, label in tested if label) > 0.5
     assert mean(label for predicted, label in tested if predicted) > 0.8
+
+
+def test_enough_labels_find_nine_in_ten_held_out_toxic_documents(spark, larger_dir):
+    folder = str(Path(larger_dir).with_name("sf0.1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    tested = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    flagged = dict(tested.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] < 0.03
