@@ -247,7 +247,10 @@ class LanguageModel:
         return predict(F.make_valid_utf8(text))
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Every row with the fields of its ``prediction``, which replace columns of their names."""
+        """Every row with the fields of its ``prediction``, which replace columns of their names.
+
+        Repeated rows are each returned, and an empty table gives no rows.
+        """
         return with_fields(documents, self.prediction("text"))
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.4) -> DataFrame:

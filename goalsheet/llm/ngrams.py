@@ -221,7 +221,7 @@ class _Pass:
 
 
 class ShardedCorpus:
-    """Calls functions with the ``count`` shards of an encoded corpus, each of about ``shard_tokens``.
+    """Calls functions with the ``count`` shards of an encoded corpus, of about ``shard_tokens``.
 
     A large corpus is shuffled in several ``passes``, so that only a part of it is on disk twice.
     """
