@@ -39,8 +39,10 @@ _BUCKETS = 1 << _BUCKET_BITS
 _EVERY_TEXT = _BUCKETS
 _SLICE_BYTES = 2**17
 _STRETCH_CHARS = 2**18
-# The fit ends when its loss changes by less than this share.
-_TOLERANCE = 1e-4
+# The fit has converged once its mean loss stays within this much, or its gradient is as small.
+_TOLERANCE = 1e-3
+# Every task of every pass receives the coefficients and returns a gradient, so few tasks are best.
+_FIT_TASK_ROWS = 2000
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -190,9 +192,13 @@ class ConvergenceError(RuntimeError):
 
 
 def _fit(
-    examples: DataFrame, clean: float, toxic: float, penalty: float, max_iterations: int
+    examples: DataFrame, ratios: np.ndarray, penalty: float, max_iterations: int
 ) -> tuple[np.ndarray, float]:
     """The coefficients and the intercept when either label has half of all the weight."""
+    totals = dict(examples.groupBy("label").sum("weight").collect())
+    if len(totals) < 2:
+        raise ValueError("The sample lacks one of the labels; raise fit_rows")
+    clean, toxic, tasks = totals[0], totals[1], math.ceil(examples.count() / _FIT_TASK_ROWS)
     of_label = F.when(F.col("label") == 1, toxic).otherwise(clean)
     balanced = examples.withColumn("weight", F.col("weight") * (clean + toxic) / (2 * of_label))
     fitted = LogisticRegression(
@@ -201,7 +207,7 @@ def _fit(
         standardization=False,
         maxIter=max_iterations,
         tol=_TOLERANCE,
-    ).fit(balanced)
+    ).fit(_scaled(balanced.coalesce(tasks), ratios))
     iterations = fitted.summary.totalIterations
     if iterations >= max_iterations:
         raise ConvergenceError(f"No convergence in {iterations} iterations; allow more of them")
@@ -219,11 +225,18 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, labelled: DataFrame, *, penalty: float = 4.0, max_iterations: int = 1000
+        cls,
+        labelled: DataFrame,
+        *,
+        penalty: float = 4.0,
+        fit_rows: int = 3000,
+        max_iterations: int = 2000,
     ) -> "ToxicityModel":
         """Learn from all rows of ``text`` and ``toxic``; ``penalty`` weighs the squared weights.
 
-        The fit runs until it converges, and raises ``ConvergenceError`` after ``max_iterations``.
+        All rows choose the n-grams and their ratios. The regression takes many passes, and gets a
+        random sample of about ``fit_rows`` rows of a label that has more. It runs until it
+        converges, and raises ``ConvergenceError`` after ``max_iterations``.
 
         Rows with a null label are ignored, any label but 0 is toxic, and a null text is empty.
         Copies and near copies by SimHash are all learned from, at a weight of 1 together per label,
@@ -250,9 +263,11 @@ class ToxicityModel:
             odds = math.log((toxic + 1) / (clean + 1)) if clean or toxic else -math.inf
             return cls(buckets, ratios, odds)
 
-        examples = store(_examples(labelled, buckets))
+        sizes = texts.groupBy("label").count().collect()
+        rates = {label: min(fit_rows / size, 1.0) for label, size in sizes}
+        examples = store(_examples(labelled.sampleBy("label", rates, seed=0), buckets))
         release(texts, copies)
-        scales, intercept = _fit(_scaled(examples, ratios), clean, toxic, penalty, max_iterations)
+        scales, intercept = _fit(examples, ratios, penalty, max_iterations)
         release(examples)
         return cls(buckets, scales * ratios, intercept)
 

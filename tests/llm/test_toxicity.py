@@ -97,7 +97,16 @@ def test_a_fit_that_is_cut_short_is_refused(spark):
     table = [(n % 2, 1.0, [n % 3, 3 + n % 4]) for n in range(11)]
     examples = spark.createDataFrame(table, "label int, weight double, present array<int>")
     with pytest.raises(ConvergenceError, match="in 2 iterations"):
-        toxicity._fit(toxicity._scaled(examples, np.arange(1.0, 8)), 6, 5, 0.1, max_iterations=2)
+        toxicity._fit(examples, np.arange(1.0, 8), 0.1, max_iterations=2)
+
+
+def test_a_smaller_sample_for_the_fit_keeps_the_ngrams_of_all_rows(spark, model):
+    table = spark.createDataFrame(labelled_texts(), "text string, toxic int")
+    sampled = ToxicityModel.train(table, fit_rows=50)
+    assert np.array_equal(sampled.buckets, model.buckets)
+    assert not np.allclose(sampled.weights, model.weights, rtol=0.01)
+    scored = sampled.score(documents(spark, [*INSULTS, prose(1, 80)]))
+    assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 0)]
 
 
 def test_each_text_counts_once_per_distinct_ngram():
