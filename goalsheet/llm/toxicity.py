@@ -9,7 +9,6 @@ Toxic texts are rare and missing one costs most, so the two labels weigh the sam
 score is thus the probability at even prior odds, whatever share of the labelled texts is toxic.
 """
 
-import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,20 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from goalsheet.llm.frames import broadcast_if_small, per_batch, store
+from goalsheet.llm.regression import ScaledSets, fit_logistic, sigmoid
 from goalsheet.llm.simhash import fingerprint, fingerprint_groups
 from goalsheet.llm.words import GOLDEN_MULTIPLIER, as_bytes, even_slices, offsets_of, runs_of
 from goalsheet.session import share_library
 from goalsheet.sources.scratch import release
 
-log = logging.getLogger(__name__)
-
 NGRAM_LENGTHS = range(3, 7)
 
 _BUCKET_BITS = 22
@@ -39,10 +34,6 @@ _BUCKETS = 1 << _BUCKET_BITS
 _EVERY_TEXT = _BUCKETS
 _SLICE_BYTES = 2**17
 _STRETCH_CHARS = 2**18
-# The fit has converged once its mean loss stays within this much, or its gradient is as small.
-_TOLERANCE = 1e-3
-# Every task of every pass receives the coefficients and returns a gradient, so few tasks are best.
-_FIT_TASK_ROWS = 2000
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -164,55 +155,40 @@ def _examples(labelled: DataFrame, buckets: np.ndarray) -> DataFrame:
     return labelled.select("label", "weight", numbers.alias("present"))
 
 
-def _sparse_vectors(
-    ratios: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace ``present`` by the fields in which Spark holds a vector; its type 0 is sparse."""
-    for batch in batches:
-        present = batch["present"]
-        offsets = offsets_of(present.value_lengths().to_numpy())
-        fields = {
-            "type": np.zeros(len(present), np.int8),
-            "size": np.full(len(present), len(ratios), np.int32),
-            "indices": present,
-            "values": pa.ListArray.from_arrays(offsets, ratios[present.flatten().to_numpy()]),
-        }
-        vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        yield batch.drop_columns("present").append_column("features", vectors)
-
-
-def _scaled(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Turn ``present`` into ``features``, a sparse vector with the ratio of each of them."""
-    schema = StructType([*examples.drop("present").schema, StructField("features", VectorUDT())])
-    return examples.mapInArrow(partial(_sparse_vectors, ratios), schema)
-
-
 class ConvergenceError(RuntimeError):
     """The fit did not settle within the iterations it was allowed."""
 
 
+def _fit_sample(
+    ratios: np.ndarray, penalty: float, max_iterations: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fit with half of all the weight on either label; a fit that is cut short gives no rows."""
+    sample = pa.Table.from_batches(batches)
+    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    weights = weights * weights.sum() / (2 * np.bincount(labels, weights)[labels])
+    rows = ScaledSets([own.values.to_numpy() for own in sample["present"]], ratios)
+    fitted = fit_logistic(rows, labels, weights, penalty, max_iterations)
+    if fitted is not None:
+        yield pa.record_batch({"coefficient": fitted})
+
+
 def _fit(
     examples: DataFrame, ratios: np.ndarray, penalty: float, max_iterations: int
 ) -> tuple[np.ndarray, float]:
-    """The coefficients and the intercept when either label has half of all the weight."""
-    totals = dict(examples.groupBy("label").sum("weight").collect())
-    if len(totals) < 2:
-        raise ValueError("The sample lacks one of the labels; raise fit_rows")
-    clean, toxic, tasks = totals[0], totals[1], math.ceil(examples.count() / _FIT_TASK_ROWS)
-    of_label = F.when(F.col("label") == 1, toxic).otherwise(clean)
-    balanced = examples.withColumn("weight", F.col("weight") * (clean + toxic) / (2 * of_label))
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / (clean + toxic),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=_TOLERANCE,
-    ).fit(_scaled(balanced.coalesce(tasks), ratios))
-    iterations = fitted.summary.totalIterations
-    if iterations >= max_iterations:
-        raise ConvergenceError(f"No convergence in {iterations} iterations; allow more of them")
-    log.info("Fitted %d n-grams in %d iterations", fitted.numFeatures, iterations)
-    return fitted.coefficients.toArray(), fitted.intercept
+    """The coefficients and the intercept, from a sample that is small enough for one task."""
+    if examples.select("label").distinct().count() < 2:
+        raise ValueError("The sample lacks one of the labels; raise fit_rows or fit_bytes")
+    fit = partial(_fit_sample, ratios, penalty, max_iterations)
+    fitted = examples.coalesce(1).mapInArrow(fit, "coefficient double").toArrow()[0].to_numpy()
+    if not len(fitted):
+        raise ConvergenceError(f"No convergence in {max_iterations} iterations; allow more of them")
+    return fitted[:-1], float(fitted[-1])
+
+
+def _sample_rates(texts: DataFrame, most_rows: int, most_bytes: int) -> dict[int, float]:
+    """Per label, the share of its rows that is expected to stay within both bounds."""
+    sizes = texts.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+    return {label: min(most_rows / n, most_bytes / (size or 1), 1.0) for label, n, size in sizes}
 
 
 @dataclass(frozen=True)
@@ -230,19 +206,23 @@ class ToxicityModel:
         *,
         penalty: float = 4.0,
         fit_rows: int = 3000,
-        max_iterations: int = 2000,
+        fit_bytes: int = 2**24,
+        max_iterations: int = 200,
     ) -> "ToxicityModel":
         """Learn from all rows of ``text`` and ``toxic``; ``penalty`` weighs the squared weights.
 
         All rows choose the n-grams and their ratios. The regression takes many passes, and gets a
-        random sample of about ``fit_rows`` rows of a label that has more. It runs until it
-        converges, and raises ``ConvergenceError`` after ``max_iterations``.
+        random sample of whole texts: per label at most about ``fit_rows`` rows and ``fit_bytes``
+        bytes, which take up to 16 times that memory. It runs until it converges, and raises
+        ``ConvergenceError`` after ``max_iterations`` Newton steps.
 
         Rows with a null label are ignored, any label but 0 is toxic, and a null text is empty.
         Copies and near copies by SimHash are all learned from, at a weight of 1 together per label,
         or all their n-grams would pass for evidence. If no n-gram tells the labels apart, every
         text gets the add-one share of toxic examples, and without any example the score 0.
         """
+        if penalty <= 0:
+            raise ValueError("penalty must be above 0")
         share_library(labelled.sparkSession)
         label = F.col("toxic").cast("boolean").cast("int").alias("label")
         texts = labelled.select("text", label).dropna(subset="label")
@@ -263,8 +243,7 @@ class ToxicityModel:
             odds = math.log((toxic + 1) / (clean + 1)) if clean or toxic else -math.inf
             return cls(buckets, ratios, odds)
 
-        sizes = texts.groupBy("label").count().collect()
-        rates = {label: min(fit_rows / size, 1.0) for label, size in sizes}
+        rates = _sample_rates(texts, fit_rows, fit_bytes)
         examples = store(_examples(labelled.sampleBy("label", rates, seed=0), buckets))
         release(texts, copies)
         scales, intercept = _fit(examples, ratios, penalty, max_iterations)
@@ -279,7 +258,7 @@ class ToxicityModel:
                 self.intercept + np.bincount(rows, self.weights[features], size)
                 for size, rows, features in _features(self.buckets, texts)
             ]
-            return pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
+            return pa.array(sigmoid(np.concatenate(margins)))
 
         return per_batch(of_batch, "double")(text)
 

@@ -90,7 +90,7 @@ def plain_scores(labelled, texts, penalty=4.0):
 def test_scores_are_those_of_a_plain_fit(spark, model):
     texts = [*ODD_TEXTS, "blar", "snivel", "umble", "puss w1", "w1 w2", *INSULTS, prose(5, 200)]
     found = [score for _, score in rows(model.score(documents(spark, texts)), "doc_id", "score")]
-    assert found == pytest.approx(plain_scores(labelled_texts(), texts), abs=0.005)
+    assert found == pytest.approx(plain_scores(labelled_texts(), texts), abs=0.001)
 
 
 def test_a_fit_that_is_cut_short_is_refused(spark):
@@ -109,6 +109,13 @@ def test_a_smaller_sample_for_the_fit_keeps_the_ngrams_of_all_rows(spark, model)
     assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 0)]
 
 
+def test_the_sample_is_bounded_by_rows_and_by_bytes(spark):
+    labelled = [*[("x" * 1000, 1)] * 4, *[(None, 0)] * 50]
+    texts = spark.createDataFrame(labelled, "text string, label int")
+    assert toxicity._sample_rates(texts, 10, 2000) == {0: 0.2, 1: 0.5}
+    assert toxicity._sample_rates(texts, 50, 4000) == {0: 1, 1: 1}
+
+
 def test_each_text_counts_once_per_distinct_ngram():
     batch = pa.record_batch({"text": ["aaaa", "AAAA", "b", None], "label": [0, 1, 1, 0]})
     (counts,) = toxicity._count_texts([batch.append_column("weight", pa.array([1.0] * 4))])
@@ -133,11 +140,10 @@ def test_every_ngram_beyond_chance_is_kept_and_no_other(spark):
 def test_a_text_can_have_more_features_than_16_bits_can_number(spark):
     text = prose(1, 30_000, vocabulary=10**6)
     _, buckets = toxicity._distinct_pairs(toxicity._ngrams(pa.array([text])))
-    ratios = np.arange(len(buckets)) + 1.0
     labelled = spark.createDataFrame([(text, 1, 1.0)], "text string, label int, weight double")
-    example = toxicity._scaled(toxicity._examples(labelled, buckets), ratios).first()
+    example = toxicity._examples(labelled, buckets).first()
     assert len(buckets) > 2**16
-    assert np.array_equal(example.features.toArray(), ratios)
+    assert example.present == list(range(len(buckets)))
 
 
 def test_a_large_group_of_near_copies_counts_once(spark):
