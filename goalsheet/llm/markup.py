@@ -58,6 +58,8 @@ _BOXES = frozenset("div ol section ul".split())
 _NEVER_FRAMES = frozenset("aside footer nav".split())
 # A suspect with this many characters outside links is prose.
 _PROSE_CHARS = 200
+# In an article's header, a text with this many characters outside links is its lead, not a byline.
+_LEAD_CHARS = 100
 # A container with this share of its characters in links is one slot, however many parts it has.
 _MENU_LINK_SHARE = 0.95
 
@@ -81,6 +83,8 @@ _HASH_LIKE = re.compile("[0-9][a-z]", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
     r"[\d ]*((reader|user|leave a) )?(comments?|repl(y|ies)|responses?)[\d ():]*", re.IGNORECASE
 )
+_ADVERT_LABEL = re.compile(r"ad|advert(isement)?s?|sponsored( content| links)?", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
 
@@ -152,9 +156,9 @@ def _label(tag: str, attributes: str) -> Label:
     marks = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = [(name, mark == "id") for mark in marks for name in values.get(mark, "").split()]
     roles = {_role_of_name(*name) for name in names}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     role = ""
-    if is_hidden or tag in _FURNITURE_TAGS or FURNITURE in roles:
+    if is_hidden or tag in _FURNITURE_TAGS or FURNITURE in roles or values.get("role") == "search":
         role = FURNITURE
     elif tag == "header" or (HEADER in roles and tag in _BOXES):
         role = HEADER
@@ -189,7 +193,7 @@ class _TreeBuilder:
 
     def inline_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not is_end
+            self._in_link = not is_end and "href" in attributes.lower()
         if tag == "br":
             self._parts.append(" ")
         elif tag == self._muted_by:
@@ -236,6 +240,8 @@ class _TreeBuilder:
             first.label, element = label, first
         elif label.tag in _BOXES and self._announces_comments(first):
             element.label = label._replace(role=FURNITURE)
+        elif label.tag in _BOXES and not label.role and _ADVERT_LABEL.fullmatch(first.text):
+            element.label = label._replace(role=SUSPECT)
         elif not label.name and label.tag in ("div", "td"):
             # Containers without a name are told apart by how they start.
             element.label = label._replace(name=f">{first.label.tag}")
@@ -295,26 +301,45 @@ def _is_set_apart(element: Element) -> bool:
     return element.label.role in (FURNITURE, HEADER)
 
 
+def _around_most_text(page: Element, titles: list[Element]) -> set[Element]:
+    """The elements that hold one of the ``titles`` and, besides it, most of the page's text."""
+    return {
+        own
+        for title in titles
+        for own in title.ancestors()
+        if own.chars - own.link_chars - title.chars > page.chars / 2
+    }
+
+
+def _may_wrap_page(element: Element) -> bool:
+    """Some sites put a whole page into a form, or into a box that is named after its sidebar."""
+    sidebars = (own for own in element.walk() if "sidebar" in own.label.name.lower())
+    return element.label.tag == "form" or (next(sidebars, None) is element and any(sidebars))
+
+
 def _frames(page: Element) -> set[Element]:
     """The elements that only frame the article, whatever their markup says.
 
-    They hold the headline and most of the text, or an article with the page's only headline or its
-    only text.
+    They hold the main part, the headline and most of the text, or an article with the page's only
+    headline or its only text. Where no story is left to show, a lesser title counts as well.
     """
-    headings = [own for own in page.walk() if own.label.tag in HEADINGS]
+    elements = list(page.walk())
+    headings = [own for own in elements if own.label.tag in HEADINGS]
     headlines = [own for own in headings if own.label.tag == "h1"]
-    frames = {
-        own
-        for headline in headlines
-        for own in headline.ancestors()
-        if own.chars - own.link_chars - headline.chars > page.chars / 2
-    }
+    frames = _around_most_text(page, headlines)
+    for main in (own for own in elements if own.label.role == MAIN):
+        frames.update(own for own in main.ancestors() if own.label.tag not in _NEVER_FRAMES)
 
     def is_shown(element: Element) -> bool:
         return element in frames or not _is_set_apart(element)
 
     shown = list(filter(is_shown, page.walk(is_shown)))
-    if any(own.text for own in shown if own.label.tag not in HEADINGS):
+    texts = [own for own in shown if own.text and own.label.tag not in HEADINGS]
+    has_story = sum(own.chars - own.link_chars for own in texts) >= _PROSE_CHARS
+    if not has_story and not (texts and set(headings).intersection(shown)):
+        set_apart = filter(_is_set_apart, _around_most_text(page, headings))
+        frames.update(filter(_may_wrap_page, set_apart))
+    if texts:
         headings = headlines if len(headlines) == 1 else []
     for heading in headings:
         way = list(dropwhile(lambda own: own.label.role != ARTICLE, heading.ancestors()))
@@ -323,8 +348,17 @@ def _frames(page: Element) -> set[Element]:
     return frames
 
 
+def _titles_and_lead(header: Element) -> list[Element]:
+    """The headings of a header and, if it heads an article, the paragraphs that lead into it."""
+    heads_article = any(own.label.role in (ARTICLE, MAIN) for own in header.ancestors())
+    shown = header.walk(lambda own: own.label.role == HEADER or not _is_set_apart(own))
+    shown = filterfalse(_is_set_apart, shown if heads_article else ())
+    leads = {own for own in shown if own.text and own.chars - own.link_chars >= _LEAD_CHARS}
+    return [own for own in header.slots() if own.label.tag in HEADINGS or own in leads]
+
+
 def without_furniture(page: Element) -> Element:
-    """Take from a page what its markup sets apart from the article. Headers keep their headings."""
+    """Take from a page what its markup sets apart from the article."""
     frames = _frames(page)
     for element in reversed(list(page.walk(lambda own: own in frames or not _is_set_apart(own)))):
         if not _is_set_apart(element):
@@ -332,7 +366,7 @@ def without_furniture(page: Element) -> Element:
         elif element in frames:
             kept, element.label = element.children, element.label._replace(role="")
         else:
-            slots = element.slots() if element.label.role == HEADER else []
-            kept, element.text = [own for own in slots if own.label.tag in HEADINGS], ""
+            kept = _titles_and_lead(element) if element.label.role == HEADER else []
+            element.text = ""
         element.children = [child for child in kept if child.text or child.children]
     return _measured(page)

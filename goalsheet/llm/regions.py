@@ -22,6 +22,8 @@ _TEXT_TAGS = HEADINGS | frozenset(
 # Articles repeat these from page to page, such as the heading "Ingredients".
 _TITLE_TAGS = HEADINGS | {"caption", "dt", "th"}
 _RECORD_TAGS = frozenset("article div li section".split())
+# Short texts in these tags are parts of a story, and never the name or date of a comment.
+_UNSIGNED_TAGS = frozenset("caption figcaption figure pre td th".split())
 _PAGE_TAGS = ("html", "body")
 
 # How much more a slot counts for each sign that it is the body.
@@ -80,9 +82,13 @@ class _Page:
         fields, told = [own for own in pattern.walk() if own.chars], self._pattern_of[story]
         if told in fields or fields[0].label.tag in ("h1", "h2", "h3"):
             return False
-        lengths, marked = [own.mean_chars for own in fields], _marked_around(story)
-        is_signed = min(lengths[0], lengths[-1]) <= min(_SIGNATURE_CHARS, max(lengths) / 2)
+        marked = _marked_around(story)
         in_article = marked and marked.label.role == ARTICLE and marked.holds(element)
+        if in_article and tag != "article" and fields[0].label.tag in HEADINGS:
+            return False
+        longest = min(_SIGNATURE_CHARS, max(own.mean_chars for own in fields) / 2)
+        ends = (own for own in (fields[0], fields[-1]) if own.label.tag not in _UNSIGNED_TAGS)
+        is_signed = any(own.mean_chars <= longest for own in ends)
         if in_article or story.parent.holds(element):
             later = (own for own in self._prose if own.start > element.start)
             return is_signed and tag != "li" and told not in map(self._pattern_of.get, later)

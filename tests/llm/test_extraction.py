@@ -235,6 +235,24 @@ HARD_LAYOUTS = {
     + "<nav>[9]</nav><article><h1>{5}</h1><p>{60}</article><footer>[20]</footer>",
     "long_template": f"<div class=a><p>{ASIDE * 3}<p>{ASIDE}</div>"
     + "<div class=b><h2>{5}</h2><p>{20}</div>",
+    "page_in_a_form": "<form><div><h2>{5}</h2><p>{60}<p>{60}</div><footer>[9]</footer></form>",
+    "main_in_a_form": "<form><nav>[9]</nav><main><p>{60}<p>{60}</main></form>",
+    "long_form_after_a_short_story": "<div><h2>{5}</h2><p>{9}<form><h3>[2]</h3><p>[200]</form>",
+    "named_after_its_sidebar": """<div class=layout-sidebar><div class=a><h2>{5}</h2><p>{60}<p>{60}
+        </div><div class=sidebar>[30]</div></div>""",
+    "lead_in_the_header": """<article><header><h1>{5}</h1><p class=a>{40}<p class=b>[4]
+        <div class=share><p>[40]</div></header><p>{60}<p>{60}</article>""",
+    "minor_sections": "<article><h1>{5}</h1><p>{40}" + "<section><h4>{2}</h4><p>{50}</section>" * 3,
+    "captioned_parts": "<article><h1>{5}</h1><p>{40}"
+    + "<div class=s><p>{50}<figure><figcaption>{3}</figure></div>" * 3,
+    "comments_within_the_article": "<article><h1>{5}</h1><p>{40}<section>"
+    + "<article><h4>[2]</h4><p>[80]</article>" * 3,
+    "named_anchors": "<div><h1>{5}</h1><p><a name=one>{60}<p><a id=two />{60}</div>",
+    "labelled_advert": """<article><h1>{5}</h1><p>{60}<div class=z><div>Advertisement</div>
+        <div>[20]</div></div><p>{60}</article>""",
+    "hidden_parts": """<article><h1>{5}</h1><p style="backface-visibility: hidden">{60}
+        <div style="DISPLAY : NONE">[20]</div><div style="color:red;visibility:hidden">[20]</div>
+        <div role=search>[5]</div><p>{60}</article>""",
 }
 
 
