@@ -8,6 +8,9 @@ lies whole in one of them. Every block is a reference for the documents with a g
    share costs a million parses, not a million squared.
 2. Each block is greedily factored against the words of those references (Kuruppu, Puglisi and
    Zobel, 2010). Long factors become the duplicate spans, so only equal words are ever removed.
+
+A document usually meets all its references in one row. A patchwork can need one for each window,
+hundreds of times its own size, so its blocks are factored apart and only their spans are gathered.
 """
 
 import re
@@ -21,7 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import per_batch, store, text_bytes, unused_name, with_fields
+from goalsheet.llm.frames import (
+    broadcast_if_small,
+    per_batch,
+    store,
+    text_bytes,
+    unused_name,
+    with_fields,
+)
 from goalsheet.llm.records import Records, Shards, array_schema, records_of, select
 from goalsheet.llm.words import (
     chunks_of,
@@ -47,7 +57,8 @@ _SPACES = re.compile(rb"(\s+)")
 # the block ``reference`` of the document whose id is ``gap`` lower.
 _RECORD = {"key": "long", "doc_id": "long", "block": "int", "gap": "long", "reference": "int"}
 _LINKS = "doc_id long, block int, reference_id long, reference int"
-_RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
+_SPANS_TYPE = "array<struct<start: long, end: long>>"
+_RESULT = f"text string, n_words long, n_removed long, spans {_SPANS_TYPE}"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -188,15 +199,25 @@ class _Blocks:
                 for start, end in reference.long_factors(words[offset : offset + self.words]):
                     yield offset + start, offset + end
 
-    def cut(self, texts: pa.Array, references: pa.Array) -> pa.Array:
-        """Factor each text against its references and remove the long factors."""
+    def factor(self, targets: pa.Array, references: pa.Array) -> pa.Array:
+        """The long factors of single blocks, each against one reference."""
+
+        def spans(target: pa.Scalar, reference: pa.Scalar) -> list[Span]:
+            reference = Reference(reference.as_py().split(), self.min_words)
+            return _merged(reference.long_factors(target.as_py().split()))
+
+        return pa.array(map(spans, targets, references), _SPANS)
+
+    def cut(self, texts: pa.Array, references: pa.Array, known_spans: pa.Array) -> pa.Array:
+        """Remove from each text its known spans and its long factors against its references."""
         word_counts, all_spans = [], []
 
         def kept_texts() -> Iterator[bytes | None]:
-            for text, own in zip(texts, references):
+            for text, own, known in zip(texts, references, known_spans):
                 text = text.as_py()
                 words = (text or b"").split()
-                spans = _merged(self._spans(words, own.as_py() or []))
+                known = [(span["start"], span["end"]) for span in known.as_py() or []]
+                spans = _merged([*known, *self._spans(words, own.as_py() or [])])
                 word_counts.append(len(words))
                 all_spans.append(spans)
                 yield _without(text, spans) if spans else text
@@ -225,31 +246,57 @@ def _links(texts: DataFrame, blocks: _Blocks, shards: Shards | None) -> DataFram
     return windows.applyInArrow(_shard_links, _LINKS).distinct()
 
 
-def _reference_words(texts: DataFrame, links: DataFrame, blocks: _Blocks) -> DataFrame:
-    """The words of each block that some link refers to."""
-    wanted = links.groupBy("reference_id").agg(F.collect_set("reference").alias("wanted"))
-    words = F.slice("words", (F.col("reference") * blocks.windows + 1).cast("int"), blocks.words)
+def _block_words(texts: DataFrame, wanted: DataFrame, blocks: _Blocks) -> DataFrame:
+    """In place of ``text``, the ``words`` of each ``doc_id`` and ``block`` that is wanted."""
+    kept = texts.drop("text").columns
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("block").alias("wanted"))
+    words = F.slice("words", (F.col("block") * blocks.windows + 1).cast("int"), blocks.words)
     return (
-        texts.withColumnRenamed("doc_id", "reference_id")
-        .join(wanted, "reference_id")
-        .select("reference_id", "wanted", words_of("text").alias("words"))
-        .select("reference_id", "words", F.explode("wanted").alias("reference"))
+        texts.join(wanted, "doc_id")
+        .select(*kept, "wanted", words_of("text").alias("words"))
+        .select(*kept, F.explode("wanted").alias("block"), "words")
         .withColumn("words", F.array_join(words, " ").cast("binary"))
         .distinct()
     )
 
 
+def _reference_words(texts: DataFrame, links: DataFrame, blocks: _Blocks) -> DataFrame:
+    """The words of each block that some link refers to."""
+    wanted = links.select("reference_id", "reference").toDF("doc_id", "block")
+    return _block_words(texts, wanted, blocks).toDF("reference_id", "reference", "words")
+
+
+def _spans_by_block(texts: DataFrame, references: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Per ``doc_id``, a map from the digest of its text to spans, at most one from each word."""
+    pairs = references.select("doc_id", F.explode("blocks").alias("block"), "words")
+    targets = _block_words(texts.withColumn("digest", F.md5("text")), pairs, blocks)
+    pairs = pairs.join(targets.withColumnRenamed("words", "target"), ["doc_id", "block"])
+    offset = F.col("block").cast("long") * blocks.windows
+    return (
+        pairs.withColumn("spans", per_batch(blocks.factor, _SPANS_TYPE)("target", "words"))
+        .select("doc_id", "digest", "block", F.inline("spans"))
+        .groupBy("doc_id", "digest", (offset + F.col("start")).alias("start"))
+        .agg(F.max(offset + F.col("end")).alias("end"))
+        .groupBy("doc_id", "digest")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("digest", "spans"))))
+    )
+
+
 def remove_repeated_passages(
     documents: DataFrame,
     min_words: int = 13,
     block_windows: int = 256,
     shards: Shards | None = None,
+    row_references: int = 2048,
 ) -> DataFrame:
     """Remove every run of ``min_words`` or more words that a smaller ``doc_id`` has as well.
 
     Returns every input row with ``text`` shortened, and with ``n_words`` (before), ``n_removed``
     and ``spans`` (the removed ranges of word positions, ends excluded), which replace input
     columns of those names. Passages are judged on the input, and the kept words keep their layout.
+    No row gathers over ``row_references`` reference blocks; the result does not depend on that.
 
     A null or empty text stays as it is, a very long one is searched whole, and an empty table gives
     no rows. Repeats within one document stay, and rows that share a ``doc_id`` do not remove from
@@ -267,13 +314,22 @@ def remove_repeated_passages(
     uses = store(uses.agg(F.collect_list("block").alias("blocks")))
     release(links)
 
-    # A document has at most one reference per window, however many others share its passages.
-    owner, found = unused_name(documents, "owner"), unused_name(documents, "references")
-    references = (
-        uses.join(reference_words, ["reference_id", "reference"])
-        .groupBy(F.col("doc_id").alias(owner))
-        .agg(F.collect_list(F.struct("words", "blocks")).alias(found))
-    )
-    joined = documents.join(references, F.col("doc_id") == F.col(owner), "left")
-    cut = per_batch(blocks.cut, _RESULT)
-    return with_fields(joined, cut(F.col("text").cast("binary"), found)).drop(owner, found)
+    crowded = uses.groupBy("doc_id").count().where(F.col("count") > row_references)
+    crowded = store(crowded.select("doc_id"))
+    owner, found, parsed = (unused_name(documents, own) for own in ("owner", "found", "parsed"))
+    is_owner, known_spans = F.col("doc_id") == F.col(owner), F.lit(None).cast(_SPANS_TYPE)
+    references, spans = uses.join(reference_words, ["reference_id", "reference"]), None
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        apart = (rows.join(crowded, "doc_id", "semi") for rows in (texts, references))
+        spans = store(_spans_by_block(*apart, blocks).toDF(owner, parsed))
+        references = references.join(crowded, "doc_id", "anti")
+
+    references = references.groupBy(F.col("doc_id").alias(owner))
+    references = references.agg(F.collect_list(F.struct("words", "blocks")).alias(found))
+    joined = documents.join(references, is_owner, "left").drop(owner)
+    if spans is not None:
+        joined = joined.join(spans, is_owner, "left").drop(owner)
+        known_spans = F.try_element_at(parsed, F.md5("text"))
+    cut = per_batch(blocks.cut, _RESULT)(F.col("text").cast("binary"), found, known_spans)
+    return with_fields(joined, cut).drop(found, parsed)

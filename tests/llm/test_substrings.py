@@ -64,9 +64,14 @@ def test_a_match_that_the_greedy_cut_falls_into_is_found():
 
 
 @pytest.mark.parametrize(
-    ("length", "block_windows", "shards"), [(13, 256, None), (5, 4, Shards(7, fan_out=3))]
+    ("length", "options"),
+    [
+        (13, {}),
+        (5, {"block_windows": 4, "shards": Shards(7, fan_out=3)}),
+        (13, {"block_windows": 32, "row_references": 3}),
+    ],
 )
-def test_removal_equals_brute_force(spark, length, block_windows, shards):
+def test_removal_equals_brute_force(spark, length, options):
     rng, source = random.Random(length), prose(0, 900).split()
 
     def patchwork(number):
@@ -77,7 +82,7 @@ def test_removal_equals_brute_force(spark, length, block_windows, shards):
     texts = [*map(patchwork, range(50)), *ODD_TEXTS, "a " * 2000, "a " * 700, *[prose(1, 30)] * 30]
     numbered = list(zip(rng.sample(range(-(10**18), 10**18), len(texts)), texts))
     numbered += [(-(2**63), prose(2, 20)), (2**63 - 1, prose(2, 20))]
-    result = remove_repeated_passages(documents(spark, numbered), length, block_windows, shards)
+    result = remove_repeated_passages(documents(spark, numbered), length, **options)
     assert outcome(result) == brute_force(numbered, length)
 
 
@@ -88,11 +93,25 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert rows(result, "doc_id", "spans") == [(0, []), (1, [(200_000, 200_060)])]
 
 
-def test_layout_nulls_repeated_rows_and_other_columns(spark):
+def test_a_patchwork_of_thousands_of_documents_loses_exactly_its_patches(spark):
+    patches = [prose(number, 13, vocabulary=10**6) for number in range(2500)]
+    texts = list(enumerate([*patches, " own ".join(patches)]))
+    result = remove_repeated_passages(documents(spark, texts))
+    assert outcome(result) == brute_force(texts, 13)
+
+
+def test_rows_that_share_an_id_each_lose_their_own_spans_when_factored_apart(spark):
+    given = [(1, "a b c"), (2, "d e f"), (3, "a b c x y"), (3, "x y d e f")]
+    result = remove_repeated_passages(documents(spark, given), min_words=3, row_references=1)
+    assert rows(result.where("doc_id = 3"), "text") == [("x y",)] * 2
+
+
+@pytest.mark.parametrize("row_references", [0, 2048])
+def test_layout_nulls_repeated_rows_and_other_columns(spark, row_references):
     later = (2, " Title\n\none  two three\tNext\n line ")
     given = [(1, "one two three"), (1, "one two three"), later, later, (None, "one two three")]
     corpus = with_clashing_columns(documents(spark, [*given, (3, None)]), "spans", "n_words")
-    result = remove_repeated_passages(corpus, min_words=3)
+    result = remove_repeated_passages(corpus, min_words=3, row_references=row_references)
     assert rows(result, "doc_id", "text", "n_words", "n_removed") == [
         (None, "one two three", 3, 0),
         *[(1, "one two three", 3, 0)] * 2,
