@@ -237,13 +237,24 @@ def words_of(text: Column | str) -> Column:
 
 
 def _links(texts: DataFrame, blocks: _Blocks, shards: Shards | None) -> DataFrame:
-    """Each block with the reference blocks that hold the earliest copies of its windows."""
+    """Each block with the reference blocks that hold the earliest copies of its windows.
+
+    Every shard with one of its windows finds a link again, so links take a shuffle of their own,
+    as arrays, and become rows only once they are distinct.
+    """
     if shards is None:
         needed = text_bytes(texts) // _INDEX_BYTES + 1
         shards = Shards(max(needed, shuffle_partitions(texts.sparkSession)))
-    windows = texts.mapInArrow(partial(blocks.index, shards), array_schema(_RECORD))
-    windows = shards.gather(windows, partial(_shard_of, shards), _thinned)
-    return windows.applyInArrow(_shard_links, _LINKS).distinct()
+    schema, route = array_schema(_RECORD), partial(_shard_of, shards)
+
+    def send_links(rows: pa.Table) -> pa.Table:
+        links = _link_to_earliest(records_of(rows))[1]
+        return_free_memory()
+        return shards.scatter(links, route(links))
+
+    windows = texts.mapInArrow(partial(blocks.index, shards), schema)
+    links = shards.gather(windows, route, _thinned).applyInArrow(send_links, schema)
+    return shards.gather(links, route, _thinned).applyInArrow(_shard_links, _LINKS)
 
 
 def _block_words(texts: DataFrame, wanted: DataFrame, blocks: _Blocks) -> DataFrame:
