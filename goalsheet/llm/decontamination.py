@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import broadcast_if_small, store, unused_name
+from goalsheet.llm.frames import broadcast_if_small, broadcast_or_salted_join, store, unused_name
 from goalsheet.operators.joins import lookup
 from goalsheet.sources.scratch import release
 
@@ -132,7 +132,7 @@ class _Search:
         )
         entries = items.select("item", "min_hits", F.explode("signature").alias("hash"))
         return (
-            probes.join(broadcast_if_small(entries, 64), "hash")
+            broadcast_or_salted_join(probes, entries, ["hash"], 64)
             .groupBy("doc_id", "item", "min_hits")
             .count()
             .where(F.col("count") >= F.col("min_hits"))
@@ -149,7 +149,7 @@ class _Search:
         wanted = items.select(*about_item, F.explode("shingles").alias("shingle"))
         hits = _words(suspects, "doc_id").withColumn("length", F.explode(F.lit(lengths)))
         hits = hits.select("doc_id", shingle)
-        hits = hits.join(broadcast_if_small(wanted, F.octet_length("shingle") + 80), "shingle")
+        hits = broadcast_or_salted_join(hits, wanted, ["shingle"], F.octet_length("shingle") + 80)
         shared, size = F.col("shared"), F.col("size")
         return (
             lookup(hits, broadcast_if_small(candidates, 48), ["doc_id", "item"], "semi")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalsheet.llm.frames import broadcast_if_small, per_batch, store, unused_name
+from goalsheet.llm.frames import broadcast_or_salted_join, per_batch, store, unused_name
 from goalsheet.llm.markup import parse_page, without_furniture
 from goalsheet.llm.regions import article_blocks
 from goalsheet.llm.wrappers import Pattern, wrapper_of
@@ -25,6 +25,8 @@ _WRAPPERS = "host string, wrapper string"
 _HOSTS_PER_BATCH = 500
 # A host's partial wrappers, one per input task, are merged by this many tasks before the last.
 _MERGE_WAYS = 64
+# Where pages are shuffled to their wrappers, a task gets about this many of one host.
+_PAGES_PER_TASK = 5000
 
 
 def host_of(url: Column | str) -> Column:
@@ -114,7 +116,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = store(infer_wrappers(pages)) if wrappers is None else wrappers
     host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
     wrappers = wrappers.select("host", "wrapper").toDF(host, wrapper)
-    wrappers = broadcast_if_small(wrappers, F.octet_length(host) + F.octet_length(wrapper))
 
     def extract(own_wrappers: pa.Array, htmls: pa.Array) -> pa.Array:
         read = lru_cache(maxsize=128)(lambda text: text and Pattern.from_json(text))
@@ -122,5 +123,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         return pa.array(texts, pa.string())
 
     text = per_batch(extract, "string")(wrapper, F.make_valid_utf8("html"))
-    joined = pages.join(wrappers, host_of("url") == F.col(host), "left")
+    pages = pages.withColumn(host, host_of("url"))
+    size = F.octet_length(host) + F.octet_length(wrapper)
+    joined = broadcast_or_salted_join(pages, wrappers, [host], size, "left", _PAGES_PER_TASK)
     return joined.withColumn("text", text).drop(host, wrapper)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from goalsheet.llm.words import CHUNK_BYTES, return_free_memory
+from goalsheet.operators.skew import PIECE_ROWS, hot_keys
 from goalsheet.session import share_library, shuffle_partitions, temporary_settings
 from goalsheet.sources.scratch import materialize, release
 
@@ -36,10 +37,52 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def _is_small(rows: DataFrame, row_bytes: Column | int) -> bool:
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Measure ``rows``, and mark them for broadcast only if they fit ``BROADCAST_BYTES``."""
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows, row_bytes) else rows
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    piece_rows: int = PIECE_ROWS,
+) -> DataFrame:
+    """An inner or left join that splits each key with over ``piece_rows`` of the ``rows``.
+
+    The keys are counted first. A hot one's rows are dealt into pieces, and its rows of ``table``
+    are repeated for each piece. The salt comes from the input partition, so it parts even exact
+    copies and is the same when a task is run again.
+    """
+    hot = hot_keys(rows, on, piece_rows)
+    if hot is None:
+        return rows.join(table, on, how)
+    salt = unused_name(rows.join(table, on), "salt")
+    hot = broadcast_if_small(hot.toDF(*on, salt), F.octet_length(F.concat_ws("", *on)) + 32)
+    pieces = F.coalesce(salt, F.lit(1))
+    rows = rows.join(hot, on, "left").withColumn(salt, F.spark_partition_id() % pieces)
+    table = table.join(hot, on, "left")
+    table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.join(table, [*on, salt], how).drop(salt)
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    table_row_bytes: Column | int,
+    how: str = "inner",
+    piece_rows: int = PIECE_ROWS,
+) -> DataFrame:
+    """Join ``table`` in place if it is measured as small, and else by a ``salted_join``."""
+    if _is_small(table, table_row_bytes):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, piece_rows)
 
 
 def join_frequent_first(

@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from goalsheet.llm.frames import broadcast_if_small, per_batch, store, unused_name
+from goalsheet.llm.frames import broadcast_if_small, per_batch, salted_join, store, unused_name
 from goalsheet.llm.words import as_bytes
 from goalsheet.operators.graph import connected_components
-from goalsheet.operators.joins import lookup
 from goalsheet.session import share_library, shuffle_partitions
 from goalsheet.sources.scratch import release
 
@@ -157,7 +156,7 @@ class _PivotJoin:
 def fingerprint_groups(
     fingerprints: DataFrame, max_distance: int = 2, pivots: int = 16, cell_rows: int = 1024
 ) -> DataFrame:
-    """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``, which are read twice.
+    """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``, which are read thrice.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and the component is the
     smallest ``doc_id`` that links lead to. Equal fingerprints are merged before anything else, so
@@ -172,7 +171,9 @@ def fingerprint_groups(
     named = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return lookup(fingerprints.select("doc_id", "fingerprint"), named, ["fingerprint"])
+    members = fingerprints.select("doc_id", "fingerprint")
+    members = salted_join(members, named, ["fingerprint"], "left")
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(

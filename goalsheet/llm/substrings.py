@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from goalsheet.llm.frames import (
     broadcast_if_small,
     per_batch,
+    salted_join,
     store,
     text_bytes,
     unused_name,
@@ -329,7 +330,7 @@ def remove_repeated_passages(
     crowded = store(crowded.select("doc_id"))
     owner, found, parsed = (unused_name(documents, own) for own in ("owner", "found", "parsed"))
     is_owner, known_spans = F.col("doc_id") == F.col(owner), F.lit(None).cast(_SPANS_TYPE)
-    references, spans = uses.join(reference_words, ["reference_id", "reference"]), None
+    references, spans = salted_join(uses, reference_words, ["reference_id", "reference"]), None
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded)
         apart = (rows.join(crowded, "doc_id", "semi") for rows in (texts, references))
