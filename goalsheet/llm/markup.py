@@ -156,6 +156,9 @@ def _label(tag: str, attributes: str) -> Label:
     marks = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = [(name, mark == "id") for mark in marks for name in values.get(mark, "").split()]
     roles = {_role_of_name(*name) for name in names}
+    # A page behind an open dialog is marked like this too, so the mark alone deletes no prose.
+    if values.get("aria-hidden") == "true":
+        roles.add(SUSPECT)
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     role = ""
     if is_hidden or tag in _FURNITURE_TAGS or FURNITURE in roles or values.get("role") == "search":

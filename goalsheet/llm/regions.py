@@ -9,6 +9,7 @@ The wrapper labels each slot by how it varies across pages: as template, links o
    container together with the neighbours whose slots hold paragraphs like the body's.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import filterfalse
 
@@ -25,6 +26,12 @@ _RECORD_TAGS = frozenset("article div li section".split())
 # Short texts in these tags are parts of a story, and never the name or date of a comment.
 _UNSIGNED_TAGS = frozenset("caption figcaption figure pre td th".split())
 _PAGE_TAGS = ("html", "body")
+# The names of boxes whose links lead to other pages on the same subjects.
+_SUBJECT_LINKS = re.compile("(?<![a-z])(tags?|taglist|topics|categories)(?![a-z])", re.IGNORECASE)
+# How a copyright notice starts or ends.
+_COPYRIGHT = re.compile(
+    r"^(©|copyright (©|\(c\)|\d{4})|\(c\) \d{4})|\. all rights reserved\.?$", re.IGNORECASE
+)
 
 # How much more a slot counts for each sign that it is the body.
 _BODY_BONUS = 4
@@ -44,6 +51,10 @@ def _lowest_around(element: Element, other: Element) -> Element:
     return next(own for own in (element, *element.ancestors()) if own.holds(other))
 
 
+def _is_copyright_notice(slot: Element) -> bool:
+    return slot.chars <= _PARAGRAPH_CHARS and bool(_COPYRIGHT.search(slot.text))
+
+
 class _Page:
     def __init__(self, wrapper: Pattern | None, root: Element):
         self._root, self._pattern_of, self._slots = root, match(wrapper, root), root.slots()
@@ -183,7 +194,7 @@ class _Page:
         title_chars = first.chars - first.link_chars if first.label.tag in HEADINGS else 0
         if element.link_chars <= MAX_LINK_SHARE * (element.chars - title_chars):
             return False
-        if element.start < self._start:
+        if element.start < self._start or _SUBJECT_LINKS.search(element.label.name):
             return True
         if _marked_around(element):
             return element.label.tag == "div" and first.is_slot and self._is_template(first)
@@ -199,6 +210,8 @@ class _Page:
             if own.is_slot and own.start < self._end and not self._is_navigation(own)
         ]
         own_slots = [own for own in slots if not self._is_template(own)]
+        if own_slots and _is_copyright_notice(own_slots[-1]) and not _marked_around(own_slots[-1]):
+            own_slots.pop()
         while self._end < self._root.end and own_slots and own_slots[-1].label.tag in HEADINGS:
             own_slots.pop()
 

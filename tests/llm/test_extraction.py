@@ -253,6 +253,13 @@ HARD_LAYOUTS = {
     "hidden_parts": """<article><h1>{5}</h1><p style="backface-visibility: hidden">{60}
         <div style="DISPLAY : NONE">[20]</div><div style="color:red;visibility:hidden">[20]</div>
         <div role=search>[5]</div><p>{60}</article>""",
+    "box_hidden_from_readers": """<article><h1>{5}</h1><p>{60}<div aria-hidden=true>[12]</div>
+        <p>{60}</article>""",
+    "page_behind_a_dialog": """<div aria-hidden=true><div><h2>{5}</h2><p>{60}<p>{60}</div></div>
+        <div role=dialog><p>[30]</div>""",
+    "subject_links": """<article><h1>{5}</h1><p>{60}<p class=tags>{30}<ul class=vintage>
+        <li><a href=a>{3}</a></ul><ul class=post-tags><li><a href=b>[1]</a><li><a href=c>[1]</a>""",
+    "copyright_notice": "<div class=a><h1>{5}</h1><p>{60}<p>{60}<p>&copy; 2020 [3]</div>",
 }
 
 
@@ -279,6 +286,11 @@ def test_one_word_of_a_class_deletes_no_prose():
     assert main_text(None, source) == "It closed at 42 euros today.\n\nOk"
 
 
+def test_a_last_sentence_about_copyright_is_no_notice():
+    ending = "Copyright ends after 70 years."
+    assert main_text(None, f"<div>{STORY}<p>{ending}") == f"Title\n\nThe story.\n\n{ending}"
+
+
 def test_titles_that_every_article_has_are_kept():
     layout = "<h1>Site</h1><div><h2>{0}</h2><h3>Ingredients</h3><p>{0} eggs<h4>Print</h4></div>"
     sources = [layout.format(number) for number in range(5)]
