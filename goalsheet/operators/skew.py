@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
+from goalsheet.operators.sizing import partitioned, sized_tasks
 from goalsheet.sources.scratch import materialize
 
 # How many rows of one key a task is given.
@@ -47,9 +48,11 @@ def per_group(
     Groups counted at ``piece_rows`` rows or fewer are partitioned by ``keys`` and passed to
     ``gathered``, where no aggregate or window within a group needs another shuffle. Larger groups
     are passed to ``spread`` as they are, which must give the same result without gathering one.
+    Both get more tasks as the rows grow, for which the result of ``spread`` is stored at once.
     """
     hot = hot_keys(rows, keys, piece_rows)
-    if hot is None:
-        return gathered(rows.repartition(*keys))
-    ordinary = lookup(rows, hot, keys, "anti").repartition(*keys)
-    return gathered(ordinary).unionByName(spread(lookup(rows, hot, keys, "semi")))
+    with sized_tasks(rows) as tasks:
+        if hot is None:
+            return gathered(partitioned(rows, keys, tasks))
+        large = materialize(spread(lookup(rows, hot, keys, "semi")))
+    return gathered(partitioned(lookup(rows, hot, keys, "anti"), keys, tasks)).unionByName(large)
