@@ -3,10 +3,11 @@
 A team is expected to score par goals times its attack times its opponent's defence, so 1 is
 average, and a high attack and a low defence are good. The two are fitted in turn.
 
-A season's teams are dealt once into blocks with a bounded number of matches, and a team with too
-many is dealt into several. In a step, each block rates its teams and sends the blocks of their
-opponents one sum per opponent; the matches are never regrouped. The task functions are closures,
-so that executors need not have this package installed.
+A season's matches are dealt once into blocks of bounded size that keep a league together, so a team
+is in few of them. Its teams are dealt into rosters. In a step, each roster sends its strengths to
+the blocks, which answer with one sum of opponents' strengths per team. Both know the order of the
+teams they share, so only the numbers travel. The task functions are closures, so that executors
+need not have this package installed.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import STEPS_PER_PLAN
-from goalsheet.plans.matches import filled, played_matches, sides
+from goalsheet.operators.sizing import partitioned, sized_tasks
+from goalsheet.operators.skew import hot_keys
+from goalsheet.plans.matches import LEAGUE_SEASON, SCORE, TEAMS, filled, is_played
 from goalsheet.sources.scratch import materialize, release
 
 ITERATIONS = 10
@@ -27,140 +30,207 @@ BLOCK_ROWS = 100_000
 
 # Goals at par that are added for every team.
 _PRIOR = 1
+# Every cut through a league repeats its teams, so the parts of a large one are this many times the
+# size of an ordinary block. There is a roster for the same number of matches.
+_LARGE_BLOCK = 10
+# Packed matches are so small that a task takes this many times more of them than of rows.
+_PACKING = 8
 
 _BLOCK = ("season", "block")
-# Each match of a block adds the strength of ``teams[own]`` to the sum for ``to_team[sum_of]``. The
-# sums between two ``offsets`` go to one of the blocks ``receivers``.
+# ``home`` and ``away`` are positions among a block's teams, which are sorted by roster and id.
+# Parted at the ``cuts``, a list in that order gives each of the ``receivers`` its share.
 _BLOCKS = (
-    "season string, block long, par double, teams array<long>, scored array<double>,"
-    " conceded array<double>, own binary, sum_of binary, to_team binary, receivers array<long>,"
-    " offsets array<long>"
+    "season string, block long, goals double, sides long, home binary, away binary,"
+    " receivers array<long>, cuts array<long>, members array<struct<roster: long, teams: binary,"
+    " games: binary, scored: binary, conceded: binary>>"
 )
-_SUMS = "season string, block long, rates string, teams array<long>, sums array<double>"
+# ``slots`` lists, block after block, the positions of that block's teams among the roster's.
+_ROSTERS = (
+    "season string, block long, par double, teams binary, scored binary, conceded binary,"
+    " slots binary, receivers array<long>, cuts array<long>"
+)
+_MESSAGES = "season string, block long, sender long, values binary"
 _RATINGS = "season string, team_id long, attack double, defence double"
 
 
-def _sizes(games: DataFrame, block_rows: int) -> DataFrame:
-    """The goals and the number of blocks of each season, and of each team that needs several."""
-    season_and_team = games.groupingSets([["season"], ["season", "team_id"]], "season", "team_id")
-    return season_and_team.agg(
-        F.ceil(F.count("*") / block_rows).alias("blocks"),
-        F.avg("goal").alias("par"),
-        F.sum("goal").alias("all_scored"),
-        F.sum("conceded").alias("all_conceded"),
-    ).where(~filled("team_id") | (F.col("blocks") > 1))
+def _packed(dealt: DataFrame) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        named = np.concatenate([rows[name].to_numpy() for name in TEAMS]).astype("<i8")
+        goals = np.concatenate([rows[name].to_numpy() for name in SCORE]).astype("<f8")
+        teams, side = np.unique(named, return_inverse=True)
+        mixed = (teams.view("<u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        roster = mixed.astype("<i8") % rows["rosters"][0].as_py()
+        order = np.argsort(roster, kind="stable")
+        side = np.argsort(order)[side].astype("<i4")
+        receivers, cuts = np.unique(roster[order], return_index=True)
+        per_team = {
+            "teams": teams[order],
+            "games": np.bincount(side).astype("<f8"),
+            "scored": np.bincount(side, goals),
+            "conceded": np.bincount(side, np.roll(goals, len(rows))),
+        }
+        shares = [[part.tobytes() for part in np.split(own, cuts[1:])] for own in per_team.values()]
+        members = pa.StructArray.from_arrays([receivers, *shares], ["roster", *per_team])
+        packed = {
+            "goals": goals.sum(),
+            "sides": len(side),
+            "home": side[: len(rows)].tobytes(),
+            "away": side[len(rows) :].tobytes(),
+            "receivers": receivers,
+            "cuts": cuts,
+        }
+        labels = {name: rows[name][:1] for name in _BLOCK}
+        block = pa.table(labels | {name: [value] for name, value in packed.items()})
+        return block.append_column("members", pa.ListArray.from_arrays([0, len(members)], members))
+
+    needed = dealt.select(*_BLOCK, "rosters", *TEAMS, *SCORE)
+    return needed.groupBy(*_BLOCK).applyInArrow(pack, _BLOCKS)
+
+
+def _blocks(matches: DataFrame, block_rows: int, tasks: int) -> DataFrame:
+    """The stored blocks of the played matches. Only a league too large for one is parted."""
+    results = matches.where(is_played() & filled("season"))
+    results = results.select("id", *LEAGUE_SEASON, *TEAMS, *SCORE)
+    sizes = materialize(
+        results.groupBy("season").agg(
+            F.ceil(F.count("*") / block_rows).alias("blocks"),
+            F.ceil(F.count("*") / (block_rows * _LARGE_BLOCK)).alias("rosters"),
+        )
+    )
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        return lookup(rows, sizes, ["season"]).withColumn("block", block)
+
+    def by_league(rows: DataFrame) -> DataFrame:
+        rows = dealt(rows, F.pmod(F.xxhash64("league_id"), F.col("blocks")))
+        return _packed(partitioned(rows.drop("league_id", "blocks"), _BLOCK, tasks).distinct())
 
+    hot = hot_keys(results, LEAGUE_SEASON, block_rows)
+    if hot is None:
+        blocks = by_league(results)
+    else:
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("pieces") / _LARGE_BLOCK))
+        large = lookup(results, hot, LEAGUE_SEASON, "inner").distinct()
+        # Negative numbers keep these blocks apart from the ordinary ones.
+        parts = _packed(dealt(large, -1 - F.shiftrightunsigned(F.xxhash64("league_id", part), 1)))
+        blocks = by_league(lookup(results, hot, LEAGUE_SEASON, "anti")).union(parts)
+    blocks = materialize(blocks)
+    release(sizes)
+    return blocks
 
-def _dealt(games: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Give each row of ``sides`` its ``block``, and say which blocks its opponent is in."""
 
-    def first_block(team: str) -> Column:
-        return F.pmod(F.xxhash64(team), F.col("blocks"))
+def _members(blocks: DataFrame) -> DataFrame:
+    """What each block, the ``sender``, tells a roster about the teams that they share."""
+    shared = blocks.select("season", F.col("block").alias("sender"), F.inline("members"))
+    return shared.withColumnRenamed("roster", "block")
 
-    hubs = sizes.where(filled("team_id")).drop("par").withColumnRenamed("blocks", "spread")
-    opponents = hubs.select("season", "team_id", "spread").toDF("season", "opponent_id", "copies")
-    games = lookup(games, sizes.where(~filled("team_id"))["season", "blocks", "par"], ["season"])
-    games = lookup(lookup(games, hubs, ["season", "team_id"]), opponents, ["season", "opponent_id"])
-    block = (first_block("team_id") + F.pmod(F.xxhash64("id"), F.col("spread"))) % F.col("blocks")
-    games = games.fillna(1, ["spread", "copies"])
-    games = games.withColumns({"block": block, "opponent_block": first_block("opponent_id")})
-    return games.drop("id", "side", "spread")
 
+def _rosters(blocks: DataFrame) -> DataFrame:
+    """The stored rosters, with each team's goals over all blocks."""
 
-def _blocks(dealt: DataFrame) -> DataFrame:
-    def pack(rows: pa.Table) -> pa.Table:
-        games = {name: rows[name].to_numpy() for name in rows.column_names if name != "season"}
-        teams, first, own = np.unique(games["team_id"], return_index=True, return_inverse=True)
-
-        def total(goals: str, over_all_blocks: str) -> np.ndarray:
-            known = games[over_all_blocks][first]
-            return np.where(np.isnan(known), np.bincount(own, games[goals]), known)
-
-        copies = games["copies"]
-        game = np.repeat(np.arange(len(own)), copies)
-        copy = np.arange(len(game)) - np.repeat(np.cumsum(copies) - copies, copies)
-        to_block = (games["opponent_block"][game] + copy) % games["blocks"][0]
-        opponents, opponent = np.unique(games["opponent_id"], return_inverse=True)
-        sums, sum_of = np.unique(to_block * len(opponents) + opponent[game], return_inverse=True)
-        receivers, starts = np.unique(sums // len(opponents), return_index=True)
+    def pack(members: pa.Table) -> pa.Table:
+        members = members.sort_by("sender")
+
+        def joined(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(members[name].to_pylist()), kind)
+
+        teams, slots = np.unique(joined("teams", "<i8"), return_inverse=True)
+        lengths = pc.binary_length(members["teams"]).to_numpy().astype("<i8") // teams.itemsize
         packed = {
-            "teams": teams,
-            "scored": total("goal", "all_scored"),
-            "conceded": total("conceded", "all_conceded"),
-            "own": own[game].astype("<i4").tobytes(),
-            "sum_of": sum_of.astype("<i4").tobytes(),
-            "to_team": opponents[sums % len(opponents)].astype("<i8").tobytes(),
-            "receivers": receivers,
-            "offsets": np.append(starts, len(sums)),
+            "teams": teams.tobytes(),
+            "scored": np.bincount(slots, joined("scored", "<f8")).tobytes(),
+            "conceded": np.bincount(slots, joined("conceded", "<f8")).tobytes(),
+            "slots": slots.astype("<i4").tobytes(),
+            "receivers": members["sender"].to_numpy(),
+            "cuts": np.cumsum(lengths) - lengths,
         }
-        labels = {name: rows[name][:1] for name in (*_BLOCK, "par")}
+        labels = {name: members[name][:1] for name in (*_BLOCK, "par")}
         return pa.table(labels | {name: [value] for name, value in packed.items()})
 
-    return dealt.groupBy(*_BLOCK).applyInArrow(pack, _BLOCKS)
+    pars = materialize(blocks.groupBy("season").agg((F.sum("goals") / F.sum("sides")).alias("par")))
+    members = lookup(_members(blocks).drop("games"), pars, ["season"])
+    rosters = materialize(members.groupBy(*_BLOCK).applyInArrow(pack, _ROSTERS))
+    release(pars)
+    return rosters
 
 
-def _rater(goals: str) -> Callable[[pa.Table, pa.Table], np.ndarray]:
-    """A function that rates a block's teams by their ``goals`` and the sums it received."""
+def _rater(goals: str) -> Callable[[pa.Table, np.ndarray], np.ndarray]:
+    """A function that rates a roster's teams by their ``goals`` and the sums it received."""
 
-    def rate(block: pa.Table, received: pa.Table) -> np.ndarray:
-        teams, totals = (pc.list_flatten(block[name]).to_numpy() for name in ("teams", goals))
-        received = received.filter(pc.equal(received["rates"], goals))
-        named, sums = (pc.list_flatten(received[name]).to_numpy() for name in ("teams", "sums"))
-        slots = np.searchsorted(teams, named) % len(teams)
-        faced = np.bincount(slots, sums * (teams[slots] == named), len(teams))
-        return (totals + _PRIOR) / (block["par"][0].as_py() * faced + _PRIOR)
+    def rate(roster: pa.Table, sums: np.ndarray) -> np.ndarray:
+        faced = np.bincount(np.frombuffer(roster["slots"][0].as_py(), "<i4"), sums)
+        totals = np.frombuffer(roster[goals][0].as_py())
+        return (totals + _PRIOR) / (roster["par"][0].as_py() * faced + _PRIOR)
 
     return rate
 
 
-def _sender(rate: Callable, rates_next: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that gives a block's sums of ``rate``, as a row per receiving block."""
+def _fit(blocks: DataFrame, rosters: DataFrame, iterations: int, tasks: int) -> DataFrame:
+    attack, defence = _rater("scored"), _rater("conceded")
+
+    def numbers(received: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(received.sort_by("sender")["values"].to_pylist()))
 
-    def send(block: pa.Table, received: pa.Table) -> pa.Table:
-        if not len(block):
-            return pa.table({})
-        own, sum_of = (np.frombuffer(block[name][0].as_py(), "<i4") for name in ("own", "sum_of"))
-        sums = np.bincount(sum_of, rate(block, received)[own])
-        to_team = np.frombuffer(block["to_team"][0].as_py(), "<i8")
-        receivers, offsets = (block[name][0].values for name in ("receivers", "offsets"))
+    def messages(sender: pa.Table, values: np.ndarray) -> pa.Table:
+        receivers, cuts = (sender[name][0].values for name in ("receivers", "cuts"))
         return pa.table(
             {
-                "season": pa.repeat(block["season"][0], len(receivers)),
+                "season": pa.repeat(sender["season"][0], len(receivers)),
                 "block": receivers,
-                "rates": pa.repeat(rates_next, len(receivers)),
-                "teams": pa.ListArray.from_arrays(offsets, to_team),
-                "sums": pa.ListArray.from_arrays(offsets, sums),
+                "sender": pa.repeat(sender["block"][0], len(receivers)),
+                "values": [share.tobytes() for share in np.split(values, cuts.to_numpy()[1:])],
             }
         )
 
-    return send
-
-
-def _fit(blocks: DataFrame, iterations: int) -> DataFrame:
-    attack, defence = _rater("scored"), _rater("conceded")
-
-    def step(function: Callable, sums: DataFrame, schema: str = _SUMS) -> DataFrame:
-        return blocks.groupBy(*_BLOCK).cogroup(sums.groupBy(*_BLOCK)).applyInArrow(function, schema)
-
-    def report(block: pa.Table, received: pa.Table) -> pa.Table:
-        if not len(block):
-            return pa.table({})
-        teams = block["teams"][0].values
-        labels = {"season": pa.repeat(block["season"][0], len(teams)), "team_id": teams}
-        strengths = {"attack": attack(block, received), "defence": defence(block, received)}
-        return pa.table(labels | strengths)
-
-    send_ones = _sender(lambda block, _: np.ones(len(block["teams"][0])), "scored")
-    stored = defences = blocks.groupBy(*_BLOCK).applyInArrow(lambda b: send_ones(b, None), _SUMS)
-    for remaining in reversed(range(iterations - 1)):
-        attacks = step(_sender(attack, "conceded"), defences)
-        defences = step(_sender(defence, "scored"), attacks)
-        # Counting down makes the last sums, which are needed twice, some of those stored.
-        if remaining % (STEPS_PER_PLAN // 2) == 0:
-            defences = materialize(defences)
-            release(stored)
-            stored = defences
-    return step(report, defences.union(step(_sender(attack, "conceded"), defences)), _RATINGS)
+    def add_up(block: pa.Table, received: pa.Table) -> pa.Table:
+        home, away = (np.frombuffer(block[name][0].as_py(), "<i4") for name in ("home", "away"))
+        strengths = numbers(received)
+        hosted = np.bincount(home, strengths[away], len(strengths))
+        return messages(block, hosted + np.bincount(away, strengths[home], len(strengths)))
+
+    def report(roster: pa.Table, received: pa.Table) -> pa.Table:
+        teams = np.frombuffer(roster["teams"][0].as_py(), "<i8")
+        columns = {"season": pa.repeat(roster["season"][0], len(teams)), "team_id": teams}
+        for name, rate in (("attack", attack), ("defence", defence)):
+            sums = received.filter(pc.equal(received["rates"], name))
+            columns[name] = rate(roster, numbers(sums))
+        return pa.table(columns)
+
+    def deliver(sent: DataFrame, to: DataFrame, function: Callable, schema: str) -> DataFrame:
+        received = sent.repartition(tasks, *_BLOCK).groupBy(*_BLOCK)
+        return to.groupBy(*_BLOCK).cogroup(received).applyInArrow(function, schema)
+
+    def step(rate: Callable, sums: DataFrame) -> DataFrame:
+        def send(roster: pa.Table, received: pa.Table) -> pa.Table:
+            slots = np.frombuffer(roster["slots"][0].as_py(), "<i4")
+            return messages(roster, rate(roster, numbers(received))[slots])
+
+        return deliver(deliver(sums, rosters, send, _MESSAGES), games, add_up, _MESSAGES)
+
+    # Cached in the partitions that the messages are sent to, neither table is shuffled again.
+    games = blocks.select(*_BLOCK, "home", "away", "receivers", "cuts")
+    games, rosters = (table.repartition(tasks, *_BLOCK).cache() for table in (games, rosters))
+    try:
+        for table in (games, rosters):
+            table.count()
+        # All defences start at 1, so their sum is the number of games.
+        first = _members(blocks).select(*_BLOCK, "sender", F.col("games").alias("values"))
+        stored = defences = first
+        for remaining in reversed(range(iterations - 1)):
+            defences = step(defence, step(attack, defences))
+            # Counting down makes the last sums, which are needed twice, some of those stored.
+            if remaining % (STEPS_PER_PLAN // 2) == 0:
+                defences = materialize(defences)
+                release(stored)
+                stored = defences
+        attacks = step(attack, defences).withColumn("rates", F.lit("defence"))
+        both = defences.withColumn("rates", F.lit("attack")).union(attacks)
+        ratings = materialize(deliver(both, rosters, report, _RATINGS))
+        release(stored)
+        return ratings
+    finally:
+        for table in (games, rosters):
+            table.unpersist()
 
 
 def attack_defence_ratings(
@@ -168,14 +238,14 @@ def attack_defence_ratings(
 ) -> DataFrame:
     """Strengths per season over all leagues, par being the season's goals per team and match.
 
-    A block holds about ``piece_rows`` sides of matches.
+    An ordinary block holds about ``piece_rows`` matches.
     """
     if iterations < 1:
         raise ValueError("Fitting strengths needs at least one iteration")
-    results = materialize(played_matches(matches, "season"))
-    games = sides(results, "id", "season")
-    sizes = materialize(_sizes(games, piece_rows))
-    blocks = materialize(_blocks(_dealt(games, sizes)))
-    release(results, sizes)
-    once_each = [F.min(name).alias(name) for name in ("attack", "defence")]
-    return _fit(blocks, iterations).groupBy("season", "team_id").agg(*once_each)
+    with sized_tasks(matches) as tasks:
+        blocks = _blocks(matches, piece_rows, tasks)
+        rosters = _rosters(blocks)
+    cores = matches.sparkSession.sparkContext.defaultParallelism
+    ratings = _fit(blocks, rosters, iterations, max(min(tasks, cores), tasks // _PACKING))
+    release(blocks, rosters)
+    return ratings

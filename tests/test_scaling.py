@@ -1,11 +1,16 @@
 """More matches mean more tasks, and little is moved besides the matches themselves."""
 
+from itertools import permutations, product
+
 import pytest
+from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
 from goalsheet.plans.leagues import jobs as leagues
+from goalsheet.plans.ratings import strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
 from goalsheet.sources.tables import read_matches
+from tests.datasets import match
 
 MANY_TASKS = 10
 
@@ -36,3 +41,14 @@ def widest_stage(spark, sample_dir, monkeypatch, request):
 
 def test_the_scoring_race_runs_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(leagues.scoring_race) >= MANY_TASKS
+
+
+def test_a_team_of_one_league_costs_one_number_per_step_of_the_strength_fit(spark, data_dir):
+    fixtures = enumerate(product(range(0, 200, 10), permutations(range(10), 2)))
+    games = [match(n, first + home, first + away, 1, 0) for n, (first, (home, away)) in fixtures]
+    matches = read_matches(spark, data_dir(match_results=games))
+    matches = matches.withColumn("league_id", F.floor(F.col("home_team_api_id") / 10))
+    blocks = strength._blocks(matches, block_rows=100, tasks=1)
+
+    assert blocks.count() > 5
+    assert sum(len(row.games) for row in strength._members(blocks).collect()) == 200 * 8
