@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from goalsheet.functions.arithmetic import sum_or_zero
 from goalsheet.operators.joins import lookup
 from goalsheet.operators.propagation import Network
-from goalsheet.plans.matches import SCORE, TEAMS, each_match_once, is_played, sides
-from goalsheet.sources.scratch import materialize, release
+from goalsheet.operators.skew import per_group
+from goalsheet.plans.matches import SCORE, TEAMS, is_played, sides
+from goalsheet.sources.scratch import materialize, release, scratch_ledger
 
 # Scales the logistic curve to the normal distribution function.
 _LOGISTIC_SCALE = 1.702
@@ -71,17 +72,23 @@ class GoalModel:
     """The teams' attack and defence strengths, and the goals of an average home and away side.
 
     ``seen`` totals the training data: its ``matches``, ``home_goals`` and ``away_goals``, and the
-    outcomes ``home``, ``draw`` and ``away``.
+    outcomes ``home``, ``draw`` and ``away``. ``meetings``, if kept, is the stored table of those
+    totals per host (``target``) and visitor (``source``), with each side's fewest and most goals.
     """
 
     strengths: DataFrame
     home_par: float
     away_par: float
     seen: Row
+    meetings: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, matches: DataFrame, weight: Column | float = 1.0, settings: Settings = DEFAULT_SETTINGS
+        cls,
+        matches: DataFrame,
+        weight: Column | float = 1.0,
+        settings: Settings = DEFAULT_SETTINGS,
+        keep_meetings: bool = False,
     ) -> "GoalModel":
         """Learn from the played matches, each counted once and with its ``weight``."""
         played = matches.where(is_played()).withColumn("weight", F.lit(weight))
@@ -95,17 +102,34 @@ class GoalModel:
             "draw": F.count_if(at_home & (goal == conceded)),
             "away": F.count_if(at_home & (goal < conceded)),
         }
-        network = Network(
-            sides(each_match_once(played, *TEAMS, *SCORE, "weight"), "weight")
-            .groupBy(F.col("opponent_id").alias("source"), F.col("team_id").alias("target"))
-            .agg(
-                F.sum(weight * goal).alias("scored"),
-                F.sum(weight * conceded).alias("conceded"),
-                sum_or_zero(F.when(at_home, weight)).alias("hosted"),
-                sum_or_zero(F.when(~at_home, weight)).alias("visited"),
-                *(tally.alias(name) for name, tally in tallies.items()),
+        extremes = [
+            extreme(F.when(at_home, goals)).alias(f"{name}_{side}")
+            for name, extreme in (("fewest", F.min), ("most", F.max))
+            for side, goals in (("home", goal), ("away", conceded))
+        ]
+
+        def meetings(results: DataFrame) -> DataFrame:
+            pair = F.col("opponent_id").alias("source"), F.col("team_id").alias("target")
+            return (
+                sides(results.distinct(), "first_team", "weight")
+                .groupBy("first_team", *pair)
+                .agg(
+                    F.sum(weight * goal).alias("scored"),
+                    F.sum(weight * conceded).alias("conceded"),
+                    sum_or_zero(F.when(at_home, weight)).alias("hosted"),
+                    sum_or_zero(F.when(~at_home, weight)).alias("visited"),
+                    *(tally.alias(name) for name, tally in tallies.items()),
+                    *(extremes if keep_meetings else []),
+                )
+                .drop("first_team")
             )
-        )
+
+        # All matches of two teams share the lower id, so one shuffle drops copies and adds them up.
+        results = played.select("id", *TEAMS, *SCORE, "weight", F.least(*TEAMS).alias("first_team"))
+        with scratch_ledger() as working:
+            edges = per_group(results, ["first_team"], gathered=meetings, spread=meetings)
+        network = Network(edges)
+        release(*working)
         seen = network.edges.agg(*(sum_or_zero(name).alias(name) for name in tallies)).first()
         # One imagined 1-1 keeps both means above 0.
         home_par = (seen.home_goals + 1) / (seen.matches + 1)
@@ -118,6 +142,8 @@ class GoalModel:
             par_conceded=hosted * away_par + visited * home_par,
             settings=settings,
         )
+        if keep_meetings:
+            return cls(strengths, home_par, away_par, seen, network.edges)
         release(network.edges)
         return cls(strengths, home_par, away_par, seen)
 

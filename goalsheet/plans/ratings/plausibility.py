@@ -5,13 +5,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalsheet.operators.joins import lookup
 from goalsheet.operators.ranking import with_rank
-from goalsheet.plans.matches import SCORE, filled
+from goalsheet.operators.sizing import sized_tasks
+from goalsheet.plans.matches import SCORE, TEAMS, filled, is_played
 from goalsheet.plans.ratings.goal_model import GoalModel
-from goalsheet.sources.scratch import materialize
+from goalsheet.sources.scratch import materialize, release
 
 MIN_SURPRISE = 4.0
 
+_ROUNDING_SLACK = 1e-9
+
 
 def _surprise(home_goal: Column, away_goal: Column) -> Column:
     """How badly the expected goals explain a score, as a Poisson log-likelihood ratio."""
@@ -42,6 +46,21 @@ def _likely_slip(ordinary: float) -> Column:
     )
 
 
+def _doubtful_pairings(model: GoalModel, min_surprise: float) -> DataFrame:
+    """The hosts and visitors among whose played matches one could be flagged.
+
+    Surprise is convex in either side's goals, so none of a pairing's scores surprises more than
+    the worst combination of its fewest and most goals.
+    """
+    pairings = model.meetings.where(F.col("matches") > 0)
+    rated = model.predict(pairings.withColumnsRenamed(dict(zip(("target", "source"), TEAMS))))
+    ends = ("fewest", "most")
+    corners = [_surprise(F.col(f"{h}_home"), F.col(f"{a}_away")) for h in ends for a in ends]
+    may_look_doubled = F.greatest("most_home", "most_away") >= 11
+    threshold = F.when(may_look_doubled, min_surprise / 2).otherwise(min_surprise)
+    return rated.where(F.greatest(*corners) >= threshold - _ROUNDING_SLACK).select(*TEAMS)
+
+
 def suspicious_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
     """The matches with an impossible or very unlikely score, the worst first.
 
@@ -54,14 +73,19 @@ def suspicious_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -
     is_impossible = F.least(home, away) < 0
     looks_doubled = (_undoubled(home) != home) | (_undoubled(away) != away)
     threshold = F.when(looks_doubled, min_surprise / 2).otherwise(min_surprise)
-    flagged = materialize(
-        GoalModel.fit(matches)
-        .predict(matches.where(filled(*SCORE) | is_impossible))
-        .withColumn("surprise", F.when(~is_impossible, _surprise(home, away)))
-        .where(is_impossible | (F.col("surprise") >= threshold))
-        .withColumns({"surprise": F.round("surprise", 2), "impossible": is_impossible})
-        .distinct()
-    )
+    model = GoalModel.fit(matches, keep_meetings=True)
+    with sized_tasks(matches):
+        doubtful = materialize(_doubtful_pairings(model, min_surprise))
+        unlearned = matches.where((filled(*SCORE) | is_impossible) & ~is_played().eqNullSafe(True))
+        candidates = lookup(matches.where(is_played()), doubtful, TEAMS, "semi").union(unlearned)
+        flagged = materialize(
+            model.predict(candidates)
+            .withColumn("surprise", F.when(~is_impossible, _surprise(home, away)))
+            .where(is_impossible | (F.col("surprise") >= threshold))
+            .withColumns({"surprise": F.round("surprise", 2), "impossible": is_impossible})
+            .distinct()
+        )
+    release(doubtful, model.meetings)
 
     slip = F.when(~is_impossible, _likely_slip(ordinary=min_surprise / 2))
     unexplained = F.when(is_impossible, "negative_goals").otherwise("unlikely_score")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
 from goalsheet.plans.leagues import jobs as leagues
-from goalsheet.plans.ratings import strength
+from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
 from goalsheet.sources.tables import read_matches
 from tests.datasets import match
+from tests.support import rows
 
 MANY_TASKS = 10
 
@@ -52,3 +53,21 @@ def test_a_team_of_one_league_costs_one_number_per_step_of_the_strength_fit(spar
 
     assert blocks.count() > 5
     assert sum(len(row.games) for row in strength._members(blocks).collect()) == 200 * 8
+
+
+@pytest.mark.parametrize("min_surprise", [1.5, 4.0])
+def test_screening_pairings_loses_no_suspicious_result(
+    spark, sample_dir, monkeypatch, min_surprise
+):
+    matches, screen, passed = read_matches(spark, sample_dir), plausibility._doubtful_pairings, []
+    every_pairing = matches.select("home_team_api_id", "away_team_api_id").distinct()
+
+    def let_all_pass(model, threshold):
+        passed.append(screen(model, threshold).count())
+        return every_pairing
+
+    screened = rows(plausibility.suspicious_results(matches, min_surprise), "id", "rank", "reason")
+    monkeypatch.setattr(plausibility, "_doubtful_pairings", let_all_pass)
+    unscreened = plausibility.suspicious_results(matches, min_surprise)
+    assert screened == rows(unscreened, "id", "rank", "reason") != []
+    assert passed[0] < every_pairing.count() / 2
