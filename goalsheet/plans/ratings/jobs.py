@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from goalsheet.functions.seasons import DEFAULT_SEASON
+from goalsheet.operators.sizing import sized_tasks
 from goalsheet.plans.ingest import updates
 from goalsheet.plans.ratings import elo, forecasts, plausibility, strength, title_race, wins
 from goalsheet.sources.scratch import materialize
@@ -49,9 +50,10 @@ def expected_goals_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a held-out season's ``goal_forecasts`` and their ``goal_forecast_errors``."""
-    store = TableStore(spark, output_dir)
-    backtest = forecasts.Backtest(read_matches(spark, data_dir), season)
-    stored = store.write("goal_forecasts", backtest.goal_forecasts(), overwrite=True)
+    store, matches = TableStore(spark, output_dir), read_matches(spark, data_dir)
+    with sized_tasks(matches):
+        backtest = forecasts.Backtest(matches, season)
+        stored = store.write("goal_forecasts", backtest.goal_forecasts(), overwrite=True)
     _report_errors(store, "goal_forecast_errors", backtest.goal_errors(stored))
     return stored
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
 from goalsheet.plans.leagues import jobs as leagues
+from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
 from goalsheet.sources.tables import read_matches
@@ -71,3 +72,7 @@ def test_screening_pairings_loses_no_suspicious_result(
     unscreened = plausibility.suspicious_results(matches, min_surprise)
     assert screened == rows(unscreened, "id", "rank", "reason") != []
     assert passed[0] < every_pairing.count() / 2
+
+
+def test_expected_goals_are_learned_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(ratings.expected_goals_model) >= MANY_TASKS
