@@ -76,3 +76,7 @@ def test_screening_pairings_loses_no_suspicious_result(
 
 def test_expected_goals_are_learned_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(ratings.expected_goals_model) >= MANY_TASKS
+
+
+def test_outcomes_are_learned_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(ratings.match_outcome_model) >= MANY_TASKS
