@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalsheet.operators.profile import column_profile
+from goalsheet.operators.sizing import sized_tasks
 from goalsheet.plans.quality import completeness, curation, keys, repairs, spelling, validation
+from goalsheet.sources.scratch import materialize
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import (
     read_leagues,
@@ -34,11 +36,12 @@ def curate_matches(
     The kept matches go to the data folder ``curated``, with the leagues and teams beside them. The
     others go to ``discarded_matches`` with their original values and the ``reasons``.
     """
-    store = TableStore(spark, output_dir)
-    judged = curation.judge_matches(read_matches(spark, data_dir))
-    store.write("discarded_matches", curation.discarded_matches(judged), overwrite=True)
-    store_data_folder(store, "curated", curation.kept_matches(judged), data_dir)
-    return curation.account(judged)
+    store, matches = TableStore(spark, output_dir), read_matches(spark, data_dir)
+    with sized_tasks(matches):
+        judged = curation.judge_matches(matches)
+        store.write("discarded_matches", curation.discarded_matches(judged), overwrite=True)
+        store_data_folder(store, "curated", curation.kept_matches(judged), data_dir)
+        return materialize(curation.account(judged))
 
 
 def reentered_matches(spark: SparkSession, data_dir: str) -> DataFrame:

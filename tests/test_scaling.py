@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
 from goalsheet.plans.leagues import jobs as leagues
+from goalsheet.plans.quality import jobs as quality
 from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
@@ -80,3 +81,7 @@ def test_expected_goals_are_learned_in_tasks_sized_by_the_matches(widest_stage):
 
 def test_outcomes_are_learned_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(ratings.match_outcome_model) >= MANY_TASKS
+
+
+def test_curation_runs_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(quality.curate_matches) >= MANY_TASKS
