@@ -85,3 +85,7 @@ def test_outcomes_are_learned_in_tasks_sized_by_the_matches(widest_stage):
 
 def test_curation_runs_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(quality.curate_matches) >= MANY_TASKS
+
+
+def test_missing_fixtures_are_counted_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(quality.fixture_completeness) >= MANY_TASKS
