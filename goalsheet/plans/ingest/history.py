@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from goalsheet.operators.joins import lookup
 from goalsheet.operators.sequences import look_back, split_sequences, with_running_total
 from goalsheet.operators.skew import PIECE_ROWS
 from goalsheet.sources.schemas import MATCH_VALUES
@@ -43,8 +42,10 @@ def match_version_history(
     does not stand, changes nothing. Only the matches that the feed names are sorted, and a match
     with very many messages is cut into pieces.
     """
-    named = feed.select(F.col("match_id").alias("id")).distinct()
-    events = materialize(_events(lookup(matches, named, ["id"], "semi"), feed))
+    named = feed.select(F.col("match_id").alias("id")).distinct().withColumn("_named", F.lit(True))
+    # Joined on the plain id, the matches lose their copies without a second shuffle.
+    marked = materialize(matches.join(named, "id", "left").distinct())
+    events = materialize(_events(marked.where("_named"), feed))
     changes = materialize(_changes(events, piece_rows))
     release(events)
     in_order = split_sequences(changes, ["id"], ["message_id"], piece_rows)
@@ -62,8 +63,8 @@ def match_version_history(
         F.col("sent_at").alias("valid_from"),
         "valid_to",
     )
-    untouched = lookup(matches, named, ["id"], "anti").distinct().withColumn("version", F.lit(1))
-    return changed.unionByName(untouched, allowMissingColumns=True)
+    untouched = marked.where(F.col("_named").isNull()).drop("_named")
+    return changed.unionByName(untouched.withColumn("version", F.lit(1)), allowMissingColumns=True)
 
 
 def matches_as_of(versions: DataFrame, message_id: int) -> DataFrame:

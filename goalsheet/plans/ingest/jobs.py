@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalsheet.operators.sizing import sized_tasks
 from goalsheet.plans.ingest import consolidation, details, history, loads, updates
 from goalsheet.sources.scratch import materialize, release
 from goalsheet.sources.store import TableStore
@@ -128,11 +129,13 @@ def match_version_history(
     the data folder ``as_of_<id>``, so that a report of that time can be run again.
     """
     store, table = TableStore(spark, output_dir), "match_versions"
-    feed = read_feed(spark, data_dir).drop("note")
-    if store.exists(table):
-        feed = feed.union(store.read_hidden(table, "messages")).distinct()
-    versions = history.match_version_history(read_matches(spark, data_dir), feed)
-    stored = store.write(table, versions, overwrite=True, hidden={"messages": feed})
+    matches, feed = read_matches(spark, data_dir), read_feed(spark, data_dir).drop("note")
+    earlier = [store.read_hidden(table, "messages")] if store.exists(table) else []
+    with sized_tasks(matches, feed, *earlier):
+        if earlier:
+            feed = feed.union(*earlier).distinct()
+        versions = history.match_version_history(matches, feed)
+        stored = store.write(table, versions, overwrite=True, hidden={"messages": feed})
     if as_of is not None:
         store_data_folder(store, f"as_of_{as_of}", history.matches_as_of(stored, as_of), data_dir)
     return stored

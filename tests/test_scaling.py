@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
+from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues import jobs as leagues
 from goalsheet.plans.quality import jobs as quality
 from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
-from goalsheet.sources.tables import read_matches
+from goalsheet.sources.tables import read_feed, read_matches
 from tests.datasets import match
 from tests.support import rows
 
@@ -89,3 +90,16 @@ def test_curation_runs_in_tasks_sized_by_the_matches(widest_stage):
 
 def test_missing_fixtures_are_counted_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(quality.fixture_completeness) >= MANY_TASKS
+
+
+def test_the_version_history_passes_over_the_matches_once(spark, awkward_dir):
+    matches, seen = read_matches(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = matches.mapInArrow(count, matches.schema)
+    match_version_history(counted, read_feed(spark, awkward_dir)).collect()
+    assert seen.value == matches.count()
