@@ -103,3 +103,7 @@ def test_the_version_history_passes_over_the_matches_once(spark, awkward_dir):
     counted = matches.mapInArrow(count, matches.schema)
     match_version_history(counted, read_feed(spark, awkward_dir)).collect()
     assert seen.value == matches.count()
+
+
+def test_validation_runs_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(quality.validate_matches) >= MANY_TASKS
