@@ -47,7 +47,9 @@ def curate_matches(
 
 def reentered_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the match ids that repeat the fixture of a lower id."""
-    return validation.reentered_matches(read_matches(spark, data_dir))
+    matches = read_matches(spark, data_dir)
+    with sized_tasks(matches):
+        return materialize(validation.reentered_matches(matches))
 
 
 def match_season_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

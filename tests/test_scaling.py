@@ -107,3 +107,7 @@ def test_the_version_history_passes_over_the_matches_once(spark, awkward_dir):
 
 def test_validation_runs_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(quality.validate_matches) >= MANY_TASKS
+
+
+def test_repeated_fixtures_are_found_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(quality.reentered_matches) >= MANY_TASKS
