@@ -1,13 +1,18 @@
 """The match table with names, stored by season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goalsheet.operators.skew import PIECE_ROWS, hot_keys
 from goalsheet.plans.names import with_league_name, with_team_name
 from goalsheet.sources.store import TableStore
 
 # Labels that are sure to come back unchanged from a folder name.
 _FOLDER_SAFE_LABEL = r"\A[0-9A-Za-z][0-9A-Za-z /-]{0,39}\z"
+# A large season holds more than one in this many rows, so there are fewer such seasons than that.
+_LARGE_SEASONS = 50
 
 
 def with_names(matches: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
@@ -17,14 +22,25 @@ def with_names(matches: DataFrame, leagues: DataFrame, teams: DataFrame) -> Data
     return with_team_name(named, teams, "away_team", "away_team_api_id")
 
 
-def store_by_season(rows: DataFrame, store: TableStore, name: str, overwrite: bool) -> DataFrame:
+def large_seasons(matches: DataFrame, piece_rows: int = PIECE_ROWS) -> list[str]:
+    """The seasons that need several files and make up enough of every task's rows to fill one."""
+    large = hot_keys(matches, ["season"], max(piece_rows, matches.count() // _LARGE_SEASONS))
+    return [] if large is None else [row.season for row in large.dropna().collect()]
+
+
+def store_by_season(
+    rows: DataFrame, store: TableStore, name: str, overwrite: bool, large: Sequence[str] = ()
+) -> DataFrame:
     """Store ``rows`` with a folder per season and return the stored rows.
 
     The folders are named by ``season_folder``, a copy of the label that is null where no folder
-    name can carry it. Rebalancing splits a large season over many tasks and keeps every task from
-    leaving a tiny file in each small one.
+    name can carry it. The ``large`` seasons are written by the tasks that hold their rows. The
+    others are rebalanced, which keeps every task from leaving a tiny file in each of them.
     """
     folder = F.when(F.col("season").rlike(_FOLDER_SAFE_LABEL), F.col("season"))
-    foldered = rows.withColumn("season_folder", folder).hint("rebalance", "season_folder")
+    is_large = F.col("season").isin(list(large)).eqNullSafe(True) if large else F.lit(False)
+    foldered = rows.withColumn("season_folder", folder)
+    gathered = foldered.where(~is_large).hint("rebalance", "season_folder")
+    foldered = foldered.where(is_large).union(gathered)
     stored = store.write(name, foldered, overwrite=overwrite, partitionBy="season_folder")
     return stored.select(*rows.columns)

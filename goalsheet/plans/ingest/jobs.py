@@ -169,7 +169,8 @@ def match_details(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store all matches with league and team names as ``match_details``, split by season."""
-    named = details.with_names(
-        read_matches(spark, data_dir), read_leagues(spark, data_dir), read_teams(spark, data_dir)
-    )
-    return details.store_by_season(named, TableStore(spark, output_dir), "match_details", overwrite)
+    store, matches = TableStore(spark, output_dir), read_matches(spark, data_dir)
+    named = details.with_names(matches, read_leagues(spark, data_dir), read_teams(spark, data_dir))
+    large = details.large_seasons(matches)
+    with sized_tasks(matches):
+        return details.store_by_season(named, store, "match_details", overwrite, large)

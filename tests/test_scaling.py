@@ -1,17 +1,20 @@
 """More matches mean more tasks, and little is moved besides the matches themselves."""
 
 from itertools import permutations, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
+from goalsheet.plans.ingest.details import large_seasons, store_by_season
 from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues import jobs as leagues
 from goalsheet.plans.quality import jobs as quality
 from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
+from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_feed, read_matches
 from tests.datasets import match
 from tests.support import rows
@@ -111,3 +114,13 @@ def test_validation_runs_in_tasks_sized_by_the_matches(widest_stage):
 
 def test_repeated_fixtures_are_found_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(quality.reentered_matches) >= MANY_TASKS
+
+
+def test_only_small_seasons_are_shuffled_to_be_stored(spark, output_dir):
+    season = F.when(F.col("id") % 10 > 1, "large").when(F.col("id") % 10 == 1, "small")
+    matches = spark.range(0, 300, numPartitions=3).withColumn("season", season)
+    store, large = TableStore(spark, output_dir), large_seasons(matches, piece_rows=100)
+
+    assert rows(store_by_season(matches, store, "details", False, large)) == rows(matches)
+    folders = [file.parent.name for file in Path(output_dir).rglob("part-*.parquet")]
+    assert (folders.count("season_folder=large"), folders.count("season_folder=small")) == (3, 1)
