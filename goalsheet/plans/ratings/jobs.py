@@ -76,8 +76,9 @@ def match_outcome_model(
 
 def fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the matches that are announced but, after the feed, still have no score."""
-    merged = updates.first_merge(read_matches(spark, data_dir), read_feed(spark, data_dir))
-    return forecasts.fixture_forecasts(materialize(merged.standing))
+    matches, feed = read_matches(spark, data_dir), read_feed(spark, data_dir)
+    with sized_tasks(matches, feed):
+        return forecasts.fixture_forecasts(materialize(updates.first_merge(matches, feed).standing))
 
 
 def season_title_odds(

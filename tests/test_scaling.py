@@ -124,3 +124,7 @@ def test_only_small_seasons_are_shuffled_to_be_stored(spark, output_dir):
     assert rows(store_by_season(matches, store, "details", False, large)) == rows(matches)
     folders = [file.parent.name for file in Path(output_dir).rglob("part-*.parquet")]
     assert (folders.count("season_folder=large"), folders.count("season_folder=small")) == (3, 1)
+
+
+def test_fixtures_are_forecast_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(ratings.fixture_forecasts) >= MANY_TASKS
