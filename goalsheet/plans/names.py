@@ -15,11 +15,15 @@ def with_league_name(rows: DataFrame, leagues: DataFrame) -> DataFrame:
 def with_team_name(
     rows: DataFrame, teams: DataFrame, name: str = "team", team_id: str = "team_id"
 ) -> DataFrame:
-    """Add the long name of ``team_id``, from the first registration if there are several."""
+    """Add the long name of ``team_id``, from the first registration if there are several.
+
+    The teams grow with the data, and their files are far smaller than their names in memory. A
+    merge join keeps Spark from sending them all through the driver for every report.
+    """
     names = (
         teams.where(F.col("team_api_id").isNotNull())
         .groupBy("team_api_id")
         .agg(F.min_by("team_long_name", "id"))
         .toDF(team_id, name)
     )
-    return lookup(rows, names, [team_id])
+    return lookup(rows, names.hint("merge"), [team_id])

@@ -10,14 +10,15 @@ from goalsheet.operators import sizing
 from goalsheet.plans.ingest.details import large_seasons, store_by_season
 from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues import jobs as leagues
+from goalsheet.plans.names import with_team_name
 from goalsheet.plans.quality import jobs as quality
 from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
 from goalsheet.sources.store import TableStore
-from goalsheet.sources.tables import read_feed, read_matches
+from goalsheet.sources.tables import read_feed, read_matches, read_teams
 from tests.datasets import match
-from tests.support import rows
+from tests.support import final_plan, rows
 
 MANY_TASKS = 10
 
@@ -128,3 +129,8 @@ def test_only_small_seasons_are_shuffled_to_be_stored(spark, output_dir):
 
 def test_fixtures_are_forecast_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(ratings.fixture_forecasts) >= MANY_TASKS
+
+
+def test_team_names_do_not_pass_through_the_driver(spark, sample_dir):
+    named = with_team_name(spark.range(3).toDF("team_id"), read_teams(spark, sample_dir))
+    assert "Broadcast" not in final_plan(named)
