@@ -94,10 +94,12 @@ def merge_match_feed(
     feed = read_feed(spark, data_dir)
     if store.exists(table):
         earlier = store.read(table), store.read_hidden(table, "withdrawals")
-        standing, withdrawals = updates.later_merge(*earlier, feed)
+        merge = updates.later_merge
     else:
-        standing, withdrawals = updates.first_merge(read_matches(spark, data_dir), feed)
-    return store.write(table, standing, overwrite=True, hidden={"withdrawals": withdrawals})
+        earlier, merge = (read_matches(spark, data_dir),), updates.first_merge
+    with sized_tasks(*earlier, feed):
+        standing, withdrawals = merge(*earlier, feed)
+        return store.write(table, standing, overwrite=True, hidden={"withdrawals": withdrawals})
 
 
 def consolidate_deliveries(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
+from goalsheet.plans.ingest import jobs as ingest
 from goalsheet.plans.ingest.details import large_seasons, store_by_season
 from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues import jobs as leagues
@@ -134,3 +135,7 @@ def test_fixtures_are_forecast_in_tasks_sized_by_the_matches(widest_stage):
 def test_team_names_do_not_pass_through_the_driver(spark, sample_dir):
     named = with_team_name(spark.range(3).toDF("team_id"), read_teams(spark, sample_dir))
     assert "Broadcast" not in final_plan(named)
+
+
+def test_the_feed_is_merged_in_tasks_sized_by_the_matches(widest_stage):
+    assert widest_stage(ingest.merge_match_feed) >= MANY_TASKS
