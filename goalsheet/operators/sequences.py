@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from goalsheet.operators.joins import lookup
-from goalsheet.operators.skew import PIECE_ROWS, hot_keys
+from goalsheet.operators.skew import PIECE_ROWS, hot_keys, split_by_keys
 from goalsheet.session import shuffle_partitions
 from goalsheet.sources.scratch import materialize
 
@@ -68,8 +68,9 @@ def split_sequences(
         return Sequences(keys, order, without_copies(rows), None)
 
     (needed,) = long_keys.agg(F.sum("pieces")).first()
-    split = _cut(lookup(rows, long_keys, keys, "semi").distinct(), keys, order, needed, piece_rows)
-    return Sequences(keys, order, without_copies(lookup(rows, long_keys, keys, "anti")), split)
+    long, short = split_by_keys(rows, long_keys, keys)
+    split = _cut(long.distinct(), keys, order, needed, piece_rows)
+    return Sequences(keys, order, without_copies(short), split)
 
 
 def _cut(

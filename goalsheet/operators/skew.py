@@ -35,6 +35,18 @@ def hot_keys(
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def split_by_keys(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``hot_keys`` in ``hot``, and all other rows, without a shuffle.
+
+    There is less than one hot key per piece of rows, so they are broadcast whatever the session's
+    threshold. A shuffled join would sort each hot key in one task, which splitting is to avoid.
+    """
+    listed = F.broadcast(hot)
+    return lookup(rows, listed, keys, "semi"), lookup(rows, listed, keys, "anti")
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,9 +62,10 @@ def per_group(
     are passed to ``spread`` as they are, which must give the same result without gathering one.
     Both get more tasks as the rows grow, for which the result of ``spread`` is stored at once.
     """
-    hot = hot_keys(rows, keys, piece_rows)
     with sized_tasks(rows) as tasks:
+        hot = hot_keys(rows, keys, piece_rows)
         if hot is None:
             return gathered(partitioned(rows, keys, tasks))
-        large = materialize(spread(lookup(rows, hot, keys, "semi")))
-    return gathered(partitioned(lookup(rows, hot, keys, "anti"), keys, tasks)).unionByName(large)
+        crowded, ordinary = split_by_keys(rows, hot, keys)
+        large = materialize(spread(crowded))
+    return gathered(partitioned(ordinary, keys, tasks)).unionByName(large)

@@ -3,12 +3,17 @@
 import pytest
 
 from goalsheet.crosscheck import statements
+from goalsheet.operators.sequences import split_sequences
 from goalsheet.plans.ingest.history import match_version_history
 from goalsheet.plans.leagues.standings import league_standings, scoring_race
 from goalsheet.plans.quality.completeness import fixture_completeness
 from goalsheet.plans.teams.history import team_form, team_streaks
+from goalsheet.session import temporary_settings
 from goalsheet.sources.tables import read_table
-from tests.support import as_table, assert_same_table, query
+from tests.datasets import match
+from tests.support import as_table, assert_same_table, final_plan, query, rows
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("piece_rows", [3, 20])
@@ -27,3 +32,23 @@ def test_splitting_hot_groups_changes_no_figure(spark, awkward_dir, report, inpu
     tables = [read_table(spark, awkward_dir, name) for name in inputs]
     result = report(*tables, piece_rows=piece_rows)
     assert_same_table(as_table(result), query(awkward_dir, statements()[report.__name__]))
+
+
+def test_a_large_cup_is_set_aside_without_being_sorted_in_one_task(spark, data_dir):
+    cup = [match(number, number, number + 1) for number in range(10)]
+    league = [match(10, 1, 2, league=2), match(11, 2, 1, league=2)]
+    matches = read_table(spark, data_dir(match_results=cup + league), "match_results")
+
+    with temporary_settings(spark, NO_BROADCAST):
+        gaps = fixture_completeness(matches, piece_rows=5)
+        assert final_plan(gaps).count("Exchange hashpartitioning") == 1
+    assert rows(gaps.drop("season")) == [(1, 11, 10, 100, 10, 0), (2, 2, 2, 0, 0, 0)]
+
+
+def test_a_long_sequence_is_set_aside_without_being_sorted_in_one_task(spark):
+    table = spark.range(12).selectExpr("IF(id < 10, NULL, id) AS key", "id")
+
+    with temporary_settings(spark, NO_BROADCAST):
+        short = split_sequences(table, ["key"], ["id"], piece_rows=5).whole
+        assert final_plan(short).count("Exchange hashpartitioning") == 1
+    assert rows(short) == [(10, 10), (11, 11)]
