@@ -17,6 +17,7 @@ from goalsheet.plans.players import bmi
 from goalsheet.plans.quality.keys import team_key_audit
 from goalsheet.plans.scoring import leaders, top_scorers
 from goalsheet.plans.scoring.totals import season_totals, side_totals
+from goalsheet.sources.scratch import materialize, release
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import (
     check_tables,
@@ -87,12 +88,17 @@ def _team_steps(matches: DataFrame, totals: DataFrame, teams: DataFrame, season:
     return {
         top_scorers.TOP_SCORER_TABLE: lambda: top_scorers.team_ranking(all_time, teams, places),
         top_scorers.TOP_TEAMS_TABLE: lambda: top_scorers.top_teams(all_time, teams, places),
-        "season_leaderboard": lambda: leaders.season_leaderboard(totals, teams),
-        "season_top_team": lambda: leaders.season_top_team(totals, teams, season),
-        "season_leaders": lambda: leaders.season_leaders(totals, teams, season),
         "season_leaders_by_sides": lambda: leaders.leaders_by_sides(
             side_totals(matches, season), teams
         ),
+    }
+
+
+def _leader_steps(totals: DataFrame, teams: DataFrame, season: str) -> Steps:
+    return {
+        "season_leaderboard": lambda: leaders.season_leaderboard(totals, teams),
+        "season_top_team": lambda: leaders.season_top_team(totals, teams, season),
+        "season_leaders": lambda: leaders.season_leaders(totals, teams, season),
         "latest_season_leaders": lambda: leaders.latest_season_leaders(totals, teams),
         "latest_season_leader_names": lambda: leaders.latest_season_leader_names(totals, teams),
         "all_season_leaders": lambda: leaders.all_season_leaders(totals, teams),
@@ -125,7 +131,12 @@ def _match_reports(
     if not audit.keys_one_to_one:
         log.warning("Team keys are not one to one, so first registrations name teams: %s", audit)
     team_steps = _team_steps(matches, stored["season_totals"], teams, season)
-    return stored | _complete(store, team_steps, renew)
+    # The reports on season leaders share one ranking of the totals and one pass over the teams.
+    podiums = materialize(leaders.podiums(stored["season_totals"]))
+    placed = materialize(teams.join(podiums, F.col("team_api_id") == F.col("team_id"), "semi"))
+    stored |= _complete(store, {**team_steps, **_leader_steps(podiums, placed, season)}, renew)
+    release(podiums, placed)
+    return stored
 
 
 def run_analysis(store: TableStore, data_dir: str, season: str) -> dict[str, DataFrame]:

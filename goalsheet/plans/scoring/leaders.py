@@ -27,6 +27,14 @@ def _first_placed(totals: DataFrame) -> DataFrame:
     return rows_at_max(totals, "total_goal", ["season"])
 
 
+def podiums(totals: DataFrame) -> DataFrame:
+    """Every season's totals down to the last of the ``LEADERBOARD_PLACES``, ties kept.
+
+    The leaders and the default leaderboard of these rows are those of all ``totals``.
+    """
+    return with_rank(totals, ["total_goal"], ["season"], max(LEADERBOARD_PLACES)).drop("rank")
+
+
 def season_top_team(totals: DataFrame, teams: DataFrame, season: str) -> DataFrame:
     """A single best team of ``season``; a tie goes to the lowest id."""
     in_season = totals.where(F.col("season") == season)

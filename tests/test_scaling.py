@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalsheet.operators import sizing
+from goalsheet.plans.analysis import jobs as analysis
 from goalsheet.plans.ingest import jobs as ingest
 from goalsheet.plans.ingest.details import large_seasons, store_by_season
 from goalsheet.plans.ingest.history import match_version_history
@@ -15,10 +16,11 @@ from goalsheet.plans.names import with_team_name
 from goalsheet.plans.quality import jobs as quality
 from goalsheet.plans.ratings import jobs as ratings
 from goalsheet.plans.ratings import plausibility, strength
+from goalsheet.plans.scoring import leaders
 from goalsheet.session import SHUFFLE_PARTITIONS, temporary_settings
 from goalsheet.sources.store import TableStore
 from goalsheet.sources.tables import read_feed, read_matches, read_teams
-from tests.datasets import match
+from tests.datasets import delete, match
 from tests.support import final_plan, rows
 
 MANY_TASKS = 10
@@ -139,3 +141,23 @@ def test_team_names_do_not_pass_through_the_driver(spark, sample_dir):
 
 def test_the_feed_is_merged_in_tasks_sized_by_the_matches(widest_stage):
     assert widest_stage(ingest.merge_match_feed) >= MANY_TASKS
+
+
+def test_the_reports_on_season_leaders_search_only_the_placed_teams(spark, data_dir, monkeypatch):
+    # Made-up teams, each of which scores as many goals as its id says.
+    games = [match(team, team, 0, home_goal=team) for team in range(1, 21)]
+    teams = [(team, team, f"Team {team}", None) for team in range(21)]
+    folder = data_dir(match_results=games * 2, match_feed=[delete(1, 20)], team=teams)
+    searched = []
+
+    def count_teams(totals, teams, name):
+        searched.append(teams.count())
+        return with_team_name(totals, teams, name)
+
+    monkeypatch.setattr(leaders, "with_team_name", count_teams)
+    assert rows(analysis.report_after_updates(spark, folder)) == [
+        ("2015/2016", 19, "Team 19", 19, 19, "gained", True),
+        ("2015/2016", 20, "Team 20", 20, None, "lost", True),
+    ]
+    # The leaders by sides have totals of their own, and so are looked up among all teams.
+    assert sorted(searched) == [3] * 9 + [21]
